@@ -1,0 +1,16 @@
+"""Adding columns that are costly to compute."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that later filters and joins read instead of computing them again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once for
+    each mention. It can't do so through a generator, so this uses one that gives exactly one row.
+    """
+    record = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select("*", F.inline(F.array(record)))
