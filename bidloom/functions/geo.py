@@ -49,9 +49,9 @@ def geohash(latitude: Column, longitude: Column, precision: int = CELL_PRECISION
 
 
 def _grid_index(degrees: Column, span: int, bits: int) -> Column:
-    # Dividing before moving the origin keeps a point just below an edge from being rounded onto it.
+    # Scaling by a power of two is exact, so a point just below an edge never slips onto it.
     cells = 2**bits
-    index = F.floor(degrees / (span / cells)) + cells // 2
+    index = F.floor(F.floor(degrees * cells) / span) + cells // 2
     return F.when(degrees >= span / 2, cells - 1).otherwise(index)
 
 

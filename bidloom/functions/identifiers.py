@@ -40,7 +40,12 @@ def has_identifier() -> Column:
 
 def identifiers() -> Column:
     """The event's identifiers in priority order, upper-cased and prefixed."""
-    return F.expr(f"array_compact(array({_all_fields_sql()}))")
+    return F.array_compact(identifier_slots())
+
+
+def identifier_slots() -> Column:
+    """`identifiers` with null for each missing field. Exploding this stays in generated code."""
+    return F.expr(f"array({_all_fields_sql()})")
 
 
 def user_id() -> Column:

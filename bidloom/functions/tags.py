@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bidloom.functions.text import non_empty, strip, utf16_length
+from bidloom.functions.text import non_empty, utf16_length
 
 # Tag codes of operating systems, network types and carriers, and the code for any other value.
 OS_TAGS = {1: "D000100001", 2: "D000100002", 3: "D000100003"}
@@ -17,8 +18,16 @@ OTHER_NETWORK_TAG = "D000300005"
 CARRIER_TAGS = {"移动": "D000400001", "联通": "D000400002", "电信": "D000400003"}
 OTHER_CARRIER_TAG = "D000400004"
 
+# The log fields that the built-in taggers read.
+TAGGED_FIELDS = (
+    *("adspacetype", "adspacetypename", "adplatformproviderid"),
+    *("client", "networkmannername", "ispname", "device", "provincename", "cityname"),
+    *("appid", "appname", "keywords", "lat", "long"),
+)
+
 KEYWORD_PREFIX = "K"
 KEYWORD_LENGTHS = range(3, 9)
+_TRIMMED_WORD = r"[^|\x00-\x20](?:[^|]*[^|\x00-\x20])?"
 
 
 def text_tag(prefix: str, text: Column) -> Column:
@@ -65,10 +74,15 @@ def app_tagger(app_name: Column) -> Column:
 
 
 def keyword_tagger() -> Column:
-    """Each distinct content keyword of useful length (K), stop words included."""
-    words = F.transform(F.split("keywords", r"\|"), strip)
-    useful = F.filter(words, lambda word: utf16_length(word).isin(*KEYWORD_LENGTHS))
-    return F.transform(F.array_distinct(useful), lambda word: F.concat(F.lit(KEYWORD_PREFIX), word))
+    """Each distinct content keyword, trimmed (K). See `has_useful_length` for which ones count."""
+    words = F.regexp_extract_all("keywords", F.lit(_TRIMMED_WORD), 0)
+    return _prefixed(KEYWORD_PREFIX, F.array_distinct(words), "|")
+
+
+def has_useful_length(tag: Column) -> Column:
+    """False for a keyword tag whose word is too short or too long; true for any other tag."""
+    length = utf16_length(tag) - len(KEYWORD_PREFIX)
+    return ~tag.startswith(KEYWORD_PREFIX) | length.isin(*KEYWORD_LENGTHS)
 
 
 def area_names(business: Column) -> Column:
@@ -78,9 +92,16 @@ def area_names(business: Column) -> Column:
 
 def business_area_tagger(business: Column) -> Column:
     """Each business area of the event's cell (BS)."""
-    return F.transform(area_names(business), lambda name: F.concat(F.lit("BS"), name))
+    return _prefixed("BS", area_names(business), ",")
 
 
 def media_tagger() -> Column:
     """App category (AT) and media type (MT). Profiles don't include it unless asked to."""
     return F.array(number_tag("AT", F.col("apptype")), number_tag("MT", F.col("mediatype")))
+
+
+def _prefixed(prefix: str, values: Column, separator: str) -> Column:
+    # Joining and splitting on a character that no value holds does what `transform` would, but a
+    # lambda function would take the whole tagging stage out of generated code.
+    joined = F.concat(F.lit(prefix), F.array_join(values, separator + prefix))
+    return F.array_remove(F.split(joined, re.escape(separator)), prefix)

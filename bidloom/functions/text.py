@@ -9,13 +9,6 @@ PADDING = r"[\x00-\x20]*+"
 BLANK_PATTERN = rf"^{PADDING}\z"
 BLANK_OR_NULL_PATTERN = rf"^{PADDING}(?i:null)?{PADDING}\z"
 
-_WHITE_SPACE = "".join(map(chr, range(0x21)))
-
-
-def strip(text: Column) -> Column:
-    """Remove white space from both ends. Wider spaces, such as U+3000, stay."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
-
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space."""

@@ -37,9 +37,14 @@ def event_day() -> Column:
     return request_time().cast("date")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """From one zoneless time to another. `timestamp_diff` would pass through the session's zone."""
+    return (end - start).cast("long")
+
+
 def elapsed_seconds(time: Column) -> Column:
-    """A zoneless time as a count of seconds, whatever the session's time zone."""
-    return F.timestamp_diff("SECOND", F.expr(_ORIGIN), time)
+    """A zoneless time as a count of seconds."""
+    return seconds_between(F.expr(_ORIGIN), time)
 
 
 def hour_start(time: Column) -> Column:

@@ -17,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.identifiers import identifier_kind, identifiers
+from bidloom.functions.identifiers import identifier_kind, identifier_slots
 from bidloom.functions.kpis import CLICK, IMPRESSION, kpi
 from bidloom.functions.text import non_empty
-from bidloom.functions.times import request_time
-from bidloom.operators.columns import compute_once
+from bidloom.functions.times import request_time, seconds_between
+from bidloom.operators.execution import compute_once
 from bidloom.operators.identity import with_identity
 from bidloom.operators.joins import lookup
 from bidloom.storage.scratch import materialize
@@ -95,7 +95,7 @@ def _daily_activity(resolved: DataFrame) -> DataFrame:
             F.min(F.when(F.expr(CLICK) & session.isNotNull(), time)).alias("clicked"),
         )
     )
-    delay = F.timestamp_diff("SECOND", F.col("shown"), F.col("clicked"))
+    delay = seconds_between(F.col("shown"), F.col("clicked"))
     unprompted = F.col("clicked").isNotNull() & (F.col("impressions") == 0)
     return sessions.groupBy("identity", "appid", F.to_date("began").alias("day")).agg(
         *[F.sum(name).alias(name) for name in ("events", "impressions", "clicks")],
@@ -106,7 +106,8 @@ def _daily_activity(resolved: DataFrame) -> DataFrame:
 
 
 def _churn(resolved: DataFrame) -> DataFrame:
-    used = resolved.select("identity", F.explode(identifiers()).alias("identifier")).distinct()
+    logged = resolved.select("identity", F.explode(identifier_slots()).alias("identifier"))
+    used = logged.where("identifier IS NOT NULL").distinct()
     per_kind = used.groupBy("identity", identifier_kind(F.col("identifier"))).count()
     churn = F.greatest(1 - USUAL_IDENTIFIERS / F.max("count"), F.lit(0))
     return per_kind.groupBy("identity").agg(churn.alias("churn"))

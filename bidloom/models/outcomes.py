@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.kpis import BID, CLICK, IMPRESSION, WIN
 from bidloom.functions.times import request_time
-from bidloom.operators.columns import compute_once
+from bidloom.operators.execution import compute_once
 from bidloom.schema import filled_sql
 
 HASHED_FEATURES = 2**15

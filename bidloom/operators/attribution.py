@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.kpis import CLICK, IMPRESSION
-from bidloom.functions.times import elapsed_seconds, request_time
-from bidloom.operators.columns import compute_once
+from bidloom.functions.times import elapsed_seconds, request_time, seconds_between
+from bidloom.operators.execution import compute_once
 
 WINDOW_SECONDS = 1800
+TOUCHPOINT_FIELDS = ("sessionid", "requestmode", "iseffective", "requestdate")
 
 
 def touchpoints(events: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def attribute_clicks(points: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
     slots = F.when(F.col("is_click"), F.array(slot)).otherwise(F.array(slot, slot + 1))
     so_far = Window.partitionBy("sessionid", "slot").orderBy("time")
     latest = F.max(F.when(~F.col("is_click"), F.col("time"))).over(so_far)
-    delay = F.timestamp_diff("SECOND", F.col("latest"), F.col("time"))
+    delay = seconds_between(F.col("latest"), F.col("time"))
     return (
         points.withColumn("slot", F.explode(slots))
         .withColumn("latest", latest)

@@ -11,6 +11,7 @@ The smallest vertex of a component is a root wherever it occurs, so it ends up a
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,29 +31,31 @@ def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOC
     a self-link adds a vertex on its own. Vertices are numbers or texts.
     """
     parents_by_level = []
-    blocks = edges.select("src", "dst")
-    labels = None
-    while labels is None:
-        level = materialize(_with_parent(_block_roots(blocks, links_per_block)), "level")
+    roots = _block_roots(edges.select("src", "dst"), links_per_block, seed=0)
+    for depth in itertools.count(1):
+        level = materialize(_with_parent(roots), "level")
         parents_by_level.append(level.where("root = parent").select("vertex", "root"))
         links = level.where("root != parent").selectExpr("root AS src", "parent AS dst").distinct()
-        block_count = math.ceil(links.count() / links_per_block)
-        if block_count == 0:
-            labels = parents_by_level.pop()
-        else:
-            blocks = _gather_neighbours(links, block_count, seed=len(parents_by_level))
-            if block_count == 1:
-                labels = _block_roots(blocks, links_per_block)
+        blocks = math.ceil(links.count() / links_per_block)
+        if blocks == 0:
+            roots = parents_by_level.pop()
+            break
+        roots = _block_roots(_gather_neighbours(links, blocks, depth), links_per_block, depth)
+        if blocks == 1:
+            break
     for parents in reversed(parents_by_level):
-        labels = materialize(_inherit_labels(parents, labels), "labels")
-    return labels.withColumnRenamed("root", "component")
+        roots = materialize(_inherit_labels(parents, roots), "labels")
+    return roots.withColumnRenamed("root", "component")
 
 
-def _block_roots(links: DataFrame, links_per_block: int) -> DataFrame:
+def _block_roots(links: DataFrame, links_per_block: int, seed: int) -> DataFrame:
     """(vertex, root) for each vertex of each block."""
     kind = links.schema["src"].dataType.simpleString()
     # Sorting fixes where a partition is cut into blocks, so a retried task gives the same rows.
-    return links.sortWithinPartitions("src", "dst").mapInArrow(
+    ordered = links.withColumn("position", _position(seed)).sortWithinPartitions(
+        "position", "src", "dst"
+    )
+    return ordered.drop("position").mapInArrow(
         kernels.block_labeller(links_per_block), f"vertex {kind}, root {kind}"
     )
 
@@ -74,22 +77,24 @@ def _with_parent(roots: DataFrame) -> DataFrame:
     )
 
 
-def _gather_neighbours(links: DataFrame, block_count: int, seed: int) -> DataFrame:
+def _gather_neighbours(links: DataFrame, blocks: int, seed: int) -> DataFrame:
     """Partition links so that those of one vertex tend to meet.
 
     A link goes with the end that has the smaller hash. Ranges, unlike hash partitions, split the
     links of a hub over as many tasks as they need.
     """
-
-    def rank(end: str) -> Column:
-        return F.xxhash64(F.lit(seed), end)
-
-    forward = rank("src") <= rank("dst")
+    forward = F.expr(f"hash({seed}, src) <= hash({seed}, dst)")
     owned = links.select(
         F.when(forward, links.src).otherwise(links.dst).alias("src"),
         F.when(forward, links.dst).otherwise(links.src).alias("dst"),
     )
-    return owned.repartitionByRange(block_count, rank("src"), rank("dst"))
+    return owned.repartitionByRange(blocks, _position(seed))
+
+
+def _position(seed: int) -> Column:
+    """A random order of links in which those with one `src` lie together."""
+    high_bits = f"shiftleft(bigint(hash({seed}, src)), 32)"
+    return F.expr(f"{high_bits} | shiftrightunsigned(xxhash64(src, dst), 32)")
 
 
 def _inherit_labels(parents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from bidloom.functions.identifiers import has_identifier, user_id
 from bidloom.functions.numbers import number_sql
 from bidloom.functions.tags import area_names
 from bidloom.functions.text import non_empty
-from bidloom.operators.columns import compute_once
+from bidloom.operators.execution import compute_once
 from bidloom.operators.joins import lookup
 from bidloom.operators.reports import add_up, kpi_report
 from bidloom.schema import DOUBLE, REGION

@@ -15,11 +15,12 @@ from bidloom.functions.identifiers import (
     RAW_IDENTIFIER_FIELDS,
     has_identifier,
     identifier_kind,
+    identifier_slots,
     identifier_sql,
     identifiers,
     user_id,
 )
-from bidloom.operators.columns import compute_once
+from bidloom.operators.execution import compute_once
 from bidloom.operators.components import connected_components
 from bidloom.operators.joins import lookup
 from bidloom.schema import filled
@@ -40,13 +41,7 @@ def identifier_lists(events: DataFrame) -> DataFrame:
 
     A device logs the same few combinations over and over, so graph work starts from here.
     """
-    combinations = events.where(has_identifier()).groupBy(*IDENTIFIER_FIELDS).count()
-    return combinations.select(identifiers().alias("identifiers"), F.col("count").alias("events"))
-
-
-def star_links(records: DataFrame, column: str) -> DataFrame:
-    """(src, dst) from the first entry of a non-empty array to each entry, itself included."""
-    return records.selectExpr(f"{column}[0] AS src", f"explode_outer({column}) AS dst")
+    return _combinations(events).select(identifiers().alias("identifiers"), "events")
 
 
 def identity_edges(events: DataFrame) -> DataFrame:
@@ -152,8 +147,14 @@ def hashed_links(events: DataFrame) -> DataFrame:
     return expected.join(present, "hashed_id", "left_semi").select(expected.columns)
 
 
+def _combinations(events: DataFrame) -> DataFrame:
+    grouped = events.where(has_identifier()).groupBy(*IDENTIFIER_FIELDS)
+    return grouped.agg(F.count("*").alias("events"))
+
+
 def _event_links(events: DataFrame) -> DataFrame:
-    return star_links(identifier_lists(events), "identifiers")
+    links = compute_once(_combinations(events), src=user_id())
+    return links.select("src", F.explode(identifier_slots()).alias("dst")).where("dst IS NOT NULL")
 
 
 def _numbered_lists(events: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.operators.execution import estimated_bytes
+
 _BUCKETS_PER_TASK = 16
 _PIECES_PER_TASK = 4
 
@@ -33,7 +35,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from bidloom.functions.documents import STRICT_JSON, is_json_object
 from bidloom.functions.numbers import number_sql
 from bidloom.functions.text import BLANK_OR_NULL_PATTERN, BLANK_PATTERN, is_blank
-from bidloom.operators.columns import compute_once
+from bidloom.operators.execution import compute_once, spread
 from bidloom.schema import EVENT_SCHEMA, FIELD_TYPES, FIELDS, TEXT, filled_sql
 
 WRONG_FIELD_COUNT = "wrong field count"
@@ -20,7 +20,7 @@ INVALID_NUMBER = "invalid number in "
 
 def split_log(lines: DataFrame) -> DataFrame:
     """Lines with at least 85 fields, split at every comma into `fields`. Quotes mean nothing."""
-    split = compute_once(lines, fields=F.split("line", ","))
+    split = compute_once(spread(lines), fields=F.split("line", ","))
     return split.where(F.size("fields") >= len(FIELDS))
 
 
@@ -42,7 +42,7 @@ def parse_csv(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     all_text = ", ".join(f"{name} string" for name in FIELDS)
     return (
-        lines.where(~is_blank(F.col("line")))
+        spread(lines.where(~is_blank(F.col("line"))))
         .withColumn("record", F.from_csv("line", all_text, {"escape": '"'}))
         .selectExpr(*keep, *_lenient_fields(lambda name: f"coalesce(record.{name}, '')"))
     )
@@ -71,7 +71,8 @@ def validate_log(
         if FIELD_TYPES[name] != TEXT
     ]
     return (
-        lines.withColumn("fields", F.split(F.rtrim("line", F.lit(",")), ","))
+        spread(lines)
+        .withColumn("fields", F.split(F.rtrim("line", F.lit(",")), ","))
         .selectExpr(*keep, "size(fields) AS field_count", *[f"{typed(f)} AS {f}" for f in FIELDS])
         .selectExpr("* EXCEPT (field_count)", f"CASE {' '.join(checks)} END AS defect")
     )
@@ -80,7 +81,8 @@ def validate_log(
 def parse_json(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Events from lines that are JSON objects. A missing or wrongly typed value gives '' or 0."""
     return (
-        lines.where(is_json_object(F.col("line")))
+        compute_once(spread(lines), is_object=is_json_object(F.col("line")))
+        .where("is_object")
         .withColumn("event", F.from_json("line", EVENT_SCHEMA, STRICT_JSON))
         .select(*keep, "event.*")
         .selectExpr(*keep, *[f"{filled_sql(name)} AS {name}" for name in FIELDS])

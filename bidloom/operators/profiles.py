@@ -13,12 +13,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.identifiers import IDENTIFIER_FIELDS, has_identifier, identifiers, user_id
+from bidloom.functions.identifiers import IDENTIFIER_FIELDS, has_identifier, identifier_sql, user_id
 from bidloom.functions.numbers import number_sql
 from bidloom.functions.times import event_day
-from bidloom.operators.columns import compute_once
+from bidloom.operators.execution import compute_once
 from bidloom.operators.components import connected_components
-from bidloom.operators.identity import identity_map, star_links
+from bidloom.operators.identity import identity_map
 from bidloom.operators.joins import lookup
 from bidloom.operators.tagging import TagDictionaries, event_tags, keyword_tags
 from bidloom.schema import INT
@@ -61,11 +61,9 @@ def user_profiles(
     `within` names columns, such as a day, for each value of which a user gets a separate profile.
     """
     keys = ["user_id", *within]
-    identified = with_user(events)
-    others = F.explode(F.slice(identifiers(), 2, len(IDENTIFIER_FIELDS)))
-    aliases = identified.select(*keys, others.alias("tag"), F.lit(0).alias("weight"))
-    tagged = event_tags(identified, dictionaries, extra_taggers, keys)
-    return sum_weights(tagged.unionByName(aliases), *keys)
+    aliases = [F.expr(f"nullif({identifier_sql(name)}, user_id)") for name in IDENTIFIER_FIELDS[1:]]
+    tagged = event_tags(with_user(events), dictionaries, extra_taggers, keys, marks=aliases)
+    return sum_weights(tagged, *keys)
 
 
 def daily_profiles(
@@ -111,7 +109,8 @@ def merge_name_tag_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("name", "pieces[0] AS tag", f"{number_sql('get(pieces, 1)', INT)} AS weight")
     )
     weights = sum_weights(pairs, "name").where("weight IS NOT NULL")
-    return merge_by_component(weights, connected_components(star_links(records, "names")), "name")
+    links = records.selectExpr("names[0] AS src", "explode(names) AS dst")
+    return merge_by_component(weights, connected_components(links), "name")
 
 
 def profile_lines(profiles: DataFrame, entries_per_line: int = ENTRIES_PER_LINE) -> DataFrame:
@@ -145,8 +144,9 @@ def unified_profile_lines(
 
 def _pairs_text(tag: Column) -> Column:
     """Aggregate: the non-null tags and their weights as `tag:weight,...`, sorted by tag."""
-    entry = F.struct(tag.alias("tag"), F.concat_ws(":", tag, "weight").alias("text"))
-    return F.array_join(F.sort_array(F.collect_list(F.when(tag.isNotNull(), entry))).text, ",")
+    entry = F.when(tag.isNotNull(), F.struct(tag.alias("tag"), "weight"))
+    entries = F.sort_array(F.collect_list(entry))
+    return F.array_join(F.transform(entries, lambda e: F.concat_ws(":", e.tag, e.weight)), ",")
 
 
 def _with_part(rows: DataFrame, key: str, item: str, rows_per_part: int) -> DataFrame:

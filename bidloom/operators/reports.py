@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.kpis import AMOUNT_PRICES, BID, KPIS, WIN, amount, condition_sql, kpi
 from bidloom.functions.times import event_day
-from bidloom.operators.columns import compute_once
+from bidloom.operators.execution import compute_once
 from bidloom.schema import REGION, filled
 
 BREAKDOWN_DIMENSIONS = (

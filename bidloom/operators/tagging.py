@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions import tags
 from bidloom.operators.apps import with_app_name
+from bidloom.operators.execution import spread
 from bidloom.operators.geo import located, with_business
 from bidloom.operators.joins import lookup
 from bidloom.schema import filled
@@ -29,10 +30,17 @@ class TagDictionaries:
     areas: DataFrame | None = None
 
 
-def tag_rows(events: DataFrame, *taggers: Column, keys: Sequence[str] = SESSION) -> DataFrame:
-    """The tags that the taggers give each event."""
-    rows = events.select(*map(filled, keys), F.explode(_together(taggers)).alias("tag"))
-    return rows.where("tag IS NOT NULL").withColumn("weight", F.lit(1).cast("long"))
+def tag_rows(
+    events: DataFrame,
+    *taggers: Column,
+    keys: Sequence[str] = SESSION,
+    marks: Sequence[Column] = (),
+) -> DataFrame:
+    """The tags that the taggers give each event. Each non-null mark is one more tag, of weight 0."""
+    everything = F.concat(F.array(*marks), _together(taggers)) if marks else _together(taggers)
+    rows = events.select(*map(filled, keys), F.posexplode(everything).alias("position", "tag"))
+    weight = F.col("position") >= len(marks)
+    return rows.where("tag IS NOT NULL").select(*keys, "tag", weight.cast("long").alias("weight"))
 
 
 def app_tags(events: DataFrame, apps: DataFrame, keys: Sequence[str] = SESSION) -> DataFrame:
@@ -45,7 +53,7 @@ def keyword_tags(
 ) -> DataFrame:
     """A tag for each of the event's keywords that has a useful length and is no stop word."""
     rows = tag_rows(events.where("keywords != ''"), tags.keyword_tagger(), keys=keys)
-    return _without_stop_words(rows, stop_words)
+    return _without_useless_keywords(rows, stop_words)
 
 
 def business_area_tags(
@@ -61,12 +69,13 @@ def event_tags(
     dictionaries: TagDictionaries,
     extra_taggers: Sequence[Column] = (),
     keys: Sequence[str] = SESSION,
+    marks: Sequence[Column] = (),
 ) -> DataFrame:
     """Each event's set of tags, from all built-in taggers and from the caller's.
 
     A tag that several taggers give counts once, and stop words never remove a caller's tag.
     """
-    enriched = with_app_name(events, dictionaries.apps)
+    enriched = with_app_name(spread(events), dictionaries.apps)
     taggers = [
         tags.ad_slot_tagger(),
         tags.device_tagger(),
@@ -77,12 +86,12 @@ def event_tags(
         enriched = with_business(enriched, dictionaries.areas)
         taggers.append(tags.business_area_tagger(F.col("business")))
     # The built-in taggers have distinct prefixes, so only the caller's can repeat a tag.
-    if not extra_taggers:
-        return _without_stop_words(tag_rows(enriched, *taggers, keys=keys), dictionaries.stop_words)
-    added = F.array_distinct(_together(extra_taggers))
-    built_in = tag_rows(enriched, F.array_except(_together(taggers), added), keys=keys)
-    kept = _without_stop_words(built_in, dictionaries.stop_words)
-    return kept.unionByName(tag_rows(events, added, keys=keys))
+    added = F.array_distinct(_together(extra_taggers)) if extra_taggers else None
+    if added is not None:
+        taggers = [F.array_except(_together(taggers), added)]
+    built_in = tag_rows(enriched, *taggers, keys=keys, marks=marks)
+    kept = _without_useless_keywords(built_in, dictionaries.stop_words)
+    return kept if added is None else kept.unionByName(tag_rows(events, added, keys=keys))
 
 
 def _together(taggers: Sequence[Column]) -> Column:
@@ -90,6 +99,7 @@ def _together(taggers: Sequence[Column]) -> Column:
     return F.concat(*[F.coalesce(tagger, no_tags) for tagger in taggers])
 
 
-def _without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
+def _without_useless_keywords(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     stop_tags = stop_words.select(F.concat(F.lit(tags.KEYWORD_PREFIX), "word").alias("tag"))
-    return lookup(rows, stop_tags, "tag", "left_anti").select(rows.columns)
+    sized = rows.where(tags.has_useful_length(F.col("tag")))
+    return lookup(sized, stop_tags, "tag", "left_anti").select(rows.columns)

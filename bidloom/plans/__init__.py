@@ -6,3 +6,25 @@ the result. Whatever a job writes goes to a new scratch path, so a query can be
 Beside most queries stands a `*_SQL` constant, which states the same result in plain DuckDB SQL,
 without regard for scale. The tests compare the two.
 """
+
+from __future__ import annotations
+
+from importlib import import_module
+from types import ModuleType
+
+TOPICS = (
+    "ingest",
+    "reports",
+    "apps",
+    "geo",
+    "tags",
+    "profiles",
+    "identity",
+    "audiences",
+    "estimates",
+)
+
+
+def modules() -> list[ModuleType]:
+    """The modules whose public functions are the queries."""
+    return [import_module(f"{__name__}.{topic}") for topic in TOPICS]

@@ -1,7 +1,8 @@
 """Streaming jobs over typed events.
 
 Their results grow with the traffic, so a batch appends only what it changes. `Store.read` merges
-those entries, and the store is compacted from time to time.
+those entries, and the store is compacted from time to time. Each job selects its fields on the
+stream itself, because Spark can't prune a scan from inside a batch function.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidloom.operators.attribution import attribute_clicks, touchpoints
+from bidloom.functions.identifiers import IDENTIFIER_FIELDS
+from bidloom.functions.tags import TAGGED_FIELDS
+from bidloom.operators.attribution import TOUCHPOINT_FIELDS, attribute_clicks, touchpoints
 from bidloom.operators.identity import identity_changes
 from bidloom.operators.joins import lookup
 from bidloom.operators.profiles import user_profiles
@@ -42,7 +45,8 @@ def track_click_attribution(
         store.compact(TOUCHPOINTS)
         store.compact(ATTRIBUTED_CLICKS)
 
-    return start_on_store(events.writeStream, folder, interval, attribute_batch)
+    writer = events.select(*TOUCHPOINT_FIELDS).writeStream
+    return start_on_store(writer, folder, interval, attribute_batch)
 
 
 def track_user_profiles(
@@ -54,7 +58,8 @@ def track_user_profiles(
         store.commit(append={USER_PROFILES: user_profiles(arrived, dictionaries)}, batch=batch)
         store.compact(USER_PROFILES)
 
-    return start_on_store(events.writeStream, folder, interval, add_batch)
+    writer = events.select(*IDENTIFIER_FIELDS, *TAGGED_FIELDS).writeStream
+    return start_on_store(writer, folder, interval, add_batch)
 
 
 def track_identities(events: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -65,4 +70,5 @@ def track_identities(events: DataFrame, folder: str, interval: str | None = None
         store.commit(append={IDENTITIES: changes}, batch=batch)
         store.compact(IDENTITIES)
 
-    return start_on_store(events.writeStream, folder, interval, link_batch)
+    writer = events.select(*IDENTIFIER_FIELDS).writeStream
+    return start_on_store(writer, folder, interval, link_batch)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bidloom.functions.kpis import KPI_INPUTS, WIN
 from bidloom.functions.times import event_day, hour_start, request_time
 from bidloom.operators.apps import app_kpis, where_has_app
-from bidloom.operators.columns import compute_once
+from bidloom.operators.execution import compute_once
 from bidloom.operators.joins import lookup
 from bidloom.operators.parsing import parse_log
 from bidloom.operators.reports import add_up, kpi_report

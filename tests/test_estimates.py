@@ -1,0 +1,241 @@
+"""Sketches against exact answers, and models against data that they weren't given."""
+
+from __future__ import annotations
+
+import math
+import random
+from datetime import date
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from bidloom.jobs import audiences, models
+from bidloom.models import device_links, interests, invalid_traffic, outcomes
+from bidloom.operators import sketches
+from bidloom.plans import estimates
+from bidloom.plans.dataset import Dataset
+from bidloom.plans.sql_views import statement
+from tests.builders import BID, CLICK, IMPRESSION, WIN, events, frame, write_events, written_lines
+from tests.compare import assert_rows, connect
+
+
+@pytest.fixture(scope="module")
+def data(spark, data_root):
+    return Dataset(spark, str(data_root / "sf0.1"))
+
+
+def exact(data: Dataset, query: str, **views: str) -> pd.DataFrame:
+    return connect(data.folder).sql(statement(query, **views)).df()
+
+
+def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
+    positives, negatives = labels.sum(), (~labels).sum()
+    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def log_loss(labels: pd.Series, chances) -> float:
+    return -np.log(np.where(labels, chances, 1 - chances)).mean()
+
+
+def assert_close_counts(estimated: pd.DataFrame, truth: pd.DataFrame) -> None:
+    """Both have keys, an exact event count and, last, a count of users."""
+    matched = estimated.merge(truth, on=list(estimated.columns[:-1]))
+    assert len(matched) == len(truth) == len(estimated)
+    error = (matched[estimated.columns[-1]] - matched.truth).abs()
+    assert (error <= np.maximum(0.05 * matched.truth, 2)).mean() >= 0.95
+    assert (error <= np.maximum(0.15 * matched.truth, 3)).all()
+
+
+def test_region_reach_is_close(spark, data):
+    query = """
+        SELECT provincename, cityname, count(*) AS events, count(DISTINCT user_id) AS truth
+        FROM identified_events GROUP BY ROLLUP (provincename, cityname)"""
+    reach = estimates.approx_region_reach(spark, data.folder).drop("level")
+    assert_close_counts(reach.toPandas(), exact(data, query))
+
+
+def test_rolling_app_reach_is_close(spark, data):
+    truth = exact(
+        data,
+        """SELECT d.appid, d.day::VARCHAR AS event_day, d.events, count(DISTINCT user_id) AS truth
+           FROM (SELECT appid, day, count(*) AS events FROM visits GROUP BY ALL) d
+           JOIN visits v ON v.appid = d.appid AND d.day - v.day BETWEEN 0 AND 6 GROUP BY ALL""",
+        visits="""SELECT t.appid, user_id, event_time::DATE AS day
+                  FROM timed_events t JOIN identified_events USING (event_number)
+                  WHERE t.appid <> ''""",
+    )
+    reach = estimates.approx_rolling_app_reach(spark, data.folder).toPandas()
+    assert_close_counts(reach.astype({"event_day": str}), truth)
+
+
+def test_price_quantiles_have_nearly_the_right_rank(spark, data):
+    query = """SELECT adplatformproviderid, adspacetype, list(winprice) AS prices FROM stored_events
+               WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 GROUP BY ALL"""
+    quantiles = estimates.approx_win_price_quantiles(spark, data.folder).toPandas()
+    for group in quantiles.merge(exact(data, query), how="outer").itertuples():
+        prices = np.array(group.prices)
+        assert group.wins == len(prices)
+        for share, price in [(0.5, group.p50), (0.9, group.p90), (0.99, group.p99)]:
+            assert price in prices
+            assert (prices < price).mean() - 0.005 <= share <= (prices <= price).mean() + 0.005
+
+
+def test_quantiles_skip_nan_and_read_null_as_zero(spark):
+    log = events(spark, *[{**WIN, "winprice": price} for price in (None, None, 5.0, math.nan)])
+    assert_rows(sketches.win_price_quantiles(log), [(0, 0, 3, 0.0, 5.0, 5.0)])
+
+
+def test_frequent_identifiers_are_exact(spark, data):
+    query = """
+        SELECT identifier, count(*) AS n, (SELECT count(*) FROM identified_events) AS total
+        FROM (SELECT unnest(ids) AS identifier FROM identified_events)
+        GROUP BY identifier HAVING n * 200 >= (SELECT count(*) FROM identified_events)"""
+    truth = exact(data, query).values.tolist()
+    assert truth
+    assert_rows(estimates.approx_frequent_identifiers(spark, data.folder), truth)
+
+
+@pytest.mark.parametrize(
+    ("query", "outcome", "least_area"),
+    [
+        (estimates.click_probability_model, outcomes.OUTCOMES["click"], 0.64),
+        (estimates.win_probability_model, outcomes.OUTCOMES["win"], 0.75),
+    ],
+)
+def test_outcome_models_beat_the_base_rate_on_later_days(spark, data, query, outcome, least_area):
+    sessions = exact(
+        data,
+        f"""SELECT sessionid, min(event_time) FILTER ({outcome.example}) >= '2026-03-12' AS later,
+                   bool_or({outcome.success})::INT AS label
+            FROM timed_events WHERE sessionid <> '' GROUP BY 1 HAVING later IS NOT NULL""",
+    )
+    scored = query(spark, data.folder).toPandas()
+    held_out = sessions[sessions.later]
+    assert_rows(zip(scored.sessionid, scored[outcome.label]), zip(held_out.sessionid, held_out.label))
+
+    labels, base_rate = scored[outcome.label] == 1, sessions[~sessions.later].label.mean()
+    assert scored.probability.between(0, 1, inclusive="neither").all()
+    assert area_under_curve(labels, scored.probability) >= least_area
+    assert log_loss(labels, scored.probability) < log_loss(labels, base_rate)
+
+
+def test_a_bid_is_scored_without_its_outcome_and_despite_odd_prices(spark, tmp_path):
+    def bid(session, day, price, **fields):
+        when = {"requestdate": f"2026-03-{day} 10:00:00", "bidprice": price, "bidfloor": 1000.0}
+        return {**BID, "sessionid": session, **when, **fields}
+
+    earlier = [bid(f"s{n}", "02", 500.0 + 20 * n, iswin=int(n > 100)) for n in range(200)]
+    odd = [bid(str(price), "12", price) for price in (math.nan, math.inf, -1.0, None)]
+    later = [bid("won", "12", 4000.0, **WIN), *[bid("lost", "12", 4000.0)] * 2, bid("low", "12", 600.0)]
+    log, model = write_events(tmp_path / "e.parquet", *earlier, *odd, *later), str(tmp_path / "model")
+    scored = models.train_model(spark, log, model, "win", date(2026, 3, 12))
+
+    chances = {row.sessionid: row.probability for row in scored.collect()}
+    assert len(chances) == scored.count() == 7
+    assert all(0 < chance < 1 for chance in chances.values())
+    assert chances["won"] == chances["lost"] > chances["low"]
+    everything = models.score_sessions(spark, log, model, "win")
+    assert_rows(everything.where(everything.sessionid.isin(*chances)), scored)
+
+
+def test_clusters_are_tight_and_their_centres_are_saved(spark, data, tmp_path):
+    inputs = data.paths("ad_events", "stop_words")
+    members = audiences.audience_clusters(spark, *inputs, str(tmp_path)).toPandas()
+    weights = exact(data, "FROM user_keyword_weights")
+    table = weights.pivot(index="user_id", columns="tag", values="weight").fillna(0)
+    vectors = table.div(np.sqrt((table**2).sum(axis=1)), axis=0)
+    assert_rows(zip(members.user_id, members.keywords), (table > 0).sum(axis=1).items())
+
+    segments = members.set_index("user_id").segment[vectors.index]
+    centres = vectors.groupby(segments).mean()
+    distances = 1 - 2 * vectors @ centres.T + (centres**2).sum(axis=1)
+    own = distances.to_numpy()[np.arange(len(segments)), centres.index.get_indexer(segments)]
+    assert set(segments) <= set(range(12))
+    assert (own <= distances.min(axis=1) + 1e-9).mean() >= 0.95
+    assert own.mean() <= 0.95 * (1 - (vectors.mean() ** 2).sum())
+
+    sizes = segments.value_counts().to_dict()
+    expected = [(s, sizes[s], tag, mean) for (s, tag), mean in centres.stack().items() if mean]
+    assert_rows(spark.read.parquet(str(tmp_path / "centres")), expected)
+
+
+def test_rare_keywords_share_dimensions_instead_of_being_dropped(spark):
+    rows = [("u", "common", 3), ("u", "rare", 4), ("v", "common", 1), ("w", "rarer", 2)]
+    profiles = frame(spark, "user_id string, tag string, weight long", rows)
+    vectors = interests.interest_vectors(profiles, own_dimensions=1).collect()
+    found = [(row.user_id, row.keywords, row.features.values.tolist()) for row in vectors]
+    assert_rows(found, [("u", 2, [0.6, 0.8]), ("v", 1, [1.0]), ("w", 1, [1.0])])
+
+
+def test_lookalikes_are_the_best_tenth_outside_the_audience(spark, data, tmp_path):
+    inputs = data.paths("ad_events", "stop_words")
+    result = audiences.lookalike_audience(spark, *inputs, str(tmp_path / "out"), "apptype = 2")
+    truth = exact(
+        data,
+        """SELECT user_id, string_agg(tag || ':' || weight ORDER BY tag) AS profile,
+                  user_id IN (SELECT user_id FROM identified_events WHERE apptype = 2) AS known
+           FROM user_keyword_weights GROUP BY user_id""",
+    )
+    users = result.toPandas().merge(truth, on=["user_id", "known"])
+    assert len(users) == len(truth) == result.count()
+    assert (users.groupby("profile").score.nunique() == 1).all()
+    assert area_under_curve(users.known, users.score) >= 0.75
+
+    others = users[~users.known].sort_values(["score", "user_id"], ascending=[False, True])
+    best = sorted(others.user_id[: math.ceil(len(others) / 10)])
+    assert sorted(users[users.selected].user_id) == best == written_lines(tmp_path / "out")
+
+
+def test_planted_bots_are_flagged_and_people_are_not(spark):
+    # Made-up traffic: forty ordinary users, and one bot for each signal.
+    chance = random.Random(1)
+
+    def visit(device, number, hour, click_after, app="news", **fields):
+        shared = {"imei": device, "sessionid": f"{device}-{number}", "appid": app, **fields}
+        time = f"2026-03-02 {hour:02}:{number:02}:"
+        yield {**IMPRESSION, **shared, "requestdate": time + "00"}
+        if click_after is not None:
+            yield {**CLICK, **shared, "requestdate": f"{time}{click_after:02}"}
+
+    rows = [{}, {**CLICK, "appid": "news", "requestdate": "never"}]
+    for n in range(24):
+        for user in range(40):
+            rows += visit(f"user{user}", n, chance.randrange(9, 21), 9 if chance.random() < 0.1 else None)
+        rows += visit("clicker", n, 12, 9, app="farm")
+        rows += visit("hasty", n, 12, 0 if n < 7 else None)
+        rows += visit("sleepless", n, n, None)
+        rows += visit(f"churner{n // 2:02}", n, 12, None, mac=f"m{(n + 1) // 2}")
+    scores = invalid_traffic.invalid_traffic_scores(events(spark, *rows)).toPandas()
+
+    assert scores.score.between(0, 1).all()
+    assert scores.entity_type.value_counts().to_dict() == {"device": 44, "app": 2}
+    flagged = {"IM:CLICKER", "IM:HASTY", "IM:SLEEPLESS", "IM:CHURNER00", "farm"}
+    assert set(scores[scores.flagged].entity) == flagged
+
+
+@pytest.mark.parametrize("min_score", [0.2, 0.5])
+def test_device_links_equal_scoring_every_pair(spark, min_score):
+    chance = random.Random(2)
+    rows = [
+        {
+            "imei": f"D{chance.randrange(60):02}",
+            "ip": chance.choice(["gateway", "", "null", None, *[f"home{chance.randrange(50)}"] * 3]),
+            "appid": f"app{chance.randrange(8)}",
+        }
+        for _ in range(400)
+    ]
+    usable = pd.DataFrame(rows).query("ip.notna() and ip not in ('', 'null')")
+    addresses, crowds = usable.groupby("imei").ip.agg(set), usable.groupby("ip").imei.nunique()
+    apps = pd.DataFrame(rows).groupby("imei").appid.agg(set)
+
+    def score(a, b):
+        proximity = max((0.8 / (crowds[ip] - 1) for ip in addresses[a] & addresses[b]), default=0)
+        likeness = len(apps[a] & apps[b]) / min(len(apps[a]), len(apps[b])) / 3
+        return float(proximity * (1 + likeness) / 2)
+
+    pairs = [(f"IM:{a}", f"IM:{b}", score(a, b)) for a in addresses.index for b in addresses.index if a < b]
+    links = device_links.probable_links(events(spark, *rows), min_score + 1e-9)
+    expected = [pair for pair in pairs if pair[2] >= min_score + 1e-9]
+    assert expected
+    assert_rows(links.select("identity_a", "identity_b", "score"), expected)
