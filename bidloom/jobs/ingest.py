@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.functions.times import request_time
 from bidloom.operators import cleaning, parsing
 from bidloom.operators.geo import where_located_user
-from bidloom.schema import REGION
-from bidloom.sinks.files import write_parquet
-from bidloom.sources.events import read_csv_log, read_events, read_json_feed, read_log
+from bidloom.schema import EVENT_COLUMNS, FIELDS, REGION
+from bidloom.sinks.files import fits_folder_name, write_parquet
+from bidloom.sources.events import UNFILED, read_csv_log, read_events, read_json_feed, read_log
 from bidloom.sources.lines import read_lines
+from bidloom.storage.filesystem import FileSystem
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -25,12 +26,21 @@ def ingest_logs(spark: SparkSession, logs: str, output: str, codec: str = "snapp
 def ingest_logs_by_region(
     spark: SparkSession, logs: str, output: str, codec: str = "snappy"
 ) -> DataFrame:
-    """Convert raw logs into an event table with a folder per province and city."""
+    """Convert raw logs into an event table with a folder per province and city.
+
+    A corrupt region name that no folder can carry doesn't fail the job. Such events are put aside
+    in a flat table, in a second pass that runs only if there are any, and `read_events` adds them.
+    """
     _check_paths(logs, output)
     events = read_log(spark, logs)
-    stored = write_parquet(events, output, codec, partition_by=REGION)
-    # Folder columns are read last, and the folder for '' reads back as null.
-    return cleaning.fill_missing(stored.selectExpr(events.columns))
+    fits = fits_folder_name(events.provincename) & fits_folder_name(events.cityname)
+    misfits = Observation()
+    write_parquet(events.observe(misfits, F.count_if(~fits)).where(fits), output, codec, REGION)
+    # Spark drops the observation along with the rest of the plan when no row is left to write.
+    if not read_events(spark, output).inputFiles() or any(misfits.get.values()):
+        write_parquet(events.where(~fits), f"{output}/{UNFILED}", codec)
+    # The folder for '' reads back as null.
+    return cleaning.fill_missing(read_events(spark, output).selectExpr(*FIELDS))
 
 
 def ingest_logs_csv(spark: SparkSession, logs: str, output: str) -> DataFrame:
@@ -59,8 +69,8 @@ def ingest_logs_strict(
         {"outcome": outcome, "line": F.when(defect.isNotNull(), F.col("line"))}
     )
     sorted_out.write.partitionBy("outcome").parquet(output)
-    stored = spark.read.schema(sorted_out.schema).parquet(output)
-    return stored.where(F.col("outcome") == ACCEPTED).drop("log_file", "line", "defect", "outcome")
+    reader = spark.read.schema(f"line_id long, {EVENT_COLUMNS}")
+    return reader.parquet(_accepted_folder(spark, output))
 
 
 def ingest_logs_via_json(spark: SparkSession, logs: str, documents: str, output: str) -> DataFrame:
@@ -75,9 +85,8 @@ def ingest_logs_via_json(spark: SparkSession, logs: str, documents: str, output:
     text = F.when(F.col("defect").isNull(), parsing.event_document()).otherwise(F.col("line"))
     events.select(text.alias("line"), _outcome()).write.partitionBy("outcome").text(documents)
 
-    written = spark.read.schema("line string, outcome string").text(documents)
-    schema = events.drop("line", "defect").schema
-    loaded = parsing.from_documents(written.where(F.col("outcome") == ACCEPTED), schema)
+    accepted = read_lines(spark, _accepted_folder(spark, documents))
+    loaded = parsing.from_documents(accepted, events.drop("line", "defect").schema)
     stored = write_parquet(loaded, output)
     if spark.read.parquet(output).dtypes != stored.dtypes:
         raise RuntimeError(f"the table at {output} doesn't read back with the event schema")
@@ -115,6 +124,13 @@ def _outcome() -> Column:
     return F.when(F.col("defect").isNull(), ACCEPTED).otherwise(QUARANTINED).alias("outcome")
 
 
+def _accepted_folder(spark: SparkSession, output: str) -> str:
+    """The folder of accepted rows. Spark makes none for an outcome without rows, so this does."""
+    for outcome in (ACCEPTED, QUARANTINED):
+        FileSystem(spark, output).make_folder(f"{output}/outcome={outcome}")
+    return f"{output}/outcome={ACCEPTED}"
+
+
 def _check_paths(*paths: str) -> None:
     if not all(path.strip() for path in paths):
         raise ValueError("input and output paths must not be empty")

@@ -91,7 +91,10 @@ def lookalike_audience(
     members = audience.select("user_id").distinct().withColumn("label", F.lit(1))
     labelled = interest_vectors(profiles).join(members, "user_id", "left").fillna(0, "label")
     examples = materialize(labelled, "examples")
-    model = logistic_regression("label", examples.count(), LOOKALIKE_PENALTY_EXAMPLES).fit(examples)
+    users = examples.count()
+    if not users:
+        return examples.selectExpr("user_id", "false AS known", "0D AS score", "false AS selected")
+    model = logistic_regression("label", users, LOOKALIKE_PENALTY_EXAMPLES).fit(examples)
     scored = model.transform(examples).select(
         "user_id", (F.col("label") == 1).alias("known"), success_chance().alias("score")
     )

@@ -31,6 +31,7 @@ WAKING_HOURS = 16
 USUAL_IDENTIFIERS = 3
 TOLERATED_MULTIPLE = 2
 CONFIDENCE_Z = 2.0
+PRESUMED_CLEAN_EVENTS = 20
 FLAG_SCORE = 0.5
 
 _TALLIES = ("events", "impressions", "clicks", "clicked_sessions", "hasty_sessions")
@@ -53,7 +54,7 @@ def invalid_traffic_scores(events: DataFrame) -> DataFrame:
 
     def by_events(name: str) -> Column:
         weighted = F.sum(F.coalesce(name, F.lit(0)) * F.col("events"))
-        return (weighted / F.sum("events")).alias(name)
+        return (weighted / (F.sum("events") + PRESUMED_CLEAN_EVENTS)).alias(name)
 
     habits = devices.select("identity", "restless", "churn")
     apps = (

@@ -21,7 +21,7 @@ from bidloom.operators import kernels
 from bidloom.operators.joins import lookup
 from bidloom.storage.scratch import materialize
 
-LINKS_PER_BLOCK = 1_000_000
+LINKS_PER_BLOCK = 500_000
 
 
 def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:

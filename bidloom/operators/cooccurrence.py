@@ -19,7 +19,7 @@ from bidloom.operators.joins import lookup
 from bidloom.storage.scratch import materialize
 
 ITEMS_PER_BAND = 1024
-ENTRIES_PER_SHARD = 2_000_000
+ENTRIES_PER_SHARD = 1_000_000
 
 
 def shared_owner_counts(

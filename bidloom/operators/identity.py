@@ -20,7 +20,7 @@ from bidloom.functions.identifiers import (
     identifiers,
     user_id,
 )
-from bidloom.operators.execution import compute_once
+from bidloom.operators.execution import compute_once, spread
 from bidloom.operators.components import connected_components
 from bidloom.operators.joins import lookup
 from bidloom.schema import filled
@@ -57,21 +57,21 @@ def identity_map(events: DataFrame) -> DataFrame:
 def identity_changes(saved: DataFrame, events: DataFrame) -> DataFrame:
     """The rows of an identity map that new events add or relabel.
 
-    Only the new links and the labels that they touch go through the graph step; the saved map is
-    merely looked up. It may still hold superseded rows, because labels only ever get smaller and a
-    label that was given up never comes back.
+    The events are resolved on their own, and their groups are then connected with the saved groups
+    that they overlap, so the saved map is only looked up and never enters a graph step. It may
+    still hold superseded rows: labels only get smaller, and one that was given up never returns.
     """
-    links = materialize(identity_edges(events), "links")
-    seen = materialize(links.selectExpr("dst AS identifier").distinct(), "seen")
-    entries = lookup(saved, seen, "identifier", "left_semi").unionByName(
-        seen, allowMissingColumns=True
-    )
-    before = materialize(current_labels(entries).toDF("identifier", "old"), "before")
-    after = connected_components(links.union(before.where("old IS NOT NULL")))
-    compared = before.join(after.toDF("identifier", "component"), "identifier")
-    merges = compared.where("old != component").select("old", "component").distinct()
-    moved = lookup(saved.toDF("identifier", "old"), materialize(merges, "merges"), "old", "inner")
-    return compared.where("old IS NULL").unionByName(moved).select("identifier", "component")
+    groups = identity_map(events).toDF("identifier", "label")
+    matches = lookup(saved, groups, "identifier", "inner").groupBy("identifier", "label")
+    known = materialize(matches.agg(F.min("component").alias("old")), "known")
+    joined = connected_components(known.selectExpr("label AS src", "old AS dst").distinct())
+    renames = joined.toDF("label", "component").where("label != component")
+
+    unknown = groups.join(known.select("identifier"), "identifier", "left_anti")
+    added = lookup(unknown, renames, "label").selectExpr("identifier", "coalesce(component, label)")
+    merges = renames.join(known.selectExpr("old AS label").distinct(), "label", "left_semi")
+    moved = lookup(saved.toDF("identifier", "label"), merges, "label", "inner")
+    return moved.select("identifier", "component").union(added)
 
 
 def current_labels(entries: DataFrame) -> DataFrame:
@@ -102,18 +102,21 @@ def shared_identifiers(events: DataFrame, min_fanout: int = 2) -> DataFrame:
 
 def guarded_identity_map(events: DataFrame, max_fanout: int = MAX_FANOUT) -> DataFrame:
     """An identity map in which over-shared identifiers are `blocked` and link nothing."""
-    return _guarded_map(_numbered_lists(events), max_fanout)
+    blocked, links = _guarded_links(events, max_fanout)
+    usable = connected_components(links).selectExpr(
+        "vertex AS identifier", "false AS blocked", "component"
+    )
+    return usable.union(blocked.selectExpr("identifier", "true", "identifier"))
 
 
 def with_identity(events: DataFrame, max_fanout: int = MAX_FANOUT) -> DataFrame:
-    """Add `identity`, the event's group in the guarded map; null without an unblocked identifier."""
-    lists = _numbered_lists(events)
-    usable = materialize(_guarded_map(lists, max_fanout).where("NOT blocked"), "identities")
-    entries = lists.withColumn("identifier", F.explode_outer("identifiers"))
-    resolved = lookup(entries, usable, "identifier", "inner")
-    by_list = resolved.selectExpr("identifiers", "component AS identity").distinct()
-    listed = compute_once(events, identifiers=identifiers())
-    return lookup(listed, materialize(by_list, "identities"), "identifiers").drop("identifiers")
+    """Add `identity`, the event's group in the guarded map; null if all its ids are blocked."""
+    _, links = _guarded_links(events, max_fanout)
+    labels = connected_components(links).toDF("src", "identity")
+    by_list = lookup(links.where("src = dst"), labels, "src").select("identifiers", "identity")
+    identities = materialize(by_list.distinct(), "identities")
+    listed = compute_once(spread(events), identifiers=identifiers())
+    return lookup(listed, identities, "identifiers").drop("identifiers")
 
 
 def hashed_links(events: DataFrame) -> DataFrame:
@@ -157,25 +160,16 @@ def _event_links(events: DataFrame) -> DataFrame:
     return links.select("src", F.explode(identifier_slots()).alias("dst")).where("dst IS NOT NULL")
 
 
-def _numbered_lists(events: DataFrame) -> DataFrame:
+def _guarded_links(events: DataFrame, max_fanout: int) -> tuple[DataFrame, DataFrame]:
+    """The blocked identifiers, and (identifiers, src, dst) links among the rest of each list."""
     numbered = identifier_lists(events).withColumn("list", F.monotonically_increasing_id())
-    return materialize(numbered, "identifier-lists")
-
-
-def _guarded_map(lists: DataFrame, max_fanout: int) -> DataFrame:
+    lists = materialize(numbered, "identifier-lists")
     over_shared = _fanouts(lists).where(F.col("fanout") > max_fanout)
-    blocked = materialize(over_shared.selectExpr("identifier", "true AS blocked"), "blocked")
-    entries = lists.selectExpr("list", "explode_outer(identifiers) AS identifier")
-    usable = F.col("blocked").isNull()
-    hub = F.min(F.when(usable, F.col("identifier"))).over(Window.partitionBy("list"))
-    links = lookup(entries, blocked, "identifier").select(
-        F.when(usable, hub).otherwise(F.col("identifier")).alias("src"),
-        F.col("identifier").alias("dst"),
-    )
-    labels = connected_components(links).toDF("identifier", "component")
-    return lookup(labels, blocked, "identifier").selectExpr(
-        "identifier", "blocked IS NOT NULL AS blocked", "component"
-    )
+    blocked = materialize(over_shared.select("identifier"), "blocked")
+    entries = lists.withColumn("identifier", F.explode_outer("identifiers"))
+    hub = F.min("identifier").over(Window.partitionBy("list"))
+    usable = lookup(entries, blocked, "identifier", "left_anti")
+    return blocked, usable.select("identifiers", hub.alias("src"), F.col("identifier").alias("dst"))
 
 
 def _fanouts(lists: DataFrame) -> DataFrame:

@@ -197,14 +197,15 @@ def kpi_definition_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.definition_gap(Dataset(spark, data_dir).events())
 
 
-KPI_DEFINITION_GAP_SQL = statement(
-    """SELECT adplatformproviderid, a.wins, a.wins - b.wins AS lost_wins,
-              a.ad_spend - b.ad_spend AS lost_spend, a.ad_cost - b.ad_cost AS lost_cost,
-              a.raw_requests - b.raw_requests AS lost_requests
-       FROM counted_fully a JOIN counted_once b USING (adplatformproviderid)""",
-    counted_fully=f"SELECT adplatformproviderid, {kpis()} FROM stored_events GROUP BY 1",
-    counted_once=f"SELECT adplatformproviderid, {kpis(True)} FROM stored_events GROUP BY 1",
-)
+KPI_DEFINITION_GAP_SQL = statement("""
+    SELECT adplatformproviderid, count(*) FILTER (won) AS wins, count(*) FILTER (lost) AS lost_wins,
+           sum(IF(lost, winprice, 0)) / 1000 AS lost_spend,
+           sum(IF(lost, adpayment, 0)) / 1000 AS lost_cost,
+           count(*) FILTER (requestmode = 1 AND processnode > 3) AS lost_requests
+    FROM (SELECT *, iseffective = 1 AND isbilling = 1 AND iswin = 1 AS won,
+                 won AND isbid = 1 AND adorderid <> 0 AS lost
+          FROM stored_events)
+    GROUP BY adplatformproviderid""")
 
 
 def advertiser_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bidloom.storage.store import NULL_PARTITION
 
 PARQUET_CODECS = ("snappy", "gzip", "zstd", "lz4", "lzo", "uncompressed")
 
+# In bytes. Escaping can triple a value, and most file systems allow a name 255 bytes.
+_LONGEST_FOLDER_VALUE = 80
+
 # RFC 4180 quoting. Padding is part of a value; '' is written as "" and null as nothing.
 _DELIMITED = {
     "escape": '"',
@@ -32,6 +38,12 @@ def write_parquet(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def fits_folder_name(value: Column) -> Column:
+    """Whether a text survives as the name of a partition folder."""
+    is_short = F.octet_length(value) <= _LONGEST_FOLDER_VALUE
+    return is_short & ~value.rlike(r"\x00") & (value != NULL_PARTITION)
+
+
 def write_json(
     rows: DataFrame, path: str, single_file: bool = False, replace: bool = False
 ) -> DataFrame:

@@ -8,15 +8,22 @@ from bidloom.functions.documents import is_json_object
 from bidloom.operators import parsing
 from bidloom.schema import EVENT_SCHEMA
 from bidloom.sources.lines import read_lines
+from bidloom.storage.filesystem import FileSystem
 from bidloom.storage.scratch import scratch_path
 
+# In a table with folders by region, the events whose region can't be the name of a folder.
+UNFILED = "_unfiled"
+
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet event table, flat or in folders by region.
 
     The schema is given, so that no footers are read and a city folder named `07` stays a text.
     """
-    return spark.read.schema(EVENT_SCHEMA).parquet(path)
+    reader = spark.read.schema(EVENT_SCHEMA)
+    if FileSystem(spark, path).exists(f"{path}/{UNFILED}"):
+        return reader.parquet(path).unionByName(reader.parquet(f"{path}/{UNFILED}/part-*"))
+    return reader.parquet(path)
 
 
 def stream_events(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -19,7 +19,16 @@ class FileSystem:
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, in order of name."""
         matches = self._files.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+        return [match.getPath().toString() for match in matches]
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last of `glob`'s paths, without fetching the others."""
+        matches = self._files.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder unless it exists."""
+        self._files.mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a name that isn't taken."""

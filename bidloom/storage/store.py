@@ -25,7 +25,8 @@ from bidloom.storage.filesystem import FileSystem
 
 COMMITS_BEFORE_COMPACTION = 24
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The name that Spark gives the partition folder for null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,8 @@ class Store:
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, path)
         self._manifest = {"version": 0, "last_batch": -1, "folders": {}}
-        if published := self._files.glob(f"{self.path}/_manifests/*.json"):
-            self._manifest = json.loads(self._files.read_text(published[-1]))
+        if newest := self._files.last_match(f"{self.path}/_manifests/*.json"):
+            self._manifest = json.loads(self._files.read_text(newest))
 
     @property
     def last_batch(self) -> int:
@@ -111,18 +112,32 @@ class Store:
             rows = rows.where(_day_label(table.day_column).isin(days))
         self.commit(replace={table: rows})
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """Folders that were superseded or never published. The store itself removes nothing.
+
+        A retention job may remove them while no job writes to the store or reads an older state.
+        """
+        root = f"{self.path}/{table.name}"
+        in_use = set(self._manifest["folders"].get(table.name, []))
+        return [f"{root}/{folder}" for folder in self._folders(table, "*") if folder not in in_use]
+
+    def _folders(self, table: Table, commit: str) -> list[str]:
+        levels = [f"{table.day_column}=*"] if table.day_column else []
+        levels.append(f"commit={commit}")
+        found = self._files.glob("/".join([self.path, table.name, *levels]))
+        return ["/".join(path.split("/")[-len(levels) :]) for path in found]
+
     def _commits_per_partition(self, table: Table) -> Counter[str]:
         return Counter(map(posixpath.dirname, self._manifest["folders"].get(table.name, [])))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         root, commit = f"{self.path}/{table.name}", f"c{uuid.uuid4().hex}"
-        if not table.day_column:
+        if table.day_column:
+            marked = rows.withColumn("commit", F.lit(commit))
+            marked.write.mode("append").partitionBy(table.day_column, "commit").parquet(root)
+        else:
             rows.write.parquet(f"{root}/commit={commit}")
-            return [f"commit={commit}"]
-        marked = rows.withColumn("commit", F.lit(commit))
-        marked.write.mode("append").partitionBy(table.day_column, "commit").parquet(root)
-        written = self._files.glob(f"{root}/{table.day_column}=*/commit={commit}")
-        return ["/".join(folder.split("/")[-2:]) for folder in written]
+        return self._folders(table, commit)
 
     def _publish(self, folders: dict[str, list[str]], last_batch: int) -> None:
         version = self._manifest["version"] + 1
@@ -140,4 +155,4 @@ def on_days_of(rows: DataFrame, day_column: str) -> Column:
 
 
 def _day_label(day_column: str) -> Column:
-    return F.coalesce(F.col(day_column).cast("string"), F.lit(_NULL_PARTITION))
+    return F.coalesce(F.col(day_column).cast("string"), F.lit(NULL_PARTITION))

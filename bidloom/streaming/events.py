@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bidloom.functions.identifiers import IDENTIFIER_FIELDS
 from bidloom.functions.tags import TAGGED_FIELDS
 from bidloom.operators.attribution import TOUCHPOINT_FIELDS, attribute_clicks, touchpoints
-from bidloom.operators.identity import identity_changes
+from bidloom.operators.identity import identity_changes, identity_map
 from bidloom.operators.joins import lookup
 from bidloom.operators.profiles import user_profiles
 from bidloom.operators.tagging import TagDictionaries
@@ -66,7 +66,10 @@ def track_identities(events: DataFrame, folder: str, interval: str | None = None
     """Keep `IDENTITIES` current, merging whole groups when an event links them."""
 
     def link_batch(store: Store, arrived: DataFrame, batch: int) -> None:
-        changes = identity_changes(store.entries(IDENTITIES), arrived)
+        if store.holds(IDENTITIES):
+            changes = identity_changes(store.entries(IDENTITIES), arrived)
+        else:
+            changes = identity_map(arrived)
         store.commit(append={IDENTITIES: changes}, batch=batch)
         store.compact(IDENTITIES)
 

@@ -15,7 +15,7 @@ from bidloom.operators.parsing import parse_log
 from bidloom.operators.reports import add_up, kpi_report
 from bidloom.storage.scratch import materialize
 from bidloom.storage.store import Store, on_days_of
-from bidloom.streaming.runner import start, start_on_store
+from bidloom.streaming.runner import start, start_on_store, state_partitions
 from bidloom.tables import (
     ADVERTISER_SPEND,
     BILLED_LINES,
@@ -25,6 +25,8 @@ from bidloom.tables import (
     REGION_KPIS,
 )
 
+REGION_STATE_PARTITIONS = 8
+
 
 def ingest_log(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append the typed events, each with its `line_id`, to the Parquet table in `folder`."""
@@ -39,7 +41,8 @@ def track_region_kpis(lines: DataFrame, folder: str, interval: str | None = None
         store.commit(replace={REGION_KPIS: totals}, batch=batch)
 
     writer = kpi_report(parse_log(lines)).writeStream.outputMode("complete")
-    return start_on_store(writer, folder, interval, publish)
+    with state_partitions(lines.sparkSession, REGION_STATE_PARTITIONS):
+        return start_on_store(writer, folder, interval, publish)
 
 
 def track_hourly_app_kpis(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidloom.storage.scratch import scratch_scope
@@ -41,3 +42,19 @@ def start_on_store(
             update(store, batch, number)
 
     return start(writer.foreachBatch(apply_once), folder, interval)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give queries started inside the block that many state partitions.
+
+    Every partition is checkpointed after every batch, so a small state shouldn't take on the
+    thousands that a cluster uses for its large shuffles.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -131,6 +131,23 @@ def test_region_folders_give_names_back_exactly(spark, tmp_path):
     assert read_events(spark, str(tmp_path / "out")).where("cityname = '07'").count() == 1
 
 
+@pytest.mark.parametrize("ordinary", [[], ["East"]])
+def test_a_region_that_no_folder_can_carry_is_kept_too(spark, tmp_path, ordinary):
+    names = [*ordinary, "a\0b", "长" * 100, "__HIVE_DEFAULT_PARTITION__"]
+    logs = write_lines(tmp_path / "a.log", *[log_line(cityname=name) for name in names])
+    ingest.ingest_logs_by_region(spark, logs, str(tmp_path / "out"))
+    stored = read_events(spark, str(tmp_path / "out"))
+    assert_rows(stored.select("cityname"), [(name,) for name in names])
+
+
+def test_a_log_without_a_usable_line_gives_empty_tables(spark, tmp_path):
+    logs = write_lines(tmp_path / "a.log", "short")
+    outputs = [str(tmp_path / name) for name in "abcd"]
+    assert ingest.ingest_logs_by_region(spark, logs, outputs[0]).isEmpty()
+    assert ingest.ingest_logs_strict(spark, logs, outputs[1]).isEmpty()
+    assert ingest.ingest_logs_via_json(spark, logs, *outputs[2:]).isEmpty()
+
+
 def test_strict_ingest_quarantines_or_fails(spark, tmp_path):
     bad = log_line(pw="1.5")
     logs = write_lines(tmp_path / "a.log", log_line(pw=1), bad, "short")
