@@ -13,7 +13,7 @@ from bidloom.operators.audiences import SegmentRule, segment_members
 from bidloom.operators.identity import identity_map
 from bidloom.operators.profiles import sum_weights, user_keywords, with_user
 from bidloom.operators.tagging import tag_rows
-from bidloom.sinks.files import write_parquet, write_text
+from bidloom.sinks.files import require_absent, write_parquet, write_text
 from bidloom.sources.dictionaries import read_stop_words
 from bidloom.sources.events import read_events
 from bidloom.storage.scratch import materialize
@@ -45,6 +45,7 @@ def audience_clusters(
     spark: SparkSession, events: str, stop_words: str, output: str, segments: int = 12
 ) -> DataFrame:
     """Group users by keyword interests, into `<output>/members` and `<output>/centres`."""
+    require_absent(spark, f"{output}/members", f"{output}/centres")
     keywords = _keyword_profiles(spark, events, stop_words)
     members = write_parquet(interests.cluster_users(keywords, segments), f"{output}/members")
     write_parquet(interests.describe_segments(keywords, members), f"{output}/centres")
@@ -58,6 +59,7 @@ def lookalike_audience(
 
     That audience is the users with an event that meets the SQL condition `known_if`.
     """
+    require_absent(spark, output)
     audience = with_user(read_events(spark, events).where(known_if))
     scores = interests.lookalike_audience(_keyword_profiles(spark, events, stop_words), audience)
     write_text(scores.where("selected").select("user_id"), output)

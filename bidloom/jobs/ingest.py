@@ -9,7 +9,7 @@ from bidloom.functions.times import request_time
 from bidloom.operators import cleaning, parsing
 from bidloom.operators.geo import where_located_user
 from bidloom.schema import EVENT_COLUMNS, FIELDS, REGION
-from bidloom.sinks.files import fits_folder_name, write_parquet
+from bidloom.sinks.files import fits_folder_name, require_absent, write_parquet
 from bidloom.sources.events import UNFILED, read_csv_log, read_events, read_json_feed, read_log
 from bidloom.sources.lines import read_lines
 from bidloom.storage.filesystem import FileSystem
@@ -19,7 +19,7 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 def ingest_logs(spark: SparkSession, logs: str, output: str, codec: str = "snappy") -> DataFrame:
     """Convert raw comma-separated logs into a typed, compressed event table."""
-    _check_paths(logs, output)
+    _check_paths(spark, logs, output)
     return write_parquet(read_log(spark, logs), output, codec)
 
 
@@ -31,7 +31,7 @@ def ingest_logs_by_region(
     A corrupt region name that no folder can carry doesn't fail the job. Such events are put aside
     in a flat table, in a second pass that runs only if there are any, and `read_events` adds them.
     """
-    _check_paths(logs, output)
+    _check_paths(spark, logs, output)
     events = read_log(spark, logs)
     fits = fits_folder_name(events.provincename) & fits_folder_name(events.cityname)
     misfits = Observation()
@@ -45,7 +45,7 @@ def ingest_logs_by_region(
 
 def ingest_logs_csv(spark: SparkSession, logs: str, output: str) -> DataFrame:
     """Convert CSV logs into an event table, so that quoted commas don't shift fields."""
-    _check_paths(logs, output)
+    _check_paths(spark, logs, output)
     return write_parquet(read_csv_log(spark, logs), output)
 
 
@@ -57,7 +57,7 @@ def ingest_logs_strict(
     One pass writes both `<output>/outcome=accepted` and `<output>/outcome=quarantined`, where each
     row has its raw `line` and its `defect`. With `fail_on_invalid`, an invalid number stops the job.
     """
-    _check_paths(logs, output)
+    _check_paths(spark, logs, output)
     checked = parsing.validate_log(read_lines(spark, logs), keep=["log_file", "line_id", "line"])
     defect = F.col("defect")
     outcome = _outcome()
@@ -79,7 +79,7 @@ def ingest_logs_via_json(spark: SparkSession, logs: str, documents: str, output:
     The documents go to `<documents>/outcome=accepted`, and the other lines, as they came, to
     `<documents>/outcome=quarantined`.
     """
-    _check_paths(logs, documents, output)
+    _check_paths(spark, logs, documents, output)
     checked = parsing.validate_log(read_lines(spark, logs), keep=["line"], null_is_blank=True)
     events = checked.withColumn("requestdate", request_time())
     text = F.when(F.col("defect").isNull(), parsing.event_document()).otherwise(F.col("line"))
@@ -97,7 +97,7 @@ def ingest_json_events(
     spark: SparkSession, feed: str, output: str, infer_schema: bool = False
 ) -> DataFrame:
     """Load the JSON-lines feed into an event table."""
-    _check_paths(feed, output)
+    _check_paths(spark, feed, output)
     return write_parquet(read_json_feed(spark, feed, infer_schema), output)
 
 
@@ -114,7 +114,7 @@ def located_user_events(spark: SparkSession, events: str, output: str) -> DataFr
 
 def log_field_quality(spark: SparkSession, logs: str, quarantine: str) -> DataFrame:
     """Quarantine short lines, and count for each field the values that ingest would turn into 0."""
-    _check_paths(logs, quarantine)
+    _check_paths(spark, logs, quarantine)
     lines = read_lines(spark, logs)
     write_parquet(parsing.short_lines(lines), quarantine)
     return cleaning.field_quality(lines)
@@ -131,8 +131,10 @@ def _accepted_folder(spark: SparkSession, output: str) -> str:
     return f"{output}/outcome={ACCEPTED}"
 
 
-def _check_paths(*paths: str) -> None:
+def _check_paths(spark: SparkSession, source: str, *outputs: str) -> None:
+    paths = [source, *outputs]
     if not all(path.strip() for path in paths):
         raise ValueError("input and output paths must not be empty")
     if len({path.rstrip("/") for path in paths}) < len(paths):
         raise ValueError("input and output paths must differ")
+    require_absent(spark, *outputs)

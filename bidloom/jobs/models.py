@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.models import outcomes
+from bidloom.sinks.files import require_absent
 from bidloom.sources.events import read_events
 from bidloom.storage.scratch import materialize
 
@@ -17,8 +18,10 @@ def train_model(
     spark: SparkSession, events: str, model: str, outcome: str, holdout_from: date
 ) -> DataFrame:
     """Learn from sessions before a day, save the model, and score the rest with the saved copy."""
+    require_absent(spark, model)
     target = _outcome(outcome)
-    examples = materialize(outcomes.session_examples(read_events(spark, events), target), "examples")
+    sessions = outcomes.session_examples(read_events(spark, events), target)
+    examples = materialize(sessions, "examples")
     is_earlier = F.col("time").cast("date") < holdout_from
     outcomes.train(examples.where(is_earlier), target).save(model)
     return outcomes.score(PipelineModel.load(model), examples.where(~is_earlier), target)

@@ -6,9 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.operators import profiles
-from bidloom.operators.upsert import upsert
-from bidloom.sinks.files import write_text
+from bidloom.operators import profiles, rendering
+from bidloom.sinks.files import require_absent, write_text
 from bidloom.sources.dictionaries import read_stored, read_tag_dictionaries
 from bidloom.sources.events import read_events
 from bidloom.sources.lines import read_lines
@@ -26,9 +25,10 @@ def user_profiles(
     area_store: str | None = None,
 ) -> DataFrame:
     """Write a line of weighted tags for each user; fails if the output exists."""
+    require_absent(spark, output)
     dictionaries = read_tag_dictionaries(spark, app_dictionary, stop_words, area_store)
     rows = materialize(profiles.user_profiles(read_events(spark, events), dictionaries), "profiles")
-    write_text(profiles.profile_lines(rows), output)
+    write_text(rendering.profile_lines(rows), output)
     return rows
 
 
@@ -41,10 +41,11 @@ def unified_profiles(
     area_store: str | None = None,
 ) -> DataFrame:
     """Write each person's identifiers and merged tags as text; fails if the output exists."""
+    require_absent(spark, output)
     dictionaries = read_tag_dictionaries(spark, app_dictionary, stop_words, area_store)
     merged = profiles.unified_profiles(read_events(spark, events), dictionaries)
     rows = materialize(merged, "unified-profiles")
-    write_text(profiles.unified_profile_lines(rows), output)
+    write_text(rendering.unified_profile_lines(rows), output)
     return rows
 
 
@@ -68,9 +69,11 @@ def daily_profile_store(
         target.commit(replace={PROFILE_DAYS: read_stored(spark, initial, PROFILE_DAYS)})
     dictionaries = read_tag_dictionaries(spark, app_dictionary, stop_words, area_store)
     built = profiles.daily_profiles(read_events(spark, events), dictionaries, day)
-    cells = materialize(built, "daily-profiles")
-    same_days = target.read(PROFILE_DAYS).where(on_days_of(cells, "profile_day"))
-    target.commit(replace={PROFILE_DAYS: upsert(same_days, cells, ["user_id", "profile_day"])})
+    rows = materialize(built, "daily-profiles")
+    same_days = target.read(PROFILE_DAYS).where(on_days_of(rows, "profile_day"))
+    rebuilt = rows.select("user_id", "profile_day").distinct()
+    kept = same_days.join(rebuilt, rebuilt.columns, "left_anti")
+    target.commit(replace={PROFILE_DAYS: kept.unionByName(rendering.daily_cells(rows))})
     return target.read(PROFILE_DAYS)
 
 

@@ -52,7 +52,7 @@ def probable_links(events: DataFrame, min_score: float = 0.5) -> DataFrame:
     pairs = lookup(pairs, sizes.toDF("identity_a", "size_a"), "identity_a")
     pairs = materialize(lookup(pairs, sizes.toDF("identity_b", "size_b"), "identity_b"), "pairs")
     scored = (
-        lookup(_shared_traits(pairs, traits), crowds, _TRAIT)
+        lookup(_shared_traits(pairs, traits), crowds, _TRAIT, costly_facts=True)
         .groupBy("identity_a", "identity_b", "size_a", "size_b")
         .agg(
             *[_count(kind).alias(f"{kind}_matches") for kind in (*WHEREABOUTS, *HABITS)],
@@ -104,7 +104,7 @@ def _shared_traits(pairs: DataFrame, traits: DataFrame) -> DataFrame:
         "IF(size_a <= size_b, identity_b, identity_a) AS identity",
     )
     probes = lookup(traits.withColumnRenamed("identity", "smaller"), sides, "smaller", "inner")
-    return lookup(probes, traits, ["identity", *_TRAIT], "left_semi")
+    return lookup(probes, traits, ["identity", *_TRAIT], "left_semi", costly_facts=True)
 
 
 def _count(kind: str) -> Column:

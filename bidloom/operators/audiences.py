@@ -131,4 +131,5 @@ def keyword_affinity(keyword_profiles: DataFrame, k: int = 10, min_shared: int =
 
 
 def _with_person(rows: DataFrame, identities: DataFrame) -> DataFrame:
-    return lookup(rows, identities.selectExpr("identifier AS user_id", "component"), "user_id")
+    people = identities.selectExpr("identifier AS user_id", "component")
+    return lookup(rows, people, "user_id", costly_facts=True)

@@ -54,8 +54,8 @@ def shared_owner_counts(
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
-    pairs = lookup(pairs, sizes.toDF("item_a", "owners_a"), "item_a")
-    pairs = lookup(pairs, sizes.toDF("item_b", "owners_b"), "item_b")
+    pairs = lookup(pairs, sizes.toDF("item_a", "owners_a"), "item_a", costly_facts=True)
+    pairs = lookup(pairs, sizes.toDF("item_b", "owners_b"), "item_b", costly_facts=True)
     return pairs.select("item_a", "item_b", "owners_a", "owners_b", "shared")
 
 

@@ -102,8 +102,9 @@ def geocode_backlog(events: DataFrame, replies: DataFrame, areas: DataFrame) ->
 
 def business_area_kpis(events: DataFrame, areas: DataFrame) -> DataFrame:
     """KPIs per region and business area. An event counts once in each area of its cell."""
-    cells = lookup(kpi_report(located(events), [*REGION, "geohash"]), areas, "geohash", "inner")
-    per_area = cells.withColumn("area", F.explode(area_names(F.col("business"))))
+    cells = kpi_report(located(events), [*REGION, "geohash"])
+    listed = lookup(cells, areas, "geohash", "inner", costly_facts=True)
+    per_area = listed.withColumn("area", F.explode(area_names(F.col("business"))))
     return add_up(per_area, [*REGION, "area"])
 
 
@@ -117,7 +118,7 @@ def main_cells(events: DataFrame, areas: DataFrame) -> DataFrame:
         F.sum("count").alias("located_events"),
         F.count("*").alias("cells"),
     )
-    return lookup(users, areas, "geohash").select(*users.columns, "business")
+    return lookup(users, areas, "geohash", costly_facts=True).select(*users.columns, "business")
 
 
 def _with_degrees(rows: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from bidloom.functions.identifiers import (
     identifiers,
     user_id,
 )
-from bidloom.operators.execution import compute_once, spread
 from bidloom.operators.components import connected_components
+from bidloom.operators.execution import compute_once, spread
 from bidloom.operators.joins import lookup
 from bidloom.schema import filled
 from bidloom.storage.scratch import materialize
@@ -54,6 +54,12 @@ def identity_map(events: DataFrame) -> DataFrame:
     return connected_components(_event_links(events)).toDF("identifier", "component")
 
 
+def identity_map_with_digests(events: DataFrame) -> DataFrame:
+    """An identity map in which a raw identifier is also linked to its logged digests."""
+    unseen = hashed_links(events).where("NOT seen_together").select("raw_id", "hashed_id")
+    return connected_components(_event_links(events).union(unseen)).toDF("identifier", "component")
+
+
 def identity_changes(saved: DataFrame, events: DataFrame) -> DataFrame:
     """The rows of an identity map that new events add or relabel.
 

@@ -10,23 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.operators.execution import estimated_bytes
+from bidloom.storage.scratch import materialize
 
 _BUCKETS_PER_TASK = 16
 _PIECES_PER_TASK = 4
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key; `how` is any left or inner join.
 
     The dimension is broadcast if its size is within `spark.sql.autoBroadcastJoinThreshold`.
     Otherwise both sides are shuffled and the hot keys of `facts` are salted. Spark's own skew
     handling isn't enough here, because it skips joins that read from or feed an aggregation.
+
+    Finding the hot keys takes a pass over the key columns. With `costly_facts`, the facts are
+    stored first so that this pass doesn't compute them a second time.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
+    if costly_facts:
+        facts = materialize(facts, "facts")
     return _salted_join(facts, dimension, keys, how)
 
 

@@ -8,6 +8,7 @@ identifier can gather a large part of all tags. A unified profile is kept as row
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,16 +16,15 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.identifiers import IDENTIFIER_FIELDS, has_identifier, identifier_sql, user_id
 from bidloom.functions.numbers import number_sql
+from bidloom.functions.tags import business_area_tagger
 from bidloom.functions.times import event_day
-from bidloom.operators.execution import compute_once
 from bidloom.operators.components import connected_components
+from bidloom.operators.execution import compute_once, spread
+from bidloom.operators.geo import located
 from bidloom.operators.identity import identity_map
-from bidloom.operators.joins import lookup
+from bidloom.operators.joins import fits_broadcast, lookup
 from bidloom.operators.tagging import TagDictionaries, event_tags, keyword_tags
 from bidloom.schema import INT
-from bidloom.storage.scratch import materialize
-
-ENTRIES_PER_LINE = 250_000
 
 
 def sum_weights(rows: DataFrame, *keys: str) -> DataFrame:
@@ -41,8 +41,7 @@ def user_tags(
     events: DataFrame, dictionaries: TagDictionaries, extra_taggers: Sequence[Column] = ()
 ) -> DataFrame:
     """For each user and tag, the number of the user's events that carry the tag."""
-    tagged = event_tags(with_user(events), dictionaries, extra_taggers, keys=["user_id"])
-    return sum_weights(tagged, "user_id")
+    return _tag_weights(with_user(events), dictionaries, ["user_id"], extra_taggers)
 
 
 def user_keywords(events: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -60,38 +59,36 @@ def user_profiles(
 
     `within` names columns, such as a day, for each value of which a user gets a separate profile.
     """
-    keys = ["user_id", *within]
     aliases = [F.expr(f"nullif({identifier_sql(name)}, user_id)") for name in IDENTIFIER_FIELDS[1:]]
-    tagged = event_tags(with_user(events), dictionaries, extra_taggers, keys, marks=aliases)
-    return sum_weights(tagged, *keys)
+    keys = ["user_id", *within]
+    return _tag_weights(with_user(events), dictionaries, keys, extra_taggers, aliases)
 
 
 def daily_profiles(
     events: DataFrame, dictionaries: TagDictionaries, day: date | None = None
 ) -> DataFrame:
-    """(user_id, profile_day, tags) for one day or all days, with each profile as one text."""
+    """`user_profiles` within each `profile_day`, for one day or for all days."""
     dated = compute_once(events, profile_day=event_day())
     wanted = F.col("profile_day").isNotNull() if day is None else F.col("profile_day") == day
-    rows = user_profiles(dated.where(wanted), dictionaries, within=["profile_day"])
-    return rows.groupBy("user_id", "profile_day").agg(_pairs_text(F.col("tag")).alias("tags"))
+    return user_profiles(dated.where(wanted), dictionaries, within=["profile_day"])
 
 
 def unified_profiles(events: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
     """One profile per person: the linked identifiers, and tags summed over all their events.
 
-    Tags stay out of the graph step. They are summed per user first and then meet the finished
-    identity map.
+    Tags stay out of the graph step. Each event gets its person from the finished identity map, so
+    its many tag rows are shuffled only once.
     """
-    return merge_by_component(user_tags(events, dictionaries), identity_map(events), "id")
+    labels = identity_map(events).toDF("user_id", "component")
+    labelled = lookup(with_user(spread(events)), labels, "user_id")
+    return _unified(labels, "id", _tag_weights(labelled, dictionaries, ["component"]))
 
 
 def merge_by_component(weights: DataFrame, labels: DataFrame, member_kind: str) -> DataFrame:
     """Unified profiles from (member, tag, weight) rows and a (member, component) map."""
     labels = labels.toDF("member", "component")
-    labelled = lookup(weights.toDF("member", "tag", "weight"), labels, "member")
-    members = labels.select("component", F.lit(member_kind), "member", F.lit(0))
-    tags = sum_weights(labelled, "component").select("component", F.lit("tag"), "tag", "weight")
-    return members.union(tags).toDF("component", "kind", "item", "weight")
+    labelled = lookup(weights.toDF("member", "tag", "weight"), labels, "member", costly_facts=True)
+    return _unified(labels, member_kind, sum_weights(labelled, "component"))
 
 
 def merge_name_tag_lines(lines: DataFrame) -> DataFrame:
@@ -113,45 +110,25 @@ def merge_name_tag_lines(lines: DataFrame) -> DataFrame:
     return merge_by_component(weights, connected_components(links), "name")
 
 
-def profile_lines(profiles: DataFrame, entries_per_line: int = ENTRIES_PER_LINE) -> DataFrame:
-    """A line per user: the id, a tab, and the sorted `tag:weight` pairs.
-
-    A profile of more than `entries_per_line` tags is spread over several lines with the same id.
-    `profiles` is read twice, so it should be a stored table.
-    """
-    return (
-        _with_part(profiles, "user_id", "tag", entries_per_line)
-        .groupBy("user_id", "part")
-        .agg(F.concat_ws("\t", "user_id", _pairs_text(F.col("tag"))).alias("line"))
-        .select("line")
-    )
-
-
-def unified_profile_lines(
-    profiles: DataFrame, entries_per_line: int = ENTRIES_PER_LINE
+def _tag_weights(
+    events: DataFrame,
+    dictionaries: TagDictionaries,
+    keys: Sequence[str],
+    extra_taggers: Sequence[Column] = (),
+    marks: Sequence[Column] = (),
 ) -> DataFrame:
-    """As `profile_lines`, with three parts: the component, its members and its tags."""
-    is_tag = F.col("kind") == "tag"
-    members = F.array_join(F.sort_array(F.collect_list(F.when(~is_tag, F.col("item")))), ",")
-    tags = _pairs_text(F.when(is_tag, F.col("item")))
-    return (
-        _with_part(profiles, "component", "item", entries_per_line)
-        .groupBy("component", "part")
-        .agg(F.concat_ws("\t", "component", members, tags).alias("line"))
-        .select("line")
-    )
-
-
-def _pairs_text(tag: Column) -> Column:
-    """Aggregate: the non-null tags and their weights as `tag:weight,...`, sorted by tag."""
-    entry = F.when(tag.isNotNull(), F.struct(tag.alias("tag"), "weight"))
-    entries = F.sort_array(F.collect_list(entry))
-    return F.array_join(F.transform(entries, lambda e: F.concat_ws(":", e.tag, e.weight)), ",")
-
-
-def _with_part(rows: DataFrame, key: str, item: str, rows_per_part: int) -> DataFrame:
-    """Add `part`, which cuts each key's rows into groups of about `rows_per_part` at most."""
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-    oversized = materialize(sizes.where("parts > 1"), "oversized")
-    part = F.pmod(F.xxhash64(item), F.coalesce("parts", F.lit(1)))
-    return lookup(rows, oversized, key).withColumn("part", part)
+    areas = dictionaries.areas
+    if areas is None or extra_taggers or fits_broadcast(areas):
+        return sum_weights(event_tags(events, dictionaries, extra_taggers, keys, marks), *keys)
+    # Rather than shuffle every event to a large area dictionary, send it the visits to each cell.
+    others = event_tags(events, replace(dictionaries, areas=None), keys=keys, marks=marks)
+    visits = located(events).groupBy(*keys, "geohash").agg(F.count("*").alias("weight"))
+    listed = lookup(visits, areas, "geohash", "inner", costly_facts=True)
+    tag = F.explode(business_area_tagger(F.col("business"))).alias("tag")
+    return sum_weights(others.unionByName(listed.select(*keys, tag, "weight")), *keys)
+
+
+def _unified(labels: DataFrame, member_kind: str, weights: DataFrame) -> DataFrame:
+    members = labels.select("component", F.lit(member_kind), labels.columns[0], F.lit(0))
+    tags = weights.select("component", F.lit("tag"), "tag", "weight")
+    return members.union(tags).toDF("component", "kind", "item", "weight")

@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate, pairwise
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.functions.kpis import AMOUNT_PRICES, BID, KPIS, WIN, amount, condition_sql, kpi
+from bidloom.functions.kpis import (
+    AMOUNT_PRICES,
+    BID,
+    CLICK,
+    IMPRESSION,
+    KPIS,
+    WIN,
+    amount,
+    condition_sql,
+    kpi,
+)
 from bidloom.functions.times import event_day
 from bidloom.operators.execution import compute_once
 from bidloom.schema import REGION, filled
@@ -137,6 +149,27 @@ def definition_gap(events: DataFrame) -> DataFrame:
     )
 
 
+def session_funnel(events: DataFrame, dimension: str = "adplatformproviderid") -> DataFrame:
+    """How many sessions get through each stage from bid to click, and how many skip a stage.
+
+    The KPIs count rows, so repeated or lost rows distort their rates. Here a session counts once,
+    and at a stage only if it has all earlier ones; `broken` shows where logging drops events.
+    """
+    stages = {"bid": BID, "won": WIN, "shown": IMPRESSION, "clicked": CLICK}
+    sessions = (
+        events.where("sessionid != ''")
+        .groupBy(filled(dimension), "sessionid")
+        .agg(*[F.expr(f"count_if({rule}) > 0").alias(stage) for stage, rule in stages.items()])
+    )
+    reached = accumulate(map(F.col, stages), and_)
+    skipped = [F.col(later) & ~F.col(earlier) for earlier, later in pairwise(stages)]
+    return sessions.groupBy(dimension).agg(
+        F.count("*").alias("sessions"),
+        *[F.count_if(all_so_far).alias(stage) for stage, all_so_far in zip(stages, reached)],
+        F.count_if(reduce(or_, skipped)).alias("broken"),
+    )
+
+
 def advertiser_daily_spend(events: DataFrame) -> DataFrame:
     """Wins, clicks and money per advertiser and day, with the advertiser's spend to date."""
     dated = compute_once(events.where("advertisersid != 0"), event_day=event_day())

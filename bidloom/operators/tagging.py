@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions import tags
+from bidloom.functions.kpis import KPI_INPUTS
 from bidloom.operators.apps import with_app_name
 from bidloom.operators.execution import spread
 from bidloom.operators.geo import located, with_business
 from bidloom.operators.joins import lookup
+from bidloom.operators.reports import kpi_report, with_rates
 from bidloom.schema import filled
 
 SESSION = ("sessionid",)
@@ -94,6 +96,11 @@ def event_tags(
     return kept if added is None else kept.unionByName(tag_rows(events, added, keys=keys))
 
 
+def tag_kpis(events: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
+    """Delivery KPIs and rates over the events that carry each tag."""
+    return with_rates(kpi_report(event_tags(events, dictionaries, keys=KPI_INPUTS), ["tag"]))
+
+
 def _together(taggers: Sequence[Column]) -> Column:
     no_tags = F.array().cast("array<string>")
     return F.concat(*[F.coalesce(tagger, no_tags) for tagger in taggers])

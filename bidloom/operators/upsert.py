@@ -1,18 +1,11 @@
-"""Updating keyed tables."""
+"""Updating dictionaries."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The updates, and the stored rows whose key has none."""
-    return stored.join(updates, list(keys), "left_anti").unionByName(updates)
-
-
 def upsert_with_actions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert (key, value) rows, telling in `action` if each was inserted, updated or kept."""
     key, value = updates.columns

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.functions.tags import NETWORK_TAGS, OS_TAGS
 from bidloom.jobs import audiences as jobs
-from bidloom.operators import audiences
+from bidloom.operators import activity, audiences
 from bidloom.operators.identity import identity_map
 from bidloom.operators.profiles import user_keywords, user_tags
 from bidloom.plans.dataset import Dataset
@@ -115,3 +115,40 @@ APP_AUDIENCE_OVERLAP_SQL = statement(
     holders="""SELECT *, count(*) OVER (PARTITION BY appid) AS size
                FROM (SELECT DISTINCT user_id, appid FROM identified_events WHERE appid <> '')""",
 )
+
+
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits: runs of events with no pause of more than half an hour."""
+    return activity.user_visits(Dataset(spark, data_dir).events())
+
+
+_USER_TIMES = """
+    SELECT user_id, event_time FROM identified_events JOIN timed_events USING (event_number)
+    WHERE event_time IS NOT NULL"""
+
+USER_VISITS_SQL = statement(
+    """SELECT t.user_id, began, max(event_time) AS ended, count(*) AS events
+       FROM user_times t ASOF JOIN starts s ON t.user_id = s.user_id AND event_time >= began
+       GROUP BY ALL""",
+    user_times=_USER_TIMES,
+    starts="""
+        SELECT user_id, event_time AS began FROM user_times
+        QUALIFY coalesce(lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)
+                         < event_time - INTERVAL 30 MINUTE, true)""",
+)
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new users are seen again, which tells how fast an audience ages."""
+    return activity.retention(Dataset(spark, data_dir).events())
+
+
+USER_RETENTION_SQL = statement(
+    """SELECT first_day, (event_time::DATE - first_day)::INT AS days_later,
+              count(DISTINCT user_id) AS users, users / any_value(size) AS share
+       FROM user_times JOIN cohorts USING (user_id) GROUP BY 1, 2""",
+    user_times=_USER_TIMES,
+    cohorts="""
+        SELECT *, count(*) OVER (PARTITION BY first_day) AS size
+        FROM (SELECT user_id, min(event_time)::DATE AS first_day FROM user_times GROUP BY 1)""",
+)

@@ -98,17 +98,35 @@ def hashed_identifier_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.hashed_links(Dataset(spark, data_dir).events())
 
 
+_DIGESTS = """
+    SELECT * FROM (
+        SELECT raw_id, raw_id[:2] || upper(unnest([
+                   'M:' || md5(raw_id[4:]), 'M:' || md5(lower(raw_id[4:])),
+                   'S:' || sha1(raw_id[4:]), 'S:' || sha1(lower(raw_id[4:]))])) AS hashed_id
+        FROM (SELECT DISTINCT identifier AS raw_id FROM sightings WHERE identifier[3] = ':'))
+    WHERE hashed_id IN (SELECT identifier FROM sightings)"""
+
 HASHED_IDENTIFIER_LINKS_SQL = statement(
     """SELECT DISTINCT raw_id, hashed_id,
               EXISTS (FROM sightings a JOIN sightings b USING (event_number)
                       WHERE a.identifier = raw_id AND b.identifier = hashed_id) AS seen_together
-       FROM digests WHERE hashed_id IN (SELECT identifier FROM sightings)""",
+       FROM digests""",
     sightings=_SIGHTINGS,
-    digests="""
-        SELECT raw_id, raw_id[:2] || upper(unnest([
-                   'M:' || md5(raw_id[4:]), 'M:' || md5(lower(raw_id[4:])),
-                   'S:' || sha1(raw_id[4:]), 'S:' || sha1(lower(raw_id[4:]))])) AS hashed_id
-        FROM (SELECT DISTINCT identifier AS raw_id FROM sightings WHERE identifier[3] = ':')""",
+    digests=_DIGESTS,
+)
+
+
+def identity_components_with_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identity map when raw ids also join the hashed forms that other channels send."""
+    return identity.identity_map_with_digests(Dataset(spark, data_dir).events())
+
+
+IDENTITY_COMPONENTS_WITH_DIGESTS_SQL = statement(
+    "SELECT vertex AS identifier, component FROM linked",
+    sightings=_SIGHTINGS,
+    digests=_DIGESTS,
+    all_links="FROM stored_links UNION FROM digests",
+    linked=components("all_links"),
 )
 
 

@@ -208,6 +208,22 @@ KPI_DEFINITION_GAP_SQL = statement("""
     GROUP BY adplatformproviderid""")
 
 
+def channel_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, the sessions that get from bid to win, impression and click, or skip a stage."""
+    return reports.session_funnel(Dataset(spark, data_dir).events())
+
+
+CHANNEL_SESSION_FUNNEL_SQL = statement(f"""
+    SELECT adplatformproviderid, count(*) AS sessions, count(*) FILTER (bids > 0) AS bid,
+           count(*) FILTER (least(bids, wins) > 0) AS won,
+           count(*) FILTER (least(bids, wins, impressions) > 0) AS shown,
+           count(*) FILTER (least(bids, wins, impressions, clicks) > 0) AS clicked,
+           count(*) FILTER (wins > 0 AND bids = 0 OR impressions > 0 AND wins = 0
+                            OR clicks > 0 AND impressions = 0) AS broken
+    FROM (SELECT adplatformproviderid, sessionid, {kpis()} FROM stored_events GROUP BY ALL)
+    WHERE sessionid <> '' GROUP BY adplatformproviderid""")
+
+
 def advertiser_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertiser's daily wins, clicks, spend and cost, with spend to date."""
     return reports.advertiser_daily_spend(Dataset(spark, data_dir).events())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidloom.functions.tags import ad_slot_tagger, device_tagger, media_tagger
 from bidloom.operators import tagging
 from bidloom.plans.dataset import Dataset
-from bidloom.plans.sql_views import statement
+from bidloom.plans.sql_views import kpis, statement
 
 
 def _per_session(tag_rows: str) -> str:
@@ -69,3 +69,14 @@ EVENT_TAGS_EXTENDED_SQL = _per_session("""(
     FROM all_tag_rows
     UNION SELECT event_number, 'AT' || apptype FROM stored_events WHERE apptype > 0
     UNION SELECT event_number, 'MT' || mediatype FROM stored_events WHERE mediatype > 0)""")
+
+
+def tag_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery KPIs and rates per tag, to show which tags are worth targeting."""
+    data = Dataset(spark, data_dir)
+    return tagging.tag_kpis(data.events(), data.tag_dictionaries())
+
+
+TAG_KPIS_SQL = statement(f"""
+    SELECT tag, {kpis()}, wins / nullif(bids, 0) AS win_rate, clicks / nullif(impressions, 0) AS ctr
+    FROM all_tag_rows JOIN stored_events USING (event_number) GROUP BY tag""")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from bidloom.storage.filesystem import FileSystem
 from bidloom.storage.store import NULL_PARTITION
 
 PARQUET_CODECS = ("snappy", "gzip", "zstd", "lz4", "lzo", "uncompressed")
@@ -23,6 +24,13 @@ _DELIMITED = {
 }
 
 
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Fail if an output exists. Jobs of several steps call this before they start any work."""
+    for path in paths:
+        if FileSystem(spark, path).exists(path):
+            raise FileExistsError(f"{path} already exists")
+
+
 def write_parquet(
     rows: DataFrame, path: str, codec: str = "snappy", partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -34,7 +42,7 @@ def write_parquet(
     if codec not in PARQUET_CODECS:
         raise ValueError(f"unknown codec {codec!r}; choose from {', '.join(PARQUET_CODECS)}")
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    arranged.write.partitionBy(*partition_by).parquet(path, compression=codec)
+    _writer(arranged, path).partitionBy(*partition_by).parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -53,13 +61,13 @@ def write_json(
     that produces them stays parallel.
     """
     arranged = rows.repartition(1) if single_file else rows
-    arranged.write.mode(_mode(replace)).json(path)
+    _writer(arranged, path, replace).json(path)
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
 def write_delimited(rows: DataFrame, path: str) -> DataFrame:
     """Write comma-separated text without a header, quoting where needed; return it as stored."""
-    rows.write.options(**_DELIMITED).csv(path)
+    _writer(rows, path).options(**_DELIMITED).csv(path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_DELIMITED)
     # The reader takes "" for null too, unless some text that never occurs is named in its place.
     return reader.csv(path, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex)
@@ -67,8 +75,11 @@ def write_delimited(rows: DataFrame, path: str) -> DataFrame:
 
 def write_text(lines: DataFrame, path: str, replace: bool = False) -> None:
     """Write a DataFrame of one text column, a line per row."""
-    lines.write.mode(_mode(replace)).text(path)
+    _writer(lines, path, replace).text(path)
 
 
-def _mode(replace: bool) -> str:
-    return "overwrite" if replace else "errorifexists"
+def _writer(rows: DataFrame, path: str, replace: bool = False) -> DataFrameWriter:
+    if replace:
+        return rows.write.mode("overwrite")
+    require_absent(rows.sparkSession, path)
+    return rows.write

@@ -79,7 +79,7 @@ def track_spend(lines: DataFrame, folder: str, interval: str | None = None) -> S
         offered = materialize(charges.distinct(), "charges")
         billed = store.read(BILLED_LINES).where(on_days_of(offered, "event_day"))
         repeats = lookup(billed, offered.select("digest"), "digest", "left_semi")
-        fresh = offered.join(repeats, "digest", "left_anti")
+        fresh = materialize(offered.join(repeats, "digest", "left_anti"), "new-charges")
         added = kpi_report(fresh, ["advertisersid"], kpis=BILLING_KPIS)
         totals = add_up(store.read(ADVERTISER_SPEND).unionByName(added), ["advertisersid"])
         store.commit(

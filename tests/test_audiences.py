@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import date
 from fractions import Fraction
 from itertools import combinations
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidloom.jobs.audiences import audience_segment_export
-from bidloom.operators import audiences
+from bidloom.operators import activity, audiences
 from bidloom.operators.audiences import SegmentRule
 from bidloom.operators.cooccurrence import shared_owner_counts
 from bidloom.operators.ranking import row_at_fraction
@@ -112,3 +113,18 @@ def test_the_row_at_a_fraction_is_exact_among_ties(spark, configure, fraction, p
     order = [F.desc("score"), F.col("id")]
     found = row_at_fraction(frame(spark, "score int, id int", rows), order, Fraction(fraction))
     assert tuple(found) == sorted(rows, key=lambda row: (-row[0], row[1]))[place - 1]
+
+
+def test_a_visit_ends_only_after_a_longer_pause_than_the_gap(spark):
+    times = ["10:00:00", "10:00:00", "10:29:59", "10:59:59", "11:30:00", "never"]
+    log = events(spark, *[{"imei": "a", "requestdate": f"2026-03-02 {time}"} for time in times])
+    visits = [(f"{v.began:%X}", f"{v.ended:%X}", v.events) for v in activity.user_visits(log).collect()]
+    assert_rows(visits, [("10:00:00", "10:59:59", 4), ("11:30:00", "11:30:00", 1)])
+
+
+def test_retention_counts_a_user_once_a_day(spark):
+    seen = [("a", 2), ("a", 4), ("a", 4), ("b", 2), ("c", 4), ("c", 99), (None, 2)]
+    log = events(spark, *[{"imei": u, "requestdate": f"2026-3-{day} 10:00:00"} for u, day in seen])
+    second, fourth = date(2026, 3, 2), date(2026, 3, 4)
+    expected = [(second, 0, 2, 1.0), (second, 2, 1, 0.5), (fourth, 0, 1, 1.0)]
+    assert_rows(activity.retention(log), expected)

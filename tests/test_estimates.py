@@ -13,6 +13,7 @@ import pytest
 from bidloom.jobs import audiences, models
 from bidloom.models import device_links, interests, invalid_traffic, outcomes
 from bidloom.operators import sketches
+from bidloom.operators.identity import with_identity
 from bidloom.plans import estimates
 from bidloom.plans.dataset import Dataset
 from bidloom.plans.sql_views import statement
@@ -69,6 +70,24 @@ def test_rolling_app_reach_is_close(spark, data):
     assert_close_counts(reach.astype({"event_day": str}), truth)
 
 
+def test_reach_is_exact_for_a_few_users_and_survives_odd_rows(spark, tmp_path):
+    seen = [("a", "x", 1), ("A", "y", 1), ("b", None, 7), ("b", "", 7), ("c", "x", 8), (None, "x", 8)]
+    rows = [
+        {"imei": user, "cityname": city, "appid": "app", "requestdate": f"2026-3-{day} 10:00:00"}
+        for user, city, day in seen
+    ]
+    rows += [{"imei": "d", "appid": "app", "requestdate": "never"}, {}]
+    cities = [("city", "", "x", 2, 2), ("city", "", "y", 1, 1), ("city", "", "", 3, 2)]
+    totals = [("province", "", None, 6, 4), ("total", None, None, 6, 4)]
+    assert_rows(sketches.region_reach(events(spark, *rows)), cities + totals)
+
+    store = str(tmp_path / "store")
+    for number, delivery in enumerate([rows[:2], rows[2:], rows[2:]]):
+        audiences.save_app_summaries(spark, write_events(tmp_path / str(number), *delivery), store)
+    days = [("app", date(2026, 3, day), n, users) for day, n, users in [(1, 2, 1), (7, 2, 2), (8, 1, 2)]]
+    assert_rows(audiences.rolling_app_reach(spark, store), days)
+
+
 def test_price_quantiles_have_nearly_the_right_rank(spark, data):
     query = """SELECT adplatformproviderid, adspacetype, list(winprice) AS prices FROM stored_events
                WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 GROUP BY ALL"""
@@ -96,6 +115,11 @@ def test_frequent_identifiers_are_exact(spark, data):
     assert_rows(estimates.approx_frequent_identifiers(spark, data.folder), truth)
 
 
+def test_an_identifier_is_frequent_in_any_position_and_letter_case(spark):
+    rows = [{"imei": f"i{n}", "mac": ["m", "M", "", None][n % 4], "idfa": "d" * (n < 3)} for n in range(8)]
+    assert_rows(sketches.frequent_identifiers(events(spark, *rows, {}), one_in=2), [("MC:M", 4, 8)])
+
+
 @pytest.mark.parametrize(
     ("query", "outcome", "least_area"),
     [
@@ -139,6 +163,33 @@ def test_a_bid_is_scored_without_its_outcome_and_despite_odd_prices(spark, tmp_p
     assert_rows(everything.where(everything.sessionid.isin(*chances)), scored)
 
 
+def test_a_click_model_finds_a_planted_pattern_without_seeing_later_clicks(spark, tmp_path):
+    def session(name, day, slot, clicked):
+        shared = {"sessionid": name, "requestdate": f"2026-03-{day} 10:00:00", "adspacetype": slot}
+        return [{**IMPRESSION, **shared}] * 2 + [{**CLICK, **shared, "client": 9}] * clicked
+
+    sessions = [(f"s{n}", "11", n % 2, n % 2) for n in range(100)]
+    sessions += [("hit", "12", 1, 1), ("miss", "12", 1, 0), ("dull", "12", None, 0)]
+    sessions += [("", "12", 1, 1), (None, "12", 1, 1), ("undated", "99", 1, 1), ("s0", "12", 1, 0)]
+    log = write_events(tmp_path / "e.parquet", *[row for s in sessions for row in session(*s)])
+    scored = models.train_model(spark, log, str(tmp_path / "model"), "click", date(2026, 3, 12))
+
+    assert_rows(scored.drop("probability"), [("hit", 1), ("miss", 0), ("dull", 0)])
+    chances = dict(scored.drop("clicked").collect())
+    assert chances["hit"] == chances["miss"] > 0.5 > chances["dull"]
+
+
+def test_planted_interests_give_the_segments_and_the_lookalikes(spark):
+    rows = [(f"{topic}{n:02}", topic, 1 + n % 3) for topic in ("car", "食") for n in range(12)]
+    profiles = frame(spark, "user_id string, tag string, weight long", rows)
+    segments = interests.cluster_users(profiles).groupBy("segment").count()
+    assert_rows(segments.select("count"), [(12,), (12,)])
+
+    audience = frame(spark, "user_id string", [("食00",), ("食00",), ("食05",), ("unseen",), (None,)])
+    chosen = interests.lookalike_audience(profiles, audience).where("selected")
+    assert_rows(chosen.select("user_id"), [("食01",), ("食02",), ("食03",)])
+
+
 def test_clusters_are_tight_and_their_centres_are_saved(spark, data, tmp_path):
     inputs = data.paths("ad_events", "stop_words")
     members = audiences.audience_clusters(spark, *inputs, str(tmp_path)).toPandas()
@@ -239,3 +290,15 @@ def test_device_links_equal_scoring_every_pair(spark, min_score):
     expected = [pair for pair in pairs if pair[2] >= min_score + 1e-9]
     assert expected
     assert_rows(links.select("identity_a", "identity_b", "score"), expected)
+
+
+def test_most_device_links_agree_with_account_ids_that_the_score_never_sees(spark, data):
+    logged_in = with_identity(data.events()).where("lower(trim(userid)) NOT IN ('', 'null')")
+    accounts = logged_in.select("identity", "userid").toPandas().groupby("identity").userid.agg(set)
+    verdicts = [
+        bool(accounts[link.identity_a] & accounts[link.identity_b])
+        for link in estimates.probable_device_links(spark, data.folder).collect()
+        if link.identity_a in accounts and link.identity_b in accounts
+    ]
+    assert len(verdicts) >= 100
+    assert np.mean(verdicts) >= 0.8

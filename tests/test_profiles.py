@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from bidloom.functions.tags import ad_slot_tagger
 from bidloom.jobs import profiles as jobs
-from bidloom.operators import history, profiles, tagging
+from bidloom.operators import history, profiles, rendering, tagging
 from bidloom.tables import PROFILE_DAYS
 from tests.builders import dictionaries, events, frame, write_events, write_lines, written_lines
 from tests.compare import assert_rows
@@ -94,14 +93,14 @@ def test_profile_jobs_write_sorted_text_and_keep_existing_output(spark, tmp_path
     assert written_lines(tmp_path / "people") == [
         f"IM:I1\tIM:I1,IM:I2,MC:M1\tAPPNews:1,{bare_pairs(2)},Kabc:1,Kabc!:1"
     ]
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         jobs.user_profiles(spark, log, *dictionary_files, str(tmp_path / "users"))
 
 
 def test_an_oversized_profile_is_spread_over_lines_without_loss(spark):
     rows = [*[("huge", f"t{number}", number) for number in range(500)], ("small", "t", 1)]
     stored = frame(spark, "user_id string, tag string, weight long", rows)
-    lines = [row.line.split("\t") for row in profiles.profile_lines(stored, 100).collect()]
+    lines = [row.line.split("\t") for row in rendering.profile_lines(stored, 100).collect()]
 
     assert sorted(user for user, _ in lines) == ["huge"] * 5 + ["small"]
     pairs = [(user, pair) for user, text in lines for pair in text.split(",")]

@@ -12,7 +12,7 @@ from bidloom.jobs import dictionaries, incremental, nightly
 from bidloom.operators.profiles import sum_weights
 from bidloom.plans import apps, geo, ingest, profiles, reports
 from bidloom.plans.dataset import Dataset
-from bidloom.sources.dictionaries import read_stored
+from bidloom.sources.dictionaries import GEO_REPLY_SCHEMA, read_stored
 from bidloom.storage.filesystem import FileSystem
 from bidloom.storage.scratch import materialize, scratch_path, scratch_scope
 from bidloom.storage.store import Store, Table, on_days_of
@@ -55,6 +55,7 @@ def test_a_replacement_touches_only_its_own_days(spark, tmp_path):
 
     assert_rows(Store(spark, str(tmp_path)).read(WEIGHTS), [first[0], *update.collect()])
     assert_rows(earlier.where(on_days_of(update, "day")), first[1:])
+    assert_rows(spark.read.parquet(*store.unused_folders(WEIGHTS)), [("a", 1), ("a", 1)])
 
 
 def test_appended_rows_are_merged_on_reading_and_by_compaction(spark, tmp_path):
@@ -134,6 +135,30 @@ def test_new_logs_merge_saved_identities(spark, tmp_path):
     assert_rows(again.groupBy("component", "status").count(), [("IM:A", "same", 4)])
 
 
+def test_later_stages_of_the_night_use_the_updated_dictionaries(spark, tmp_path):
+    # A made-up delivery with a repeated, a short and an all-empty line.
+    line = log_line(imei="a", appid="a1", lat="45", long="90", keywords="spam|news")
+    reply = ("45", "90", 200, 'renderReverse&&renderReverse({"result": {"business": "Fresh"}})')
+
+    def table(name, schema, *rows):
+        frame(spark, schema, rows).write.parquet(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    counts = nightly.nightly_batch_run(
+        spark,
+        logs=write_lines(tmp_path / "a.log", line, line, "short", "," * 84),
+        app_dictionary=write_lines(tmp_path / "apps.txt", "\tFresh\t\t\ta1"),
+        app_store=table("apps", tables.APP_NAMES.schema, ("a1", "Stale"), ("a2", "")),
+        stop_words=write_lines(tmp_path / "stop.txt", "spam"),
+        geo_replies=table("replies", GEO_REPLY_SCHEMA, reply, ("45", "90", None, None)),
+        area_store=table("areas", tables.BUSINESS_AREAS.schema, ("y0000000", "Stale")),
+        output=str(tmp_path / "night"),
+    )
+    assert [row.row_count for row in counts.collect()] == [3, 2, 1, 1, 1, 6, 6]
+    tags = spark.read.parquet(str(tmp_path / "night/user_profiles")).where("tag NOT LIKE 'D0%'")
+    assert_rows(tags, [("IM:A", tag, 2) for tag in ("APPFresh", "BSFresh", "Knews")])
+
+
 def test_a_stopped_night_resumes_and_each_stage_matches_its_sql(spark, data_root, tmp_path):
     data = Dataset(spark, str(data_root / "sf0.01"))
     inputs = data.paths(
