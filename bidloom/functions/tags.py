@@ -20,9 +20,20 @@ OTHER_CARRIER_TAG = "D000400004"
 
 # The log fields that the built-in taggers read.
 TAGGED_FIELDS = (
-    *("adspacetype", "adspacetypename", "adplatformproviderid"),
-    *("client", "networkmannername", "ispname", "device", "provincename", "cityname"),
-    *("appid", "appname", "keywords", "lat", "long"),
+    "adspacetype",
+    "adspacetypename",
+    "adplatformproviderid",
+    "client",
+    "networkmannername",
+    "ispname",
+    "device",
+    "provincename",
+    "cityname",
+    "appid",
+    "appname",
+    "keywords",
+    "lat",
+    "long",
 )
 
 KEYWORD_PREFIX = "K"

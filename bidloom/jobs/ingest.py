@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidloom.functions.times import request_time
 from bidloom.operators import cleaning, parsing
 from bidloom.operators.geo import where_located_user
-from bidloom.schema import EVENT_COLUMNS, FIELDS, REGION
+from bidloom.schema import EVENT_COLUMNS, REGION
 from bidloom.sinks.files import fits_folder_name, require_absent, write_parquet
 from bidloom.sources.events import UNFILED, read_csv_log, read_events, read_json_feed, read_log
 from bidloom.sources.lines import read_lines
@@ -40,7 +40,7 @@ def ingest_logs_by_region(
     if not read_events(spark, output).inputFiles() or any(misfits.get.values()):
         write_parquet(events.where(~fits), f"{output}/{UNFILED}", codec)
     # The folder for '' reads back as null.
-    return cleaning.fill_missing(read_events(spark, output).selectExpr(*FIELDS))
+    return cleaning.fill_missing(read_events(spark, output))
 
 
 def ingest_logs_csv(spark: SparkSession, logs: str, output: str) -> DataFrame:

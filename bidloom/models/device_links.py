@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bidloom.functions.text import BLANK_OR_NULL_PATTERN
 from bidloom.functions.times import request_time
 from bidloom.operators.geo import with_cell
-from bidloom.operators.identity import with_identity
+from bidloom.operators.identity import resolve_guarded
 from bidloom.operators.joins import lookup
 from bidloom.storage.scratch import materialize
 
@@ -74,7 +74,7 @@ def identity_traits(events: DataFrame) -> DataFrame:
         "model": F.col("device"),
     }
     return (
-        with_cell(with_identity(events).where("identity IS NOT NULL"))
+        with_cell(resolve_guarded(events).events.where("identity IS NOT NULL"))
         .select("identity", *[value.alias(kind) for kind, value in values.items()])
         .unpivot("identity", list(values), *_TRAIT)
         .where(~F.col("value").rlike(BLANK_OR_NULL_PATTERN))

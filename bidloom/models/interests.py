@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from bidloom.models.outcomes import logistic_regression, success_chance
 from bidloom.operators.joins import lookup
 from bidloom.operators.ranking import row_at_fraction
-from bidloom.storage.scratch import materialize
+from bidloom.storage.scratch import materialize, scratch_path
 
 OWN_DIMENSIONS = 2**17
 SHARED_DIMENSIONS = 2**14
@@ -94,7 +95,10 @@ def lookalike_audience(
     users = examples.count()
     if not users:
         return examples.selectExpr("user_id", "false AS known", "0D AS score", "false AS selected")
-    model = logistic_regression("label", users, LOOKALIKE_PENALTY_EXAMPLES).fit(examples)
+    # A newly fitted model refers to its session, which can't always be sent to the tasks.
+    saved = scratch_path(profiles.sparkSession, "lookalike-model")
+    logistic_regression("label", users, LOOKALIKE_PENALTY_EXAMPLES).fit(examples).save(saved)
+    model = LogisticRegressionModel.load(saved)
     scored = model.transform(examples).select(
         "user_id", (F.col("label") == 1).alias("known"), success_chance().alias("score")
     )

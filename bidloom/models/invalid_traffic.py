@@ -17,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.identifiers import identifier_kind, identifier_slots
+from bidloom.functions.identifiers import identifier_kind
 from bidloom.functions.kpis import CLICK, IMPRESSION, kpi
 from bidloom.functions.text import non_empty
 from bidloom.functions.times import request_time, seconds_between
 from bidloom.operators.execution import compute_once
-from bidloom.operators.identity import with_identity
+from bidloom.operators.identity import resolve_guarded
 from bidloom.operators.joins import lookup
 from bidloom.storage.scratch import materialize
 
@@ -39,7 +39,7 @@ _TALLIES = ("events", "impressions", "clicks", "clicked_sessions", "hasty_sessio
 
 def invalid_traffic_scores(events: DataFrame) -> DataFrame:
     """A row per device and per app (`entity_type`, `entity`) with its signals and its score."""
-    resolved = with_identity(events)
+    resolved, members = resolve_guarded(events)
     activity = materialize(_daily_activity(resolved), "activity")
     tallies = [F.sum(name).alias(name) for name in _TALLIES]
     market = activity.selectExpr(
@@ -50,7 +50,7 @@ def invalid_traffic_scores(events: DataFrame) -> DataFrame:
     longest_day = F.max(F.bit_count("hours"))
     restless = F.greatest(longest_day - WAKING_HOURS, F.lit(0)) / (24 - WAKING_HOURS)
     per_device = activity.groupBy("identity").agg(*tallies, restless.alias("restless"))
-    devices = materialize(per_device.join(_churn(resolved), "identity"), "devices")
+    devices = materialize(per_device.join(_churn(members), "identity"), "devices")
 
     def by_events(name: str) -> Column:
         weighted = F.sum(F.coalesce(name, F.lit(0)) * F.col("events"))
@@ -106,10 +106,8 @@ def _daily_activity(resolved: DataFrame) -> DataFrame:
     )
 
 
-def _churn(resolved: DataFrame) -> DataFrame:
-    logged = resolved.select("identity", F.explode(identifier_slots()).alias("identifier"))
-    used = logged.where("identifier IS NOT NULL").distinct()
-    per_kind = used.groupBy("identity", identifier_kind(F.col("identifier"))).count()
+def _churn(members: DataFrame) -> DataFrame:
+    per_kind = members.groupBy("identity", identifier_kind(F.col("identifier"))).count()
     churn = F.greatest(1 - USUAL_IDENTIFIERS / F.max("count"), F.lit(0))
     return per_kind.groupBy("identity").agg(churn.alias("churn"))
 

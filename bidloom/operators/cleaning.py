@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bidloom.functions.numbers import number_sql
 from bidloom.functions.text import BLANK_OR_NULL_PATTERN
 from bidloom.functions.times import parse_time
+from bidloom.operators.execution import select_wide
 from bidloom.operators.parsing import split_log
 from bidloom.schema import (
     DOUBLE,
@@ -23,19 +24,14 @@ from bidloom.schema import (
 
 
 def fill_missing(events: DataFrame) -> DataFrame:
-    """Replace null by '' in text fields and by 0 in numbers. Unlike `fillna`, this keeps NaN."""
-    return events.selectExpr(
-        *[f"{filled_sql(c)} AS {c}" if c in FIELD_TYPES else f"`{c}`" for c in events.columns]
-    )
+    """The 85 fields with '' or 0 in place of null. Unlike `fillna`, this keeps NaN."""
+    return select_wide(events, (), {name: filled_sql(name) for name in FIELDS})
 
 
 def normalize_blanks(events: DataFrame) -> DataFrame:
     """`fill_missing`, and '' in place of a text that is only white space or the word null."""
-    cleaned = [
-        f"IF({_is_missing_sql(c)}, '', {c}) AS {c}" if c in TEXT_FIELDS else f"`{c}`"
-        for c in events.columns
-    ]
-    return fill_missing(events.selectExpr(*cleaned))
+    texts = {name: f"IF(NOT {_is_missing_sql(name)}, {name}, '')" for name in TEXT_FIELDS}
+    return select_wide(events, (), {name: texts.get(name, filled_sql(name)) for name in FIELDS})
 
 
 def event_times(events: DataFrame) -> DataFrame:

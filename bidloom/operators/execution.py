@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidloom.storage.filesystem import FileSystem
+
 _LEAST_BYTES_PER_TASK = 256 * 2**10
-_AMPLE_BYTES_PER_CORE = 16 * 2**20
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_FEW_FILES = 16
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -19,19 +26,40 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
+def select_wide(rows: DataFrame, keep: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Select the `keep` columns and dozens of named SQL expressions.
+
+    Spark would compile them into one method, too large for the JVM to optimise. A lambda function
+    in the last column makes it use many small methods instead, at up to twice the speed. A query
+    that needs only a few columns prunes that one away and keeps the single method.
+    """
+    *others, last = columns
+    marked = f"transform(array({columns[last]}), value -> value)[0] AS {last}"
+    return rows.selectExpr(*keep, *[f"{columns[name]} AS {name}" for name in others], marked)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to idle cores ahead of costly per-row work.
+    """Deal rows out to idle cores ahead of costly per-row work.
 
-    One row group or one gzip file is read by a single task. An input large enough to keep every
-    core busy by itself is never shuffled.
+    This shuffles only an input of a few files that Spark would read with less than half of the
+    cores, such as a single row group or a gzip file.
     """
-    if rows.isStreaming:
+    if rows.isStreaming or len(files := rows.inputFiles()) > _FEW_FILES:
         return rows
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    pieces = sum(_separately_readable_pieces(spark, file) for file in files) or math.inf
+    readers = max(1, len(files), min(pieces, size // _SMALLEST_SPLIT_BYTES))
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * readers else rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with. It derives from file sizes, and is huge when unknown."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _separately_readable_pieces(spark: SparkSession, file: str) -> float:
+    if file.endswith(".parquet"):
+        path = unquote(file)
+        return FileSystem(spark, path).row_groups(path)
+    return 1 if file.endswith(".gz") else math.inf

@@ -15,7 +15,7 @@ from bidloom.functions.identifiers import has_identifier, user_id
 from bidloom.functions.numbers import number_sql
 from bidloom.functions.tags import area_names
 from bidloom.functions.text import non_empty
-from bidloom.operators.execution import compute_once
+from bidloom.operators.execution import compute_once, spread
 from bidloom.operators.joins import lookup
 from bidloom.operators.reports import add_up, kpi_report
 from bidloom.schema import DOUBLE, REGION
@@ -71,8 +71,8 @@ def reply_areas(replies: DataFrame) -> DataFrame:
     parsed = F.from_json(document, "result struct<business: variant, pois: variant>", STRICT_JSON)
     answers = F.col("result.business"), F.try_variant_get("result.pois", "$[0].tag", "variant")
     business = F.coalesce(*[non_empty(json_string(answer)) for answer in answers])
-    results = compute_once(compute_once(replies, payload=payload), result=parsed.result)
-    return results.select(*COORDINATE, business.alias("business"))
+    results = compute_once(compute_once(spread(replies), payload=payload), result=parsed.result)
+    return compute_once(results, business=business).select(*COORDINATE, "business")
 
 
 def cell_answers(events: DataFrame, replies: DataFrame) -> DataFrame:

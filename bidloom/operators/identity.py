@@ -6,6 +6,8 @@ Identifiers on one event are linked, and links chain to any depth. An identity m
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,13 @@ from bidloom.storage.scratch import materialize
 MAX_FANOUT = 5
 
 
+class Resolution(NamedTuple):
+    """Events with an `identity` column, and the (identifier, identity) rows behind it."""
+
+    events: DataFrame
+    members: DataFrame
+
+
 def event_identifiers(events: DataFrame) -> DataFrame:
     """(sessionid, user_id, identifiers) for each event that has an identifier."""
     return events.where(has_identifier()).select(
@@ -115,14 +124,15 @@ def guarded_identity_map(events: DataFrame, max_fanout: int = MAX_FANOUT) -> Dat
     return usable.union(blocked.selectExpr("identifier", "true", "identifier"))
 
 
-def with_identity(events: DataFrame, max_fanout: int = MAX_FANOUT) -> DataFrame:
-    """Add `identity`, the event's group in the guarded map; null if all its ids are blocked."""
+def resolve_guarded(events: DataFrame, max_fanout: int = MAX_FANOUT) -> Resolution:
+    """Give each event its group in the guarded map as `identity`; null without an unblocked id."""
     _, links = _guarded_links(events, max_fanout)
     labels = connected_components(links).toDF("src", "identity")
     by_list = lookup(links.where("src = dst"), labels, "src").select("identifiers", "identity")
     identities = materialize(by_list.distinct(), "identities")
     listed = compute_once(spread(events), identifiers=identifiers())
-    return lookup(listed, identities, "identifiers").drop("identifiers")
+    resolved = lookup(listed, identities, "identifiers").drop("identifiers")
+    return Resolution(resolved, labels.toDF("identifier", "identity"))
 
 
 def hashed_links(events: DataFrame) -> DataFrame:

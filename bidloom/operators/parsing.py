@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from bidloom.functions.documents import STRICT_JSON, is_json_object
 from bidloom.functions.numbers import number_sql
 from bidloom.functions.text import BLANK_OR_NULL_PATTERN, BLANK_PATTERN, is_blank
-from bidloom.operators.execution import compute_once, spread
+from bidloom.operators.execution import compute_once, select_wide, spread
 from bidloom.schema import EVENT_SCHEMA, FIELD_TYPES, FIELDS, TEXT, filled_sql
 
 WRONG_FIELD_COUNT = "wrong field count"
@@ -32,7 +32,7 @@ def short_lines(lines: DataFrame) -> DataFrame:
 
 def parse_log(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Events from raw lines: short lines are dropped, extra fields ignored, bad numbers made 0."""
-    return split_log(lines).selectExpr(*keep, *_lenient_fields(_split_field))
+    return select_wide(split_log(lines), keep, _lenient_fields(_split_field))
 
 
 def parse_csv(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -40,12 +40,11 @@ def parse_csv(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     The CSV parser only cuts the fields. They are typed here, by the same rules as in `parse_log`.
     """
-    all_text = ", ".join(f"{name} string" for name in FIELDS)
-    return (
-        spread(lines.where(~is_blank(F.col("line"))))
-        .withColumn("record", F.from_csv("line", all_text, {"escape": '"'}))
-        .selectExpr(*keep, *_lenient_fields(lambda name: f"coalesce(record.{name}, '')"))
-    )
+    # An empty field in front keeps the parser from taking a byte order mark off the first one.
+    all_text = ", ".join(f"{name} string" for name in ("front", *FIELDS))
+    record = F.from_csv(F.concat(F.lit(","), "line"), all_text, {"escape": '"'})
+    cut = spread(lines.where(~is_blank(F.col("line")))).withColumn("record", record)
+    return select_wide(cut, keep, _lenient_fields(lambda name: f"coalesce(record.{name}, '')"))
 
 
 def validate_log(
@@ -70,12 +69,10 @@ def validate_log(
         for name in FIELDS
         if FIELD_TYPES[name] != TEXT
     ]
-    return (
-        spread(lines)
-        .withColumn("fields", F.split(F.rtrim("line", F.lit(",")), ","))
-        .selectExpr(*keep, "size(fields) AS field_count", *[f"{typed(f)} AS {f}" for f in FIELDS])
-        .selectExpr("* EXCEPT (field_count)", f"CASE {' '.join(checks)} END AS defect")
-    )
+    split = spread(lines).withColumn("fields", F.split(F.rtrim("line", F.lit(",")), ","))
+    columns = {"field_count": "size(fields)", **{name: typed(name) for name in FIELDS}}
+    events = select_wide(split, keep, columns)
+    return events.selectExpr("* EXCEPT (field_count)", f"CASE {' '.join(checks)} END AS defect")
 
 
 def parse_json(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -103,10 +100,8 @@ def _split_field(name: str) -> str:
     return f"get(fields, {FIELDS.index(name)})"
 
 
-def _lenient_fields(text_of: Callable[[str], str]) -> list[str]:
-    return [
-        f"{text_of(name)} AS {name}"
-        if kind == TEXT
-        else f"coalesce({number_sql(text_of(name), kind)}, 0) AS {name}"
+def _lenient_fields(text_of: Callable[[str], str]) -> dict[str, str]:
+    return {
+        name: text_of(name) if kind == TEXT else f"coalesce({number_sql(text_of(name), kind)}, 0)"
         for name, kind in FIELD_TYPES.items()
-    ]
+    }

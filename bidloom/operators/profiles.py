@@ -41,7 +41,7 @@ def user_tags(
     events: DataFrame, dictionaries: TagDictionaries, extra_taggers: Sequence[Column] = ()
 ) -> DataFrame:
     """For each user and tag, the number of the user's events that carry the tag."""
-    return _tag_weights(with_user(events), dictionaries, ["user_id"], extra_taggers)
+    return _tag_weights(with_user(spread(events)), dictionaries, ["user_id"], extra_taggers)
 
 
 def user_keywords(events: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def user_profiles(
     """
     aliases = [F.expr(f"nullif({identifier_sql(name)}, user_id)") for name in IDENTIFIER_FIELDS[1:]]
     keys = ["user_id", *within]
-    return _tag_weights(with_user(events), dictionaries, keys, extra_taggers, aliases)
+    return _tag_weights(with_user(spread(events)), dictionaries, keys, extra_taggers, aliases)
 
 
 def daily_profiles(

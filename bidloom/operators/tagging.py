@@ -77,7 +77,7 @@ def event_tags(
 
     A tag that several taggers give counts once, and stop words never remove a caller's tag.
     """
-    enriched = with_app_name(spread(events), dictionaries.apps)
+    enriched = with_app_name(events, dictionaries.apps)
     taggers = [
         tags.ad_slot_tagger(),
         tags.device_tagger(),
@@ -98,7 +98,7 @@ def event_tags(
 
 def tag_kpis(events: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
     """Delivery KPIs and rates over the events that carry each tag."""
-    return with_rates(kpi_report(event_tags(events, dictionaries, keys=KPI_INPUTS), ["tag"]))
+    return with_rates(kpi_report(event_tags(spread(events), dictionaries, keys=KPI_INPUTS), ["tag"]))
 
 
 def _together(taggers: Sequence[Column]) -> Column:

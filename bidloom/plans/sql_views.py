@@ -1,7 +1,7 @@
 """Named subqueries that the DuckDB statements beside the queries have in common.
 
 They spell out every rule again instead of importing it, so that a mistake in the library doesn't
-hide behind the same mistake here. Only the list of fields is shared.
+hide behind the same mistake here. Only the lists of fields and prefixes are shared.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+from bidloom.functions.identifiers import IDENTIFIER_PREFIXES
 from bidloom.schema import DOUBLE_FIELDS, FIELDS, INT_FIELDS, TEXT_FIELDS
 
 
@@ -106,9 +107,7 @@ def components(links: str) -> str:
 TYPED_PIECES = each_field(piece, lambda name: f"coalesce({as_number(name, piece(name))}, 0)")
 
 _IDENTIFIERS = ", ".join(
-    f"'{kind}{mark}:' || upper(nullif({field}{digest}, ''))"
-    for digest, mark in {"": "", "md5": "M", "sha1": "S"}.items()
-    for field, kind in dict(imei="IM", idfa="DF", mac="MC", androidid="AD", openudid="OU").items()
+    f"'{prefix}' || upper(nullif({field}, ''))" for field, prefix in IDENTIFIER_PREFIXES.items()
 )
 _CELL_BITS = " + ".join(
     f"(((x >> {bit}) & 1) << {2 * bit + 1}) + (((y >> {bit}) & 1) << {2 * bit})" for bit in range(20)
@@ -171,10 +170,12 @@ VIEWS = {
         FROM stored_events""",
     "device_tag_rows": """
         SELECT event_number, unnest([
-            'D00010000' || coalesce(list_position([1, 2, 3], client), 4),
-            'D00030000' || coalesce(
-                list_position(['WIFI', '4G', '3G', '2G'], upper(networkmannername)), 5),
-            'D00040000' || coalesce(list_position(['移动', '联通', '电信'], ispname), 4),
+            CASE client WHEN 1 THEN 'D000100001' WHEN 2 THEN 'D000100002' WHEN 3 THEN 'D000100003'
+                ELSE 'D000100004' END,
+            CASE upper(networkmannername) WHEN 'WIFI' THEN 'D000300001' WHEN '4G' THEN 'D000300002'
+                WHEN '3G' THEN 'D000300003' WHEN '2G' THEN 'D000300004' ELSE 'D000300005' END,
+            CASE ispname WHEN '移动' THEN 'D000400001' WHEN '联通' THEN 'D000400002'
+                WHEN '电信' THEN 'D000400003' ELSE 'D000400004' END,
             'DN' || nullif(device, ''),
             'ZP' || nullif(provincename, ''),
             'ZC' || nullif(cityname, '')]) AS tag

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.functions.tags import ad_slot_tagger, device_tagger, media_tagger
 from bidloom.operators import tagging
+from bidloom.operators.execution import spread
 from bidloom.plans.dataset import Dataset
 from bidloom.plans.sql_views import kpis, statement
 
@@ -62,7 +63,7 @@ BUSINESS_AREA_TAGS_SQL = _per_session("area_tag_rows")
 def event_tags_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's full tag set, with app category and media type from an added tagger."""
     data = Dataset(spark, data_dir)
-    return tagging.event_tags(data.events(), data.tag_dictionaries(), [media_tagger()])
+    return tagging.event_tags(spread(data.events()), data.tag_dictionaries(), [media_tagger()])
 
 
 EVENT_TAGS_EXTENDED_SQL = _per_session("""(

@@ -7,9 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # The JVM never compiles a method above 8,000 bytes. With this limit Spark splits the code of
-    # an 85-column projection into small methods instead of leaving it to the interpreter.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

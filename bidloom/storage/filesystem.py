@@ -9,7 +9,8 @@ class FileSystem:
     """The file system that holds `path`: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -53,6 +54,11 @@ class FileSystem:
         finally:
             stream.close()
 
+    def row_groups(self, path: str) -> int:
+        """The number of row groups in a Parquet file."""
+        reader = self._apache.parquet.hadoop.ParquetFileReader
+        return reader.readFooter(self._files.getConf(), self._path(path)).getBlocks().size()
+
     def remove(self, path: str) -> None:
         """Remove a folder with all that it holds."""
         self._files.delete(self._path(path), True)

@@ -5,17 +5,20 @@ They are written out rather than cached, so losing an executor never loses them.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.storage.filesystem import FileSystem
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_process_folders: dict[str, str] = {}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -24,18 +27,18 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path that every executor can reach."""
-    return f"{_scope_folder.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path that every executor can reach. Outside a scope, it is never removed."""
+    return _new_path(_scope_folder.get() or _shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once into a scratch table, cutting their lineage.
+    """Compute the rows once into a scratch table, which lasts until its scope or the process ends.
 
-    Unlike a checkpoint, a Parquet table is compressed, can be read column by column and has a
-    known size, from which later joins decide whether to broadcast it.
+    This cuts their lineage. Unlike a checkpoint, a Parquet table is compressed, can be read column
+    by column and has a known size, from which later joins decide whether to broadcast it.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    path = _new_path(_scope_folder.get() or _process_folder(spark), label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -55,6 +58,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         FileSystem(spark, folder).remove(folder)
 
 
+def _new_path(folder: str, label: str) -> str:
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+def _process_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _process_folders:
+        _process_folders[shared] = folder = _new_path(shared, "process")
+        atexit.register(_remove_at_exit, FileSystem(spark, folder), folder)
+    return _process_folders[shared]
+
+
+def _remove_at_exit(files: FileSystem, folder: str) -> None:
+    with suppress(Py4JError, ConnectionError):  # The JVM may have ended first.
+        files.remove(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -34,7 +34,8 @@ class Table:
     """A table of a store.
 
     `day_column` names a date column that partitions it. `merge` folds rows of one key into one
-    row, which lets an update be appended instead of rewriting the table.
+    row, which lets an update be appended instead of rewriting the table. Within one commit, keys
+    must already be unique.
     """
 
     name: str

@@ -9,11 +9,13 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from bidloom.jobs import audiences, models
 from bidloom.models import device_links, interests, invalid_traffic, outcomes
 from bidloom.operators import sketches
-from bidloom.operators.identity import with_identity
+from bidloom.operators.identity import resolve_guarded
 from bidloom.plans import estimates
 from bidloom.plans.dataset import Dataset
 from bidloom.plans.sql_views import statement
@@ -180,6 +182,8 @@ def test_a_click_model_finds_a_planted_pattern_without_seeing_later_clicks(spark
 
 
 def test_planted_interests_give_the_segments_and_the_lookalikes(spark):
+    # Once a session has observed a metric, it can no longer be sent along with a model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     rows = [(f"{topic}{n:02}", topic, 1 + n % 3) for topic in ("car", "食") for n in range(12)]
     profiles = frame(spark, "user_id string, tag string, weight long", rows)
     segments = interests.cluster_users(profiles).groupBy("segment").count()
@@ -293,7 +297,7 @@ def test_device_links_equal_scoring_every_pair(spark, min_score):
 
 
 def test_most_device_links_agree_with_account_ids_that_the_score_never_sees(spark, data):
-    logged_in = with_identity(data.events()).where("lower(trim(userid)) NOT IN ('', 'null')")
+    logged_in = resolve_guarded(data.events()).events.where("lower(trim(userid)) NOT IN ('', 'null')")
     accounts = logged_in.select("identity", "userid").toPandas().groupby("identity").userid.agg(set)
     verdicts = [
         bool(accounts[link.identity_a] & accounts[link.identity_b])

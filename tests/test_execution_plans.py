@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from bidloom.functions.kpis import KPI_INPUTS
@@ -67,10 +71,15 @@ def test_a_large_log_is_split_once_and_never_shuffled(spark, plan_of):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_a_small_input_is_spread_over_the_cores(spark):
-    spread = execution.spread(spark.range(0, 100_000, 1, 1))
-    tasks = spread.select(F.spark_partition_id()).distinct().count()
-    assert tasks == min(3, spark.sparkContext.defaultParallelism)
+@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(4_000_000, True), (100_000, False)])
+def test_only_a_file_that_few_tasks_can_read_is_spread(
+    spark, tmp_path, plan_of, monkeypatch, rows_per_group, is_shuffled
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    path = str(tmp_path / "one file.parquet")
+    numbers = pa.table({"id": np.arange(4_000_000)})
+    pq.write_table(numbers, path, row_group_size=rows_per_group, compression="none")
+    assert ("Exchange" in plan_of(execution.spread(spark.read.parquet(path)))) == is_shuffled
 
 
 def test_profiles_take_one_scan_and_one_shuffle_in_generated_code(data, plan_of):

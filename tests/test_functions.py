@@ -121,3 +121,10 @@ def test_identifiers_are_prefixed_upper_cased_and_ordered(spark):
         rows.where(has_identifier()).select(user_id(), identifiers()),
         [("DF:F1", ["DF:F1", "MC:M1", "IMM:X1"]), ("AD:STRASSE", ["AD:STRASSE", "OUS: "])],
     )
+
+
+def test_all_fifteen_identifiers_in_priority_order(spark):
+    kinds = ["imei", "idfa", "mac", "androidid", "openudid"]
+    event = {kind + form: str(number) for number, kind in enumerate(kinds) for form in ("", "md5", "sha1")}
+    expected = "IM:0 DF:1 MC:2 AD:3 OU:4 IMM:0 DFM:1 MCM:2 ADM:3 OUM:4 IMS:0 DFS:1 MCS:2 ADS:3 OUS:4"
+    assert_rows(events(spark, event).select(identifiers()), [(expected.split(),)])

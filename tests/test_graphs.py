@@ -82,7 +82,7 @@ def test_an_over_shared_identifier_is_reported_and_links_nothing(spark):
     usable = [(member, False, label) for label, members in groups.items() for member in members]
     assert_rows(identity.guarded_identity_map(log, 2), [("IM:0", True, "IM:0"), *usable])
     assert_rows(
-        identity.with_identity(log, 2).groupBy("identity").count(),
+        identity.resolve_guarded(log, 2).events.groupBy("identity").count(),
         [("MC:M0", 3), ("MC:M2", 1), (None, 1)],
     )
 

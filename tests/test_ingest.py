@@ -58,6 +58,11 @@ def test_csv_honours_quotes_and_pads_short_records(spark):
     )
 
 
+def test_csv_agrees_with_plain_splitting_on_lines_without_quotes(spark):
+    raw = lines(spark, *[log_line(sessionid=text, title=text) for text in ("\ufeffa", "#", "\0", " \\N ")])
+    assert_rows(parsing.parse_csv(raw), parsing.parse_log(raw))
+
+
 def test_a_wrongly_typed_json_value_leaves_the_other_fields_intact(spark):
     raw = lines(
         spark,
