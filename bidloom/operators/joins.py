@@ -6,7 +6,7 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.operators.execution import estimated_bytes
@@ -14,6 +14,10 @@ from bidloom.storage.scratch import materialize
 
 _BUCKETS_PER_TASK = 16
 _PIECES_PER_TASK = 4
+# A bitmap of keys pays off against this many times more facts, and stays selective for a dimension
+# of up to this many times the broadcast limit.
+_BITMAP_FACT_RATIO = 10
+_BITMAP_REACH = 50
 
 
 def lookup(
@@ -37,19 +41,41 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, how)
     if costly_facts:
         facts = materialize(facts, "facts")
+    if how in ("inner", "left_semi"):
+        facts = _possible_matches(facts, dimension, keys)
     return _salted_join(facts, dimension, keys, how)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's broadcast limit, going by their files' sizes."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return estimated_bytes(rows) <= limit
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def _possible_matches(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
+    """The facts whose key's hash is set in a bitmap of the dimension's keys: all that can match.
+
+    When a day's delivery meets years of stored rows, this keeps nearly all of those out of the
+    shuffle. The bitmap has as many 16-byte rows as fit in the broadcast limit.
+    """
+    limit, size = _broadcast_limit(facts.sparkSession), estimated_bytes(dimension)
+    if size > _BITMAP_REACH * limit or estimated_bytes(facts) < _BITMAP_FACT_RATIO * size:
+        return facts
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(max(1, limit // 16)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = dimension.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return facts.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # Counting rows per hash bucket finds the hot keys without a shuffle of the keys themselves.
+    # Counts for a fixed number of hash buckets show the hot keys, without a shuffle of all keys.
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
     sizes = dict(facts.groupBy(bucket).count().collect())

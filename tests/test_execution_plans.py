@@ -112,3 +112,12 @@ def test_a_salted_lookup_spreads_hot_keys(spark, skewed, no_broadcast, configure
     joined = lookup(skewed, spark.range(24_000).selectExpr("id AS k", "-id AS value"), "k")
     sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert sizes.agg(F.max("count")).first()[0] < 24_000 / 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_facts_that_cannot_match_stay_out_of_the_shuffle(spark, plan_of, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2KB")
+    facts, dimension = spark.range(50_000), spark.range(0, 100_000, 97)
+    joined = lookup(facts, dimension, "id", how)
+    assert re.search(r"(?s)Exchange hashpartitioning\(id.*BroadcastHashJoin \[_word", plan_of(joined))
+    assert_rows(joined, facts.join(dimension, "id", how))
