@@ -119,5 +119,5 @@ def test_facts_that_cannot_match_stay_out_of_the_shuffle(spark, plan_of, configu
     configure("spark.sql.autoBroadcastJoinThreshold", "2KB")
     facts, dimension = spark.range(50_000), spark.range(0, 100_000, 97)
     joined = lookup(facts, dimension, "id", how)
-    assert re.search(r"(?s)Exchange hashpartitioning\(id.*BroadcastHashJoin \[_word", plan_of(joined))
+    assert re.search(r"Exchange hashpartitioning\(id.*\n.*BroadcastHashJoin .*_word", plan_of(joined))
     assert_rows(joined, facts.join(dimension, "id", how))
