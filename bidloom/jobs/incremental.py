@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from bidloom.functions.times import event_day
 from bidloom.operators import identity
 from bidloom.operators.parsing import parse_log
-from bidloom.operators.reports import add_up, kpi_report
+from bidloom.operators.reports import kpi_report
+from bidloom.operators.upsert import add_to_days
 from bidloom.schema import REGION
 from bidloom.sources.events import read_events, read_log
 from bidloom.sources.lines import list_files, read_lines
 from bidloom.storage.scratch import materialize
-from bidloom.storage.store import Store, Table, on_days_of
+from bidloom.storage.store import Store, Table
 from bidloom.tables import DAILY_KPI_FILES, DAILY_KPIS, EVENT_FILES, EVENTS, IDENTITIES
 
 
@@ -56,9 +57,7 @@ def daily_kpi_merge(
         target.commit(replace={DAILY_KPIS: kpi_report(stored, dimensions)})
     if delivery := _new_delivery(target, DAILY_KPI_FILES, logs):
         files, events = delivery
-        added = materialize(kpi_report(events, dimensions), "delivery-kpis")
-        same_days = target.read(DAILY_KPIS).where(on_days_of(added, "event_day"))
-        merged = add_up(same_days.unionByName(added), dimensions)
+        merged = add_to_days(target.read(DAILY_KPIS), kpi_report(events, dimensions), dimensions)
         target.commit(replace={DAILY_KPIS: merged}, append={DAILY_KPI_FILES: files})
         target.compact(DAILY_KPI_FILES)
     return target.read(DAILY_KPIS)

@@ -11,31 +11,35 @@ from fractions import Fraction
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidloom.models.outcomes import logistic_regression, success_chance
 from bidloom.operators.joins import lookup
-from bidloom.operators.ranking import row_at_fraction
+from bidloom.operators.ranking import row_at_fraction, top_per_group
 from bidloom.storage.scratch import materialize, scratch_path
 
-OWN_DIMENSIONS = 2**17
+VOCABULARY_BUCKETS = 256
+TAGS_PER_BUCKET = 512
 SHARED_DIMENSIONS = 2**14
 LOOKALIKE_PENALTY_EXAMPLES = 1.0
 
 
-def interest_vectors(profiles: DataFrame, own_dimensions: int = OWN_DIMENSIONS) -> DataFrame:
+def interest_vectors(profiles: DataFrame, tags_per_bucket: int = TAGS_PER_BUCKET) -> DataFrame:
     """(user_id, keywords, features): each user's tag weights as a sparse vector of length 1.
 
-    The commonest tags have a dimension each. If there are more than `own_dimensions`, the rest are
-    hashed into shared ones. That bounds both a model and what is gathered for a single user.
+    Tags are numbered within hash buckets, commonest first, which gives each its own dimension. In a
+    vocabulary so large that a bucket overflows, the rarest are hashed into shared dimensions. That
+    bounds both a model and what is gathered for a single user.
     """
-    by_users = [F.desc("count"), F.col("tag")]
-    common = profiles.groupBy("tag").count().orderBy(*by_users).limit(own_dimensions)
-    number = F.row_number().over(Window.orderBy(*by_users)) - 1
-    vocabulary = materialize(common.select("tag", number.alias("own")), "vocabulary")
-    size = vocabulary.count()
+    bucket = F.pmod(F.hash("tag"), F.lit(VOCABULARY_BUCKETS))
+    sizes = profiles.groupBy("tag").count().withColumn("bucket", bucket)
+    ranked = top_per_group(sizes, "bucket", "count", "tag", tags_per_bucket)
+    number = (F.col("place") - 1) * VOCABULARY_BUCKETS + F.col("bucket")
+    vocabulary = materialize(ranked.select("tag", "place", number.alias("own")), "vocabulary")
+    fullest = vocabulary.agg(F.max("place")).first()[0] or 0
+    size = fullest * VOCABULARY_BUCKETS
     shared = size + F.pmod(F.hash("tag"), F.lit(SHARED_DIMENSIONS))
 
     users = (
@@ -50,7 +54,7 @@ def interest_vectors(profiles: DataFrame, own_dimensions: int = OWN_DIMENSIONS)
         )
     )
     vector = _sparse_vector(
-        size + SHARED_DIMENSIONS if size == own_dimensions else size,
+        size + SHARED_DIMENSIONS if fullest == tags_per_bucket else size,
         F.col("entries.index"),
         F.transform("entries.weight", lambda weight: weight / F.col("length")),
     )
@@ -62,8 +66,9 @@ def cluster_users(profiles: DataFrame, segments: int = 12, seed: int = 1) -> Dat
     vectors = interest_vectors(profiles)
     if vectors.isEmpty():
         return vectors.select("user_id", "keywords", F.lit(0).alias("segment"))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=2e-3, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).drop("features")
+    # The block solver fails when there are fewer distinct vectors than segments.
+    learner = KMeans(k=segments, seed=seed, maxIter=40, tol=2e-3, solver="row", predictionCol="segment")
+    return learner.fit(vectors).transform(vectors).drop("features")
 
 
 def describe_segments(profiles: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -18,7 +18,11 @@ from bidloom.operators import kernels
 from bidloom.operators.joins import lookup
 from bidloom.storage.scratch import materialize
 
+# Narrow bands make more tiles to work on at once, but an owner's list is copied once per band. So
+# a large vocabulary gets wider bands before it gets more of them.
 ITEMS_PER_BAND = 1024
+PREFERRED_BANDS = 32
+MOST_ITEMS_PER_BAND = 65_536
 ENTRIES_PER_SHARD = 1_000_000
 
 
@@ -38,7 +42,8 @@ def shared_owner_counts(
     counted = holdings.groupBy("item").agg(F.count("*").alias("owners"))
     sizes = materialize(counted.where(F.col("owners") >= min_shared), "item-sizes")
     items, entries, widest = sizes.agg(F.count("*"), F.sum("owners"), F.max("owners")).first()
-    bands = max(1, math.ceil(items / items_per_band))
+    width = min(max(items_per_band, items / PREFERRED_BANDS), MOST_ITEMS_PER_BAND)
+    bands = max(1, math.ceil(items / width))
     shards = math.ceil(2 * (entries / bands + widest) / entries_per_shard) if items else 1
 
     tiles = _tile_rows(lookup(holdings, sizes, "item", "left_semi"), bands, shards)

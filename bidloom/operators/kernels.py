@@ -68,11 +68,12 @@ def tile_multiplier(least: int) -> Callable[[pa.Table], pa.Table]:
         on_diagonal = tile["row_band"][0] == tile["column_band"][0]
         cells = []
         for row, holders in enumerate(np.split(owners, np.cumsum(np.bincount(codes))[:-1])):
-            counts = np.bincount(columns_of_owner.take(holders).flatten().to_numpy())
+            partners = columns_of_owner.take(holders).flatten().to_numpy()
             if on_diagonal:
-                counts[: row + 1] = 0
-            found = np.flatnonzero(counts >= least)
-            cells.append((np.full(len(found), row), found, counts[found]))
+                partners = partners[partners > row]
+            found, counts = np.unique(partners, return_counts=True)
+            enough = counts >= least
+            cells.append((np.full(enough.sum(), row), found[enough], counts[enough]))
         row, column, shared = map(np.concatenate, zip(*cells))
         first, second = rows.dictionary.take(row), columns.dictionary.take(column)
         return pa.table({"first": first, "second": second, "shared": shared})

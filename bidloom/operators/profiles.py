@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,13 +63,10 @@ def user_profiles(
     return _tag_weights(with_user(spread(events)), dictionaries, keys, extra_taggers, aliases)
 
 
-def daily_profiles(
-    events: DataFrame, dictionaries: TagDictionaries, day: date | None = None
-) -> DataFrame:
-    """`user_profiles` within each `profile_day`, for one day or for all days."""
-    dated = compute_once(events, profile_day=event_day())
-    wanted = F.col("profile_day").isNotNull() if day is None else F.col("profile_day") == day
-    return user_profiles(dated.where(wanted), dictionaries, within=["profile_day"])
+def daily_profiles(events: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
+    """`user_profiles` within each `profile_day`; events without a valid day are skipped."""
+    dated = compute_once(events, profile_day=event_day()).where("profile_day IS NOT NULL")
+    return user_profiles(dated, dictionaries, within=["profile_day"])
 
 
 def unified_profiles(events: DataFrame, dictionaries: TagDictionaries) -> DataFrame:

@@ -1,10 +1,16 @@
-"""Updating dictionaries."""
+"""Updating stored dictionaries and reports."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.operators.reports import add_up
+from bidloom.storage.scratch import materialize
+from bidloom.storage.store import on_days_of
+
 
 def upsert_with_actions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert (key, value) rows, telling in `action` if each was inserted, updated or kept."""
@@ -16,3 +22,10 @@ def upsert_with_actions(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .join(updates.toDF(key, "new"), key, "full")
         .select(key, F.coalesce(new, old).alias(value), action.alias("action"))
     )
+
+
+def add_to_days(stored: DataFrame, added: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The new content of the `event_day`s that a KPI report adds to; other days aren't read."""
+    added = materialize(added, "added-kpis")
+    same_days = stored.where(on_days_of(added, "event_day"))
+    return add_up(same_days.unionByName(added), dimensions)

@@ -59,7 +59,8 @@ class Dataset:
         return scratch_path(self.spark, "output")
 
     def new_table(self) -> tuple[Database, str]:
-        """A new table name, in the configured database or else in a new embedded one."""
-        is_configured = self.spark.conf.get(URL_SETTING, None)
-        connect = Database.configured if is_configured else Database.embedded
-        return connect(self.spark), f"report_{uuid.uuid4().hex[:12]}"
+        """A new table name, in the configured database or else in an embedded one."""
+        table = f"report_{uuid.uuid4().hex[:12]}"
+        if self.spark.conf.get(URL_SETTING, None):
+            return Database.configured(self.spark), table
+        return Database.embedded(self.spark, "queries"), table

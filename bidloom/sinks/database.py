@@ -39,11 +39,11 @@ class Database:
         return cls(url, options)
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """A new, empty Derby database in the memory of a local session, for trial runs."""
+    def embedded(cls, spark: SparkSession, name: str | None = None) -> Database:
+        """A Derby database in the memory of a local session, for trial runs; new unless named."""
         if not is_local(spark):
             raise RuntimeError(f"executors can't see an embedded database; set {URL_SETTING}")
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        return cls(f"jdbc:derby:memory:{name or uuid.uuid4().hex};create=true")
 
     def write(self, report: DataFrame, table: str, mode: str = "errorifexists") -> None:
         """Write a report. `mode` is "errorifexists", "overwrite" or "append".

@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.functions.documents import is_json_object
+from bidloom.functions.times import event_day
 from bidloom.operators import parsing
 from bidloom.schema import EVENT_SCHEMA
 from bidloom.sources.lines import read_lines
 from bidloom.storage.filesystem import FileSystem
 from bidloom.storage.scratch import scratch_path
+from bidloom.storage.store import Store
+from bidloom.tables import EVENTS
 
 # In a table with folders by region, the events whose region can't be the name of a folder.
 UNFILED = "_unfiled"
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet event table, flat or in folders by region.
+def read_events(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
+    """The events, or one day's, of a day-by-day store or of a Parquet table, flat or by region.
 
     The schema is given, so that no footers are read and a city folder named `07` stays a text.
     """
+    store = Store(spark, path)
+    if store.holds(EVENTS):
+        stored = store.read(EVENTS)
+        return (stored.where(stored.event_day == day) if day else stored).drop("log_file", "event_day")
     reader = spark.read.schema(EVENT_SCHEMA)
+    events = reader.parquet(path)
     if FileSystem(spark, path).exists(f"{path}/{UNFILED}"):
-        return reader.parquet(path).unionByName(reader.parquet(f"{path}/{UNFILED}/part-*"))
-    return reader.parquet(path)
+        events = events.unionByName(reader.parquet(f"{path}/{UNFILED}/part-*"))
+    return events.where(event_day() == day) if day else events
 
 
 def stream_events(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -74,7 +74,7 @@ class Store:
         """The table's rows as they were committed, before `merge`."""
         folders = self._manifest["folders"].get(table.name)
         if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return self.spark.createDataFrame([], table.schema).where("false")
         root = f"{self.path}/{table.name}"
         reader = self.spark.read.schema(table.schema).option("basePath", root)
         columns = StructType.fromDDL(table.schema).names
@@ -91,6 +91,8 @@ class Store:
         Rows in `replace` take the place of the whole table or, if it is partitioned, of the days
         that they hold. Rows in `append` are added.
         """
+        if set(self.path) & set("*?[]{}"):
+            raise ValueError(f"the path of a store can't be a pattern: {self.path}")
         folders = dict(self._manifest["folders"])
         for table, rows in (replace or {}).items():
             written = self._write(table, rows)

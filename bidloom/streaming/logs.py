@@ -13,6 +13,7 @@ from bidloom.operators.execution import compute_once
 from bidloom.operators.joins import lookup
 from bidloom.operators.parsing import parse_log
 from bidloom.operators.reports import add_up, kpi_report
+from bidloom.operators.upsert import add_to_days
 from bidloom.storage.scratch import materialize
 from bidloom.storage.store import Store, on_days_of
 from bidloom.streaming.runner import start, start_on_store, state_partitions
@@ -57,9 +58,8 @@ def track_hourly_app_kpis(
         events = timed.where(time.isNotNull()).withColumns(
             {"event_day": time.cast("date"), "hour_start": hour_start(time)}
         )
-        added = materialize(app_kpis(events, apps, within=within, kpis=HOURLY_KPIS), "hours")
-        same_days = store.read(HOURLY_APP_KPIS).where(on_days_of(added, "event_day"))
-        merged = add_up(same_days.unionByName(added), [*within, "appname"])
+        added = app_kpis(events, apps, within=within, kpis=HOURLY_KPIS)
+        merged = add_to_days(store.read(HOURLY_APP_KPIS), added, [*within, "appname"])
         store.commit(replace={HOURLY_APP_KPIS: merged}, batch=batch)
 
     return start_on_store(lines.writeStream, folder, interval, add_batch)

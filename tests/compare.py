@@ -6,9 +6,13 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
+from bidloom.plans.dataset import Dataset
+from bidloom.plans.sql_views import statement
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in the folder."""
@@ -19,6 +23,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def exact(data: Dataset, query: str, **views: str) -> pd.DataFrame:
+    """DuckDB's answer to a query over the shared views."""
+    return connect(data.folder).sql(statement(query, **views)).df()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = connect(data_dir).sql(sql)
     assert result.columns == expected.columns

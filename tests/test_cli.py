@@ -25,7 +25,8 @@ def test_a_job_runs_from_its_options(spark, tmp_path, capsys):
 def test_a_query_result_can_be_saved(spark, data_root, tmp_path):
     options = ["--data-dir", str(data_root / "sf0.001"), "--save", str(tmp_path / "out")]
     cli.main(["query", "--name", "friend_groups", "--show", "0", *options])
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 100
+    people = spark.read.parquet(str(data_root / "sf0.001/people.parquet"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == people.count()
 
 
 def test_options_are_read_by_their_types():

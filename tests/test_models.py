@@ -1,4 +1,4 @@
-"""Sketches against exact answers, and models against data that they weren't given."""
+"""Models and scores, against planted patterns and against data that they weren't given."""
 
 from __future__ import annotations
 
@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from bidloom.jobs import audiences, models
 from bidloom.models import device_links, interests, invalid_traffic, outcomes
-from bidloom.operators import sketches
 from bidloom.operators.identity import resolve_guarded
 from bidloom.plans import estimates
 from bidloom.plans.dataset import Dataset
-from bidloom.plans.sql_views import statement
 from tests.builders import BID, CLICK, IMPRESSION, WIN, events, frame, write_events, written_lines
-from tests.compare import assert_rows, connect
+from tests.compare import assert_rows, exact
 
 
 @pytest.fixture(scope="module")
@@ -28,10 +26,6 @@ def data(spark, data_root):
     return Dataset(spark, str(data_root / "sf0.1"))
 
 
-def exact(data: Dataset, query: str, **views: str) -> pd.DataFrame:
-    return connect(data.folder).sql(statement(query, **views)).df()
-
-
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     positives, negatives = labels.sum(), (~labels).sum()
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -41,87 +35,6 @@ def log_loss(labels: pd.Series, chances) -> float:
     return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
 
-def assert_close_counts(estimated: pd.DataFrame, truth: pd.DataFrame) -> None:
-    """Both have keys, an exact event count and, last, a count of users."""
-    matched = estimated.merge(truth, on=list(estimated.columns[:-1]))
-    assert len(matched) == len(truth) == len(estimated)
-    error = (matched[estimated.columns[-1]] - matched.truth).abs()
-    assert (error <= np.maximum(0.05 * matched.truth, 2)).mean() >= 0.95
-    assert (error <= np.maximum(0.15 * matched.truth, 3)).all()
-
-
-def test_region_reach_is_close(spark, data):
-    query = """
-        SELECT provincename, cityname, count(*) AS events, count(DISTINCT user_id) AS truth
-        FROM identified_events GROUP BY ROLLUP (provincename, cityname)"""
-    reach = estimates.approx_region_reach(spark, data.folder).drop("level")
-    assert_close_counts(reach.toPandas(), exact(data, query))
-
-
-def test_rolling_app_reach_is_close(spark, data):
-    truth = exact(
-        data,
-        """SELECT d.appid, d.day::VARCHAR AS event_day, d.events, count(DISTINCT user_id) AS truth
-           FROM (SELECT appid, day, count(*) AS events FROM visits GROUP BY ALL) d
-           JOIN visits v ON v.appid = d.appid AND d.day - v.day BETWEEN 0 AND 6 GROUP BY ALL""",
-        visits="""SELECT t.appid, user_id, event_time::DATE AS day
-                  FROM timed_events t JOIN identified_events USING (event_number)
-                  WHERE t.appid <> ''""",
-    )
-    reach = estimates.approx_rolling_app_reach(spark, data.folder).toPandas()
-    assert_close_counts(reach.astype({"event_day": str}), truth)
-
-
-def test_reach_is_exact_for_a_few_users_and_survives_odd_rows(spark, tmp_path):
-    seen = [("a", "x", 1), ("A", "y", 1), ("b", None, 7), ("b", "", 7), ("c", "x", 8), (None, "x", 8)]
-    rows = [
-        {"imei": user, "cityname": city, "appid": "app", "requestdate": f"2026-3-{day} 10:00:00"}
-        for user, city, day in seen
-    ]
-    rows += [{"imei": "d", "appid": "app", "requestdate": "never"}, {}]
-    cities = [("city", "", "x", 2, 2), ("city", "", "y", 1, 1), ("city", "", "", 3, 2)]
-    totals = [("province", "", None, 6, 4), ("total", None, None, 6, 4)]
-    assert_rows(sketches.region_reach(events(spark, *rows)), cities + totals)
-
-    store = str(tmp_path / "store")
-    for number, delivery in enumerate([rows[:2], rows[2:], rows[2:]]):
-        audiences.save_app_summaries(spark, write_events(tmp_path / str(number), *delivery), store)
-    days = [("app", date(2026, 3, day), n, users) for day, n, users in [(1, 2, 1), (7, 2, 2), (8, 1, 2)]]
-    assert_rows(audiences.rolling_app_reach(spark, store), days)
-
-
-def test_price_quantiles_have_nearly_the_right_rank(spark, data):
-    query = """SELECT adplatformproviderid, adspacetype, list(winprice) AS prices FROM stored_events
-               WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 GROUP BY ALL"""
-    quantiles = estimates.approx_win_price_quantiles(spark, data.folder).toPandas()
-    for group in quantiles.merge(exact(data, query), how="outer").itertuples():
-        prices = np.array(group.prices)
-        assert group.wins == len(prices)
-        for share, price in [(0.5, group.p50), (0.9, group.p90), (0.99, group.p99)]:
-            assert price in prices
-            assert (prices < price).mean() - 0.005 <= share <= (prices <= price).mean() + 0.005
-
-
-def test_quantiles_skip_nan_and_read_null_as_zero(spark):
-    log = events(spark, *[{**WIN, "winprice": price} for price in (None, None, 5.0, math.nan)])
-    assert_rows(sketches.win_price_quantiles(log), [(0, 0, 3, 0.0, 5.0, 5.0)])
-
-
-def test_frequent_identifiers_are_exact(spark, data):
-    query = """
-        SELECT identifier, count(*) AS n, (SELECT count(*) FROM identified_events) AS total
-        FROM (SELECT unnest(ids) AS identifier FROM identified_events)
-        GROUP BY identifier HAVING n * 200 >= (SELECT count(*) FROM identified_events)"""
-    truth = exact(data, query).values.tolist()
-    assert truth
-    assert_rows(estimates.approx_frequent_identifiers(spark, data.folder), truth)
-
-
-def test_an_identifier_is_frequent_in_any_position_and_letter_case(spark):
-    rows = [{"imei": f"i{n}", "mac": ["m", "M", "", None][n % 4], "idfa": "d" * (n < 3)} for n in range(8)]
-    assert_rows(sketches.frequent_identifiers(events(spark, *rows, {}), one_in=2), [("MC:M", 4, 8)])
-
-
 @pytest.mark.parametrize(
     ("query", "outcome", "least_area"),
     [
@@ -216,11 +129,14 @@ def test_clusters_are_tight_and_their_centres_are_saved(spark, data, tmp_path):
 
 
 def test_rare_keywords_share_dimensions_instead_of_being_dropped(spark):
-    rows = [("u", "common", 3), ("u", "rare", 4), ("v", "common", 1), ("w", "rarer", 2)]
+    rows = [("wide", f"tag{number}", 2) for number in range(400)] + [("narrow", "tag7", 5)]
     profiles = frame(spark, "user_id string, tag string, weight long", rows)
-    vectors = interests.interest_vectors(profiles, own_dimensions=1).collect()
-    found = [(row.user_id, row.keywords, row.features.values.tolist()) for row in vectors]
-    assert_rows(found, [("u", 2, [0.6, 0.8]), ("v", 1, [1.0]), ("w", 1, [1.0])])
+    narrow, wide = interests.interest_vectors(profiles, tags_per_bucket=1).orderBy("user_id").collect()
+
+    assert narrow.features.values.tolist() == [1.0]
+    assert narrow.features.indices[0] < interests.VOCABULARY_BUCKETS <= wide.features.indices[-1]
+    assert (wide.keywords, wide.features.norm(2)) == (400, pytest.approx(1))
+    assert wide.features.values.sum() / wide.features.values.min() == pytest.approx(400)
 
 
 def test_lookalikes_are_the_best_tenth_outside_the_audience(spark, data, tmp_path):

@@ -12,7 +12,9 @@ from bidloom.jobs import dictionaries, incremental, nightly
 from bidloom.operators.profiles import sum_weights
 from bidloom.plans import apps, geo, ingest, profiles, reports
 from bidloom.plans.dataset import Dataset
+from bidloom.schema import EVENT_SCHEMA
 from bidloom.sources.dictionaries import GEO_REPLY_SCHEMA, read_stored
+from bidloom.sources.events import read_events
 from bidloom.storage.filesystem import FileSystem
 from bidloom.storage.scratch import materialize, scratch_path, scratch_scope
 from bidloom.storage.store import Store, Table, on_days_of
@@ -106,6 +108,8 @@ def test_each_log_file_is_ingested_once_despite_a_stop(spark, tmp_path):
         assert_rows(counts, [(MONDAY, 1, 1, 1), (TUESDAY, 0, 3, 2), (None, 0, 1, 1)])
     assert Store(spark, store).read(tables.EVENT_FILES).count() == 3
     assert Path(store, "events", f"event_day={MONDAY}").is_dir()
+    assert read_events(spark, store).schema == EVENT_SCHEMA
+    assert read_events(spark, store, TUESDAY).count() == 3
 
 
 def test_late_events_are_merged_into_their_own_day_once(spark, tmp_path):
