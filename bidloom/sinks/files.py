@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -61,7 +62,7 @@ def write_json(
     that produces them stays parallel.
     """
     arranged = rows.repartition(1) if single_file else rows
-    _writer(arranged, path, replace).json(path)
+    _writer(arranged, path, "json" if replace else None).json(path)
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
@@ -75,11 +76,16 @@ def write_delimited(rows: DataFrame, path: str) -> DataFrame:
 
 def write_text(lines: DataFrame, path: str, replace: bool = False) -> None:
     """Write a DataFrame of one text column, a line per row."""
-    _writer(lines, path, replace).text(path)
-
-
-def _writer(rows: DataFrame, path: str, replace: bool = False) -> DataFrameWriter:
-    if replace:
-        return rows.write.mode("overwrite")
-    require_absent(rows.sparkSession, path)
-    return rows.write
+    _writer(lines, path, "txt" if replace else None).text(path)
+
+
+def _writer(rows: DataFrame, path: str, replaces: str | None = None) -> DataFrameWriter:
+    """A writer for a new path, or for one that holds only earlier output of the type `replaces`."""
+    if not replaces:
+        require_absent(rows.sparkSession, path)
+        return rows.write
+    own_name = re.compile(rf"[._].*|part-.*\.{replaces}")
+    for entry in FileSystem(rows.sparkSession, path).names(path):
+        if not own_name.fullmatch(entry):
+            raise FileExistsError(f"{path} holds {entry}, which is not an earlier output")
+    return rows.write.mode("overwrite")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,11 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._files.exists(self._path(path))
 
+    def names(self, path: str) -> list[str]:
+        """The names in a folder, the name of a file, or nothing if the path doesn't exist."""
+        entries = self._files.listStatus(self._path(path)) if self.exists(path) else []
+        return [entry.getPath().getName() for entry in entries]
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, in order of name."""
         matches = self._files.globStatus(self._path(pattern)) or []
@@ -59,6 +66,15 @@ class FileSystem:
         reader = self._apache.parquet.hadoop.ParquetFileReader
         return reader.readFooter(self._files.getConf(), self._path(path)).getBlocks().size()
 
-    def remove(self, path: str) -> None:
-        """Remove a folder with all that it holds."""
-        self._files.delete(self._path(path), True)
+
+class OwnFolder(FileSystem):
+    """A new folder with a unique name. It is the only thing that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent)
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._files.delete(self._path(self.path), True)

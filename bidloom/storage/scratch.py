@@ -15,10 +15,10 @@ from contextvars import ContextVar
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.storage.filesystem import FileSystem
+from bidloom.storage.filesystem import OwnFolder
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
-_process_folders: dict[str, str] = {}
+_process_folders: dict[str, OwnFolder] = {}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -49,13 +49,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     DataFrames that depend on those tables can't be used afterwards, so write results inside.
     """
-    folder = scratch_path(spark, "scope")
-    outer = _scope_folder.set(folder)
+    folder = OwnFolder(spark, _scope_folder.get() or _shared_folder(spark), "scope")
+    outer = _scope_folder.set(folder.path)
     try:
         yield
     finally:
         _scope_folder.reset(outer)
-        FileSystem(spark, folder).remove(folder)
+        folder.remove()
 
 
 def _new_path(folder: str, label: str) -> str:
@@ -65,14 +65,15 @@ def _new_path(folder: str, label: str) -> str:
 def _process_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _process_folders:
-        _process_folders[shared] = folder = _new_path(shared, "process")
-        atexit.register(_remove_at_exit, FileSystem(spark, folder), folder)
-    return _process_folders[shared]
+        _process_folders[shared] = OwnFolder(spark, shared, "process")
+    return _process_folders[shared].path
 
 
-def _remove_at_exit(files: FileSystem, folder: str) -> None:
+@atexit.register
+def _remove_process_folders() -> None:
     with suppress(Py4JError, ConnectionError):  # The JVM may have ended first.
-        files.remove(folder)
+        for folder in _process_folders.values():
+            folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:

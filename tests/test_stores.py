@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from contextvars import Context
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -47,6 +49,13 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert outside.count() == 3
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Context().run(scratch_path, session, "table")
+
+
 def test_a_replacement_touches_only_its_own_days(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     first = [(MONDAY, "a", 1), (TUESDAY, "a", 1), (None, "a", 1)]
@@ -70,6 +79,15 @@ def test_appended_rows_are_merged_on_reading_and_by_compaction(spark, tmp_path):
     assert_rows(store.entries(WEIGHTS), merged)
 
 
+def test_compaction_keeps_the_current_labels_and_the_batch_number(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path)), tables.IDENTITIES
+    for batch, rows in enumerate([[("b", "b"), ("c", "b")], [("a", "a"), ("b", "a"), ("c", "a")]]):
+        store.commit(append={table: frame(spark, table.schema, rows)}, batch=batch)
+        store.compact(table, commits=2)
+    assert_rows(store.entries(table), rows)
+    assert Store(spark, str(tmp_path)).last_batch == 1
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     one.commit(append={WEIGHTS: weights(spark, (MONDAY, "a", 1))})

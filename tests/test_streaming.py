@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidloom.operators.attribution import attribute_clicks, touchpoints
+from bidloom.sources.lines import stream_lines
 from bidloom.streaming import jobs
+from bidloom.streaming.logs import ingest_log
 from bidloom.tables import APP_NAMES
-from tests.builders import CLICK, IMPRESSION, WIN, events, frame, log_line, write_events, write_lines
+from tests.builders import CLICK, IMPRESSION, WIN, events, frame, lines, log_line, write_events, write_lines
 from tests.compare import assert_rows
 from tests.failures import stop_after_rename, stop_before_rename
 
@@ -40,6 +42,21 @@ def test_ingest_appends_each_line_once_across_restarts(spark, inbox, store):
     assert_rows(run().select("pw"), [(1,), (1,), (0,)])
 
 
+def test_a_running_job_follows_a_line_archive(spark, tmp_path, store):
+    archive = str(tmp_path / "lines.parquet")
+    lines(spark, log_line(pw=1)).write.parquet(archive)
+    query = ingest_log(stream_lines(spark, archive), store, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        lines(spark, "short", log_line(pw=2)).write.mode("append").parquet(archive)
+        # The first call may return on a poll that began before the files were there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(spark.read.parquet(store).select("line_id", "pw"), [(0, 1), (1, 2)])
+
+
 @pytest.mark.parametrize("stop", [stop_before_rename, stop_after_rename])
 def test_region_totals_count_a_stopped_batch_once(spark, inbox, store, stop):
     run = partial(jobs.stream_region_kpis, spark, str(inbox), store)
