@@ -40,23 +40,16 @@ def has_identifier() -> Column:
 
 def identifiers() -> Column:
     """The event's identifiers in priority order, upper-cased and prefixed."""
-    return F.array_compact(identifier_slots())
-
-
-def identifier_slots() -> Column:
-    """`identifiers` with null for each missing field. Exploding this stays in generated code."""
-    return F.expr(f"array({_all_fields_sql()})")
+    # Unlike `array_compact`, `array_remove` runs in generated code.
+    values = ", ".join(f"coalesce({identifier_sql(name)}, '')" for name in IDENTIFIER_FIELDS)
+    return F.expr(f"array_remove(array({values}), '')")
 
 
 def user_id() -> Column:
     """The event's first identifier, or null if it has none."""
-    return F.expr(f"coalesce({_all_fields_sql()})")
+    return F.expr(f"coalesce({', '.join(map(identifier_sql, IDENTIFIER_FIELDS))})")
 
 
 def identifier_kind(identifier: Column) -> Column:
     """An identifier's prefix, without the colon."""
     return F.substring_index(identifier, ":", 1)
-
-
-def _all_fields_sql() -> str:
-    return ", ".join(map(identifier_sql, IDENTIFIER_FIELDS))

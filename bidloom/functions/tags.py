@@ -36,6 +36,7 @@ TAGGED_FIELDS = (
     "long",
 )
 
+AREA_PREFIX = "BS"
 KEYWORD_PREFIX = "K"
 KEYWORD_LENGTHS = range(3, 9)
 _TRIMMED_WORD = r"[^|\x00-\x20](?:[^|]*[^|\x00-\x20])?"
@@ -103,7 +104,7 @@ def area_names(business: Column) -> Column:
 
 def business_area_tagger(business: Column) -> Column:
     """Each business area of the event's cell (BS)."""
-    return _prefixed("BS", area_names(business), ",")
+    return _prefixed(AREA_PREFIX, area_names(business), ",")
 
 
 def media_tagger() -> Column:

@@ -17,7 +17,6 @@ from bidloom.functions.identifiers import (
     RAW_IDENTIFIER_FIELDS,
     has_identifier,
     identifier_kind,
-    identifier_slots,
     identifier_sql,
     identifiers,
     user_id,
@@ -40,9 +39,8 @@ class Resolution(NamedTuple):
 
 def event_identifiers(events: DataFrame) -> DataFrame:
     """(sessionid, user_id, identifiers) for each event that has an identifier."""
-    return events.where(has_identifier()).select(
-        filled("sessionid"), user_id().alias("user_id"), identifiers().alias("identifiers")
-    )
+    listed = events.where(has_identifier()).select(filled("sessionid"), identifiers().alias("identifiers"))
+    return listed.selectExpr("sessionid", "identifiers[0] AS user_id", "identifiers")
 
 
 def identifier_lists(events: DataFrame) -> DataFrame:
@@ -50,7 +48,8 @@ def identifier_lists(events: DataFrame) -> DataFrame:
 
     A device logs the same few combinations over and over, so graph work starts from here.
     """
-    return _combinations(events).select(identifiers().alias("identifiers"), "events")
+    combinations = events.where(has_identifier()).groupBy(*IDENTIFIER_FIELDS).count()
+    return combinations.select(identifiers().alias("identifiers"), F.col("count").alias("events"))
 
 
 def identity_edges(events: DataFrame) -> DataFrame:
@@ -166,14 +165,9 @@ def hashed_links(events: DataFrame) -> DataFrame:
     return expected.join(present, "hashed_id", "left_semi").select(expected.columns)
 
 
-def _combinations(events: DataFrame) -> DataFrame:
-    grouped = events.where(has_identifier()).groupBy(*IDENTIFIER_FIELDS)
-    return grouped.agg(F.count("*").alias("events"))
-
-
 def _event_links(events: DataFrame) -> DataFrame:
-    links = compute_once(_combinations(events), src=user_id())
-    return links.select("src", F.explode(identifier_slots()).alias("dst")).where("dst IS NOT NULL")
+    # No list is empty, but for a plain `explode` Spark would check that on every single event.
+    return identifier_lists(events).selectExpr("identifiers[0] AS src", "explode_outer(identifiers) AS dst")
 
 
 def _guarded_links(events: DataFrame, max_fanout: int) -> tuple[DataFrame, DataFrame]:

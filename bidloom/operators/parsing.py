@@ -77,13 +77,9 @@ def validate_log(
 
 def parse_json(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Events from lines that are JSON objects. A missing or wrongly typed value gives '' or 0."""
-    return (
-        compute_once(spread(lines), is_object=is_json_object(F.col("line")))
-        .where("is_object")
-        .withColumn("event", F.from_json("line", EVENT_SCHEMA, STRICT_JSON))
-        .select(*keep, "event.*")
-        .selectExpr(*keep, *[f"{filled_sql(name)} AS {name}" for name in FIELDS])
-    )
+    objects = compute_once(spread(lines), is_object=is_json_object(F.col("line"))).where("is_object")
+    parsed = objects.withColumn("event", F.from_json("line", EVENT_SCHEMA, STRICT_JSON))
+    return select_wide(parsed.select(*keep, "event.*"), keep, {name: filled_sql(name) for name in FIELDS})
 
 
 def event_document() -> Column:

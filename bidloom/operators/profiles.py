@@ -80,6 +80,12 @@ def unified_profiles(events: DataFrame, dictionaries: TagDictionaries) -> DataFr
     return _unified(labels, "id", _tag_weights(labelled, dictionaries, ["component"]))
 
 
+def unify_profiles(profiles: DataFrame) -> DataFrame:
+    """`unified_profiles` from stored `user_profiles`, whose tags of weight 0 are the links."""
+    links = profiles.selectExpr("user_id AS src", "IF(weight = 0, tag, user_id) AS dst").distinct()
+    return merge_by_component(profiles.where("weight > 0"), connected_components(links), "id")
+
+
 def merge_by_component(weights: DataFrame, labels: DataFrame, member_kind: str) -> DataFrame:
     """Unified profiles from (member, tag, weight) rows and a (member, component) map."""
     labels = labels.toDF("member", "component")

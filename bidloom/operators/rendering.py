@@ -46,9 +46,12 @@ def _pairs_text(tag: Column) -> Column:
 
 
 def _in_parts(rows: DataFrame, keys: list[str], item: str, most_entries: int) -> GroupedData:
-    if rows.count() <= most_entries:
-        return rows.groupBy(keys)
-    sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / most_entries).alias("parts"))
-    oversized = materialize(sizes.where("parts > 1"), "oversized")
-    part = F.pmod(F.xxhash64(item), F.coalesce("parts", F.lit(1)))
-    return lookup(rows, oversized, keys).groupBy(*keys, part.alias("part"))
+    part = F.lit(0)
+    if rows.count() > most_entries:
+        sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / most_entries).alias("parts"))
+        rows = lookup(rows, materialize(sizes.where("parts > 1"), "oversized"), keys)
+        part = F.pmod(F.xxhash64(item), F.coalesce("parts", F.lit(1)))
+    # The rows are already summed, so gathering them before the shuffle would save nothing. Spark
+    # gathers by sorting, which is much faster with a number in front of the text keys.
+    numbered = rows.withColumn("part", F.xxhash64(*keys, part))
+    return numbered.repartition("part", *keys).groupBy("part", *keys)

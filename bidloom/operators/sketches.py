@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.functions.identifiers import identifier_slots
+from bidloom.functions.identifiers import has_identifier, identifiers
 from bidloom.functions.kpis import WIN
 from bidloom.functions.times import event_day
 from bidloom.operators.execution import compute_once
@@ -61,13 +61,12 @@ def frequent_identifiers(events: DataFrame, one_in: int = 200) -> DataFrame:
     frequent bucket, so a second pass counts only the identifiers in those few buckets, exactly.
     """
     sightings = (
-        with_user(events)
-        .select("user_id", F.explode(identifier_slots()).alias("identifier"))
-        .where("identifier IS NOT NULL")
+        events.where(has_identifier())
+        .select(F.posexplode(identifiers()).alias("position", "identifier"))
         .withColumn("bucket", F.pmod(F.xxhash64("identifier"), F.lit(COUNTER_BUCKETS)))
     )
     counted = sightings.groupBy("bucket").agg(
-        F.count("*").alias("events"), F.expr("count_if(identifier = user_id) AS firsts")
+        F.count("*").alias("events"), F.expr("count_if(position = 0) AS firsts")
     )
     buckets = materialize(counted, "buckets")
     total = buckets.agg(F.sum("firsts")).first()[0] or 0
