@@ -19,7 +19,6 @@ from bidloom.functions.identifiers import (
     identifier_kind,
     identifier_sql,
     identifiers,
-    user_id,
 )
 from bidloom.operators.components import connected_components
 from bidloom.operators.execution import compute_once, spread
