@@ -61,14 +61,20 @@ def interest_vectors(profiles: DataFrame, tags_per_bucket: int = TAGS_PER_BUCKET
     return materialize(users.select("user_id", "keywords", vector.alias("features")), "vectors")
 
 
-def cluster_users(profiles: DataFrame, segments: int = 12, seed: int = 1) -> DataFrame:
-    """(user_id, keywords, segment), by k-means over the users' interest vectors."""
+def cluster_users(profiles: DataFrame, segments: int = 12, starts: int = 3) -> DataFrame:
+    """(user_id, keywords, segment), by k-means over the users' interest vectors.
+
+    On sparse vectors the outcome depends much on the first centres, so the tightest result of
+    several `starts` is kept.
+    """
     vectors = interest_vectors(profiles)
     if vectors.isEmpty():
         return vectors.select("user_id", "keywords", F.lit(0).alias("segment"))
     # The block solver fails when there are fewer distinct vectors than segments.
-    learner = KMeans(k=segments, seed=seed, maxIter=40, tol=2e-3, solver="row", predictionCol="segment")
-    return learner.fit(vectors).transform(vectors).drop("features")
+    learner = KMeans(k=segments, maxIter=40, tol=2e-3, solver="row", predictionCol="segment")
+    attempts = [learner.fit(vectors, {learner.seed: seed}) for seed in range(starts)]
+    tightest = min(attempts, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(vectors).drop("features")
 
 
 def describe_segments(profiles: DataFrame, assignments: DataFrame) -> DataFrame:
