@@ -46,6 +46,16 @@ def lookup(
     return _salted_join(facts, dimension, keys, how)
 
 
+def pick(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The rows whose key is among the `wanted` ones, for keys that are spread evenly, such as ids.
+
+    Unlike `lookup`, this reads the rows only once.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), on, "left_semi")
+    return _possible_matches(rows, wanted, [on]).join(wanted, on, "left_semi")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's broadcast limit, going by their files' sizes."""
     return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)

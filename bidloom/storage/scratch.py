@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.storage.filesystem import OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _process_folders: dict[str, OwnFolder] = {}
 
@@ -35,11 +37,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once into a scratch table, which lasts until its scope or the process ends.
 
     This cuts their lineage. Unlike a checkpoint, a Parquet table is compressed, can be read column
-    by column and has a known size, from which later joins decide whether to broadcast it.
+    by column and has a known size, from which later joins decide whether to broadcast it. The
+    shuffle files behind it are released at once, since nothing can need them again.
     """
     spark = rows.sparkSession
     path = _new_path(_scope_folder.get() or _process_folder(spark), label)
-    rows.write.parquet(path)
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -58,6 +62,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def _new_path(folder: str, label: str) -> str:
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 
