@@ -2,58 +2,95 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from bidloom.llm.batches import byte_slices, split_words
+from bidloom.llm.batches import Words, byte_slices, split_words
 
 _ID_LISTS = pa.list_(pa.uint32())
-_BYTES_PER_CALL = 2**14
+_BYTES_PER_CALL = 2**12
 _REMEMBERED_BYTES = 32 * 2**20
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+# Two spellings that a tokenizer must give the same ids if it is to be used word by word.
+_PROBE = (" Élan,\n\t\r\v\f ONE. a; b: c? d! 1 ", "élan , one . a ; b : c ? d ! 1")
 
 
 class Encoder:
     """Gives the same ids as the tokenizer itself, without special tokens added.
 
-    If the tokenizer drops white space, a word's ids don't depend on its neighbours. Each distinct
-    word is then encoded once and remembered, which is several times faster.
+    If the tokenizer marks word ends and ignores case and spacing, a word's ids don't depend on its
+    neighbours. Each distinct word is then encoded once and remembered, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        *words, spaced = self._encode(pa.array(["a", "b.", "1", " a b.\n\t\r\v\f 1 "])).to_pylist()
-        self._by_word = spaced == sum(words, [])
-        self._forget()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        written, plain = self._encode_texts(pa.array(_PROBE))
+        self._by_word = bool(suffix) and written == plain
+        if self._by_word:
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
-        if not self._by_word:
-            lists = self._encode(texts)
-            return lists.values.to_numpy(), lists.offsets.to_numpy()
-        words = split_words(texts.cast(pa.string()))
-        lists = self._recall(words.distinct).take(words.codes)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[words.bounds]
+        if self._by_word:
+            words = split_words(texts.cast(pa.string()))
+            parts = split_words(_in_plain_spelling(words.distinct))
+            lists = _concatenated(_concatenated(self._recall(parts.distinct), parts), words)
+        else:
+            lists = self._encode_texts(texts)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        is_letters = pc.match_substring_regex(words, f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
+        simple, mixed = (np.flatnonzero((places < 0) & kind) for kind in (is_letters, ~is_letters))
+        new = np.append(simple, mixed)
+        places[new] = len(self._words) + np.arange(len(new))
+        encoded = [*self._encode_letters(words.take(simple)), self._encode_texts(words.take(mixed))]
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
+    def _encode_letters(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """A word of letters has one end mark, so a line of them can be encoded at once and cut there."""
+        for rows in byte_slices(words, _BYTES_PER_CALL):
+            ids = self._encode_texts(pa.array([" ".join(words[rows].to_pylist())])).values
+            ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+            is_aligned = len(ends) == len(words[rows])
+            yield pa.ListArray.from_arrays(np.append(0, ends), ids) if is_aligned else self._encode_texts(words[rows])
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         parts = []
         for rows in byte_slices(texts, _BYTES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.chunked_array(parts, _ID_LISTS).combine_chunks()
+
+
+def _in_plain_spelling(words: pa.Array) -> pa.Array:
+    """Turn "Word," into "word ,", so that fewer distinct words need encoding."""
+    is_ordinary = pc.match_substring_regex(words, f"^{_LETTERS}[.,;:?!]?$")
+    plain = pc.utf8_lower(words)
+    for mark in ".,;:?!":
+        plain = pc.replace_substring(plain, mark, f" {mark}")
+    return pc.if_else(is_ordinary, plain, words)
+
+
+def _concatenated(lists: pa.ListArray, words: Words) -> pa.ListArray:
+    """For each text, the lists of its words in a row."""
+    taken = lists.take(words.codes)
+    return pa.ListArray.from_arrays(taken.offsets.take(words.bounds), taken.values)
