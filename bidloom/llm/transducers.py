@@ -66,8 +66,8 @@ _EVERYDAY_WORDS = {"one", "null", "acht", "un", "sept", "neuf", "uno", "dos", "t
 
 _NAME = "|".join(sorted(_DIGITS, key=len, reverse=True))
 _ONE_NAME = re.compile(_NAME)
-_NAME_BEFORE = re.compile(rf"\b(?:{_NAME})[ .-]$")
-_NAME_AFTER = re.compile(rf"[ .-](?:{_NAME})\b")
+_NAME_BEFORE = re.compile(rf"(?<![^\W\d])(?:{_NAME})[ .-]$")
+_NAME_AFTER = re.compile(rf"[ .-](?:{_NAME})(?![^\W\d])")
 _CAPITALS = re.compile("[A-Z]+")
 
 
