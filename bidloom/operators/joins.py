@@ -26,6 +26,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     costly_facts: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key; `how` is any left or inner join.
 
@@ -34,7 +35,8 @@ def lookup(
     handling isn't enough here, because it skips joins that read from or feed an aggregation.
 
     Finding the hot keys takes a pass over the key columns. With `costly_facts`, the facts are
-    stored first so that this pass doesn't compute them a second time.
+    stored first so that this pass doesn't compute them a second time. A caller that has counted the
+    facts already passes rows of the keys and a `count` as `key_counts`, which spares the pass.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
@@ -43,7 +45,9 @@ def lookup(
         facts = materialize(facts, "facts")
     if how in ("inner", "left_semi"):
         facts = _possible_matches(facts, dimension, keys)
-    return _salted_join(facts, dimension, keys, how)
+    if key_counts is None:
+        key_counts = facts.select(*keys, F.lit(1).alias("count"))
+    return _salted_join(facts, dimension, keys, how, key_counts)
 
 
 def pick(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
@@ -84,11 +88,13 @@ def _possible_matches(facts: DataFrame, dimension: DataFrame, keys: list[str]) -
     return facts.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, key_counts: DataFrame
+) -> DataFrame:
     # Counts for a fixed number of hash buckets show the hot keys, without a shuffle of all keys.
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-    sizes = dict(facts.groupBy(bucket).count().collect())
+    sizes = dict(key_counts.groupBy(bucket).sum("count").collect())
     piece = sum(sizes.values()) / (tasks * _PIECES_PER_TASK)
     hot = [f"{key}L, {math.ceil(size / piece)}" for key, size in sizes.items() if size > piece]
     if not hot:
