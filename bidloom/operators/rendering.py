@@ -1,57 +1,83 @@
-"""Profiles as text: `tag:weight` pairs, sorted by tag, separated by commas and unescaped.
+"""Profiles as text: `tag:weight` pairs, sorted by tag and separated by commas.
 
-This is the one step that gathers a profile's rows. The profile of a placeholder identifier can
-outgrow any single string, so one with more than `most_entries` rows is cut by hash into parts of
-about that size, each rendered as a row of its own under the same key. No entry is left out.
-Inputs are read more than once, so they should be stored tables.
+This is the one step that gathers a profile's rows, and it always gives one value per profile. The
+huge profile of a placeholder identifier is sorted and rendered in ranges of tags, by many tasks, and
+only the finished chunks are put together. Inputs are read more than once, so they should be stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.operators.joins import lookup
 from bidloom.storage.scratch import materialize
 
-MOST_ENTRIES = 1_000_000
+ENTRIES_PER_TASK = 1_000_000
 
+# What fits in a Java array, less some room for the rest of the row.
+_LONGEST_TEXT_BYTES = 2**31 - 2**20
 
-def profile_lines(profiles: DataFrame, most_entries: int = MOST_ENTRIES) -> DataFrame:
-    """A line per user: the id, a tab, and the pairs."""
-    users = _in_parts(profiles, ["user_id"], "tag", most_entries)
-    line = F.concat_ws("\t", "user_id", _pairs_text(F.col("tag")))
-    return users.agg(line.alias("line")).select("line")
 
+def profile_lines(profiles: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    r"""A line per user: the id, a tab, and the pairs. Line breaks are written as `\n` and `\r`."""
+    entries = profiles.select("user_id", F.col("tag").alias("item"), _pair("tag").alias("tags"))
+    return _as_lines(_rendered(entries, ["user_id"], entries_per_task))
 
-def unified_profile_lines(profiles: DataFrame, most_entries: int = MOST_ENTRIES) -> DataFrame:
-    """A line per linked group: the component, its members and the pairs, separated by tabs."""
-    groups = _in_parts(profiles, ["component"], "item", most_entries)
-    is_tag, item = F.col("kind") == "tag", F.col("item")
-    members = F.array_join(F.sort_array(F.collect_list(F.when(~is_tag, item))), ",")
-    line = F.concat_ws("\t", "component", members, _pairs_text(F.when(is_tag, item)))
-    return groups.agg(line.alias("line")).select("line")
 
+def unified_profile_lines(profiles: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """A line per linked group, like `profile_lines`: the component, its members and the pairs."""
+    is_tag = F.col("kind") == "tag"
+    members, tags = F.when(~is_tag, F.col("item")), F.when(is_tag, _pair("item"))
+    entries = profiles.select("component", "item", members.alias("members"), tags.alias("tags"))
+    return _as_lines(_rendered(entries, ["component"], entries_per_task))
 
-def daily_cells(profiles: DataFrame, most_entries: int = MOST_ENTRIES) -> DataFrame:
-    """(user_id, profile_day, tags) rows for the profile store."""
-    days = _in_parts(profiles, ["user_id", "profile_day"], "tag", most_entries)
-    return days.agg(_pairs_text(F.col("tag")).alias("tags")).drop("part")
 
+def daily_cells(profiles: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """(user_id, profile_day, tags) rows for the profile store, with nothing escaped."""
+    keys = ["user_id", "profile_day"]
+    entries = profiles.select(*keys, F.col("tag").alias("item"), _pair("tag").alias("tags"))
+    return _rendered(entries, keys, entries_per_task)
 
-def _pairs_text(tag: Column) -> Column:
-    entry = F.when(tag.isNotNull(), F.struct(tag.alias("tag"), "weight"))
-    entries = F.sort_array(F.collect_list(entry))
-    return F.array_join(F.transform(entries, lambda e: F.concat_ws(":", e.tag, e.weight)), ",")
 
+def _pair(tag: str) -> Column:
+    return F.concat_ws(":", tag, "weight")
+
+
+def _as_lines(rendered: DataFrame) -> DataFrame:
+    line = F.concat_ws("\t", *rendered.columns)
+    for line_break, escape in (("\n", r"\n"), ("\r", r"\r")):
+        line = F.replace(line, F.lit(line_break), F.lit(escape))
+    return rendered.select(line.alias("line"))
+
+
+def _rendered(entries: DataFrame, keys: list[str], entries_per_task: int) -> DataFrame:
+    """One row per key. `entries` has the keys, the `item` to sort by, and then columns of text."""
+    texts = entries.columns[len(keys) + 1 :]
+    if entries.count() <= entries_per_task:
+        return _joined(entries, keys, "item", texts)
+    size = F.sum(F.octet_length(F.concat_ws("", *texts)) + 1).alias("bytes")
+    sizes = entries.groupBy(keys).agg(F.count("*").alias("entries"), size)
+    huge = materialize(sizes.where(F.col("entries") > entries_per_task), "huge")
+    largest = huge.orderBy(F.desc("bytes")).first()
+    if largest is None:
+        return _joined(entries, keys, "item", texts)
+    if largest.bytes > _LONGEST_TEXT_BYTES:
+        raise ValueError(f"a profile is too large for one Spark string; keep it as rows: {largest.asDict()}")
+    ranges = lookup(entries, huge, keys, "left_semi").repartitionByRange(*keys, "item")
+    chunks = _joined(ranges.withColumn("chunk", F.spark_partition_id()), [*keys, "chunk"], "item", texts)
+    usual = _joined(lookup(entries, huge, keys, "left_anti"), keys, "item", texts)
+    return usual.unionByName(_joined(chunks, keys, "chunk", texts))
+
+
+def _joined(rows: DataFrame, keys: list[str], order: str, texts: list[str]) -> DataFrame:
+    """For each key, the non-null values of each text column in order, with commas; null if none."""
+
+    def listed(text: str) -> Column:
+        entries = F.collect_list(F.when(F.col(text).isNotNull(), F.struct(order, text)))
+        return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries)[text], ",")).alias(text)
 
-def _in_parts(rows: DataFrame, keys: list[str], item: str, most_entries: int) -> GroupedData:
-    part = F.lit(0)
-    if rows.count() > most_entries:
-        sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / most_entries).alias("parts"))
-        rows = lookup(rows, materialize(sizes.where("parts > 1"), "oversized"), keys)
-        part = F.pmod(F.xxhash64(item), F.coalesce("parts", F.lit(1)))
     # The rows are already summed, so gathering them before the shuffle would save nothing. Spark
     # gathers by sorting, which is much faster with a number in front of the text keys.
-    numbered = rows.withColumn("part", F.xxhash64(*keys, part))
-    return numbered.repartition("part", *keys).groupBy("part", *keys)
+    numbered = rows.withColumn("number", F.xxhash64(*keys)).repartition("number", *keys)
+    return numbered.groupBy("number", *keys).agg(*map(listed, texts)).drop("number")
