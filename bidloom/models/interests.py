@@ -11,53 +11,41 @@ from fractions import Fraction
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidloom.models.outcomes import logistic_regression, success_chance
 from bidloom.operators.joins import lookup
-from bidloom.operators.ranking import row_at_fraction, top_per_group
+from bidloom.operators.ranking import row_at_fraction
 from bidloom.storage.scratch import materialize, scratch_path
 
 VOCABULARY_BUCKETS = 256
-TAGS_PER_BUCKET = 512
-SHARED_DIMENSIONS = 2**14
 LOOKALIKE_PENALTY_EXAMPLES = 1.0
 
 
-def interest_vectors(profiles: DataFrame, tags_per_bucket: int = TAGS_PER_BUCKET) -> DataFrame:
+def interest_vectors(profiles: DataFrame) -> DataFrame:
     """(user_id, keywords, features): each user's tag weights as a sparse vector of length 1.
 
-    Tags are numbered within hash buckets, commonest first, which gives each its own dimension. In a
-    vocabulary so large that a bucket overflows, the rarest are hashed into shared dimensions. That
-    bounds both a model and what is gathered for a single user.
+    Every tag has a dimension of its own. Tags are numbered within hash buckets, so the vocabulary
+    is never sorted as a whole.
     """
     bucket = F.pmod(F.hash("tag"), F.lit(VOCABULARY_BUCKETS))
-    sizes = profiles.groupBy("tag").count().withColumn("bucket", bucket)
-    ranked = top_per_group(sizes, "bucket", "count", "tag", tags_per_bucket)
-    number = (F.col("place") - 1) * VOCABULARY_BUCKETS + F.col("bucket")
-    vocabulary = materialize(ranked.select("tag", "place", number.alias("own")), "vocabulary")
-    fullest = vocabulary.agg(F.max("place")).first()[0] or 0
-    size = fullest * VOCABULARY_BUCKETS
-    shared = size + F.pmod(F.hash("tag"), F.lit(SHARED_DIMENSIONS))
-
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy("tag")) - 1
+    numbered = profiles.groupBy("tag").count().withColumn("index", place * VOCABULARY_BUCKETS + bucket)
+    vocabulary = materialize(numbered, "vocabulary")
+    size = 1 + (vocabulary.agg(F.max("index")).first()[0] or 0)
     users = (
-        lookup(profiles, vocabulary, "tag")
-        .groupBy("user_id", F.coalesce("own", shared).alias("index"))
-        .agg(F.sum("weight").cast("double").alias("weight"), F.count("*").alias("keywords"))
+        lookup(profiles, vocabulary.drop("count"), "tag", key_counts=vocabulary)
         .groupBy("user_id")
         .agg(
-            F.sum("keywords").alias("keywords"),
+            F.count("*").alias("keywords"),
             F.sqrt(F.sum(F.pow("weight", 2))).alias("length"),
             F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("entries"),
         )
     )
-    vector = _sparse_vector(
-        size + SHARED_DIMENSIONS if fullest == tags_per_bucket else size,
-        F.col("entries.index"),
-        F.transform("entries.weight", lambda weight: weight / F.col("length")),
-    )
+    values = F.transform("entries.weight", lambda weight: weight / F.col("length"))
+    vector = _sparse_vector(size, F.col("entries.index"), values)
     return materialize(users.select("user_id", "keywords", vector.alias("features")), "vectors")
 
 
