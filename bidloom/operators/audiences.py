@@ -121,7 +121,7 @@ def keyword_affinity(keyword_profiles: DataFrame, k: int = 10, min_shared: int =
     holdings = materialize(keyword_profiles.selectExpr("user_id AS owner", "tag AS item"), "tags")
     population = holdings.select(F.count_distinct("owner").cast("double")).scalar()
     lift = F.col("shared") * population / F.col("owners_a") / F.col("owners_b")
-    partners = shared_owner_counts(holdings, min_shared).select(
+    partners = shared_owner_counts(holdings, min_shared, best_partners=k).select(
         F.expr("stack(2, item_a, item_b, item_b, item_a) AS (tag, partner)"),
         F.col("shared").alias("shared_users"),
         lift.alias("lift"),

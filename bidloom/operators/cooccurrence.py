@@ -1,29 +1,33 @@
 """Exact counts of the owners that two items share, such as the users of two apps.
 
 Listing each owner's pairs of items would cost the square of their number, and a placeholder user
-has nearly every item. So the counts are computed as a sparse matrix product, in tiles. Items are
-hashed into bands of bounded width, a tile is a pair of bands, and an owner reaches a tile as one
-row holding two short lists. Tiles with many owners are split into shards whose counts are added
-up. Only cells of the result ever become rows.
+has nearly every item. So the counts are computed as a matrix product, in tiles. Items are numbered
+within hash bands of bounded width, a tile is a pair of bands, and an owner reaches a tile as one
+row holding two short lists. A tile with many owners is split into shards, each of which hands on
+its counts as one packed block. Only finished cells that qualify ever become rows.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.operators import kernels
+from bidloom.operators import tiles
 from bidloom.operators.joins import lookup
 from bidloom.storage.scratch import materialize
 
 # Narrow bands make more tiles to work on at once, but an owner's list is copied once per band. So
-# a large vocabulary gets wider bands before it gets more of them.
+# a large vocabulary gets wider bands before it gets more of them. The widest tile takes 32 MB.
 ITEMS_PER_BAND = 1024
 PREFERRED_BANDS = 32
-MOST_ITEMS_PER_BAND = 65_536
+MOST_ITEMS_PER_BAND = 2048
 ENTRIES_PER_SHARD = 1_000_000
+# Beyond this, shards get larger instead, since one task adds up all blocks of a tile.
+MOST_SHARDS = 512
+
+_TILE = ["row_band", "column_band"]
 
 
 def shared_owner_counts(
@@ -31,49 +35,48 @@ def shared_owner_counts(
     min_shared: int,
     items_per_band: int = ITEMS_PER_BAND,
     entries_per_shard: int = ENTRIES_PER_SHARD,
+    best_partners: int | None = None,
 ) -> DataFrame:
     """(item_a, item_b, owners_a, owners_b, shared) for item_a < item_b with enough shared owners.
 
-    `holdings` has distinct (owner, item) rows, with text items. It is read twice, so it should be
-    a stored table.
+    `holdings` has distinct (owner, item) rows, with text items. It is read more than once, so it
+    should be a stored table. With `best_partners`, pairs may be left out unless one item is among so
+    many partners of the other, ranked by `shared` and then by name.
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    counted = holdings.groupBy("item").agg(F.count("*").alias("owners"))
-    sizes = materialize(counted.where(F.col("owners") >= min_shared), "item-sizes")
-    items, entries, widest = sizes.agg(F.count("*"), F.sum("owners"), F.max("owners")).first()
-    width = min(max(items_per_band, items / PREFERRED_BANDS), MOST_ITEMS_PER_BAND)
-    bands = max(1, math.ceil(items / width))
-    shards = math.ceil(2 * (entries / bands + widest) / entries_per_shard) if items else 1
+    counted = holdings.groupBy("item").count()
+    sizes = materialize(counted.where(F.col("count") >= min_shared), "item-sizes")
+    distinct, entries, most_owners = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    bands = math.ceil(distinct / min(max(items_per_band, distinct / PREFERRED_BANDS), MOST_ITEMS_PER_BAND))
+    shards = math.ceil(2 * (entries / bands + most_owners) / entries_per_shard) if distinct else 1
 
-    tiles = _tile_rows(lookup(holdings, sizes, "item", "left_semi"), bands, shards)
-    cells = tiles.groupBy("row_band", "column_band", "shard").applyInArrow(
-        kernels.tile_multiplier(least=min_shared if shards == 1 else 1),
-        "first string, second string, shared long",
-    )
-    pairs = (
-        cells.groupBy(
-            F.least("first", "second").alias("item_a"),
-            F.greatest("first", "second").alias("item_b"),
-        )
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
+    banded = sizes.withColumn("band", F.pmod(F.hash("item"), F.lit(max(1, bands))))
+    number = F.row_number().over(Window.partitionBy("band").orderBy("item")) - 1
+    items = materialize(banded.withColumn("number", number), "items")
+    width = 1 + (items.agg(F.max("number")).first()[0] or 0)
+
+    rows = _tile_rows(lookup(holdings, items.drop("count"), "item", "inner", key_counts=items))
+    if shards > 1:
+        sharded = rows.withColumn("owner", F.pmod(F.xxhash64("owner"), F.lit(min(shards, MOST_SHARDS))))
+        rows = sharded.groupBy(*_TILE, "owner").applyInArrow(tiles.shard_packer(width), tiles.ROW_SCHEMA)
+    cells = rows.groupBy(_TILE).applyInArrow(
+        tiles.tile_finisher(width, min_shared, best_partners),
+        "row_band int, column_band int, row int, column int, shared long",
     )
-    pairs = lookup(pairs, sizes.toDF("item_a", "owners_a"), "item_a", costly_facts=True)
-    pairs = lookup(pairs, sizes.toDF("item_b", "owners_b"), "item_b", costly_facts=True)
-    return pairs.select("item_a", "item_b", "owners_a", "owners_b", "shared")
+    for end in ("row", "column"):
+        names = items.selectExpr(f"band AS {end}_band", f"number AS {end}", f"(item, count) AS {end}_item")
+        cells = lookup(cells, names, [f"{end}_band", end], costly_facts=True)
+    first, second = F.least("row_item", "column_item"), F.greatest("row_item", "column_item")
+    pairs = cells.select(first["item"], second["item"], first["count"], second["count"], "shared")
+    return pairs.toDF("item_a", "item_b", "owners_a", "owners_b", "shared")
 
 
-def _tile_rows(holdings: DataFrame, bands: int, shards: int) -> DataFrame:
+def _tile_rows(holdings: DataFrame) -> DataFrame:
     """One row per owner and tile in the upper triangle that the owner has items in."""
-    band = F.pmod(F.xxhash64("item"), F.lit(bands))
-    slices = holdings.groupBy("owner", band.alias("band")).agg(
-        F.sort_array(F.collect_list("item")).alias("items")
-    )
+    slices = holdings.groupBy("owner", "band").agg(F.sort_array(F.collect_list("number")))
     return (
-        slices.toDF("owner", "row_band", "row_items")
-        .join(slices.toDF("owner", "column_band", "column_items"), "owner")
+        slices.toDF("owner", "row_band", "rows")
+        .join(slices.toDF("owner", "column_band", "columns"), "owner")
         .where("row_band <= column_band")
-        .withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
-        .drop("owner")
     )

@@ -1,4 +1,4 @@
-"""The two vectorised steps that run in Python tasks, each on a block of bounded size."""
+"""Labelling the connected vertices of one block of links, of bounded size, inside a task."""
 
 from __future__ import annotations
 
@@ -48,34 +48,3 @@ def _label_block(block: list[pa.RecordBatch]) -> pa.RecordBatch:
         apart = root[src] != root[dst]
         src, dst = root[src[apart]], root[dst[apart]]
     return pa.record_batch({"vertex": vertices, "root": vertices.take(root)})
-
-
-def tile_multiplier(least: int) -> Callable[[pa.Table], pa.Table]:
-    """An `applyInArrow` function that computes one tile of a co-occurrence matrix.
-
-    Its input has a row per owner, with the owner's items among the tile's rows (`row_items`) and
-    among its columns (`column_items`). It gives the cells that count at least `least` owners.
-    """
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        row_lists = tile["row_items"].combine_chunks()
-        column_lists = tile["column_items"].combine_chunks()
-        rows = row_lists.flatten().dictionary_encode()
-        columns = column_lists.values.dictionary_encode()
-        columns_of_owner = pa.ListArray.from_arrays(column_lists.offsets, columns.indices)
-        codes = rows.indices.to_numpy()
-        owners = row_lists.value_parent_indices().to_numpy()[np.argsort(codes, kind="stable")]
-        on_diagonal = tile["row_band"][0] == tile["column_band"][0]
-        cells = []
-        for row, holders in enumerate(np.split(owners, np.cumsum(np.bincount(codes))[:-1])):
-            partners = columns_of_owner.take(holders).flatten().to_numpy()
-            if on_diagonal:
-                partners = partners[partners > row]
-            found, counts = np.unique(partners, return_counts=True)
-            enough = counts >= least
-            cells.append((np.full(enough.sum(), row), found[enough], counts[enough]))
-        row, column, shared = map(np.concatenate, zip(*cells))
-        first, second = rows.dictionary.take(row), columns.dictionary.take(column)
-        return pa.table({"first": first, "second": second, "shared": shared})
-
-    return multiply

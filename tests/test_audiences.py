@@ -18,6 +18,7 @@ from bidloom.operators.cooccurrence import shared_owner_counts
 from bidloom.operators.ranking import row_at_fraction
 from tests.builders import IMPRESSION, events, frame, write_events, written_lines
 from tests.compare import assert_rows
+from tests.task_metrics import measure
 
 PROFILES = "user_id string, tag string, weight long"
 HOLDINGS = "owner long, item string"
@@ -88,6 +89,27 @@ def test_shared_owners_equal_counted_pairs(spark, min_shared, items_per_band, en
     )
 
 
+def test_a_very_wide_owner_adds_no_shuffled_pairs_to_sharded_tiles(spark):
+    wide = spark.range(4000).selectExpr("-1L AS owner", "string(id) AS item")
+    holdings = wide.union(wide.selectExpr("bigint(item)", "item"))
+    work = measure(spark, lambda: shared_owner_counts(holdings, 2, entries_per_shard=1000))
+    assert 4000 < work.rows_shuffled < 10 * 4000
+
+
+@pytest.mark.parametrize("items_per_band", [1000, 15])
+def test_pruned_tiles_keep_each_items_best_partners(spark, items_per_band):
+    chance = random.Random(6)
+    baskets = [chance.sample([f"item{number}" for number in range(50)], 6) for _ in range(150)]
+    holdings = frame(spark, HOLDINGS, [(owner, item) for owner, basket in enumerate(baskets) for item in basket])
+    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    kept = shared_owner_counts(holdings, 1, items_per_band, 300, best_partners=2).collect()
+    found = {(row.item_a, row.item_b): row.shared for row in kept}
+    assert found.items() < pairs.items()
+    for item in set().union(*baskets):
+        partners = sorted((-n, *set(pair) - {item}, pair) for pair, n in pairs.items() if item in pair)
+        assert all(pair in found for *_, pair in partners[:2])
+
+
 def test_a_single_owner_shares_nothing(spark):
     assert_rows(shared_owner_counts(frame(spark, HOLDINGS, [(1, "a"), (1, "b")]), 2), [])
 
