@@ -7,20 +7,26 @@ point neither loses nor doubles it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.functions.times import event_day
-from bidloom.operators import identity
+from bidloom.operators.identity import compare_maps
 from bidloom.operators.parsing import parse_log
 from bidloom.operators.reports import kpi_report
 from bidloom.operators.upsert import add_to_days
 from bidloom.schema import REGION
 from bidloom.sources.events import read_events, read_log
-from bidloom.sources.lines import list_files, read_lines
+from bidloom.sources.lines import list_files, read_files
+from bidloom.storage.identities import add_to_identity_map, read_identity_map
 from bidloom.storage.scratch import materialize
 from bidloom.storage.store import Store, Table
-from bidloom.tables import DAILY_KPI_FILES, DAILY_KPIS, EVENT_FILES, EVENTS, IDENTITIES
+from bidloom.tables import DAILY_KPI_FILES, DAILY_KPIS, EVENT_FILES, EVENTS, IDENTITY_MEMBERS
+
+# A backfill is loaded in several commits, which bounds the list of names and keeps its progress.
+FILES_PER_COMMIT = 10_000
 
 
 def incremental_log_ingest(
@@ -30,8 +36,7 @@ def incremental_log_ingest(
     target = Store(spark, store)
     if initial_events and not target.holds(EVENTS):
         target.commit(replace={EVENTS: _dated(read_events(spark, initial_events))})
-    if delivery := _new_delivery(target, EVENT_FILES, logs):
-        files, events = delivery
+    for files, events in _new_deliveries(target, EVENT_FILES, logs):
         target.commit(append={EVENTS: events, EVENT_FILES: files})
         target.compact(EVENT_FILES)
     source = F.col("log_file")
@@ -55,8 +60,7 @@ def daily_kpi_merge(
     if initial_events and not target.holds(DAILY_KPIS):
         stored = _dated(read_events(spark, initial_events))
         target.commit(replace={DAILY_KPIS: kpi_report(stored, dimensions)})
-    if delivery := _new_delivery(target, DAILY_KPI_FILES, logs):
-        files, events = delivery
+    for files, events in _new_deliveries(target, DAILY_KPI_FILES, logs):
         merged = add_to_days(target.read(DAILY_KPIS), kpi_report(events, dimensions), dimensions)
         target.commit(replace={DAILY_KPIS: merged}, append={DAILY_KPI_FILES: files})
         target.compact(DAILY_KPI_FILES)
@@ -68,27 +72,23 @@ def identity_incremental_merge(
 ) -> DataFrame:
     """Fold logs into the saved identity map; returns each identifier's old and new label."""
     target = Store(spark, store)
-    if initial_events and not target.holds(IDENTITIES):
-        stored = read_events(spark, initial_events)
-        target.commit(replace={IDENTITIES: identity.identity_map(stored)})
-    before = target.read(IDENTITIES)
-    changes = identity.identity_changes(target.entries(IDENTITIES), read_log(spark, logs))
-    target.commit(append={IDENTITIES: changes})
-    target.compact(IDENTITIES)
-    return identity.compare_maps(before, target.read(IDENTITIES))
+    if initial_events and not target.holds(IDENTITY_MEMBERS):
+        add_to_identity_map(target, read_events(spark, initial_events))
+    before = read_identity_map(target)
+    add_to_identity_map(target, read_log(spark, logs))
+    return compare_maps(before, read_identity_map(target))
 
 
 def _dated(events: DataFrame) -> DataFrame:
     return events.withColumn("event_day", event_day())
 
 
-def _new_delivery(store: Store, ledger: Table, logs: str) -> tuple[DataFrame, DataFrame] | None:
-    """The offered files that the ledger lacks, and their events; None if there are none."""
+def _new_deliveries(store: Store, ledger: Table, logs: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The offered files that the ledger lacks, and their events, `FILES_PER_COMMIT` files at a time."""
     offered = list_files(store.spark, logs)
-    files = materialize(offered.join(store.read(ledger), "log_file", "left_anti"), "new-files")
-    # One name per new file. As literals in a filter, they keep the scan from opening old files.
-    names = [name for (name,) in files.collect()]
-    if not names:
-        return None
-    lines = read_lines(store.spark, logs).where(F.col("log_file").isin(names))
-    return files, _dated(parse_log(lines, keep=["log_file"]))
+    new = materialize(offered.join(store.read(ledger), "log_file", "left_anti"), "new-files")
+    waiting = new
+    while names := [name for (name,) in waiting.orderBy("log_file").take(FILES_PER_COMMIT)]:
+        events = parse_log(read_files(store.spark, logs, names), keep=["log_file"])
+        yield new.where(new.log_file.between(names[0], names[-1])), _dated(events)
+        waiting = new.where(new.log_file > names[-1])

@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from bidloom.functions.times import request_time
 from bidloom.operators import cleaning, parsing
 from bidloom.operators.geo import where_located_user
+from bidloom.operators.regions import address_regions, backfill_regions
 from bidloom.schema import EVENT_COLUMNS, REGION
 from bidloom.sinks.files import fits_folder_name, require_absent, write_parquet
-from bidloom.sources.events import UNFILED, read_csv_log, read_events, read_json_feed, read_log
-from bidloom.sources.lines import read_lines
+from bidloom.sources.events import (
+    EXACT_REGION,
+    UNFILED,
+    UNFILED_FOLDER,
+    read_csv_log,
+    read_events,
+    read_json_feed,
+    read_log,
+)
+from bidloom.sources.lines import read_lines, with_line_ids
 from bidloom.storage.filesystem import FileSystem
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -28,17 +37,19 @@ def ingest_logs_by_region(
 ) -> DataFrame:
     """Convert raw logs into an event table with a folder per province and city.
 
-    A corrupt region name that no folder can carry doesn't fail the job. Such events are put aside
-    in a flat table, in a second pass that runs only if there are any, and `read_events` adds them.
+    A corrupt region name that no folder can carry doesn't fail the job. Such events are filed under
+    `__UNFILED__`, in a second pass that runs only if there are any. Any Parquet reader sees them
+    there, and `read_events` restores their names.
     """
     _check_paths(spark, logs, output)
     events = read_log(spark, logs)
-    fits = fits_folder_name(events.provincename) & fits_folder_name(events.cityname)
+    fits = fits_folder_name("provincename") & fits_folder_name("cityname") & (events.provincename != UNFILED)
     misfits = Observation()
     write_parquet(events.observe(misfits, F.count_if(~fits)).where(fits), output, codec, REGION)
     # Spark drops the observation along with the rest of the plan when no row is left to write.
     if not read_events(spark, output).inputFiles() or any(misfits.get.values()):
-        write_parquet(events.where(~fits), f"{output}/{UNFILED}", codec)
+        unfiled = events.where(~fits).withColumnsRenamed(EXACT_REGION)
+        write_parquet(unfiled, f"{output}/{UNFILED_FOLDER}", codec)
     # The folder for '' reads back as null.
     return cleaning.fill_missing(read_events(spark, output))
 
@@ -58,7 +69,8 @@ def ingest_logs_strict(
     row has its raw `line` and its `defect`. With `fail_on_invalid`, an invalid number stops the job.
     """
     _check_paths(spark, logs, output)
-    checked = parsing.validate_log(read_lines(spark, logs), keep=["log_file", "line_id", "line"])
+    lines = with_line_ids(read_lines(spark, logs))
+    checked = parsing.validate_log(lines, keep=["log_file", "line_id", "line"])
     defect = F.col("defect")
     outcome = _outcome()
     if fail_on_invalid:
@@ -69,7 +81,7 @@ def ingest_logs_strict(
         {"outcome": outcome, "line": F.when(defect.isNotNull(), F.col("line"))}
     )
     sorted_out.write.partitionBy("outcome").parquet(output)
-    reader = spark.read.schema(f"line_id long, {EVENT_COLUMNS}")
+    reader = spark.read.schema(f"log_file string, line_id long, {EVENT_COLUMNS}")
     return reader.parquet(_accepted_folder(spark, output))
 
 
@@ -112,11 +124,22 @@ def located_user_events(spark: SparkSession, events: str, output: str) -> DataFr
     return write_parquet(cleaning.fill_missing(usable), output)
 
 
+def region_backfill_from_ip(spark: SparkSession, events: str, dictionary: str, output: str) -> DataFrame:
+    """Copy an event table with unknown regions filled in from each event's IP address, and a `status`.
+
+    The regions of the addresses are learned from the events themselves, and saved as `dictionary`.
+    """
+    _check_paths(spark, events, dictionary, output)
+    stored = read_events(spark, events)
+    regions = write_parquet(address_regions(stored), dictionary)
+    return write_parquet(backfill_regions(stored, regions), output)
+
+
 def log_field_quality(spark: SparkSession, logs: str, quarantine: str) -> DataFrame:
     """Quarantine short lines, and count for each field the values that ingest would turn into 0."""
     _check_paths(spark, logs, quarantine)
     lines = read_lines(spark, logs)
-    write_parquet(parsing.short_lines(lines), quarantine)
+    write_parquet(parsing.short_lines(with_line_ids(lines)), quarantine)
     return cleaning.field_quality(lines)
 
 

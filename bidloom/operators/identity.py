@@ -6,6 +6,7 @@ Identifiers on one event are linked, and links chain to any depth. An identity m
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -22,12 +23,15 @@ from bidloom.functions.identifiers import (
 )
 from bidloom.operators.components import connected_components
 from bidloom.operators.execution import compute_once, spread
-from bidloom.operators.joins import lookup
+from bidloom.operators.joins import lookup, pick
 from bidloom.schema import filled
 from bidloom.storage.scratch import materialize
 
 MAX_FANOUT = 5
 
+# Given the over-shared identifiers, picks those that may link all the same.
+Exemption = Callable[[DataFrame], DataFrame]
+
 
 class Resolution(NamedTuple):
     """Events with an `identity` column, and the (identifier, identity) rows behind it."""
@@ -58,7 +62,12 @@ def identity_edges(events: DataFrame) -> DataFrame:
 
 def identity_map(events: DataFrame) -> DataFrame:
     """The identity map of the events, as a scratch table."""
-    return connected_components(_event_links(events)).toDF("identifier", "component")
+    return map_of_lists(identifier_lists(events))
+
+
+def map_of_lists(lists: DataFrame) -> DataFrame:
+    """The identity map of `identifier_lists`, as a scratch table."""
+    return connected_components(_list_links(lists)).toDF("identifier", "component")
 
 
 def identity_map_with_digests(events: DataFrame) -> DataFrame:
@@ -67,29 +76,33 @@ def identity_map_with_digests(events: DataFrame) -> DataFrame:
     return connected_components(_event_links(events).union(unseen)).toDF("identifier", "component")
 
 
-def identity_changes(saved: DataFrame, events: DataFrame) -> DataFrame:
-    """The rows of an identity map that new events add or relabel.
+def identity_changes(members: DataFrame, merges: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that new events add to a map of (identifier, label) members and (label, component) merges.
 
     The events are resolved on their own, and their groups are then connected with the saved groups
-    that they overlap, so the saved map is only looked up and never enters a graph step. It may
-    still hold superseded rows: labels only get smaller, and one that was given up never returns.
+    that they overlap. So the members are read once, as a lookup, and never enter a graph step.
     """
-    groups = identity_map(events).toDF("identifier", "label")
-    matches = lookup(saved, groups, "identifier", "inner").groupBy("identifier", "label")
-    known = materialize(matches.agg(F.min("component").alias("old")), "known")
-    joined = connected_components(known.selectExpr("label AS src", "old AS dst").distinct())
-    renames = joined.toDF("label", "component").where("label != component")
+    groups = identity_map(events).toDF("identifier", "group")
+    sighted = materialize(pick(members, groups.select("identifier"), "identifier"), "sighted")
+    overlaps = relabel(sighted, merges).join(groups, "identifier")
+    links = materialize(overlaps.selectExpr("group AS src", "component AS dst").distinct(), "overlaps")
+    renames = connected_components(links).toDF("label", "component").where("label != component")
+
+    unknown = groups.toDF("identifier", "label").join(sighted, "identifier", "left_anti")
+    given_up = renames.join(links.selectExpr("dst AS label"), "label", "left_semi")
+    # Earlier merges into a label that is now given up move on with it, so no chain ever forms.
+    moved_on = lookup(merges.toDF("earlier", "label"), renames, "label", "inner").select("earlier", "component")
+    return relabel(unknown, renames).toDF("identifier", "label"), given_up.union(moved_on)
 
-    unknown = groups.join(known.select("identifier"), "identifier", "left_anti")
-    added = lookup(unknown, renames, "label").selectExpr("identifier", "coalesce(component, label)")
-    merges = renames.join(known.selectExpr("old AS label").distinct(), "label", "left_semi")
-    moved = lookup(saved.toDF("identifier", "label"), merges, "label", "inner")
-    return moved.select("identifier", "component").union(added)
 
+def relabel(members: DataFrame, merges: DataFrame) -> DataFrame:
+    """The identity map of (identifier, label) rows, after some labels merged into another `component`."""
+    return lookup(members, merges, "label").selectExpr("identifier", "coalesce(component, label) AS component")
 
-def current_labels(entries: DataFrame) -> DataFrame:
-    """Reduce an identity map with changes appended to it to one row per identifier."""
-    return entries.groupBy("identifier").agg(F.min("component").alias("component"))
+
+def latest_merges(entries: DataFrame) -> DataFrame:
+    """One row per merged label. Components only get smaller, so the smallest is the latest."""
+    return entries.groupBy("label").agg(F.min("component").alias("component"))
 
 
 def compare_maps(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -122,9 +135,11 @@ def guarded_identity_map(events: DataFrame, max_fanout: int = MAX_FANOUT) -> Dat
     return usable.union(blocked.selectExpr("identifier", "true", "identifier"))
 
 
-def resolve_guarded(events: DataFrame, max_fanout: int = MAX_FANOUT) -> Resolution:
+def resolve_guarded(
+    events: DataFrame, max_fanout: int = MAX_FANOUT, exempt: Exemption | None = None
+) -> Resolution:
     """Give each event its group in the guarded map as `identity`; null without an unblocked id."""
-    _, links = _guarded_links(events, max_fanout)
+    _, links = _guarded_links(events, max_fanout, exempt)
     labels = connected_components(links).toDF("src", "identity")
     by_list = lookup(links.where("src = dst"), labels, "src").select("identifiers", "identity")
     identities = materialize(by_list.distinct(), "identities")
@@ -165,16 +180,24 @@ def hashed_links(events: DataFrame) -> DataFrame:
 
 
 def _event_links(events: DataFrame) -> DataFrame:
+    return _list_links(identifier_lists(events))
+
+
+def _list_links(lists: DataFrame) -> DataFrame:
     # No list is empty, but for a plain `explode` Spark would check that on every single event.
-    return identifier_lists(events).selectExpr("identifiers[0] AS src", "explode_outer(identifiers) AS dst")
+    return lists.selectExpr("identifiers[0] AS src", "explode_outer(identifiers) AS dst")
 
 
-def _guarded_links(events: DataFrame, max_fanout: int) -> tuple[DataFrame, DataFrame]:
+def _guarded_links(
+    events: DataFrame, max_fanout: int, exempt: Exemption | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The blocked identifiers, and (identifiers, src, dst) links among the rest of each list."""
     numbered = identifier_lists(events).withColumn("list", F.monotonically_increasing_id())
     lists = materialize(numbered, "identifier-lists")
     over_shared = _fanouts(lists).where(F.col("fanout") > max_fanout)
     blocked = materialize(over_shared.select("identifier"), "blocked")
+    if exempt:
+        blocked = materialize(blocked.join(exempt(blocked), "identifier", "left_anti"), "blocked")
     entries = lists.withColumn("identifier", F.explode_outer("identifiers"))
     hub = F.min("identifier").over(Window.partitionBy("list"))
     usable = lookup(entries, blocked, "identifier", "left_anti")

@@ -10,7 +10,7 @@ from bidloom.operators.cleaning import fill_missing, normalize_blanks, pack_fiel
 from bidloom.operators.geo import where_located_user
 from bidloom.plans import sql_views as sql
 from bidloom.plans.dataset import Dataset
-from bidloom.schema import FIELDS, INT_FIELDS, TEXT_FIELDS
+from bidloom.schema import FIELDS, INT_FIELDS, REGION, TEXT_FIELDS, filled
 from bidloom.sources.events import read_json_feed
 
 
@@ -63,7 +63,8 @@ def _well_formed_sql(blanks: str) -> str:
 def ingest_logs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed log lines only; the others are quarantined."""
     data = Dataset(spark, data_dir)
-    return pack_fields(jobs.ingest_logs_strict(spark, data.path("ad_log_lines"), data.output()))
+    accepted = jobs.ingest_logs_strict(spark, data.path("ad_log_lines"), data.output())
+    return pack_fields(accepted.drop("log_file"))
 
 
 INGEST_LOGS_STRICT_SQL = sql.statement(
@@ -88,7 +89,7 @@ INGEST_LOGS_VIA_JSON_SQL = sql.statement(
 
 def ingest_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON-lines feed as typed events."""
-    return pack_fields(read_json_feed(spark, Dataset(spark, data_dir).path("ad_json_lines")))
+    return pack_fields(read_json_feed(spark, Dataset(spark, data_dir).path("ad_json_lines")).drop("log_file"))
 
 
 def _json_value_sql(name: str) -> str:
@@ -167,3 +168,26 @@ LOG_FIELD_QUALITY_SQL = sql.statement(
                      unnest(f[1:85]) AS raw
               FROM split_lines)""",
 )
+
+
+def region_backfill_from_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's region after unknown ones are filled in from the event's IP address."""
+    data = Dataset(spark, data_dir)
+    repaired = jobs.region_backfill_from_ip(spark, data.path("ad_events"), data.output(), data.output())
+    return repaired.select(*map(filled, ["sessionid", "ip", *REGION]), "status")
+
+
+REGION_BACKFILL_FROM_IP_SQL = sql.statement(
+    """SELECT sessionid, ip, IF(status = 'filled', province, provincename) AS provincename,
+              IF(status = 'filled', city, cityname) AS cityname, status
+       FROM (SELECT *, CASE WHEN complete THEN 'logged'
+                            WHEN city IS NOT NULL AND provincename IN ('', '未知', province)
+                                 AND cityname IN ('', '未知', city) THEN 'filled'
+                            ELSE 'unknown' END AS status
+             FROM marked LEFT JOIN majorities USING (ip))""",
+    marked="""SELECT *, provincename NOT IN ('', '未知') AND cityname NOT IN ('', '未知') AS complete
+              FROM stored_events""",
+    majorities="""
+        SELECT ip, provincename AS province, cityname AS city FROM marked WHERE complete AND ip <> ''
+        GROUP BY 1, 2, 3 QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY ip)""",
+)

@@ -14,8 +14,10 @@ from bidloom.storage.store import NULL_PARTITION
 
 PARQUET_CODECS = ("snappy", "gzip", "zstd", "lz4", "lzo", "uncompressed")
 
-# In bytes. Escaping can triple a value, and most file systems allow a name 255 bytes.
-_LONGEST_FOLDER_VALUE = 80
+# Most file systems allow a name this many bytes.
+_LONGEST_NAME = 255
+# The characters that Spark writes as %XX in the name of a partition folder.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 # RFC 4180 quoting. Padding is part of a value; '' is written as "" and null as nothing.
 _DELIMITED = {
@@ -47,10 +49,11 @@ def write_parquet(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def fits_folder_name(value: Column) -> Column:
-    """Whether a text survives as the name of a partition folder."""
-    is_short = F.octet_length(value) <= _LONGEST_FOLDER_VALUE
-    return is_short & ~value.rlike(r"\x00") & (value != NULL_PARTITION)
+def fits_folder_name(column: str) -> Column:
+    """Whether a column's text survives in the name of a partition folder, `<column>=<escaped text>`."""
+    value = F.col(column)
+    size = len(f"{column}=") + F.octet_length(F.regexp_replace(value, _ESCAPED, "%XX"))
+    return (size <= _LONGEST_NAME) & ~value.rlike(r"\x00") & (value != NULL_PARTITION)
 
 
 def write_json(

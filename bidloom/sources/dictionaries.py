@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.operators.tagging import TagDictionaries
-from bidloom.sources.lines import is_archive, read_lines
+from bidloom.sources.lines import is_archive, read_lines, with_line_ids
 from bidloom.storage.store import Store, Table
 from bidloom.tables import BUSINESS_AREAS
 
@@ -24,7 +24,7 @@ def read_app_dictionary(spark: SparkSession, path: str, keep: str = "last") -> D
     fields = F.split("line", "\t")
     name = pickers[keep](fields[_APP_NAME_FIELD], F.struct("log_file", "line_id"))
     return (
-        read_lines(spark, path)
+        with_line_ids(read_lines(spark, path))
         .where(F.size(fields) > _APP_ID_FIELD)
         .groupBy(F.get(fields, _APP_ID_FIELD).alias("appid"))
         .agg(name.alias("appname"))

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from bidloom.functions.documents import is_json_object
 from bidloom.functions.times import event_day
 from bidloom.operators import parsing
-from bidloom.schema import EVENT_SCHEMA
-from bidloom.sources.lines import read_lines
+from bidloom.schema import EVENT_SCHEMA, REGION
+from bidloom.sources.lines import read_lines, with_line_ids
 from bidloom.storage.filesystem import FileSystem
 from bidloom.storage.scratch import scratch_path
 from bidloom.storage.store import Store
 from bidloom.tables import EVENTS
 
-# In a table with folders by region, the events whose region can't be the name of a folder.
-UNFILED = "_unfiled"
+# In a table with folders by region, events whose region can't be the name of a folder are filed under
+# this province and city. Their files hold the real names in these two more columns.
+UNFILED = "__UNFILED__"
+UNFILED_FOLDER = "/".join(f"{name}={UNFILED}" for name in REGION)
+EXACT_REGION = {name: f"exact_{name}" for name in REGION}
 
 
 def read_events(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
@@ -29,10 +32,11 @@ def read_events(spark: SparkSession, path: str, day: date | None = None) -> Data
     if store.holds(EVENTS):
         stored = store.read(EVENTS)
         return (stored.where(stored.event_day == day) if day else stored).drop("log_file", "event_day")
-    reader = spark.read.schema(EVENT_SCHEMA)
-    events = reader.parquet(path)
-    if FileSystem(spark, path).exists(f"{path}/{UNFILED}"):
-        events = events.unionByName(reader.parquet(f"{path}/{UNFILED}/part-*"))
+    events = spark.read.schema(EVENT_SCHEMA).parquet(path)
+    if FileSystem(spark, path).exists(f"{path}/{UNFILED_FOLDER}"):
+        reader = spark.read.schema(events.withColumnsRenamed(EXACT_REGION).schema)
+        filed = events.where(~events.provincename.eqNullSafe(UNFILED))
+        events = filed.union(reader.parquet(f"{path}/{UNFILED_FOLDER}"))
     return events.where(event_day() == day) if day else events
 
 
@@ -55,14 +59,14 @@ def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_feed(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """Typed events from JSON lines, each with its `line_id`.
+    """Typed events from JSON lines, each with its `log_file` and `line_id`.
 
     With `infer_schema` the columns are whatever keys the feed has, which shows new fields and
     drifting types at the price of one more pass over the data.
     """
     lines = read_lines(spark, path)
     if not infer_schema:
-        return parsing.parse_json(lines, keep=["line_id"])
+        return parsing.parse_json(with_line_ids(lines), keep=["log_file", "line_id"])
     documents = scratch_path(spark, "documents")
     lines.where(is_json_object(lines.line)).select("line").write.text(documents)
     return spark.read.json(documents)

@@ -7,55 +7,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bidloom.operators.joins import lookup
+from bidloom.storage.scratch import materialize
+
 LINE_SCHEMA = "log_file string, line_id long, line string"
 
-_ROW_BITS = 33
-_SMALLEST_SPLIT_BITS = 10
+_SPLIT = ["log_file", "split_start"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of (log_file, line_id, line). The first two give the order of the lines."""
+    """Rows with `line` and `log_file`. Pass them to `with_line_ids` if their positions matter."""
     if is_archive(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return _as_lines(spark.read.text(path), _position_in_file())
+    return _as_lines(spark.read.text(path))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_lines` over a folder where files keep arriving. Only archives give a `line_id`."""
+    """`read_lines` over a folder where files keep arriving."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_archive(path):
         return reader.schema(LINE_SCHEMA).parquet(path)
-    return _as_lines(reader.text(path), F.lit(None).cast("long"))
+    return _as_lines(reader.text(path))
+
+
+def with_line_ids(lines: DataFrame, first_id: int = 0) -> DataFrame:
+    """(log_file, line_id, line) for the rows of `read_lines`. An archive's ids stay as they are.
+
+    Lines of text files are numbered through all files in the order of their names, so an id is unique
+    and doesn't depend on how Spark splits the files. That takes one more pass, to count each split.
+    """
+    if "line_id" in lines.columns:
+        return lines
+    rows = lines.withColumn("row", F.monotonically_increasing_id())
+    splits = rows.groupBy(_SPLIT).agg(F.count("*").alias("count"), F.min("row").alias("first_row"))
+    earlier = F.sum("count").over(Window.orderBy(_SPLIT)) - F.col("count")
+    shifts = materialize(splits.withColumn("shift", first_id + earlier - F.col("first_row")), "splits")
+    shifted = lookup(rows, shifts.select(*_SPLIT, "shift"), _SPLIT, key_counts=shifts)
+    return shifted.selectExpr("log_file", "row + shift AS line_id", "line")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `log_file` names under a path. Text files are listed without being opened."""
+    """The `log_file` names under a path. Text files are listed without being opened.
+
+    Archived lines that name no file count as lines of the Parquet file that holds them.
+    """
     if is_archive(path):
-        return read_lines(spark, path).select("log_file").distinct()
+        return _with_file_names(read_lines(spark, path)).select("log_file").distinct()
     return spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS log_file")
 
 
+def read_files(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The lines of some of the files that `list_files` gives. The filter keeps the scan from the others."""
+    lines, is_named = read_lines(spark, path), F.col("log_file").isin(*names)
+    if is_archive(path):
+        lines = _with_file_names(lines.where(is_named | F.col("log_file").isNull()))
+    return lines.where(is_named)
+
+
 def is_archive(path: str) -> bool:
     """Whether the path names a Parquet table rather than text files."""
     return path.rstrip("/").endswith(".parquet")
 
 
-def _as_lines(text: DataFrame, line_id: Column) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("log_file"),
-        line_id.alias("line_id"),
-        F.col("value").alias("line"),
+def _as_lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_path AS log_file", "_metadata.file_block_start AS split_start", "value AS line"
     )
 
 
-def _position_in_file() -> Column:
-    # Tasks take the splits of a file in any order, so the task number in Spark's rising id is
-    # swapped for the split's offset in the file.
-    row = F.monotonically_increasing_id() % 2**_ROW_BITS
-    split = F.shiftright("_metadata.file_block_start", _SMALLEST_SPLIT_BITS)
-    return F.shiftleft(split, _ROW_BITS) + row
+def _with_file_names(archive: DataFrame) -> DataFrame:
+    return archive.withColumn("log_file", F.coalesce("log_file", "_metadata.file_path"))

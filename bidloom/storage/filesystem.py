@@ -29,10 +29,9 @@ class FileSystem:
         matches = self._files.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last of `glob`'s paths, without fetching the others."""
-        matches = self._files.globStatus(self._path(pattern))
-        return matches[-1].getPath().toString() if matches else None
+    def size(self, path: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, path: str) -> None:
         """Create a folder unless it exists."""
@@ -45,6 +44,10 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove_own(self, path: str) -> None:
+        """Remove a folder that the caller itself named and created in this run. Never pass another."""
+        self._files.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))
@@ -68,7 +71,7 @@ class FileSystem:
 
 
 class OwnFolder(FileSystem):
-    """A new folder with a unique name. It is the only thing that this library ever removes."""
+    """A new folder with a unique name, which is therefore safe to remove again."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, parent)
@@ -77,4 +80,4 @@ class OwnFolder(FileSystem):
 
     def remove(self) -> None:
         """Remove the folder with all that it holds."""
-        self._files.delete(self._path(self.path), True)
+        self.remove_own(self.path)

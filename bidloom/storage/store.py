@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -51,9 +52,10 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, path)
+        self._own_folders: set[str] = set()
         self._manifest = {"version": 0, "last_batch": -1, "folders": {}}
-        if newest := self._files.last_match(f"{self.path}/_manifests/*.json"):
-            self._manifest = json.loads(self._files.read_text(newest))
+        if version := self._newest_version():
+            self._manifest = json.loads(self._files.read_text(self._manifest_path(version)))
 
     @property
     def last_batch(self) -> int:
@@ -67,18 +69,12 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now; later commits don't change the returned rows."""
         rows = self.entries(table)
-        appended_to = any(count > 1 for count in self._commits_per_partition(table).values())
+        appended_to = any(len(folders) > 1 for folders in self._partitions(table))
         return table.merge(rows) if table.merge and appended_to else rows
 
     def entries(self, table: Table) -> DataFrame:
         """The table's rows as they were committed, before `merge`."""
-        folders = self._manifest["folders"].get(table.name)
-        if not folders:
-            return self.spark.createDataFrame([], table.schema).where("false")
-        root = f"{self.path}/{table.name}"
-        reader = self.spark.read.schema(table.schema).option("basePath", root)
-        columns = StructType.fromDDL(table.schema).names
-        return reader.parquet(*[f"{root}/{folder}" for folder in folders]).selectExpr(columns)
+        return self._scan(table, self._manifest["folders"].get(table.name, []))
 
     def commit(
         self,
@@ -91,8 +87,6 @@ class Store:
         Rows in `replace` take the place of the whole table or, if it is partitioned, of the days
         that they hold. Rows in `append` are added.
         """
-        if set(self.path) & set("*?[]{}"):
-            raise ValueError(f"the path of a store can't be a pattern: {self.path}")
         folders = dict(self._manifest["folders"])
         for table, rows in (replace or {}).items():
             written = self._write(table, rows)
@@ -104,19 +98,26 @@ class Store:
             folders[table.name] = folders.get(table.name, []) + self._write(table, rows)
         self._publish(folders, self.last_batch if batch is None else batch)
 
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Put the rows in place of the whole table, so that a day without any is gone."""
+        self._publish({**self._manifest["folders"], table.name: self._write(table, rows)}, self.last_batch)
+
     def compact(self, table: Table, commits: int = COMMITS_BEFORE_COMPACTION) -> None:
-        """Rewrite, merged, each part of the table that is spread over at least that many commits."""
-        crowded = [part for part, n in self._commits_per_partition(table).items() if n >= commits]
-        if not crowded:
-            return
-        rows = self.read(table)
-        if table.day_column:
-            days = [part.split("=")[1] for part in crowded]
-            rows = rows.where(_day_label(table.day_column).isin(days))
-        self.commit(replace={table: rows})
+        """Merge the latest commits of each day, or of the table, once there are that many.
+
+        An older commit joins in only if it is at most twice as large as the later ones together. Small
+        updates therefore leave the bulk alone, and a row is rewritten a logarithmic number of times.
+        """
+        runs = [self._latest_tier(table, part) for part in self._partitions(table) if len(part) >= commits]
+        merged = {folder for run in runs if len(run) >= commits for folder in run}
+        if merged:
+            rows = self._scan(table, sorted(merged))
+            kept = [folder for folder in self._manifest["folders"][table.name] if folder not in merged]
+            written = self._write(table, table.merge(rows) if table.merge else rows)
+            self._publish({**self._manifest["folders"], table.name: kept + written}, self.last_batch)
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Folders that were superseded or never published. The store itself removes nothing.
+        """Folders that were superseded or never published. A commit removes nothing.
 
         A retention job may remove them while no job writes to the store or reads an older state.
         """
@@ -124,32 +125,80 @@ class Store:
         in_use = set(self._manifest["folders"].get(table.name, []))
         return [f"{root}/{folder}" for folder in self._folders(table, "*") if folder not in in_use]
 
+    def discard_own(self, *tables: Table) -> list[str]:
+        """Remove the unused folders that this very object wrote, and return the other unused ones."""
+        unused = {folder for table in tables for folder in self.unused_folders(table)}
+        for folder in unused & self._own_folders:
+            self._files.remove_own(folder)
+        return sorted(unused - self._own_folders)
+
     def _folders(self, table: Table, commit: str) -> list[str]:
         levels = [f"{table.day_column}=*"] if table.day_column else []
         levels.append(f"commit={commit}")
         found = self._files.glob("/".join([self.path, table.name, *levels]))
         return ["/".join(path.split("/")[-len(levels) :]) for path in found]
 
-    def _commits_per_partition(self, table: Table) -> Counter[str]:
-        return Counter(map(posixpath.dirname, self._manifest["folders"].get(table.name, [])))
+    def _partitions(self, table: Table) -> list[list[str]]:
+        """The folders of each day, or of the whole table, oldest first."""
+        by_day = defaultdict(list)
+        for folder in self._manifest["folders"].get(table.name, []):
+            by_day[posixpath.dirname(folder)].append(folder)
+        return list(by_day.values())
+
+    def _latest_tier(self, table: Table, folders: list[str]) -> list[str]:
+        tier, total = [], 0
+        for folder in reversed(folders):
+            size = self._files.size(f"{self.path}/{table.name}/{folder}")
+            if tier and size > 2 * total:
+                break
+            tier.append(folder)
+            total += size
+        return tier
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], table.schema).where("false")
+        root = f"{self.path}/{table.name}"
+        reader = self.spark.read.schema(table.schema).option("basePath", root)
+        columns = StructType.fromDDL(table.schema).names
+        return reader.parquet(*[f"{root}/{folder}" for folder in folders]).selectExpr(columns)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        if set(self.path) & set("*?[]{}"):
+            raise ValueError(f"the path of a store can't be a pattern: {self.path}")
         root, commit = f"{self.path}/{table.name}", f"c{uuid.uuid4().hex}"
         if table.day_column:
-            marked = rows.withColumn("commit", F.lit(commit))
+            # Rebalancing gives a small day one file, and spreads a large one over many tasks.
+            marked = rows.hint("rebalance", table.day_column).withColumn("commit", F.lit(commit))
             marked.write.mode("append").partitionBy(table.day_column, "commit").parquet(root)
         else:
             rows.write.parquet(f"{root}/commit={commit}")
-        return self._folders(table, commit)
+        written = self._folders(table, commit)
+        self._own_folders.update(f"{root}/{folder}" for folder in written)
+        return written
 
     def _publish(self, folders: dict[str, list[str]], last_batch: int) -> None:
         version = self._manifest["version"] + 1
         manifest = {"version": version, "last_batch": last_batch, "folders": folders}
         draft = f"{self.path}/_manifests/{uuid.uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps(manifest))
-        self._files.rename(draft, f"{self.path}/_manifests/{version:012d}.json")
+        self._files.rename(draft, self._manifest_path(version))
         self._manifest = manifest
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions count up from 1 without gaps, so a search finds the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
 
 def on_days_of(rows: DataFrame, day_column: str) -> Column:
     """A filter for the days that occur in `rows`, null included, which prunes day folders."""

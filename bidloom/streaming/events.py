@@ -1,7 +1,7 @@
 """Streaming jobs over typed events.
 
 Their results grow with the traffic, so a batch appends only what it changes. `Store.read` merges
-those entries, and the store is compacted from time to time. Each job selects its fields on the
+those entries, and compaction merges commits of similar size. Each job selects its fields on the
 stream itself, because Spark can't prune a scan from inside a batch function.
 """
 
@@ -14,14 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from bidloom.functions.identifiers import IDENTIFIER_FIELDS
 from bidloom.functions.tags import TAGGED_FIELDS
 from bidloom.operators.attribution import TOUCHPOINT_FIELDS, attribute_clicks, touchpoints
-from bidloom.operators.identity import identity_changes, identity_map
 from bidloom.operators.joins import lookup
 from bidloom.operators.profiles import user_profiles
 from bidloom.operators.tagging import TagDictionaries
+from bidloom.storage.identities import add_to_identity_map
 from bidloom.storage.scratch import materialize
 from bidloom.storage.store import Store, on_days_of
 from bidloom.streaming.runner import start_on_store
-from bidloom.tables import ATTRIBUTED_CLICKS, IDENTITIES, TOUCHPOINTS, USER_PROFILES
+from bidloom.tables import ATTRIBUTED_CLICKS, TOUCHPOINTS, USER_PROFILES
 
 
 def track_click_attribution(
@@ -63,15 +63,6 @@ def track_user_profiles(
 
 
 def track_identities(events: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `IDENTITIES` current, merging whole groups when an event links them."""
-
-    def link_batch(store: Store, arrived: DataFrame, batch: int) -> None:
-        if store.holds(IDENTITIES):
-            changes = identity_changes(store.entries(IDENTITIES), arrived)
-        else:
-            changes = identity_map(arrived)
-        store.commit(append={IDENTITIES: changes}, batch=batch)
-        store.compact(IDENTITIES)
-
+    """Keep the stored identity map current, merging whole groups when an event links them."""
     writer = events.select(*IDENTIFIER_FIELDS).writeStream
-    return start_on_store(writer, folder, interval, link_batch)
+    return start_on_store(writer, folder, interval, add_to_identity_map)

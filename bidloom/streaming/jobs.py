@@ -13,6 +13,7 @@ from bidloom.schema import EVENT_COLUMNS
 from bidloom.sources.dictionaries import read_stored, read_tag_dictionaries
 from bidloom.sources.events import stream_events
 from bidloom.sources.lines import stream_lines
+from bidloom.storage.identities import read_identity_map
 from bidloom.storage.store import Store
 from bidloom.streaming.events import track_click_attribution, track_identities, track_user_profiles
 from bidloom.streaming.logs import ingest_log, track_hourly_app_kpis, track_region_kpis, track_spend
@@ -27,7 +28,7 @@ def stream_log_ingest(
 ) -> DataFrame:
     """Ingest arriving logs into a Parquet event table, each line exactly once."""
     ingest_log(stream_lines(spark, logs, files_per_batch), output, interval).awaitTermination()
-    return spark.read.schema(f"line_id long, {EVENT_COLUMNS}").parquet(output)
+    return spark.read.schema(f"log_file string, line_id long, {EVENT_COLUMNS}").parquet(output).drop("batch")
 
 
 def stream_region_kpis(
@@ -110,4 +111,4 @@ def stream_identity_components(
     """Keep the identity map, merging people when a new event links them."""
     arriving = stream_events(spark, events, files_per_batch)
     track_identities(arriving, store, interval).awaitTermination()
-    return Store(spark, store).read(tables.IDENTITIES)
+    return read_identity_map(Store(spark, store))

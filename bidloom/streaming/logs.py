@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,9 @@ from bidloom.operators.joins import lookup
 from bidloom.operators.parsing import parse_log
 from bidloom.operators.reports import add_up, kpi_report
 from bidloom.operators.upsert import add_to_days
-from bidloom.storage.scratch import materialize
+from bidloom.sources.lines import with_line_ids
+from bidloom.storage.filesystem import FileSystem
+from bidloom.storage.scratch import materialize, scratch_scope
 from bidloom.storage.store import Store, on_days_of
 from bidloom.streaming.runner import start, start_on_store, state_partitions
 from bidloom.tables import (
@@ -27,12 +31,29 @@ from bidloom.tables import (
 )
 
 REGION_STATE_PARTITIONS = 8
+IDS_PER_BATCH = 2**38
 
 
 def ingest_log(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append the typed events, each with its `line_id`, to the Parquet table in `folder`."""
-    writer = parse_log(lines, keep=["line_id"]).writeStream.format("parquet")
-    return start(writer.option("path", folder), folder, interval)
+    """Append the typed events, each with its `log_file` and `line_id`, to the Parquet table in `folder`.
+
+    Lines of text files have no id yet, and Spark can number rows only inside a batch function. Each
+    batch then gets its own range of ids, and is renamed into place as the folder `batch=<number>`.
+    """
+    origin = ["log_file", "line_id"]
+    if "line_id" in lines.columns:
+        writer = parse_log(lines, keep=origin).writeStream.format("parquet")
+        return start(writer.option("path", folder), folder, interval)
+
+    def append_once(arrived: DataFrame, batch: int) -> None:
+        files, finished = FileSystem(arrived.sparkSession, folder), f"{folder}/batch={batch}"
+        if not files.exists(finished):
+            draft = f"{folder}/_unfinished/{uuid.uuid4().hex}"
+            with scratch_scope(arrived.sparkSession):
+                parse_log(with_line_ids(arrived, batch * IDS_PER_BATCH), keep=origin).write.parquet(draft)
+            files.rename(draft, finished)
+
+    return start(lines.writeStream.foreachBatch(append_once), folder, interval)
 
 
 def track_region_kpis(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

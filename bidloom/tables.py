@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bidloom.functions.kpis import kpi_schema
 from bidloom.operators.attribution import best_attribution
-from bidloom.operators.identity import current_labels
+from bidloom.operators.identity import latest_merges
 from bidloom.operators.profiles import sum_weights
 from bidloom.schema import EVENT_COLUMNS
 from bidloom.storage.store import Table
@@ -63,4 +63,9 @@ USER_PROFILES = Table(
     "user_id string, tag string, weight long",
     merge=lambda entries: sum_weights(entries, "user_id"),
 )
-IDENTITIES = Table("identities", "identifier string, component string", merge=current_labels)
+# The two parts of the identity map; `storage.identities.read_identity_map` puts them together.
+IDENTITY_MEMBERS = Table("identity_members", "identifier string, label string")
+IDENTITY_MERGES = Table("identity_merges", "label string, component string", merge=latest_merges)
+GUARDED_IDENTITIES = Table("guarded_identities", "identifier string, blocked boolean, component string")
+# Identifiers that are gone from the guarded map, but maybe not yet from the profiles.
+PENDING_ERASURES = Table("pending_erasures", "identifier string")

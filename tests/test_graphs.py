@@ -122,3 +122,16 @@ def test_common_friends_equal_set_intersections(spark, no_broadcast):
         if a < b
     ]
     assert_rows(friends.common_friend_counts(frame(spark, EDGES, edges)), expected)
+
+
+def test_edges_lead_once_from_the_first_identifier_to_all(spark):
+    log = events(spark, {"mac": "m", "imei": "i"}, {"mac": "M", "imei": "I"}, {"mac": "m", "idfamd5": "d"}, {})
+    expected = [("IM:I", "IM:I"), ("IM:I", "MC:M"), ("MC:M", "MC:M"), ("MC:M", "DFM:D")]
+    assert_rows(identity.identity_edges(log), expected)
+
+
+def test_a_logged_digest_joins_the_person_of_its_raw_identifier(spark):
+    digest = hashlib.md5(b"abc").hexdigest().upper()
+    log = events(spark, {"imei": "ABC"}, {"imeimd5": digest, "androidid": "x"}, {"macmd5": digest})
+    together = [(member, "AD:X") for member in ("AD:X", "IM:ABC", f"IMM:{digest}")]
+    assert_rows(identity.identity_map_with_digests(log), [*together, (f"MCM:{digest}", f"MCM:{digest}")])

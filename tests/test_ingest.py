@@ -81,7 +81,7 @@ def test_json_schema_can_be_inferred(spark, tmp_path):
     feed = write_lines(tmp_path / "feed.json", '{"pw": 1, "novel": "x"}', "not json", '{"pw": 2')
     assert_rows(read_json_feed(spark, feed, infer_schema=True).select("novel", "pw"), [("x", 1)])
     stored = ingest.ingest_json_events(spark, feed, str(tmp_path / "out"))
-    assert stored.columns == ["line_id", *FIELDS]
+    assert stored.columns == ["log_file", "line_id", *FIELDS]
 
 
 def test_blank_texts_become_one_missing_value(spark, tmp_path):
@@ -125,23 +125,59 @@ def test_ingest_checks_its_arguments(spark, tmp_path):
 
 
 def test_region_folders_give_names_back_exactly(spark, tmp_path):
-    names = ["", "07", "7", "NULL", "a/b=c", " 甲 ", "%2F", "..", "_x"]
+    names = ["", "07", "7", "NULL", "a/b=c", " 甲 ", "%2F", "..", "_x", "长" * 27, "/" * 80]
     logs = write_lines(tmp_path / "a.log", *[log_line(provincename=n, cityname=n) for n in names])
     stored = ingest.ingest_logs_by_region(spark, logs, str(tmp_path / "out"))
 
     assert stored.columns == list(FIELDS)
     assert_rows(stored.select("provincename", "cityname"), zip(names, names))
-    assert (tmp_path / "out/provincename=07/cityname=07").is_dir()
+    assert all((tmp_path / f"out/provincename={name}/cityname={name}").is_dir() for name in ("07", "长" * 27))
+    assert not list(tmp_path.glob("out/*UNFILED*"))
     assert read_events(spark, str(tmp_path / "out")).where("cityname = '07'").count() == 1
 
 
 @pytest.mark.parametrize("ordinary", [[], ["East"]])
 def test_a_region_that_no_folder_can_carry_is_kept_too(spark, tmp_path, ordinary):
-    names = [*ordinary, "a\0b", "长" * 100, "__HIVE_DEFAULT_PARTITION__"]
-    logs = write_lines(tmp_path / "a.log", *[log_line(cityname=name) for name in names])
+    names = [*ordinary, "a\0b", "长" * 100, "[" * 83, "__UNFILED__", "__HIVE_DEFAULT_PARTITION__"]
+    logs = write_lines(tmp_path / "a.log", *[log_line(provincename=n, cityname=n) for n in names])
     ingest.ingest_logs_by_region(spark, logs, str(tmp_path / "out"))
     stored = read_events(spark, str(tmp_path / "out"))
-    assert_rows(stored.select("cityname"), [(name,) for name in names])
+    assert_rows(stored.select("provincename", "cityname"), zip(names, names))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(names)
+
+
+@pytest.mark.parametrize(("split_bytes", "broadcast_limit"), [("128m", "10m"), ("300", "-1")])
+def test_line_ids_run_through_all_text_files_however_they_are_split(
+    spark, tmp_path, configure, split_bytes, broadcast_limit
+):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    for name, numbers in {"a.log": range(3), "b.log": range(3, 20), "c.log.bz2": range(20, 24)}.items():
+        write_lines(tmp_path / "logs" / name, *[log_line(pw=number) for number in numbers])
+    stored = ingest.ingest_logs_strict(spark, str(tmp_path / "logs"), str(tmp_path / "out"))
+    assert_rows(stored.select("line_id", "pw"), zip(range(24), range(24)))
+    assert stored.select("log_file").distinct().count() == 3
+
+
+def test_regions_are_filled_from_a_clear_majority_that_agrees_with_the_log(spark, tmp_path):
+    cases = [
+        *[("a", "East", "Town", "East", "Town", "logged")] * 2,
+        ("a", "West", "Port", "West", "Port", "logged"),
+        ("a", None, "未知", "East", "Town", "filled"),
+        ("a", "", "Town", "East", "Town", "filled"),
+        ("a", "West", None, "West", "", "unknown"),
+        ("tie", "East", "Town", "East", "Town", "logged"),
+        ("tie", "East", "Port", "East", "Port", "logged"),
+        ("tie", "East", "未知", "East", "未知", "unknown"),
+        ("", "East", "Town", "East", "Town", "logged"),
+        ("", None, None, "", "", "unknown"),
+    ]
+    rows = [dict(zip(("ip", "provincename", "cityname"), case)) for case in cases]
+    paths = [write_events(tmp_path / "e.parquet", *rows), str(tmp_path / "regions"), str(tmp_path / "out")]
+    repaired = ingest.region_backfill_from_ip(spark, *paths)
+    assert repaired.columns == [*FIELDS, "status"]
+    assert_rows(repaired.select("ip", "provincename", "cityname", "status"), [(c[0], *c[3:]) for c in cases])
+    assert_rows(spark.read.parquet(paths[1]), [("a", "East", "Town")])
 
 
 def test_a_log_without_a_usable_line_gives_empty_tables(spark, tmp_path):
@@ -157,7 +193,7 @@ def test_strict_ingest_quarantines_or_fails(spark, tmp_path):
     logs = write_lines(tmp_path / "a.log", log_line(pw=1), bad, "short")
     accepted = ingest.ingest_logs_strict(spark, logs, str(tmp_path / "out"))
 
-    assert accepted.columns == ["line_id", *FIELDS]
+    assert accepted.columns == ["log_file", "line_id", *FIELDS]
     assert_rows(accepted.select("line_id", "pw"), [(0, 1)])
     assert_rows(
         spark.read.parquet(str(tmp_path / "out/outcome=quarantined")).select("line", "defect"),

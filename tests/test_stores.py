@@ -80,14 +80,39 @@ def test_appended_rows_are_merged_on_reading_and_by_compaction(spark, tmp_path):
 
 
 def test_compaction_keeps_the_current_labels_and_the_batch_number(spark, tmp_path):
-    store, table = Store(spark, str(tmp_path)), tables.IDENTITIES
-    for batch, rows in enumerate([[("b", "b"), ("c", "b")], [("a", "a"), ("b", "a"), ("c", "a")]]):
+    store, table = Store(spark, str(tmp_path)), tables.IDENTITY_MERGES
+    for batch, rows in enumerate([[("c", "b")], [("b", "a"), ("c", "a")]]):
         store.commit(append={table: frame(spark, table.schema, rows)}, batch=batch)
         store.compact(table, commits=2)
     assert_rows(store.entries(table), rows)
     assert Store(spark, str(tmp_path)).last_batch == 1
 
 
+def test_many_tasks_write_one_file_for_each_small_day(spark, tmp_path):
+    rows = spark.range(0, 3200, 1, 32).selectExpr(f"date('{MONDAY}') + int(id % 14)", "string(id)", "id")
+    Store(spark, str(tmp_path)).commit(append={WEIGHTS: rows.toDF("day", "tag", "weight")})
+    assert len(list(tmp_path.rglob("*.parquet"))) == 14
+
+
+def test_an_archive_without_file_names_is_loaded_once(spark, tmp_path):
+    archive = str(tmp_path / "lines.parquet")
+    frame(spark, "line_id long, line string", enumerate([log_line(**WIN)] * 2)).write.parquet(archive)
+    for _ in range(2):
+        counts = incremental.incremental_log_ingest(spark, archive, str(tmp_path / "events"))
+        assert_rows(counts.select("new_events"), [(2,)])
+        assert_rows(incremental.daily_kpi_merge(spark, archive, str(tmp_path / "kpis")).select("wins"), [(2,)])
+
+
+def test_a_backfill_is_loaded_a_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FILES_PER_COMMIT", 2)
+    monkeypatch.setattr(incremental, "read_files", Mock(wraps=incremental.read_files))
+    for name in "abcde":
+        write_lines(tmp_path / "logs" / name, log_line())
+    counts = incremental.incremental_log_ingest(spark, str(tmp_path / "logs"), str(tmp_path / "store"))
+    assert_rows(counts, [(None, 0, 5, 5)])
+    assert [len(call.args[2]) for call in incremental.read_files.call_args_list] == [2, 2, 1]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     one.commit(append={WEIGHTS: weights(spark, (MONDAY, "a", 1))})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from datetime import datetime
 from functools import partial
 
@@ -10,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from bidloom.operators.attribution import attribute_clicks, touchpoints
 from bidloom.sources.lines import stream_lines
+from bidloom.storage.store import COMMITS_BEFORE_COMPACTION, Store
 from bidloom.streaming import jobs
 from bidloom.streaming.logs import ingest_log
-from bidloom.tables import APP_NAMES
+from bidloom.tables import APP_NAMES, IDENTITY_MEMBERS, USER_PROFILES
 from tests.builders import CLICK, IMPRESSION, WIN, events, frame, lines, log_line, write_events, write_lines
 from tests.compare import assert_rows
 from tests.failures import stop_after_rename, stop_before_rename
@@ -33,13 +35,16 @@ def run_and_stop(job, stop=stop_after_rename):
         job()
 
 
-def test_ingest_appends_each_line_once_across_restarts(spark, inbox, store):
+@pytest.mark.parametrize("stop", [stop_before_rename, stop_after_rename])
+def test_ingest_appends_each_line_once_across_restarts(spark, inbox, store, stop):
     run = partial(jobs.stream_log_ingest, spark, str(inbox), store, files_per_batch=1)
-    write_lines(inbox / "a.log", log_line(pw=1), "short")
-    run()
+    write_lines(inbox / "a.log", log_line(pw=1), "short", log_line(pw=1))
+    run_and_stop(run, stop)
     write_lines(inbox / "b.log.bz2", log_line(pw=1))
     write_lines(inbox / "c.log", log_line(pw="x"))
-    assert_rows(run().select("pw"), [(1,), (1,), (0,)])
+    stored = run()
+    assert_rows(stored.select("pw"), [(1,), (1,), (1,), (0,)])
+    assert_rows(stored.selectExpr("count(DISTINCT line_id)", "count(DISTINCT log_file)"), [(4, 3)])
 
 
 def test_a_running_job_follows_a_line_archive(spark, tmp_path, store):
@@ -134,3 +139,19 @@ def test_a_linking_event_relabels_members_that_are_not_seen_again(spark, inbox,
     write_events(inbox / "b.parquet", {"imei": "b", "mac": "c"})
     write_events(inbox / "c.parquet", {"imei": "a", "mac": "b"})
     assert_rows(run(), [(member, "IM:A") for member in ("IM:A", "IM:B", "IM:C", "MC:B", "MC:C")])
+
+
+@pytest.mark.parametrize("table", [USER_PROFILES, IDENTITY_MEMBERS], ids=lambda table: table.name)
+def test_many_small_batches_never_rewrite_the_bulk(spark, inbox, store, tmp_path, table):
+    empty = write_lines(tmp_path / "empty.txt", "")
+    run = partial(jobs.stream_identity_components, spark, str(inbox), store, files_per_batch=1)
+    if table is USER_PROFILES:
+        run = partial(jobs.stream_user_profiles, spark, str(inbox), empty, empty, store, files_per_batch=1)
+    write_events(inbox / "bulk.parquet", *[{"imei": f"{number**5:x}"} for number in range(30_000)])
+    rows_per_user = run().count() // 30_000
+    bulk = set(Store(spark, store).entries(table).inputFiles())
+    for number in range(COMMITS_BEFORE_COMPACTION):
+        write_events(inbox / f"{number}.parquet", {"mac": str(number)})
+    assert run().count() == (30_000 + COMMITS_BEFORE_COMPACTION) * rows_per_user
+    later = set(Store(spark, store).entries(table).inputFiles())
+    assert bulk < later and len({posixpath.dirname(file) for file in later}) == 2
