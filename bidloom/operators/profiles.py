@@ -8,22 +8,20 @@ identifier can gather a large part of all tags. A unified profile is kept as row
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.identifiers import IDENTIFIER_FIELDS, has_identifier, identifier_sql, user_id
 from bidloom.functions.numbers import number_sql
-from bidloom.functions.tags import business_area_tagger
 from bidloom.functions.times import event_day
 from bidloom.operators.components import connected_components
 from bidloom.operators.execution import compute_once, spread
-from bidloom.operators.geo import located
-from bidloom.operators.identity import identity_map
-from bidloom.operators.joins import fits_broadcast, lookup
-from bidloom.operators.tagging import TagDictionaries, event_tags, keyword_tags
+from bidloom.operators.identity import identifier_lists, map_of_lists
+from bidloom.operators.joins import lookup
+from bidloom.operators.tagging import TagDictionaries, aggregate_tags, keyword_tags
 from bidloom.schema import INT
+from bidloom.storage.scratch import materialize
 
 
 def sum_weights(rows: DataFrame, *keys: str) -> DataFrame:
@@ -75,9 +73,24 @@ def unified_profiles(events: DataFrame, dictionaries: TagDictionaries) -> DataFr
     Tags stay out of the graph step. Each event gets its person from the finished identity map, so
     its many tag rows are shuffled only once.
     """
-    labels = identity_map(events).toDF("user_id", "component")
-    labelled = lookup(with_user(spread(events)), labels, "user_id")
-    return _unified(labels, "id", _tag_weights(labelled, dictionaries, ["component"]))
+    labelled, labels = with_person(spread(events), events)
+    return _unified(labels, "id", person_tags(labelled, dictionaries))
+
+
+def with_person(events: DataFrame, all_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The identified `events` with their `component` in the identity map of `all_events`, and that map.
+
+    Building the map counts each user's events, so finding the hot users takes no scan of its own.
+    """
+    lists = materialize(identifier_lists(all_events), "identifier-lists")
+    labels = map_of_lists(lists).toDF("user_id", "component")
+    counts = lists.selectExpr("identifiers[0] AS user_id", "events AS count")
+    return lookup(with_user(events), labels, "user_id", key_counts=counts), labels
+
+
+def person_tags(labelled: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
+    """(component, tag, weight) for events that have their `component`."""
+    return _tag_weights(labelled, dictionaries, ["component"])
 
 
 def unify_profiles(profiles: DataFrame) -> DataFrame:
@@ -119,15 +132,8 @@ def _tag_weights(
     extra_taggers: Sequence[Column] = (),
     marks: Sequence[Column] = (),
 ) -> DataFrame:
-    areas = dictionaries.areas
-    if areas is None or extra_taggers or fits_broadcast(areas):
-        return sum_weights(event_tags(events, dictionaries, extra_taggers, keys, marks), *keys)
-    # Rather than shuffle every event to a large area dictionary, send it the visits to each cell.
-    others = event_tags(events, replace(dictionaries, areas=None), keys=keys, marks=marks)
-    visits = located(events).groupBy(*keys, "geohash").agg(F.count("*").alias("weight"))
-    listed = lookup(visits, areas, "geohash", "inner", costly_facts=True)
-    tag = F.explode(business_area_tagger(F.col("business"))).alias("tag")
-    return sum_weights(others.unionByName(listed.select(*keys, tag, "weight")), *keys)
+    weight = F.sum("weight").alias("weight")
+    return aggregate_tags(events, dictionaries, keys, [weight], extra_taggers=extra_taggers, marks=marks)
 
 
 def _unified(labels: DataFrame, member_kind: str, weights: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions import tags
-from bidloom.functions.kpis import KPI_INPUTS
+from bidloom.functions.kpis import KPI_INPUTS, KPIS, kpi
 from bidloom.operators.apps import with_app_name
 from bidloom.operators.execution import spread
-from bidloom.operators.geo import located, with_business
-from bidloom.operators.joins import lookup
-from bidloom.operators.reports import kpi_report, with_rates
+from bidloom.operators.geo import located, with_business, with_cell
+from bidloom.operators.joins import fits_broadcast, lookup
+from bidloom.operators.reports import with_rates
 from bidloom.schema import filled
+from bidloom.storage.scratch import materialize
 
 SESSION = ("sessionid",)
 
@@ -32,17 +33,10 @@ class TagDictionaries:
     areas: DataFrame | None = None
 
 
-def tag_rows(
-    events: DataFrame,
-    *taggers: Column,
-    keys: Sequence[str] = SESSION,
-    marks: Sequence[Column] = (),
-) -> DataFrame:
-    """The tags that the taggers give each event. Each non-null mark is one more tag, of weight 0."""
-    everything = F.concat(F.array(*marks), _together(taggers)) if marks else _together(taggers)
-    rows = events.select(*map(filled, keys), F.posexplode(everything).alias("position", "tag"))
-    weight = F.col("position") >= len(marks)
-    return rows.where("tag IS NOT NULL").select(*keys, "tag", weight.cast("long").alias("weight"))
+def tag_rows(events: DataFrame, *taggers: Column, keys: Sequence[str] = SESSION) -> DataFrame:
+    """The tags that the taggers give each event."""
+    rows = events.select(*map(filled, keys), F.explode(_together(taggers)).alias("tag"))
+    return rows.where("tag IS NOT NULL").withColumn("weight", F.lit(1).cast("long"))
 
 
 def app_tags(events: DataFrame, apps: DataFrame, keys: Sequence[str] = SESSION) -> DataFrame:
@@ -55,7 +49,7 @@ def keyword_tags(
 ) -> DataFrame:
     """A tag for each of the event's keywords that has a useful length and is no stop word."""
     rows = tag_rows(events.where("keywords != ''"), tags.keyword_tagger(), keys=keys)
-    return _without_useless_keywords(rows, stop_words)
+    return _without_useless_keywords(rows, stop_words, exempt=F.lit(False))
 
 
 def business_area_tags(
@@ -71,34 +65,102 @@ def event_tags(
     dictionaries: TagDictionaries,
     extra_taggers: Sequence[Column] = (),
     keys: Sequence[str] = SESSION,
-    marks: Sequence[Column] = (),
 ) -> DataFrame:
     """Each event's set of tags, from all built-in taggers and from the caller's.
 
-    A tag that several taggers give counts once, and stop words never remove a caller's tag.
+    A tag that several taggers give counts once, and stop words never remove a caller's tag. If the
+    area dictionary is large, only the keys and cells of located events are shuffled to it.
+    """
+    entries = _entries(events, dictionaries, extra_taggers, keys, marks=())
+    rows = entries.where("NOT is_cell").drop("is_cell")
+    if not _has_large_areas(dictionaries):
+        return rows
+    cell = _cell_entry(_together(extra_taggers) if extra_taggers else None)
+    visits = tag_rows(located(events), F.array(cell), keys=keys)
+    return rows.unionByName(_as_area_tags(materialize(visits, "visits"), dictionaries.areas))
+
+
+def aggregate_tags(
+    events: DataFrame,
+    dictionaries: TagDictionaries,
+    keys: Sequence[str],
+    sums: Sequence[Column],
+    fields: Sequence[str] = (),
+    extra_taggers: Sequence[Column] = (),
+    marks: Sequence[Column] = (),
+) -> DataFrame:
+    """Additive `sums` over `event_tags`, per key and tag, in one scan of the events.
+
+    The sums may use `weight` and the named `fields`. Each non-null mark is one more tag, of weight 0.
+    A large area dictionary meets no events: an event's cell is summed like a tag, and these sums are
+    then passed on to the cell's areas.
+    """
+    entries = _entries(events, dictionaries, extra_taggers, [*keys, *fields], marks)
+    if not _has_large_areas(dictionaries):
+        return entries.groupBy(*keys, "tag").agg(*sums)
+    summed = materialize(entries.groupBy(*keys, "tag", "is_cell").agg(*sums), "tag-sums")
+    cells, others = summed.where("is_cell").drop("is_cell"), summed.where("NOT is_cell").drop("is_cell")
+    is_area = F.col("tag").startswith(tags.AREA_PREFIX)
+    parts = _as_area_tags(cells, dictionaries.areas).unionByName(others.where(is_area))
+    totals = [F.sum(name).alias(name) for name in others.columns[len(keys) + 1 :]]
+    return others.where(~is_area).unionByName(parts.groupBy(*keys, "tag").agg(*totals))
+
+
+def tag_kpis(events: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
+    """Delivery KPIs and rates over the events that carry each tag."""
+    return with_rates(aggregate_tags(spread(events), dictionaries, [], list(map(kpi, KPIS)), KPI_INPUTS))
+
+
+def _has_large_areas(dictionaries: TagDictionaries) -> bool:
+    return dictionaries.areas is not None and not fits_broadcast(dictionaries.areas)
+
+
+def _entries(
+    events: DataFrame,
+    dictionaries: TagDictionaries,
+    extra_taggers: Sequence[Column],
+    keys: Sequence[str],
+    marks: Sequence[Column],
+) -> DataFrame:
+    """(keys, tag, weight, is_cell) from one array per event: its cell, marks, caller's and built-in tags.
+
+    The cell is there in place of the area tags, and only if the area dictionary is large.
     """
     enriched = with_app_name(events, dictionaries.apps)
-    taggers = [
-        tags.ad_slot_tagger(),
-        tags.device_tagger(),
-        tags.app_tagger(F.col("app")),
-        tags.keyword_tagger(),
-    ]
-    if dictionaries.areas is not None:
+    taggers = [tags.ad_slot_tagger(), tags.device_tagger(), tags.app_tagger(F.col("app")), tags.keyword_tagger()]
+    added, cell = None, F.lit(None)
+    if extra_taggers:
+        enriched = enriched.withColumn("added_tags", F.array_distinct(_together(extra_taggers)))
+        added = F.col("added_tags")
+    if _has_large_areas(dictionaries):
+        enriched, cell = with_cell(enriched), _cell_entry(added)
+    elif dictionaries.areas is not None:
         enriched = with_business(enriched, dictionaries.areas)
         taggers.append(tags.business_area_tagger(F.col("business")))
-    # The built-in taggers have distinct prefixes, so only the caller's can repeat a tag.
-    added = F.array_distinct(_together(extra_taggers)) if extra_taggers else None
+    last_given = F.lit(len(marks))
     if added is not None:
-        taggers = [F.array_except(_together(taggers), added)]
-    built_in = tag_rows(enriched, *taggers, keys=keys, marks=marks)
-    kept = _without_useless_keywords(built_in, dictionaries.stop_words)
-    return kept if added is None else kept.unionByName(tag_rows(events, added, keys=keys))
+        # The built-in taggers have distinct prefixes, so only the caller's can repeat a tag.
+        taggers, last_given = [added, F.array_except(_together(taggers), added)], last_given + F.size(added)
+    everything = F.posexplode(F.concat(F.array(cell, *marks), _together(taggers))).alias("position", "tag")
+    rows = enriched.select(*map(filled, keys), last_given.alias("last_given"), everything).where("tag IS NOT NULL")
+    return _without_useless_keywords(rows, dictionaries.stop_words, F.expr("position <= last_given")).selectExpr(
+        *keys, "tag", f"bigint(position > {len(marks)} OR position = 0) AS weight", "position = 0 AS is_cell"
+    )
 
 
-def tag_kpis(events: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
-    """Delivery KPIs and rates over the events that carry each tag."""
-    return with_rates(kpi_report(event_tags(spread(events), dictionaries, keys=KPI_INPUTS), ["tag"]))
+def _cell_entry(added: Column | None) -> Column:
+    """The event's cell and, after commas, the area tags that it has from the caller already."""
+    if added is None:
+        return F.col("geohash")
+    known = F.filter(added, lambda tag: tag.startswith(tags.AREA_PREFIX) & ~tag.contains(","))
+    return F.concat("geohash", F.lit(","), F.array_join(known, ","))
+
+
+def _as_area_tags(cells: DataFrame, areas: DataFrame) -> DataFrame:
+    """Turn rows whose `tag` is a `_cell_entry` into one row for each area of that cell."""
+    listed = lookup(cells.withColumn("geohash", F.substring_index("tag", ",", 1)), areas, "geohash", "inner")
+    new = F.array_except(tags.business_area_tagger(F.col("business")), F.split("tag", ","))
+    return listed.withColumn("tag", F.explode(new)).select(cells.columns)
 
 
 def _together(taggers: Sequence[Column]) -> Column:
@@ -106,7 +168,8 @@ def _together(taggers: Sequence[Column]) -> Column:
     return F.concat(*[F.coalesce(tagger, no_tags) for tagger in taggers])
 
 
-def _without_useless_keywords(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
-    stop_tags = stop_words.select(F.concat(F.lit(tags.KEYWORD_PREFIX), "word").alias("tag"))
-    sized = rows.where(tags.has_useful_length(F.col("tag")))
-    return lookup(sized, stop_tags, "tag", "left_anti").select(rows.columns)
+def _without_useless_keywords(rows: DataFrame, stop_words: DataFrame, exempt: Column) -> DataFrame:
+    stop_tags = stop_words.select(F.concat(F.lit(tags.KEYWORD_PREFIX), "word").alias("checked"))
+    sized = rows.where(exempt | tags.has_useful_length(F.col("tag")))
+    checked = sized.withColumn("checked", F.when(~exempt, F.col("tag")))
+    return lookup(checked, stop_tags, "checked", "left_anti").select(rows.columns)

@@ -12,15 +12,18 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from bidloom.functions.kpis import KPI_INPUTS
+from bidloom.functions.tags import media_tagger
 from bidloom.jobs.ingest import ingest_logs_by_region
-from bidloom.operators import execution, parsing, profiles, reports
+from bidloom.operators import execution, parsing, profiles, reports, tagging
 from bidloom.operators.joins import lookup
 from bidloom.plans import apps, estimates
 from bidloom.plans import reports as report_queries
 from bidloom.plans.dataset import Dataset
 from bidloom.schema import REGION
-from tests.builders import log_line, write_lines
+from bidloom.storage.scratch import materialize
+from tests.builders import dictionaries, events, log_line, write_lines
 from tests.compare import assert_rows
+from tests.task_metrics import measure
 
 
 @pytest.fixture
@@ -89,6 +92,30 @@ def test_profiles_take_one_scan_and_one_shuffle_in_generated_code(data, plan_of)
     assert not re.search("lambdafunction|Python|SortMergeJoin", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (profiles.user_profiles, 1),
+        (lambda *inputs: profiles.user_profiles(*inputs, [media_tagger()]), 1),
+        (tagging.tag_kpis, 1),
+        (profiles.unified_profiles, 2),
+    ],
+)
+def test_large_area_and_identity_tables_add_no_scan_of_the_events(spark, configure, query, scans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2KB")
+    size = 100_000
+    fields = ["md5(string(id % 500)) AS imei", "'39.9042' AS lat", "'116.4074' AS long"]
+    log = spark.range(size).selectExpr(*fields).unionByName(events(spark), allowMissingColumns=True)
+    stored = materialize(log, "events")
+    lookups = dictionaries(spark, areas=[("wx4g0bm6", "North"), *[(str(n), "Far") for n in range(500)]])
+    assert measure(spark, lambda: query(stored, lookups)).rows_read // size == scans
+
+
+def test_added_taggers_add_no_scan(data, plan_of):
+    plan = plan_of(tagging.event_tags(data.events(), data.tag_dictionaries(), [media_tagger()]))
+    assert plan.count("ad_events.parquet") == 1
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, data, plan_of):
     plan = plan_of(apps.top_apps_per_province(spark, data.folder))
     assert re.search("WindowGroupLimit .* Partial", plan)

@@ -11,7 +11,18 @@ from bidloom.functions.tags import ad_slot_tagger
 from bidloom.jobs import profiles as jobs
 from bidloom.operators import history, profiles, rendering, tagging
 from bidloom.tables import PROFILE_DAYS
-from tests.builders import dictionaries, events, frame, write_events, write_lines, written_lines
+from tests.builders import (
+    BID,
+    CLICK,
+    IMPRESSION,
+    WIN,
+    dictionaries,
+    events,
+    frame,
+    write_events,
+    write_lines,
+    written_lines,
+)
 from tests.compare import assert_rows
 
 RICH_EVENT = {
@@ -67,14 +78,30 @@ def test_keywords_are_trimmed_and_measured_in_utf16_units(spark):
     assert_rows(tagging.keyword_tags(log, stop_words), [("", f"K{word}", 1) for word in kept])
 
 
-def test_added_taggers_neither_repeat_nor_lose_tags(spark, lookups):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_added_taggers_neither_repeat_nor_lose_tags(spark, lookups, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     added = [
         F.array(F.lit("Kspam"), F.lit("Kab"), F.lit("LC03"), F.lit("own"), F.lit(None)),
         F.array(F.lit("own")),
         F.split("title", " "),
     ]
-    tags = tagging.event_tags(events(spark, RICH_EVENT, RICH_EVENT), lookups, added)
-    assert_rows(tags, [("", tag, 1) for tag in [*RICH_TAGS, "Kspam", "Kab", "own"]] * 2)
+    log = events(spark, RICH_EVENT, {**RICH_EVENT, "title": "BSNorth"})
+    expected = [*RICH_TAGS, "Kspam", "Kab", "own"]
+    assert_rows(tagging.event_tags(log, lookups, added), [("", tag, 1) for tag in expected] * 2)
+    assert_rows(profiles.user_tags(log, lookups, added), [("DF:F1", tag, 2) for tag in expected])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_kpis_per_tag(spark, lookups, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    place = {"lat": RICH_EVENT["lat"], "long": RICH_EVENT["long"]}
+    log = events(spark, {**BID, **WIN, **IMPRESSION, **place, "device": "x"}, {**BID, **place}, {**CLICK, "device": "x"})
+    in_areas = (0, 0, 0, 2, 1, 1, 0, 2.0, 0.5, 0.5, 0.0)
+    assert_rows(
+        tagging.tag_kpis(log, lookups).where("tag NOT LIKE 'D0%'"),
+        [("BSNorth", *in_areas), ("BSMarket", *in_areas), ("DNx", 0, 0, 0, 1, 1, 1, 1, 2.0, 0.5, 1.0, 1.0)],
+    )
 
 
 def test_profile_jobs_write_sorted_text_and_keep_existing_output(spark, tmp_path, dictionary_files):
@@ -97,14 +124,36 @@ def test_profile_jobs_write_sorted_text_and_keep_existing_output(spark, tmp_path
         jobs.user_profiles(spark, log, *dictionary_files, str(tmp_path / "users"))
 
 
-def test_an_oversized_profile_is_spread_over_lines_without_loss(spark):
-    rows = [*[("huge", f"t{number}", number) for number in range(500)], ("small", "t", 1)]
-    stored = frame(spark, "user_id string, tag string, weight long", rows)
-    lines = [row.line.split("\t") for row in rendering.profile_lines(stored, 100).collect()]
+def test_a_profile_of_over_a_million_tags_is_one_sorted_value(spark):
+    tags = spark.range(1_000_001).selectExpr("'huge' AS user_id", "concat('t', id) AS tag", "1L AS weight")
+    rows = tags.withColumn("profile_day", F.lit(date(2026, 3, 2)))
+    text = ",".join(f"t{number}:1" for number in sorted(map(str, range(1_000_001))))
+    (user,) = history.wide_history(rendering.daily_cells(rows)).collect()
+    assert user.cells == [("day20260302", text)]
+    assert rendering.profile_lines(rows).collect() == [(f"huge\t{text}",)]
+
+
+def test_chunks_of_a_large_profile_are_joined_in_order(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    items = sorted(map(str, range(300)))
+    rows = [("huge", "tag" if int(item) % 50 else "id", item, 2) for item in items] + [("small", "id", "s", 0)]
+    stored = frame(spark, "component string, kind string, item string, weight long", [*rows, ("small", "tag", "t", 1)])
+    pairs = ",".join(f"{item}:2" for item in items if int(item) % 50)
+    lines = [f"huge\t0,100,150,200,250,50\t{pairs}", "small\ts\tt:1"]
+    assert_rows(rendering.unified_profile_lines(stored, entries_per_task=10), zip(lines))
+
+
+def test_a_profile_beyond_the_longest_string_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(rendering, "_LONGEST_TEXT_BYTES", 5)
+    rows = frame(spark, "user_id string, tag string, weight long", [("u", "a", 1), ("u", "b", 1)])
+    with pytest.raises(ValueError, match="too large"):
+        rendering.profile_lines(rows, entries_per_task=1)
+
 
-    assert sorted(user for user, _ in lines) == ["huge"] * 5 + ["small"]
-    pairs = [(user, pair) for user, text in lines for pair in text.split(",")]
-    assert_rows(pairs, [(user, f"{tag}:{weight}") for user, tag, weight in rows])
+def test_line_breaks_are_escaped_in_text_but_not_in_the_store(spark):
+    rows = frame(spark, "user_id string, profile_day date, tag string, weight long", [("u\r", None, "x\ny", 1)])
+    assert_rows(rendering.profile_lines(rows), [("u\\r\tx\\ny:1",)])
+    assert_rows(rendering.daily_cells(rows), [("u\r", None, "x\ny:1")])
 
 
 def test_the_daily_store_replaces_cells_and_keeps_the_rest(spark, tmp_path, dictionary_files):
