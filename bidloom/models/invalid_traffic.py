@@ -1,7 +1,9 @@
 """Scores for bot and device-farm traffic.
 
 A device is a group of the guarded identity map, so one that keeps swapping identifiers is judged
-as a whole, and placeholders don't blend strangers into it. Three signals each run from 0 to 1:
+as a whole, and placeholders don't blend strangers into it. An over-shared identifier that stays with
+one address, model or app is no placeholder but the fixed part of a farm, and holds its device
+together. Events with nothing but a placeholder are scored under it. Three signals run from 0 to 1:
 
 * `click_signal`: it clicks far more often than the market does;
 * `timing_signal`: its clicks come too fast or without an impression, or it is active all day long;
@@ -17,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.identifiers import identifier_kind
+from bidloom.functions.identifiers import has_identifier, identifier_kind, identifiers, user_id
 from bidloom.functions.kpis import CLICK, IMPRESSION, kpi
 from bidloom.functions.text import non_empty
 from bidloom.functions.times import request_time, seconds_between
@@ -35,11 +37,16 @@ PRESUMED_CLEAN_EVENTS = 20
 FLAG_SCORE = 0.5
 
 _TALLIES = ("events", "impressions", "clicks", "clicked_sessions", "hasty_sessions")
+_HABITS = ("restless", "churn")
+_TRAITS = ("ip", "device", "appid")
+# Values that stand for "none": a word for it, one repeated character, or zeros after two characters.
+_FILLER = r"^\w+:(?:NULL|NONE|UNKNOWN|(.)\1*+|..[0:-]++)$"
 
 
 def invalid_traffic_scores(events: DataFrame) -> DataFrame:
     """A row per device and per app (`entity_type`, `entity`) with its signals and its score."""
-    resolved, members = resolve_guarded(events)
+    resolved, members = resolve_guarded(events, exempt=lambda shared: _farm_identifiers(events, shared))
+    resolved = resolved.withColumn("identity", F.coalesce("identity", user_id()))
     activity = materialize(_daily_activity(resolved), "activity")
     tallies = [F.sum(name).alias(name) for name in _TALLIES]
     market = activity.selectExpr(
@@ -49,18 +56,22 @@ def invalid_traffic_scores(events: DataFrame) -> DataFrame:
 
     longest_day = F.max(F.bit_count("hours"))
     restless = F.greatest(longest_day - WAKING_HOURS, F.lit(0)) / (24 - WAKING_HOURS)
-    per_device = activity.groupBy("identity").agg(*tallies, restless.alias("restless"))
-    devices = materialize(per_device.join(_churn(members), "identity"), "devices")
+    identified = activity.where("identity IS NOT NULL")
+    per_device = identified.groupBy("identity").agg(*tallies, restless.alias("restless"))
+    # A placeholder is in no group. It stands for many people, who are naturally up at all hours.
+    own_habits = {name: F.when(F.col("churn").isNull(), 0.0).otherwise(F.col(name)) for name in _HABITS}
+    devices = per_device.join(_churn(members), "identity", "left").withColumns(own_habits)
+    devices = materialize(devices, "devices")
 
     def by_events(name: str) -> Column:
         weighted = F.sum(F.coalesce(name, F.lit(0)) * F.col("events"))
         return (weighted / (F.sum("events") + PRESUMED_CLEAN_EVENTS)).alias(name)
 
-    habits = devices.select("identity", "restless", "churn")
+    habits = devices.select("identity", *_HABITS)
     apps = (
         lookup(activity.where("appid != ''"), habits, "identity")
         .groupBy("appid")
-        .agg(*tallies, by_events("restless"), by_events("churn"))
+        .agg(*tallies, *map(by_events, _HABITS))
     )
     entities = devices.selectExpr("'device' AS entity_type", "identity AS entity", "*").unionByName(
         apps.selectExpr("'app' AS entity_type", "appid AS entity", "*"), allowMissingColumns=True
@@ -81,6 +92,29 @@ def invalid_traffic_scores(events: DataFrame) -> DataFrame:
     ).withColumn("flagged", F.col("score") >= FLAG_SCORE)
 
 
+def _farm_identifiers(events: DataFrame, over_shared: DataFrame) -> DataFrame:
+    """Over-shared identifiers for which two of address, model and app have a majority value.
+
+    Each combination of identifiers counts once, so one busy stranger can't make a placeholder a farm.
+    """
+    traits = ", ".join(f"'{name}', {name}" for name in _TRAITS)
+    listed = compute_once(events.where(has_identifier()), identifiers=identifiers())
+    sightings = listed.select(
+        *_TRAITS, F.xxhash64("identifiers").alias("guise"), F.explode_outer("identifiers").alias("identifier")
+    )
+    return (
+        lookup(sightings, over_shared.where(~F.col("identifier").rlike(_FILLER)), "identifier", "left_semi")
+        .selectExpr("identifier", "guise", f"stack({len(_TRAITS)}, {traits}) AS (trait, value)")
+        .groupBy("identifier", "trait", "value")
+        .agg(F.count_distinct("guise").alias("guises"))
+        .groupBy("identifier", "trait")
+        .agg(F.expr("2 * max(guises) > sum(guises) AS settled"))
+        .groupBy("identifier")
+        .agg(F.count_if("settled").alias("settled"))
+        .where("settled >= 2")
+    )
+
+
 def _daily_activity(resolved: DataFrame) -> DataFrame:
     """Tallies per identity, app and day, with `hours`, a bit for each hour that a session began."""
     session, time = non_empty(F.col("sessionid")), F.col("time")

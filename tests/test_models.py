@@ -128,15 +128,10 @@ def test_clusters_are_tight_and_their_centres_are_saved(spark, data, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "centres")), expected)
 
 
-def test_rare_keywords_share_dimensions_instead_of_being_dropped(spark):
-    rows = [("wide", f"tag{number}", 2) for number in range(400)] + [("narrow", "tag7", 5)]
-    profiles = frame(spark, "user_id string, tag string, weight long", rows)
-    narrow, wide = interests.interest_vectors(profiles, tags_per_bucket=1).orderBy("user_id").collect()
-
-    assert narrow.features.values.tolist() == [1.0]
-    assert narrow.features.indices[0] < interests.VOCABULARY_BUCKETS <= wide.features.indices[-1]
-    assert (wide.keywords, wide.features.norm(2)) == (400, pytest.approx(1))
-    assert wide.features.values.sum() / wide.features.values.min() == pytest.approx(400)
+def test_every_keyword_of_a_large_vocabulary_has_its_own_dimension(spark):
+    profiles = spark.range(200_000).selectExpr("string(id) AS user_id", "concat('K', id) AS tag", "3L AS weight")
+    vectors = interests.interest_vectors(profiles).select(F.unwrap_udt("features").alias("vector"))
+    assert vectors.where("vector.values = array(1D)").distinct().count() == 200_000
 
 
 def test_lookalikes_are_the_best_tenth_outside_the_audience(spark, data, tmp_path):
@@ -185,6 +180,23 @@ def test_planted_bots_are_flagged_and_people_are_not(spark):
     assert set(scores[scores.flagged].entity) == flagged
 
 
+def test_heavier_churn_scores_higher_and_placeholders_flag_nobody(spark):
+    # Made-up traffic: three devices that cycle through IMEIs, and strangers behind two placeholders.
+    def farm(size):
+        fixed = {"mac": f"m{size}", "androidid": f"farm{size}", "ip": f"10.0.0.{size}", "appid": f"app{size}"}
+        return [{**fixed, "imei": f"{size}-{number}", "device": f"spoofed{number}"} for number in range(size)]
+
+    zeros = [{"imei": "0" * 15, "mac": f"z{n}", "appid": "news"} for n in range(30)]
+    cloned = [{"imei": "35", "mac": f"c{n}", "appid": "news", "ip": str(n), "device": str(n % 4)} for n in range(30)]
+    anonymous = [{"imei": "0" * 15, "requestdate": f"20260302{hour:02}0000"} for hour in range(24)]
+    log = events(spark, *farm(5), *farm(6), *farm(200), *zeros, *cloned, *cloned[:1] * 99, *anonymous)
+    scores = invalid_traffic.invalid_traffic_scores(log).toPandas().set_index("entity")
+
+    assert scores.score[["AD:FARM5", "AD:FARM6", "AD:FARM200"]].tolist() == pytest.approx([0.4, 0.5, 0.985])
+    assert set(scores.index[scores.flagged]) == {"AD:FARM6", "AD:FARM200", "app200"}
+    assert scores.events[scores.entity_type == "device"].sum() == log.count()
+
+
 @pytest.mark.parametrize("min_score", [0.2, 0.5])
 def test_device_links_equal_scoring_every_pair(spark, min_score):
     chance = random.Random(2)
