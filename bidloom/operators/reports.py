@@ -80,10 +80,13 @@ def region_subtotals(events: DataFrame) -> DataFrame:
 
 
 def roll_up_regions(cities: DataFrame, *aggregates: Column) -> DataFrame:
-    """Combine per-city rows at each `level`: city, province and total."""
+    """Combine per-city rows at each `level`: city, province and total. The total is there even if 0."""
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'province' ELSE 'total' END")
-    rolled = cities.rollup(*REGION).agg(level.alias("level"), *aggregates)
-    return rolled.selectExpr("level", "* EXCEPT (level)")
+    # A roll-up of no rows has no total, so a row of nulls is added. Real regions are never null.
+    padded = cities.unionByName(cities.sparkSession.range(1).select(), allowMissingColumns=True)
+    rolled = padded.rollup(*REGION).agg(level.alias("level"), *aggregates)
+    figures = [F.zeroifnull(name).alias(name) for name in rolled.columns[len(REGION) + 1 :]]
+    return rolled.where("provincename IS NOT NULL OR level = 'total'").select("level", *REGION, *figures)
 
 
 def single_metric(events: DataFrame, name: str, dimensions: Sequence[str] = REGION) -> DataFrame:
