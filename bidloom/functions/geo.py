@@ -12,6 +12,7 @@ _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _GEOHASH_DIGITS = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 CELL_PRECISION = 8
+CELLS_PER_AXIS = 2**20
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,18 @@ def geohash(latitude: Column, longitude: Column, precision: int = CELL_PRECISION
     return F.translate(digits, _BASE32_DIGITS, _GEOHASH_DIGITS)
 
 
+def is_cell(text: Column) -> Column:
+    """Whether the text is a geohash of `CELL_PRECISION` characters."""
+    return text.rlike(rf"^[{_GEOHASH_DIGITS}]{{{CELL_PRECISION}}}\z")
+
+
+def cell_indexes(cell: Column) -> tuple[Column, Column]:
+    """A valid cell's column from the west and its row from the south, each below `CELLS_PER_AXIS`."""
+    bits = F.lpad(F.conv(F.translate(cell, _GEOHASH_DIGITS, _BASE32_DIGITS), 32, 2), 5 * CELL_PRECISION, "0")
+    column, row = (F.conv(F.regexp_replace(bits, "(.)(.)", kept), 2, 10) for kept in ("$1", "$2"))
+    return column.cast("long"), row.cast("long")
+
+
 def _grid_index(degrees: Column, span: int, bits: int) -> Column:
     # Scaling by a power of two is exact, so a point just below an edge never slips onto it.
     cells = 2**bits

@@ -68,11 +68,16 @@ def reply_areas(replies: DataFrame) -> DataFrame:
     """
     payload = F.when(F.col("status") == _HTTP_OK, F.regexp_extract("body", _WRAPPED_JSON, 1))
     document = F.when(is_json_object(F.col("payload")), F.col("payload"))
-    parsed = F.from_json(document, "result struct<business: variant, pois: variant>", STRICT_JSON)
-    answers = F.col("result.business"), F.try_variant_get("result.pois", "$[0].tag", "variant")
-    business = F.coalesce(*[non_empty(json_string(answer)) for answer in answers])
-    results = compute_once(compute_once(spread(replies), payload=payload), result=parsed.result)
-    return compute_once(results, business=business).select(*COORDINATE, "business")
+    listed = F.from_json("document", "result struct<business: variant>", STRICT_JSON).result.business
+    # Only the first point is parsed, so that nothing in a later one can spoil the answer.
+    has_tag = F.get_json_object("document", "$.result.pois[0].tag").isNotNull()
+    first_point = F.when(has_tag, F.get_json_object("document", "$.result.pois[0]"))
+    tag = F.from_json(first_point, "tag variant", STRICT_JSON).tag
+    documents = compute_once(compute_once(spread(replies), payload=payload), document=document)
+    business = F.coalesce(non_empty(json_string(F.col("listed"))), non_empty(json_string(F.col("tag"))))
+    answers = compute_once(documents, listed=listed)
+    answers = compute_once(answers, tag=F.when(non_empty(json_string(F.col("listed"))).isNull(), tag))
+    return compute_once(answers, business=business).select(*COORDINATE, "business")
 
 
 def cell_answers(events: DataFrame, replies: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.jobs import dictionaries
-from bidloom.operators import geo
+from bidloom.operators import geo, nearest
 from bidloom.plans.dataset import Dataset
 from bidloom.plans.sql_views import kpis, statement
 from bidloom.sources.dictionaries import read_geo_replies
@@ -93,3 +93,36 @@ USER_MAIN_CELL_SQL = statement(
     visits="""SELECT user_id, geohash, count(*) AS n
               FROM located_events JOIN identified_events USING (event_number) GROUP BY ALL""",
 )
+
+
+def nearest_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged cell with the business areas of the nearest listed cell within a kilometre."""
+    data = Dataset(spark, data_dir)
+    return nearest.nearest_business_areas(data.events(), data.areas())
+
+
+def _with_centre(cells: str) -> str:
+    """The cells with their centres as `north` and `east`, in radians."""
+    digits = " + ".join(
+        f"((strpos('0123456789bcdefghjkmnpqrstuvwxyz', geohash[{8 - n}]) - 1) << {5 * n})" for n in range(8)
+    )
+    x, y = (" + ".join(f"(((code >> {2 * n + odd}) & 1) << {n})" for n in range(20)) for odd in (1, 0))
+    return f"""SELECT *, radians(({y} + 0.5::DOUBLE) / 1048576 * 180 - 90) AS north,
+                      radians(({x} + 0.5::DOUBLE) / 1048576 * 360 - 180) AS east
+               FROM (SELECT *, {digits} AS code FROM {cells})"""
+
+
+NEAREST_BUSINESS_AREAS_SQL = statement(
+    """SELECT geohash, events, min(source) AS source_geohash, arg_min(names, source) AS business,
+              arg_min(metres, source) AS distance_m
+       FROM logged_cells LEFT JOIN closest USING (geohash) GROUP BY ALL""",
+    logged_cells="SELECT geohash, count(*) AS events FROM located_events GROUP BY ALL",
+    known_cells="FROM business_areas WHERE business <> '' AND regexp_full_match(geohash, '[0-9b-hjkmnp-z]{8}')",
+    closest=f"""
+        FROM (SELECT a.geohash, b.geohash AS source, business AS names, 2 * 6371000 * asin(sqrt(
+                         sin((a.north - b.north) / 2) ^ 2
+                         + cos(a.north) * cos(b.north) * sin((a.east - b.east) / 2) ^ 2)) AS metres
+              FROM ({_with_centre("logged_cells")}) a JOIN ({_with_centre("known_cells")}) b
+                  ON b.north BETWEEN a.north - 0.001 AND a.north + 0.001)
+        WHERE metres <= 1000 QUALIFY metres <= min(metres) OVER (PARTITION BY geohash) + 0.001""",
+)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import math
 
 from bidloom.operators import geo
+from bidloom.operators.nearest import nearest_business_areas
 from bidloom.sources.dictionaries import GEO_REPLY_SCHEMA
 from tests.builders import WIN, events, frame
 from tests.compare import assert_rows
@@ -39,6 +41,8 @@ def test_answers_fall_back_to_the_first_point_of_interest(spark):
         (200, body(business=[], pois=[{"tag": "shop"}]), "shop"),
         (200, body(business=None, pois=[{"tag": ""}, {"tag": "later"}]), None),
         (200, body(business=5, pois=[{"tag": 5}]), None),
+        (200, body(pois=[{"tag": "T"}, {"a": 1, "b": 2}, 7]).replace('"b"', '"a"'), "T"),
+        (200, body(pois=['{"tag": "quoted"}', {"tag": "later"}]), None),
         (200, body(pois=[]), None),
         (200, good[:-3] + ")", None),
         (200, good + " (cached)", None),
@@ -81,3 +85,26 @@ def test_the_main_cell_is_the_most_visited_then_the_smallest(spark):
         geo.main_cells(log, frame(spark, AREAS, [("wx4g0bm6", "North")])),
         [("IM:A", "y0000000", 2, 3, 2, None), ("IM:B", "wx4g0bm6", 1, 2, 2, "North")],
     )
+
+
+def test_the_nearest_listed_cell_lends_its_areas_within_a_kilometre(spark):
+    # Cells on one meridian, given by their number of rows north of the 45th parallel. A row is 19.09 m.
+    def place(row):
+        return {"lat": str(45 + (row + 0.5) * 180 / 2**20), "long": "90.0"}
+
+    rows = [0, 4, 8, 60, 61, -52]
+    log = events(spark, *[{**place(row), "pw": row} for row in [*rows, 4]])
+    cell = dict(geo.located(log).select("pw", "geohash").collect())
+    listed = [(cell[0], "South"), (cell[8], "North"), (cell[61], ""), (cell[60].upper(), "Invalid")]
+    metres = math.pi * 6_371_000 / 2**20
+    assert_rows(
+        nearest_business_areas(log, frame(spark, AREAS, listed)),
+        [
+            (cell[0], 1, cell[0], "South", 0.0),
+            (cell[4], 2, cell[0], "South", 4 * metres),
+            (cell[8], 1, cell[8], "North", 0.0),
+            (cell[60], 1, cell[8], "North", 52 * metres),
+            (cell[61], 1, None, None, None),
+            (cell[-52], 1, cell[0], "South", 52 * metres),
+        ],
+    )
