@@ -12,13 +12,14 @@ HALF_LIFE_DAYS = 7
 
 
 def stored_tags(days: DataFrame) -> DataFrame:
-    """(user_id, profile_day, tag, weight) for each well-formed `tag:weight` piece."""
+    """(user_id, profile_day, piece, tag, weight) for each well-formed `tag:weight` piece."""
     pieces = days.select("user_id", "profile_day", F.explode(F.split("tags", ",")).alias("piece"))
     piece = F.col("piece")
     digits = F.substring_index(piece, ":", -1)
     return pieces.where(piece.contains(":") & digits.rlike(r"^[0-9]{1,9}\z")).select(
         "user_id",
         "profile_day",
+        "piece",
         F.left(piece, F.length(piece) - F.length(digits) - 1).alias("tag"),
         digits.try_cast("long").alias("weight"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.jobs import incremental
+from bidloom.jobs import incremental, privacy
 from bidloom.operators import friends, identity
 from bidloom.plans.dataset import Dataset
 from bidloom.plans.sql_views import components, statement
@@ -50,15 +50,48 @@ def identity_components_guarded(spark: SparkSession, data_dir: str) -> DataFrame
     return identity.guarded_identity_map(Dataset(spark, data_dir).events())
 
 
-IDENTITY_COMPONENTS_GUARDED_SQL = statement(
-    """SELECT vertex AS identifier, false AS blocked, component FROM linked
-       UNION ALL SELECT identifier, true, identifier FROM fanouts WHERE fanout > 5""",
-    sightings=_SIGHTINGS,
-    fanouts=_FANOUTS,
-    usable_links="""
+_GUARDED_VIEWS = {
+    "sightings": _SIGHTINGS,
+    "fanouts": _FANOUTS,
+    "usable_links": """
         SELECT max(identifier) OVER (PARTITION BY event_number) AS src, identifier AS dst
         FROM sightings WHERE identifier NOT IN (SELECT identifier FROM fanouts WHERE fanout > 5)""",
-    linked=components("usable_links"),
+    "linked": components("usable_links"),
+    "guarded": """SELECT vertex AS identifier, false AS blocked, component FROM linked
+                  UNION ALL SELECT identifier, true, identifier FROM fanouts WHERE fanout > 5""",
+}
+
+IDENTITY_COMPONENTS_GUARDED_SQL = statement("FROM guarded", **_GUARDED_VIEWS)
+
+
+def identity_opt_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the identity map and the profile store hold once the people who opted out are erased."""
+    data = Dataset(spark, data_dir)
+    requests, events, days = data.paths("opt_out_requests", "ad_events", "profile_days")
+    return privacy.identity_opt_out(spark, requests, data.output(), data.output(), events, days)
+
+
+IDENTITY_OPT_OUT_SQL = statement(
+    """SELECT 'identity_map' AS store, identifier, NULL::DATE AS profile_day, component AS content
+       FROM guarded ANTI JOIN erased USING (identifier)
+       UNION ALL
+       SELECT 'profiles', user_id, profile_day, coalesce(string_agg(piece, ',' ORDER BY place) FILTER (
+           other IS NULL OR other NOT IN (FROM erased)), '')
+       FROM pieces WHERE user_id NOT IN (FROM erased) GROUP BY user_id, profile_day""",
+    **_GUARDED_VIEWS,
+    pieces="""
+        SELECT *, CASE WHEN regexp_matches(piece, ':0{1,9}$') THEN regexp_replace(piece, ':0+$', '') END AS other
+        FROM (SELECT user_id, profile_day, unnest(parts) AS piece, generate_subscripts(parts, 1) AS place
+              FROM (SELECT *, string_split(tags, ',') AS parts FROM profile_days))""",
+    both_links="""
+        FROM (SELECT user_id AS src, other AS dst FROM pieces WHERE other IS NOT NULL
+              UNION SELECT identifier, component FROM guarded)
+        WHERE src NOT IN (SELECT identifier FROM guarded WHERE blocked)
+          AND dst NOT IN (SELECT identifier FROM guarded WHERE blocked)""",
+    persons=components("both_links"),
+    asked="SELECT upper(identifier) AS identifier FROM opt_out_requests WHERE identifier IS NOT NULL",
+    erased="""FROM asked UNION SELECT vertex FROM persons
+              WHERE component IN (SELECT component FROM persons JOIN asked ON vertex = identifier)""",
 )
 
 
