@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from bidloom import plans
 from bidloom.jobs import (
     audiences,
+    campaigns,
     dictionaries,
     incremental,
     ingest,
     models,
     nightly,
+    privacy,
     profiles,
     reports,
 )
@@ -35,6 +37,7 @@ _OPTION_TYPES = {
     "bool": {"action": "store_true"},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence[str]": {"nargs": "+"},
+    "Sequence[int]": {"nargs": "+", "type": int},
     "Mapping[str, int]": {"type": json.loads, "metavar": "JSON"},
 }
 
@@ -62,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bidloom", description="Jobs over mobile ad logs.")
     commands = parser.add_subparsers(required=True, metavar="command")
     jobs = public_functions(
-        ingest, dictionaries, reports, profiles, audiences, models, incremental, nightly, streams
+        ingest, dictionaries, reports, profiles, audiences, campaigns, models, incremental, privacy, nightly, streams
     )
     for name, job in {**jobs, "query": query}.items():
         text = inspect.getdoc(job)

@@ -21,6 +21,7 @@ TOPICS = (
     "profiles",
     "identity",
     "audiences",
+    "campaigns",
     "estimates",
 )
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.jobs import audiences, models
+from bidloom.jobs import audiences, campaigns, models
 from bidloom.models import device_links, invalid_traffic
 from bidloom.operators import sketches
 from bidloom.plans.dataset import Dataset
@@ -70,3 +70,8 @@ def probable_device_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's and each app's score for bot or device-farm traffic."""
     return invalid_traffic.invalid_traffic_scores(Dataset(spark, data_dir).events())
+
+
+def ad_inventory_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four held-out days of hourly ad requests per channel and slot type, forecast and actual."""
+    return campaigns.ad_inventory_forecast(spark, Dataset(spark, data_dir).path("ad_events"), HOLDOUT_FROM)
