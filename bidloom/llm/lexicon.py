@@ -9,9 +9,6 @@ import ahocorasick
 
 from bidloom.llm.homoglyphs import UNUSUAL, plain_form
 
-# Words added to every text's length, so that one word in a short text doesn't decide alone.
-_LENGTH_PRIOR = 100
-
 # Digits and symbols, and the letters that they are written for.
 _SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 _SUBSTITUTE_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
@@ -48,11 +45,11 @@ class Matcher:
                 self._automaton.add_word(f" {phrase} ", (len(phrase), weight))
         self._automaton.make_automaton()
 
-    def density(self, folded: str) -> float:
-        """The matched weight per word. A match inside a longer one, such as an exception, doesn't count."""
+    def weigh(self, folded: str) -> tuple[float, int]:
+        """A folded text's matched weight and its words. A match inside a longer one doesn't count."""
         found = self._automaton.iter(f" {folded} ") if len(self._automaton) else ()
         total, reached = 0.0, 0
         for _, negated_end, weight in sorted((end - size, -end, weight) for end, (size, weight) in found):
             if -negated_end > reached:
                 total, reached = total + weight, -negated_end
-        return total / (folded.count(" ") + 1 + _LENGTH_PRIOR)
+        return total, folded.count(" ") + bool(folded)

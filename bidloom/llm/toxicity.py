@@ -6,6 +6,7 @@ mark the toxic ones, and calibrate the score. Scoring is one pass over the texts
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -47,20 +48,31 @@ GENERAL_EXCEPTIONS = (
     "trash can",
 )
 
+# Words added to every text's length, so that one word in a short text doesn't decide alone.
+_LENGTH_PRIOR = 100
+# Matches confirm each other up to this total weight. Beyond it, only their density counts.
+_CONVINCING_WEIGHT = 2.0
+_MATCHED = "weight double, words long"
+
 # A learned word's log-likelihood ratio against having the corpus's share of toxic documents.
 _LEAST_EVIDENCE = 7.0
 # Clean documents imagined for every word, which keeps the weight of a rarely seen one low.
 _PRIOR_CLEAN = 3
+# About the most contexts that a bitmap of 64 bits can tell apart.
+_MANY_CONTEXTS = 48
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log odds are `intercept + slope * sqrt(density)`; see `Matcher.density`."""
+    """A lexicon, and how its matches turn into log odds.
+
+    The `coefficients` multiply three features: 1, the root of the matched weight per word, and the
+    matched weight itself up to a limit, which tells one stray word from several.
+    """
 
     weights: Mapping[str, float] = field(default_factory=GENERAL_TERMS.copy)
     exceptions: Sequence[str] = GENERAL_EXCEPTIONS
-    intercept: float = -4.0
-    slope: float = 45.0
+    coefficients: tuple[float, ...] = (-4.0, 35.0, 1.0)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -98,32 +110,41 @@ def learn_toxicity(
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return start
-    partial_counts = examples.mapInArrow(_holders, "word string, half int, toxic long, holders long")
-    counts = partial_counts.groupBy("word", "half").agg(*_sums())
-    counts = materialize(counts, "words")
+    parts = examples.mapInArrow(_holders, "word string, half long, holders long, toxic long, contexts long")
+    counts = materialize(parts.groupBy("word", "half").agg(*_sums()), "words")
 
     def lexicon(*halves: int) -> dict[str, float]:
         seen = counts.where(F.col("half").isin(*halves)).groupBy("word").agg(*_sums())
         return {**start.weights, **_marking_words(seen, sizes[True] / sum(sizes.values()), most_terms)}
 
     from_other_half = [Matcher(lexicon(1), start.exceptions), Matcher(lexicon(0), start.exceptions)]
-    density = per_text(lambda folded, half: from_other_half[half].density(folded), "double")
-    scored = examples.select(density("folded", "half").alias("density"), "toxic").toArrow()
-    intercept, slope = _calibrate(scored["density"].to_numpy(), scored["toxic"].to_numpy(), start)
-    return replace(start, weights=lexicon(0, 1), intercept=intercept, slope=slope)
+    matched = per_text(lambda folded, half: from_other_half[half].weigh(folded), _MATCHED)("folded", "half")
+    features = examples.select(matched.alias("matched"), "toxic").select(*_features(F.col("matched")), "toxic")
+    *columns, toxic = (column.to_numpy() for column in features.toArrow().columns)
+    coefficients = _calibrate(np.column_stack(columns), toxic, np.array(start.coefficients))
+    return replace(start, weights=lexicon(0, 1), coefficients=coefficients)
 
 
 def _score(model: ToxicityModel) -> Column:
     matcher = Matcher(model.weights, model.exceptions)
-    density = per_text(lambda text: matcher.density(fold(text)), "double")(whole_text())
-    return 1 / (1 + F.exp(-model.intercept - model.slope * F.sqrt(density)))
+    matched = per_text(lambda text: matcher.weigh(fold(text)), _MATCHED)(whole_text())
+    log_odds = sum(feature * factor for feature, factor in zip(_features(matched), model.coefficients))
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _features(matched: Column) -> list[Column]:
+    density = matched["weight"] / (matched["words"] + _LENGTH_PRIOR)
+    return [F.lit(1.0), F.sqrt(density), F.least(matched["weight"], F.lit(_CONVINCING_WEIGHT))]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """(folded, toxic, half) for the distinct texts of the sample."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = materialize(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "sample")
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**48)) / 2**48
+    # Thinning first keeps every task from sending its own `most` rows to the one that cuts.
+    thinned = verdicts.where(lot * known.count() < 2 * most)
+    sample = materialize(thinned.orderBy(lot, "doc_id").limit(most), "sample")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
     half = (F.crc32(content_key(F.col("text"))) % 2).cast("int")
@@ -132,45 +153,53 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _holders(batches: Batches) -> Batches:
-    """How many texts of each half hold each word, and how many of those are toxic."""
+    """For each word and half: its holders, the toxic ones, and a bitmap of the words before it in those."""
     for batch in small_batches(batches, "folded"):
         words = split_words(batch["folded"])
         text = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
-        pairs = pa.array(words.codes.astype(np.int64) * len(batch) + text).unique().to_numpy()
-        code, text = np.divmod(pairs, len(batch))
-        cell = 2 * code + batch["half"].to_numpy()[text]
-        holders = np.bincount(cell)
-        toxic = np.bincount(cell[batch["toxic"].to_numpy(zero_copy_only=False)[text]], minlength=len(holders))
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        cell, cells = 2 * words.codes.astype(np.int64) + batch["half"].to_numpy()[text], 2 * len(words.distinct)
+
+        hashes = np.fromiter(map(zlib.crc32, words.distinct.cast(pa.binary()).to_pylist()), np.int64)
+        contexts, in_toxic = np.zeros(cells, np.int64), np.flatnonzero(is_toxic[text])
+        has_before = in_toxic > words.bounds[text[in_toxic]]
+        np.bitwise_or.at(contexts, cell[in_toxic], 1 << has_before * hashes[words.codes[in_toxic - 1]] % 64)
+
+        cell, text = np.divmod(pa.array(cell * len(batch) + text).unique().to_numpy(), len(batch))
+        holders, toxic = (np.bincount(held, minlength=cells) for held in (cell, cell[is_toxic[text]]))
         seen = np.flatnonzero(holders)
-        word, half = words.distinct.take(seen // 2), (seen % 2).astype(np.int32)
-        yield pa.record_batch({"word": word, "half": half, "toxic": toxic[seen], "holders": holders[seen]})
+        columns = [words.distinct.take(seen // 2), seen % 2, holders[seen], toxic[seen], contexts[seen]]
+        yield pa.record_batch(columns, ["word", "half", "holders", "toxic", "contexts"])
 
 
 def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("toxic", "holders")]
+    return [F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"), F.bit_or("contexts").alias("contexts")]
 
 
 def _marking_words(counts: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
-    """The words whose holders are toxic far more often than chance explains, and their weights."""
+    """The words whose holders are toxic far more often than chance explains, and their weights.
+
+    A word must also occur in varied contexts. Otherwise it only belongs to a much-copied toxic text.
+    """
     toxic, holders = F.col("toxic"), F.col("holders")
     clean = holders - toxic
     evidence = toxic * F.log(toxic / holders / toxic_share) + F.zeroifnull(
         clean * F.log(clean / holders / (1 - toxic_share))
     )
-    marking = counts.where((toxic / holders >= (1 + toxic_share) / 2) & (evidence >= _LEAST_EVIDENCE))
+    is_varied = 2 * F.bit_count("contexts") > F.least(toxic, F.lit(_MANY_CONTEXTS))
+    is_telling = (toxic / holders >= (1 + toxic_share) / 2) & (evidence >= _LEAST_EVIDENCE)
+    marking = counts.where(is_telling & is_varied)
     best = marking.orderBy(evidence.desc(), "word").limit(most)
     return dict(best.select("word", toxic / (holders + _PRIOR_CLEAN)).collect())
 
 
-def _calibrate(density: np.ndarray, toxic: np.ndarray, start: ToxicityModel) -> tuple[float, float]:
-    """Logistic regression by Newton's method, drawn weakly towards the start's parameters."""
-    features = np.column_stack([np.ones_like(density), np.sqrt(density)])
-    prior = np.array([start.intercept, start.slope])
+def _calibrate(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression by Newton's method, drawn weakly towards the `prior` coefficients."""
     pull = 1 / np.maximum(prior**2, 1)
-    fitted = np.zeros(2)
+    fitted = np.zeros(len(prior))
     for _ in range(30):
         predicted = (1 + np.tanh(features @ fitted / 2)) / 2
         gradient = features.T @ (predicted - toxic) + pull * (fitted - prior)
         curvature = (features.T * predicted * (1 - predicted)) @ features + np.diag(pull)
         fitted -= np.linalg.solve(curvature, gradient)
-    return float(fitted[0]), float(fitted[1])
+    return tuple(fitted.tolist())

@@ -45,7 +45,7 @@ def test_folding(text, folded):
 )
 def test_whole_words_count_unless_a_longer_phrase_covers_them(text, weight):
     matcher = Matcher({"rat": 1, "Dirty rat": 5}, ["lab rat", "rat race"])
-    assert matcher.density(text) == weight / (len(text.split(" ")) + 100)
+    assert matcher.weigh(text) == (weight, len(text.split()))
 
 
 def test_length_dilutes_and_odd_rows_are_clean(spark):
