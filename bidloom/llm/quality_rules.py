@@ -5,7 +5,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import compress, islice
+from itertools import compress, islice, pairwise, starmap
+from operator import eq
 from typing import Any
 
 import numpy as np
@@ -95,6 +96,11 @@ def repeated_lines(document: Document) -> bool:
     return 100 * document[n_dup_lines] > 30 * len(document[lines])
 
 
+def stuttering(document: Document) -> bool:
+    """More than 30% of the words repeat the word before them."""
+    return 100 * sum(starmap(eq, pairwise(document[words]))) > 30 * document[n_words]
+
+
 def too_many_symbols(document: Document) -> bool:
     """More than one symbol in ten words."""
     return 10 * document[n_symbols] > document[n_words]
@@ -124,6 +130,7 @@ STANDARD_RULES = (
     too_few_words,
     repeated_passages,
     repeated_lines,
+    stuttering,
     too_many_symbols,
     odd_word_length,
     shouting,

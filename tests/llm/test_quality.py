@@ -41,6 +41,7 @@ def test_each_rule_catches_its_junk_and_the_order_changes_no_verdict(spark):
         "too_few_words": None,
         "repeated_passages": f"{good} {good}",
         "repeated_lines": "".join(f"{word} again\nmenu\n" for word in good.split()),
+        "stuttering": " ".join(f"{word} {word}" for word in good.split()),
         "too_many_symbols": good.replace(" ", " | "),
         "odd_word_length": " ".join(good),
         "shouting": good.upper(),
