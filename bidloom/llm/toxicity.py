@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.batches import Batches, per_text, small_batches, split_words
+from bidloom.llm.batches import Batches, Words, per_text, small_batches, split_words
 from bidloom.llm.columns import content_key, whole_text
 from bidloom.llm.lexicon import Matcher, fold
 from bidloom.storage.scratch import materialize
@@ -153,17 +153,15 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _holders(batches: Batches) -> Batches:
-    """For each word and half: its holders, the toxic ones, and a bitmap of the words before it in those."""
+    """For each word and half: its holders, the toxic ones, and a bitmap of its contexts in those."""
     for batch in small_batches(batches, "folded"):
         words = split_words(batch["folded"])
         text = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         cell, cells = 2 * words.codes.astype(np.int64) + batch["half"].to_numpy()[text], 2 * len(words.distinct)
 
-        hashes = np.fromiter(map(zlib.crc32, words.distinct.cast(pa.binary()).to_pylist()), np.int64)
         contexts, in_toxic = np.zeros(cells, np.int64), np.flatnonzero(is_toxic[text])
-        has_before = in_toxic > words.bounds[text[in_toxic]]
-        np.bitwise_or.at(contexts, cell[in_toxic], 1 << has_before * hashes[words.codes[in_toxic - 1]] % 64)
+        np.bitwise_or.at(contexts, cell[in_toxic], _context_bits(words, in_toxic, text[in_toxic]))
 
         cell, text = np.divmod(pa.array(cell * len(batch) + text).unique().to_numpy(), len(batch))
         holders, toxic = (np.bincount(held, minlength=cells) for held in (cell, cell[is_toxic[text]]))
@@ -172,6 +170,14 @@ def _holders(batches: Batches) -> Batches:
         yield pa.record_batch(columns, ["word", "half", "holders", "toxic", "contexts"])
 
 
+def _context_bits(words: Words, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """One of 64 bits for the word at each place, chosen by the words on either side of it."""
+    hashes = np.fromiter(map(zlib.crc32, words.distinct.cast(pa.binary()).to_pylist()), np.int64)
+    before = hashes[words.codes.take(places - 1, mode="clip")] * (places > words.bounds[texts])
+    after = hashes[words.codes.take(places + 1, mode="clip")] * (places + 1 < words.bounds[texts + 1])
+    return 1 << (before + after // 64) % 64
+
+
 def _sums() -> list[Column]:
     return [F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"), F.bit_or("contexts").alias("contexts")]
 
