@@ -7,12 +7,13 @@ a `filedesc:` address, gives the version, which decides the fields of all header
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import suppress
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+from bidloom.llm.archive_stream import open_archive, read_declared
+
 # Addresses and media types of real crawls contain spaces, so fields are told apart by their form.
 _SHARED_FIELDS = rb"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{12,14}) (?P<media_type>.*?) "
 _HEADER_LINES = {
@@ -21,8 +22,6 @@ _HEADER_LINES = {
     b"2": re.compile(_SHARED_FIELDS + rb"\S+ \S+ \S+ \d+ \S+ (?P<length>\d{1,18})\r?\n"),
 }
 _LONGEST_HEADER_LINE = 2**20
-_GZIP_MAGIC = b"\x1f\x8b"
-_GZIP_STEP = 2**14
 
 
 class ArcRecord(NamedTuple):
@@ -43,43 +42,28 @@ def arc_records(content: bytes) -> Iterator[ArcRecord]:
     Lines where a header is due but none stands are kept as a damaged record, up to the next header.
     A record that the file's end cuts short is `truncated`.
     """
-    data = decompressed(content)
-    header_line, position, damaged_from = _HEADER_LINES[b"1"], 0, 0
-    while position < len(data):
-        line_end = data.find(b"\n", position) + 1 or len(data)
-        if data.startswith(b"filedesc:", position):
-            header_line = _HEADER_LINES.get(data[line_end : line_end + 1], header_line)
-        header = line_end - position <= _LONGEST_HEADER_LINE and header_line.fullmatch(data, position, line_end)
-        if not header:
-            position = line_end
-            continue
-        yield from _damage(data, damaged_from, position)
-        url, ip, date, media_type, length = (field.decode(errors="replace") for field in header.groups())
-        end = line_end + int(length)
-        yield ArcRecord(position, data[line_end:end], url, ip, _time(date), media_type, end > len(data))
-        position = damaged_from = end
-    yield from _damage(data, damaged_from, len(data))
-
-
-def decompressed(content: bytes) -> bytes:
-    """The content of all gzip members in a row. Bytes that are no gzip data stay as they are."""
-    return b"".join(_members(memoryview(content)))
-
-
-def _members(rest: memoryview) -> Iterable[bytes]:
-    with suppress(zlib.error):
-        while rest[:2] == _GZIP_MAGIC:
-            member = zlib.decompressobj(wbits=zlib.MAX_WBITS | 16)
-            while rest and not member.eof:
-                step = rest[:_GZIP_STEP]
-                yield member.decompress(step)
-                rest = rest[len(step) - len(member.unused_data) :]
-    yield rest
-
-
-def _damage(data: bytes, start: int, end: int) -> Iterator[ArcRecord]:
-    if data[start:end].strip():
-        yield ArcRecord(start, data[start:end])
+    stream, header_line = open_archive(content), _HEADER_LINES[b"1"]
+    position, skipped = 0, bytearray()
+    while line := stream.readline(_LONGEST_HEADER_LINE):
+        block = b""
+        if line.startswith(b"filedesc:"):
+            block = stream.read(1)
+            header_line = _HEADER_LINES.get(block, header_line)
+        if header := header_line.fullmatch(line):
+            yield from _damage(skipped, position)
+            skipped.clear()
+            url, ip, date, media_type, length = (field.decode(errors="replace") for field in header.groups())
+            block += read_declared(stream, int(length) - len(block))
+            yield ArcRecord(position, block, url, ip, _time(date), media_type, len(block) < int(length))
+        else:
+            skipped += line + block
+        position += len(line) + len(block)
+    yield from _damage(skipped, position)
+
+
+def _damage(skipped: bytearray, end: int) -> Iterator[ArcRecord]:
+    if skipped.strip():
+        yield ArcRecord(end - len(skipped), bytes(skipped))
 
 
 def _time(digits: str) -> datetime | None:

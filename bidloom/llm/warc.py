@@ -2,7 +2,7 @@
 
 Python only finds the records in a file and compresses them. Identifiers, timestamps, types, digests
 and headers are built-in expressions, and repeated payloads are found across all files by their
-digests. A file is parsed by one task, so it must fit in its memory; ARC files are 100 MB by custom.
+digests. A task holds one file as it is stored, which for ARC is 100 MB by custom, and streams it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import gzip
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from bidloom.llm.arc import arc_records, decompressed
+from bidloom.llm.arc import arc_records
+from bidloom.llm.archive_stream import open_archive, read_declared
 from bidloom.llm.batches import Batches, per_text
 from bidloom.operators.joins import lookup
 from bidloom.storage.filesystem import FileSystem
@@ -28,8 +29,8 @@ from bidloom.storage.scratch import materialize
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _HTTP_HEAD = re.compile(rb"HTTP/.*?\r?\n\r?\n", re.DOTALL)
-_WARC_HEAD = re.compile(rb"\s*WARC/1\.[01]\r\n(.*?)\r\n\r\n", re.DOTALL)
 _RECORDS_PER_BATCH = 512
+_RECORDS_PER_FILE = 10_000
 
 
 def read_arc(files: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def convert_arc(
     serialised = records.join(revisits, "record_id", "left").select(_serialise().alias("record"))
     # The text writer ends each value with a separator, which here is the member's own last byte.
     members = serialised.select(per_text(_gzip_member_but_last_byte, "binary")("record").cast("string"))
-    members.write.text(output, lineSep="\0")
+    members.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(output, lineSep="\0")
     folder = FileSystem(files.sparkSession, output)
     for name in folder.names(output):
         if name.endswith(".txt"):
@@ -86,14 +87,15 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def rows(content: bytes) -> Iterator[tuple]:
-        data, position = decompressed(content), 0
-        while head := _WARC_HEAD.match(data, position):
-            fields = (line.partition(":") for line in head[1].decode(errors="replace").split("\r\n"))
-            headers = {name.lower(): value.strip() for name, _, value in fields}
-            position = head.end() + int(headers["content-length"])
-            yield headers, *_split_http(data[head.end() : position])
-        if position > len(data) or data[position:].strip():
-            raise ValueError(f"malformed WARC data near byte {position}")
+        stream = open_archive(content)
+        for first_line in filter(bytes.strip, stream):
+            lines = (line.decode(errors="replace").partition(":") for line in takewhile(bytes.strip, stream))
+            headers = {name.lower(): value.strip() for name, _, value in lines}
+            length = int(headers.get("content-length", -1))
+            block = read_declared(stream, length)
+            if not first_line.startswith(b"WARC/") or len(block) != length:
+                raise ValueError(f"malformed WARC record {headers.get('warc-record-id')}")
+            yield headers, *_split_http(block)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     return _parse_files(files, rows, "headers map<string, string>")

@@ -49,6 +49,14 @@ def test_header_lines_of_both_versions_and_declared_lengths(version, pack):
     assert (second.url, second.block) == ("dns:a.example", b"")
 
 
+def test_a_corrupt_gzip_member_and_an_absurd_length_lose_no_other_record():
+    good = [gzip.compress(part) for part in (description(1), record("a:1", b"one"), record("a:2", b"two"))]
+    absurd = gzip.compress(b"a:3 - 19961104142103 no-type 99999999999999999\nrest")
+    found = list(arc_records(good[0] + good[1][:10] + b"\xff" * 9 + good[2] + absurd))
+    assert [(one.url, one.truncated) for one in found[1:]] == [(None, False), ("a:2", False), ("a:3", True)]
+    assert [one.block for one in found[2:]] == [b"two", b"rest"]
+
+
 def test_types_identifiers_dates_and_digests(spark, tmp_path):
     parts = [
         description(1),
