@@ -8,9 +8,9 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _new_path(_scope_folder.get() or _shared_folder(spark), label)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch table, which lasts until its scope or the process ends.
 
     This cuts their lineage. Unlike a checkpoint, a Parquet table is compressed, can be read column
@@ -43,10 +43,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = _new_path(_scope_folder.get() or _process_folder(spark), label)
     with _releasing_shuffles(spark):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` the rows that `build` gives, and remove all scratch tables made on the way."""
+    outer = copy_context()
+    with scratch_scope(spark):
+        return outer.run(materialize, build(), label)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the scratch tables made inside the block in a new folder, and remove it at the end.
