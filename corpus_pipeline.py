@@ -7,6 +7,9 @@ included. No rows give no rows, and texts of any length are processed in full.
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from bidloom.llm.pii import redact_personal_data
 from bidloom.llm.queries import pack_documents, read_table, toxicity_model
 from bidloom.llm.toxicity import drop_toxic
 from bidloom.operators.execution import spread
-from bidloom.storage.scratch import materialize
+from bidloom.session import build_session
+from bidloom.sinks.files import require_absent
+from bidloom.storage.scratch import materialize_alone, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +68,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    require_absent(spark, options.output)
+    with scratch_scope(spark):
+        run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
