@@ -17,7 +17,8 @@ def open_archive(content: bytes) -> io.BufferedReader:
     Bytes that can't be decompressed come through as they are, on lines of their own, and reading goes
     on with the next member.
     """
-    return io.BufferedReader(_Chunks(_members(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content))
+    is_gzip = content.startswith(_GZIP_MAGIC)
+    return io.BufferedReader(_Chunks(_members(content)) if is_gzip else io.BytesIO(content))
 
 
 def read_declared(stream: io.BufferedReader, length: int) -> bytes:

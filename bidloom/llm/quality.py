@@ -23,7 +23,9 @@ Rule = Callable[[Document], bool]
 Measure = Callable[[Document], int]
 
 
-def order_rules(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, sample_rows: int = 5000) -> list[Rule]:
+def order_rules(
+    docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, sample_rows: int = 5000
+) -> list[Rule]:
     """The rules by falling rejections per unit of cost, as seen on about `sample_rows` random rows.
 
     Each rule is timed on its own. Each next one is judged on the sampled documents that the earlier
@@ -40,7 +42,8 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, sample_
         return verdicts, costs
 
     sample = docs.sample(min(1.0, sample_rows / max(1, docs.count())), seed=0)
-    trials = sample.select(per_text(trial, "rejects array<boolean>, cost array<long>")(whole_text()).alias("trial"))
+    tried = per_text(trial, "rejects array<boolean>, cost array<long>")(whole_text())
+    trials = sample.select(tried.alias("trial"))
     costs = F.array(*[F.sum(F.col("trial.cost")[number]) for number in range(len(rules))])
     outcomes = trials.groupBy("trial.rejects").agg(F.count("*").alias("rows"), costs.alias("cost")).collect()
 

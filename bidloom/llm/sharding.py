@@ -157,17 +157,22 @@ def _weighted_cuts(points: DataFrame, searches: dict[int, tuple], nodes: int) ->
     """
     cuts = {}
     while searches:
-        searched = points.withColumn("search", _per_node([searches.get(n) for n in range(nodes)], "array<long>"))
+        search = _per_node([searches.get(node) for node in range(nodes)], "array<long>")
+        searched = points.withColumn("search", search)
         bins = (
             searched.selectExpr("*", "search[0] AS low", "search[1] AS high", "search[2] AS goal")
             .where("position BETWEEN low AND high")
             .groupBy("node", "goal", F.expr(f"(position - low) DIV ((high - low) DIV {_BINS} + 1)"))
-            .agg(F.min("position").alias("low"), F.max("position").alias("high"), F.sum("size").alias("weight"))
+            .agg(
+                F.min("position").alias("low"),
+                F.max("position").alias("high"),
+                F.sum("size").alias("weight"),
+            )
             .withColumn("reached", F.sum("weight").over(Window.partitionBy("node").orderBy("low")))
         )
         hits = bins.where("greatest(goal, 1) BETWEEN reached - weight + 1 AND reached")
         searches = {}
-        for hit in hits.selectExpr("node", "low", "high", "weight", "goal - reached + weight AS goal").collect():
+        for hit in hits.withColumn("goal", F.expr("goal - reached + weight")).collect():
             if hit.low < hit.high:
                 searches[hit.node] = (hit.low, hit.high, hit.goal)
             else:

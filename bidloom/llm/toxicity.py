@@ -119,7 +119,7 @@ def learn_toxicity(
 
     from_other_half = [Matcher(lexicon(1), start.exceptions), Matcher(lexicon(0), start.exceptions)]
     matched = per_text(lambda folded, half: from_other_half[half].weigh(folded), _MATCHED)("folded", "half")
-    features = examples.select(matched.alias("matched"), "toxic").select(*_features(F.col("matched")), "toxic")
+    features = examples.select(*_features(matched), "toxic")
     *columns, toxic = (column.to_numpy() for column in features.toArrow().columns)
     coefficients = _calibrate(np.column_stack(columns), toxic, np.array(start.coefficients))
     return replace(start, weights=lexicon(0, 1), coefficients=coefficients)
@@ -158,7 +158,8 @@ def _holders(batches: Batches) -> Batches:
         words = split_words(batch["folded"])
         text = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        cell, cells = 2 * words.codes.astype(np.int64) + batch["half"].to_numpy()[text], 2 * len(words.distinct)
+        cells = 2 * len(words.distinct)
+        cell = 2 * words.codes.astype(np.int64) + batch["half"].to_numpy()[text]
 
         contexts, in_toxic = np.zeros(cells, np.int64), np.flatnonzero(is_toxic[text])
         np.bitwise_or.at(contexts, cell[in_toxic], _context_bits(words, in_toxic, text[in_toxic]))
@@ -179,7 +180,8 @@ def _context_bits(words: Words, places: np.ndarray, texts: np.ndarray) -> np.nda
 
 
 def _sums() -> list[Column]:
-    return [F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"), F.bit_or("contexts").alias("contexts")]
+    sums = [F.sum(name).alias(name) for name in ("holders", "toxic")]
+    return [*sums, F.bit_or("contexts").alias("contexts")]
 
 
 def _marking_words(counts: DataFrame, toxic_share: float, most: int) -> dict[str, float]:

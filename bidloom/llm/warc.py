@@ -141,7 +141,8 @@ def _parse_files(files: DataFrame, rows: Callable[[bytes], Iterable[tuple]], fie
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 for part in batched(rows(content.as_py() or b""), _RECORDS_PER_BATCH):
-                    yield pa.RecordBatch.from_struct_array(pa.array([(path, *row) for row in part], record_type))
+                    records = pa.array([(path, *row) for row in part], record_type)
+                    yield pa.RecordBatch.from_struct_array(records)
 
     return files.select("path", "content").mapInArrow(parse, schema)
 
@@ -171,7 +172,8 @@ def _as_warc(records: DataFrame, precedence: Column) -> DataFrame:
 def _revisits(records: DataFrame, least_bytes: int) -> DataFrame:
     """(record_id, original) for the responses whose payload is stored with another one."""
     original = F.struct(F.col("precedence").isNull().alias("last"), "precedence", "record_id", "url", "date")
-    eligible = records.where(f"record_type = 'response' AND NOT truncated AND length(payload) >= {least_bytes}")
+    whole = records.where("record_type = 'response' AND NOT truncated")
+    eligible = whole.where(F.length("payload") >= least_bytes)
     index = materialize(eligible.select("record_id", "payload_digest", original.alias("original")), "digests")
     groups = index.groupBy("payload_digest").agg(F.min("original").alias("original"), F.count("*").alias("n"))
     originals = materialize(groups.where("n > 1").drop("n"), "originals")
@@ -206,7 +208,8 @@ def _serialise() -> Column:
     }
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
     blank_line = F.lit(b"\r\n\r\n")
-    return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).cast("binary"), blank_line, block, blank_line)
+    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).cast("binary")
+    return F.concat(head, blank_line, block, blank_line)
 
 
 def _as_uri(column: str) -> Column:

@@ -70,7 +70,9 @@ def test_only_the_contaminated_row_of_a_repeated_id_is_dropped(spark):
 
 
 def test_no_items_and_no_documents(spark):
-    assert_rows(find_contamination(documents(spark, [(1, "a")]), benchmark(spark, [])), [(1, False, 0, None, 0.0)])
+    assert_rows(
+        find_contamination(documents(spark, [(1, "a")]), benchmark(spark, [])), [(1, False, 0, None, 0.0)]
+    )
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()
 
 

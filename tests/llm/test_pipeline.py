@@ -15,7 +15,8 @@ def data_folder(spark, folder, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, toxic int", []).write.parquet(f"{folder}/labels.parquet")
-    frame(spark, "item_id long, text string", [(1, prose(77, 30))]).write.parquet(f"{folder}/benchmark.parquet")
+    items = frame(spark, "item_id long, text string", [(1, prose(77, 30))])
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

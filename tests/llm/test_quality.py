@@ -89,7 +89,9 @@ def test_no_rows(spark):
 def test_the_query_matches_brute_force_and_the_labels(spark, data_dir, sample_rows):
     verdicts = queries.quality_verdicts(spark, data_dir)
     expected = [(doc_id, *measured(text)) for doc_id, text in sample_rows]
-    assert_rows(verdicts.drop("kept"), [(*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in expected])
+    assert_rows(
+        verdicts.drop("kept"), [(*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in expected]
+    )
     assert verdicts.where("kept AND base_failed").isEmpty()
     labelled = verdicts.where("NOT base_failed").join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     kept_share = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())

@@ -35,7 +35,9 @@ def brute_force(rows, size):
 def test_buckets_sort_and_separate_suffixes_to_the_exact_depth(text, depth):
     data = text.encode()
     buckets = SuffixBuckets(data, depth)
-    whole = [(data[at : at + depth], buckets.pointers[at]) for at in buckets.suffixes if at + depth <= len(data)]
+    whole = [
+        (data[at : at + depth], buckets.pointers[at]) for at in buckets.suffixes if at + depth <= len(data)
+    ]
     assert whole == sorted(whole)
     assert len(set(whole)) == len({prefix for prefix, _ in whole}) == len({pointer for _, pointer in whole})
 

@@ -42,7 +42,9 @@ def test_a_hot_source_and_a_hot_text_are_split_while_small_groups_stay_whole(spa
         (n, "hot text" if n % 3 == 0 else f"text {n // 6}", "hot" if n % 2 else f"s{random.randrange(9)}")
         for n in range(12_000)
     ]
-    found = assign_shards(frame(spark, "doc_id long, text string, source string", rows), ["source"], 5).collect()
+    found = assign_shards(
+        frame(spark, "doc_id long, text string, source string", rows), ["source"], 5
+    ).collect()
     sizes = shard_bytes(found, 5)
     assert max(sizes) - min(sizes) <= 2 * 4 * 17
     homes = defaultdict(set)
@@ -53,12 +55,16 @@ def test_a_hot_source_and_a_hot_text_are_split_while_small_groups_stay_whole(spa
 
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     odd_numbers = F.array(*map(F.lit, [None, math.nan, math.inf, -1e308, 1e308]))
-    docs = documents(spark, odd_rows()).withColumn("rank", F.get(odd_numbers, (F.col("doc_id") % 5).cast("int")))
+    docs = documents(spark, odd_rows()).withColumn(
+        "rank", F.get(odd_numbers, (F.col("doc_id") % 5).cast("int"))
+    )
     assignment = assign_shards(docs, ["rank", "size"], 3)
     found = assignment.collect()
     shard_bytes(found, 3)
     texts = [(doc_id, (text or "").encode()) for doc_id, text in odd_rows()]
-    assert_rows([row[1:4] for row in found], [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in texts])
+    assert_rows(
+        [row[1:4] for row in found], [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in texts]
+    )
     write_shards(docs, assignment, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert_rows(written.select("doc_id", "shard"), [(row.doc_id, row.shard) for row in found])

@@ -50,7 +50,9 @@ def test_whole_words_count_unless_a_longer_phrase_covers_them(text, weight):
 
 def test_length_dilutes_and_odd_rows_are_clean(spark):
     insults = "You id10t, you m0ron."
-    docs = documents(spark, [(1, insults), (2, insults + prose(2, 3000)), (3, "A knee-jerk reply."), *odd_rows()])
+    docs = documents(
+        spark, [(1, insults), (2, insults + prose(2, 3000)), (3, "A knee-jerk reply."), *odd_rows()]
+    )
     scores = score_toxicity(docs, ToxicityModel()).collect()
     assert len(scores) == 3 + len(odd_rows()) and all(0 <= row.score <= 1 for row in scores)
     assert [row.doc_id for row in scores if row.score >= 0.5] == [1]

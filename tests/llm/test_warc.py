@@ -16,7 +16,7 @@ from tests.compare import assert_rows
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 # A payload that looks like the start of other records, and isn't UTF-8.
-TRICKY = b"\nhttp://fake.example/ 1.1.1.1 19990101000000 text/html 3\n\r\n\r\nWARC/1.1\r\n" + bytes(range(256))
+TRICKY = b"\nhttp://a.example/ 1.1.1.1 19990101000000 text/html 3\n\r\n\r\nWARC/1.1\r\n" + bytes(range(256))
 
 
 def record(url, block, version=1, date="19961104142103", media_type="text/html"):
@@ -25,7 +25,9 @@ def record(url, block, version=1, date="19961104142103", media_type="text/html")
 
 
 def description(version):
-    return record("filedesc://old.arc", f"{version} 0 Crawler\nURL ...\n".encode(), version, media_type="text/plain")
+    return record(
+        "filedesc://old.arc", f"{version} 0 Crawler\nURL ...\n".encode(), version, media_type="text/plain"
+    )
 
 
 def sha256(data):
@@ -44,8 +46,9 @@ def test_header_lines_of_both_versions_and_declared_lengths(version, pack):
     spaced = record("http://a.example/a b", TRICKY, version, "199611041421", "text/html; charset=x")
     content = b"".join(map(pack, [description(version), spaced, record("dns:a.example", b"", version)]))
     _, first, second = arc_records(content)
-    assert (first.url, first.media_type, first.block) == ("http://a.example/a b", "text/html; charset=x", TRICKY)
-    assert (first.offset, first.captured_at.isoformat()) == (len(description(version)), "1996-11-04T14:21:00+00:00")
+    assert (first.url, first.media_type) == ("http://a.example/a b", "text/html; charset=x")
+    assert (first.offset, first.block) == (len(description(version)), TRICKY)
+    assert first.captured_at.isoformat() == "1996-11-04T14:21:00+00:00"
     assert (second.url, second.block) == ("dns:a.example", b"")
 
 
@@ -73,7 +76,9 @@ def test_types_identifiers_dates_and_digests(spark, tmp_path):
     assert not by_id
     kinds = ["warcinfo", "response", "resource", "metadata", "warcinfo", "response"]
     assert [row.headers["warc-type"] for row in rows] == kinds
-    assert all(row.headers["warc-block-digest"] == f"sha256:{sha256(row.http_head + row.payload)}" for row in rows)
+    assert all(
+        row.headers["warc-block-digest"] == f"sha256:{sha256(row.http_head + row.payload)}" for row in rows
+    )
     assert rows[1].payload == TRICKY
     assert rows[1].headers.items() >= {
         ("warc-date", "1996-11-04T14:21:03Z"),
@@ -82,7 +87,7 @@ def test_types_identifiers_dates_and_digests(spark, tmp_path):
         ("warc-payload-digest", f"sha256:{sha256(TRICKY)}"),
         ("content-type", "application/http; msgtype=response"),
     }
-    assert (rows[2].headers["warc-date"], rows[2].headers["content-type"]) == ("1970-01-01T00:00:00Z", "text/dns")
+    assert rows[2].headers.items() >= {("warc-date", "1970-01-01T00:00:00Z"), ("content-type", "text/dns")}
     assert (rows[5].payload, rows[5].headers["warc-truncated"]) == (b"cut", "unspecified")
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "warc").glob("*.warc.gz"))
     assert plain.startswith(b"WARC/1.1\r\nWARC-Type: ") and plain.endswith(b"\r\n\r\n")
@@ -92,13 +97,19 @@ def test_the_earliest_capture_of_a_large_payload_is_revisited(spark, tmp_path, n
     large, small, huge = b"x" * 100, b"y" * 99, b"z" * 2**24
     captures = [("late", large, 2001), ("early", large, 1999), ("later", large, 2002)]
     captures += [("small1", small, 1999), ("small2", small, 2000), ("empty", b"", 2000), ("huge", huge, 2000)]
-    files = [(url, description(1) + record(url, HEAD + body, date=f"{year}0101000000")) for url, body, year in captures]
+    files = [
+        (url, description(1) + record(url, HEAD + body, date=f"{year}0101000000"))
+        for url, body, year in captures
+    ]
+    kinds = dict.fromkeys(["late", "later"], ("revisit", "early"))
     found = list_captures(converted(spark, tmp_path, [*files, files[0]]), F.col("headers")["warc-target-uri"])
     expected = [
-        (url, *(("revisit", "early") if url.startswith("late") else ("response", None)), len(body), sha256(body))
+        (url, *kinds.get(url, ("response", None)), len(body), sha256(body))
         for url, body, _ in [*captures, captures[0]]
     ]
-    assert_rows(found.select("label", "record_type", "refers_to", "payload_bytes", "payload_digest"), expected)
+    assert_rows(
+        found.select("label", "record_type", "refers_to", "payload_bytes", "payload_digest"), expected
+    )
 
 
 def test_no_files(spark, tmp_path):
