@@ -65,7 +65,17 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bidloom", description="Jobs over mobile ad logs.")
     commands = parser.add_subparsers(required=True, metavar="command")
     jobs = public_functions(
-        ingest, dictionaries, reports, profiles, audiences, campaigns, models, incremental, privacy, nightly, streams
+        ingest,
+        dictionaries,
+        reports,
+        profiles,
+        audiences,
+        campaigns,
+        models,
+        incremental,
+        privacy,
+        nightly,
+        streams,
     )
     for name, job in {**jobs, "query": query}.items():
         text = inspect.getdoc(job)

@@ -39,19 +39,23 @@ def identity_opt_out(
     identities, profiles = Store(spark, identity_store), Store(spark, profile_store)
     with scratch_scope(spark):
         if initial_events and not identities.holds(GUARDED_IDENTITIES):
-            identities.commit(replace={GUARDED_IDENTITIES: guarded_identity_map(read_events(spark, initial_events))})
+            first_map = guarded_identity_map(read_events(spark, initial_events))
+            identities.commit(replace={GUARDED_IDENTITIES: first_map})
         if initial_profiles and not profiles.holds(PROFILE_DAYS):
             profiles.commit(replace={PROFILE_DAYS: read_stored(spark, initial_profiles, PROFILE_DAYS)})
         _erase_pending(identities, profiles)
-        asked, saved = spark.read.schema("identifier string").parquet(requests), identities.read(GUARDED_IDENTITIES)
+        asked = spark.read.schema("identifier string").parquet(requests)
+        saved = identities.read(GUARDED_IDENTITIES)
         erased = identifiers_to_erase(asked, saved, profiles.read(PROFILE_DAYS))
         remaining = saved.join(erased, "identifier", "left_anti")
         identities.commit(replace={GUARDED_IDENTITIES: remaining, PENDING_ERASURES: erased})
         _erase_pending(identities, profiles)
     left = identities.discard_own(GUARDED_IDENTITIES, PENDING_ERASURES) + profiles.discard_own(PROFILE_DAYS)
     if left:
-        logger.warning("purge these folders of earlier runs, which still hold erased data:\n%s", "\n".join(left))
-    mapped = identities.read(GUARDED_IDENTITIES).selectExpr("'identity_map'", "identifier", "date(NULL)", "component")
+        logger.warning("purge these older folders, which still hold erased data:\n%s", "\n".join(left))
+    mapped = identities.read(GUARDED_IDENTITIES).selectExpr(
+        "'identity_map'", "identifier", "date(NULL)", "component"
+    )
     stored = profiles.read(PROFILE_DAYS).selectExpr("'profiles'", "*")
     return mapped.union(stored).toDF("store", "identifier", "profile_day", "content")
 

@@ -59,7 +59,8 @@ def frequency_cap_excess(events: DataFrame, caps: Sequence[int] = (1, 2, 3)) ->
     """
     if not caps or min(caps) < 0:
         raise ValueError("give at least one cap, and none below 0")
-    shown = materialize(_priced_impressions(events).withColumn("row", F.monotonically_increasing_id()), "shown")
+    numbered = _priced_impressions(events).withColumn("row", F.monotonically_increasing_id())
+    shown = materialize(numbered, "shown")
     daily = Window.partitionBy("adorderid", "component", "day").orderBy("time", "spend", "row")
     firsts = shown.select("row", F.row_number().over(daily).alias("place")).where(f"place <= {max(caps)}")
     is_excess = F.col("place").isNull() | (F.col("place") > F.col("cap"))
@@ -126,5 +127,6 @@ def _priced_impressions(events: DataFrame) -> DataFrame:
     return (
         compute_once(shown, time=request_time())
         .where("time IS NOT NULL")
-        .selectExpr("adorderid", "component", "date(time) AS day", "time", f"coalesce(share, {own_spend}, 0) AS spend")
+        .withColumn("spend", F.expr(f"coalesce(share, {own_spend}, 0)"))
+        .selectExpr("adorderid", "component", "date(time) AS day", "time", "spend")
     )

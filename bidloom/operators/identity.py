@@ -91,13 +91,14 @@ def identity_changes(members: DataFrame, merges: DataFrame, events: DataFrame) -
     unknown = groups.toDF("identifier", "label").join(sighted, "identifier", "left_anti")
     given_up = renames.join(links.selectExpr("dst AS label"), "label", "left_semi")
     # Earlier merges into a label that is now given up move on with it, so no chain ever forms.
-    moved_on = lookup(merges.toDF("earlier", "label"), renames, "label", "inner").select("earlier", "component")
+    moved_on = lookup(merges.toDF("earlier", "label"), renames, "label", "inner").drop("label")
     return relabel(unknown, renames).toDF("identifier", "label"), given_up.union(moved_on)
 
 
 def relabel(members: DataFrame, merges: DataFrame) -> DataFrame:
     """The identity map of (identifier, label) rows, after some labels merged into another `component`."""
-    return lookup(members, merges, "label").selectExpr("identifier", "coalesce(component, label) AS component")
+    merged = lookup(members, merges, "label")
+    return merged.selectExpr("identifier", "coalesce(component, label) AS component")
 
 
 def latest_merges(entries: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def nearest_business_areas(events: DataFrame, areas: DataFrame, within_m: float
     logged = spots.groupBy("geohash").agg(F.sum("count").alias("events"))
     x, y = cell_indexes(F.col("geohash"))
     cells = materialize(logged.withColumns({"x": x, "y": y}), "cells")
-    listed = areas.where(is_cell(F.col("geohash")) & (F.col("business") != ""))
-    known = listed.select("geohash", "business", x, y).toDF("source_geohash", "business", "source_x", "source_y")
+    listed = areas.select("geohash", "business").where(is_cell(F.col("geohash")) & (F.col("business") != ""))
+    known = listed.withColumns({"source_x": x, "source_y": y}).withColumnRenamed("geohash", "source_geohash")
     known = materialize(known, "known")
 
     radii = [min(_FIRST_RADIUS_M, within_m)]

@@ -15,7 +15,8 @@ MISSING_NAMES = ("", "未知")
 def address_regions(events: DataFrame) -> DataFrame:
     """(ip, provincename, cityname) where more than half of an address's complete events agree."""
     votes = events.where(_is_complete() & (F.col("ip") != "")).groupBy("ip", *REGION).count()
-    leaders = votes.groupBy("ip").agg(F.max(F.struct("count", *REGION)).alias("top"), F.sum("count").alias("all"))
+    top = F.max(F.struct("count", *REGION)).alias("top")
+    leaders = votes.groupBy("ip").agg(top, F.sum("count").alias("all"))
     return leaders.where("2 * top.count > all").select("ip", "top.provincename", "top.cityname")
 
 
@@ -32,7 +33,8 @@ def backfill_regions(events: DataFrame, regions: DataFrame) -> DataFrame:
     repaired = lookup(events.where(~_is_complete()), listed, "ip").withColumns(
         {**names, "status": F.when(fills, "filled").otherwise("unknown")}
     )
-    return events.where(_is_complete()).withColumn("status", F.lit("logged")).unionByName(repaired.drop("listed"))
+    logged = events.where(_is_complete()).withColumn("status", F.lit("logged"))
+    return logged.unionByName(repaired.drop("listed"))
 
 
 def _is_missing(name: str) -> Column:

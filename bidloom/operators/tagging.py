@@ -127,7 +127,12 @@ def _entries(
     The cell is there in place of the area tags, and only if the area dictionary is large.
     """
     enriched = with_app_name(events, dictionaries.apps)
-    taggers = [tags.ad_slot_tagger(), tags.device_tagger(), tags.app_tagger(F.col("app")), tags.keyword_tagger()]
+    taggers = [
+        tags.ad_slot_tagger(),
+        tags.device_tagger(),
+        tags.app_tagger(F.col("app")),
+        tags.keyword_tagger(),
+    ]
     added, cell = None, F.lit(None)
     if extra_taggers:
         enriched = enriched.withColumn("added_tags", F.array_distinct(_together(extra_taggers)))
@@ -142,8 +147,10 @@ def _entries(
         # The built-in taggers have distinct prefixes, so only the caller's can repeat a tag.
         taggers, last_given = [added, F.array_except(_together(taggers), added)], last_given + F.size(added)
     everything = F.posexplode(F.concat(F.array(cell, *marks), _together(taggers))).alias("position", "tag")
-    rows = enriched.select(*map(filled, keys), last_given.alias("last_given"), everything).where("tag IS NOT NULL")
-    return _without_useless_keywords(rows, dictionaries.stop_words, F.expr("position <= last_given")).selectExpr(
+    rows = enriched.select(*map(filled, keys), last_given.alias("last_given"), everything)
+    is_given = F.expr("position <= last_given")
+    kept = _without_useless_keywords(rows.where("tag IS NOT NULL"), dictionaries.stop_words, is_given)
+    return kept.selectExpr(
         *keys, "tag", f"bigint(position > {len(marks)} OR position = 0) AS weight", "position = 0 AS is_cell"
     )
 

@@ -87,7 +87,8 @@ MEDIA_PLAN_BY_REACH_SQL = statement(
               reached / everyone AS share
        FROM choices
        NATURAL JOIN (SELECT provincename, appid, count(*) AS audience FROM unreached0 GROUP BY ALL)
-       NATURAL JOIN (SELECT provincename, count(DISTINCT component) AS everyone FROM unreached0 GROUP BY ALL)""",
+       NATURAL JOIN (SELECT provincename, count(DISTINCT component) AS everyone
+                     FROM unreached0 GROUP BY ALL)""",
     people_events=_PEOPLE_EVENTS,
     unreached0="""SELECT DISTINCT provincename, appid, component FROM people_events
                   WHERE requestmode = 1 AND processnode = 3 AND appid <> ''""",

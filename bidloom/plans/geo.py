@@ -117,7 +117,8 @@ NEAREST_BUSINESS_AREAS_SQL = statement(
               arg_min(metres, source) AS distance_m
        FROM logged_cells LEFT JOIN closest USING (geohash) GROUP BY ALL""",
     logged_cells="SELECT geohash, count(*) AS events FROM located_events GROUP BY ALL",
-    known_cells="FROM business_areas WHERE business <> '' AND regexp_full_match(geohash, '[0-9b-hjkmnp-z]{8}')",
+    known_cells="""FROM business_areas
+                   WHERE business <> '' AND regexp_full_match(geohash, '[0-9b-hjkmnp-z]{8}')""",
     closest=f"""
         FROM (SELECT a.geohash, b.geohash AS source, business AS names, 2 * 6371000 * asin(sqrt(
                          sin((a.north - b.north) / 2) ^ 2

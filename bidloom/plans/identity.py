@@ -80,7 +80,8 @@ IDENTITY_OPT_OUT_SQL = statement(
        FROM pieces WHERE user_id NOT IN (FROM erased) GROUP BY user_id, profile_day""",
     **_GUARDED_VIEWS,
     pieces="""
-        SELECT *, CASE WHEN regexp_matches(piece, ':0{1,9}$') THEN regexp_replace(piece, ':0+$', '') END AS other
+        SELECT *, CASE WHEN regexp_matches(piece, ':0{1,9}$')
+                       THEN regexp_replace(piece, ':0+$', '') END AS other
         FROM (SELECT user_id, profile_day, unnest(parts) AS piece, generate_subscripts(parts, 1) AS place
               FROM (SELECT *, string_split(tags, ',') AS parts FROM profile_days))""",
     both_links="""

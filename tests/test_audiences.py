@@ -100,7 +100,9 @@ def test_a_very_wide_owner_adds_no_shuffled_pairs_to_sharded_tiles(spark):
 def test_pruned_tiles_keep_each_items_best_partners(spark, items_per_band):
     chance = random.Random(6)
     baskets = [chance.sample([f"item{number}" for number in range(50)], 6) for _ in range(150)]
-    holdings = frame(spark, HOLDINGS, [(owner, item) for owner, basket in enumerate(baskets) for item in basket])
+    holdings = frame(
+        spark, HOLDINGS, [(owner, item) for owner, basket in enumerate(baskets) for item in basket]
+    )
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     kept = shared_owner_counts(holdings, 1, items_per_band, 300, best_partners=2).collect()
     found = {(row.item_a, row.item_b): row.shared for row in kept}

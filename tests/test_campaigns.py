@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 from datetime import date, datetime, timedelta
 
-import pytest
-
 from bidloom.models.inventory import SERIES, forecast_inventory
 from bidloom.operators import campaigns
 from bidloom.plans import estimates
@@ -86,12 +84,15 @@ def test_the_forecast_beats_repeating_last_week(spark, data_root):
     data = Dataset(spark, str(data_root / "sf0.1"))
     counts = exact(
         data,
-        """SELECT adplatformproviderid, adspacetype, date_trunc('hour', event_time) AS hour_start, count(*) AS n
+        """SELECT adplatformproviderid, adspacetype, date_trunc('hour', event_time) AS hour_start,
+                  count(*) AS n
            FROM timed_events WHERE requestmode = 1 AND processnode = 3 GROUP BY ALL""",
     )
     week_later = counts.assign(hour_start=counts.hour_start + timedelta(weeks=1))
     found = estimates.ad_inventory_forecast(spark, data.folder).toPandas()
-    actual, naive = (found.merge(n, "left", [*SERIES, "hour_start"]).n.fillna(0) for n in (counts, week_later))
+    actual, naive = (
+        found.merge(n, "left", [*SERIES, "hour_start"]).n.fillna(0) for n in (counts, week_later)
+    )
     assert (found.actual == actual).all()
     assert len(found) == 96 * len(counts[counts.hour_start < "2026-03-12"].groupby(SERIES))
     assert ((found.forecast - actual) ** 2).sum() <= 0.7 * ((naive - actual) ** 2).sum()

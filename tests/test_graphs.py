@@ -125,7 +125,9 @@ def test_common_friends_equal_set_intersections(spark, no_broadcast):
 
 
 def test_edges_lead_once_from_the_first_identifier_to_all(spark):
-    log = events(spark, {"mac": "m", "imei": "i"}, {"mac": "M", "imei": "I"}, {"mac": "m", "idfamd5": "d"}, {})
+    log = events(
+        spark, {"mac": "m", "imei": "i"}, {"mac": "M", "imei": "I"}, {"mac": "m", "idfamd5": "d"}, {}
+    )
     expected = [("IM:I", "IM:I"), ("IM:I", "MC:M"), ("MC:M", "MC:M"), ("MC:M", "DFM:D")]
     assert_rows(identity.identity_edges(log), expected)
 

@@ -129,7 +129,9 @@ def test_clusters_are_tight_and_their_centres_are_saved(spark, data, tmp_path):
 
 
 def test_every_keyword_of_a_large_vocabulary_has_its_own_dimension(spark):
-    profiles = spark.range(200_000).selectExpr("string(id) AS user_id", "concat('K', id) AS tag", "3L AS weight")
+    profiles = spark.range(200_000).selectExpr(
+        "string(id) AS user_id", "concat('K', id) AS tag", "3L AS weight"
+    )
     vectors = interests.interest_vectors(profiles).select(F.unwrap_udt("features").alias("vector"))
     assert vectors.where("vector.values = array(1D)").distinct().count() == 200_000
 
@@ -187,7 +189,9 @@ def test_heavier_churn_scores_higher_and_placeholders_flag_nobody(spark):
         return [{**fixed, "imei": f"{size}-{number}", "device": f"spoofed{number}"} for number in range(size)]
 
     zeros = [{"imei": "0" * 15, "mac": f"z{n}", "appid": "news"} for n in range(30)]
-    cloned = [{"imei": "35", "mac": f"c{n}", "appid": "news", "ip": str(n), "device": str(n % 4)} for n in range(30)]
+    cloned = [
+        {"imei": "35", "mac": f"c{n}", "appid": "news", "ip": str(n), "device": str(n % 4)} for n in range(30)
+    ]
     anonymous = [{"imei": "0" * 15, "requestdate": f"20260302{hour:02}0000"} for hour in range(24)]
     log = events(spark, *farm(5), *farm(6), *farm(200), *zeros, *cloned, *cloned[:1] * 99, *anonymous)
     scores = invalid_traffic.invalid_traffic_scores(log).toPandas().set_index("entity")

@@ -27,7 +27,9 @@ REMAINING = [
 @pytest.fixture
 def opt_out(spark, tmp_path):
     strangers = [{"imei": str(number), "mac": "gone-shared"} for number in range(6)]
-    log = write_events(tmp_path / "events.parquet", *strangers, {"imei": "gone", "idfa": "gone"}, {"mac": "gone"})
+    log = write_events(
+        tmp_path / "events.parquet", *strangers, {"imei": "gone", "idfa": "gone"}, {"mac": "gone"}
+    )
     days = [
         ("DF:GONE", MONDAY, "x:1,OU:GONE:0"),
         ("OU:GONE", TUESDAY, "MC:GONE:00"),
@@ -44,7 +46,8 @@ def opt_out(spark, tmp_path):
 
 def files_with_erased_data(tmp_path):
     files = (tmp_path / "stores").rglob("*.parquet")
-    return [file for file in files if "GONE" in str(pq.ParquetFile(file).read().to_pylist()).replace("GONE-SHARED:2", "")]
+    contents = {file: str(pq.ParquetFile(file).read().to_pylist()) for file in files}
+    return [file for file, text in contents.items() if "GONE" in text.replace("GONE-SHARED:2", "")]
 
 
 def test_links_chain_across_both_stores_but_not_through_a_placeholder(opt_out, tmp_path):

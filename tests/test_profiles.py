@@ -96,7 +96,8 @@ def test_added_taggers_neither_repeat_nor_lose_tags(spark, lookups, configure, b
 def test_kpis_per_tag(spark, lookups, configure, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     place = {"lat": RICH_EVENT["lat"], "long": RICH_EVENT["long"]}
-    log = events(spark, {**BID, **WIN, **IMPRESSION, **place, "device": "x"}, {**BID, **place}, {**CLICK, "device": "x"})
+    shown = {**BID, **WIN, **IMPRESSION, **place, "device": "x"}
+    log = events(spark, shown, {**BID, **place}, {**CLICK, "device": "x"})
     in_areas = (0, 0, 0, 2, 1, 1, 0, 2.0, 0.5, 0.5, 0.0)
     assert_rows(
         tagging.tag_kpis(log, lookups).where("tag NOT LIKE 'D0%'"),
@@ -136,8 +137,9 @@ def test_a_profile_of_over_a_million_tags_is_one_sorted_value(spark):
 def test_chunks_of_a_large_profile_are_joined_in_order(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     items = sorted(map(str, range(300)))
-    rows = [("huge", "tag" if int(item) % 50 else "id", item, 2) for item in items] + [("small", "id", "s", 0)]
-    stored = frame(spark, "component string, kind string, item string, weight long", [*rows, ("small", "tag", "t", 1)])
+    rows = [("huge", "tag" if int(item) % 50 else "id", item, 2) for item in items]
+    rows += [("small", "id", "s", 0), ("small", "tag", "t", 1)]
+    stored = frame(spark, "component string, kind string, item string, weight long", rows)
     pairs = ",".join(f"{item}:2" for item in items if int(item) % 50)
     lines = [f"huge\t0,100,150,200,250,50\t{pairs}", "small\ts\tt:1"]
     assert_rows(rendering.unified_profile_lines(stored, entries_per_task=10), zip(lines))
@@ -151,7 +153,9 @@ def test_a_profile_beyond_the_longest_string_is_refused(spark, monkeypatch):
 
 
 def test_line_breaks_are_escaped_in_text_but_not_in_the_store(spark):
-    rows = frame(spark, "user_id string, profile_day date, tag string, weight long", [("u\r", None, "x\ny", 1)])
+    rows = frame(
+        spark, "user_id string, profile_day date, tag string, weight long", [("u\r", None, "x\ny", 1)]
+    )
     assert_rows(rendering.profile_lines(rows), [("u\\r\tx\\ny:1",)])
     assert_rows(rendering.daily_cells(rows), [("u\r", None, "x\ny:1")])
 

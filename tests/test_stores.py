@@ -100,7 +100,9 @@ def test_an_archive_without_file_names_is_loaded_once(spark, tmp_path):
     for _ in range(2):
         counts = incremental.incremental_log_ingest(spark, archive, str(tmp_path / "events"))
         assert_rows(counts.select("new_events"), [(2,)])
-        assert_rows(incremental.daily_kpi_merge(spark, archive, str(tmp_path / "kpis")).select("wins"), [(2,)])
+        assert_rows(
+            incremental.daily_kpi_merge(spark, archive, str(tmp_path / "kpis")).select("wins"), [(2,)]
+        )
 
 
 def test_a_backfill_is_loaded_a_few_files_at_a_time(spark, tmp_path, monkeypatch):
