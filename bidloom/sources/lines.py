@@ -41,11 +41,12 @@ def with_line_ids(lines: DataFrame, first_id: int = 0) -> DataFrame:
     """(log_file, line_id, line) for the rows of `read_lines`. An archive's ids stay as they are.
 
     Lines of text files are numbered through all files in the order of their names, so an id is unique
-    and doesn't depend on how Spark splits the files. That takes one more pass, to count each split.
+    and doesn't depend on how Spark splits the files. The lines are stored first, because Spark may
+    split them differently for a second pass once it has gained or lost executors.
     """
     if "line_id" in lines.columns:
         return lines
-    rows = lines.withColumn("row", F.monotonically_increasing_id())
+    rows = materialize(lines.withColumn("row", F.monotonically_increasing_id()), "lines")
     splits = rows.groupBy(_SPLIT).agg(F.count("*").alias("count"), F.min("row").alias("first_row"))
     earlier = F.sum("count").over(Window.orderBy(_SPLIT)) - F.col("count")
     shifts = materialize(splits.withColumn("shift", first_id + earlier - F.col("first_row")), "splits")
