@@ -68,7 +68,8 @@ def pack_pieces(pieces: DataFrame, batches: int, window: int = WINDOW) -> DataFr
     piece = F.struct("*")
     dealt = pieces.select(F.pmod(F.xxhash64(piece), F.lit(batches)).alias("batch"), piece.alias("piece"))
     longest_first = [F.desc("piece.length"), "piece"]
-    ordered = dealt.repartition(batches, "batch").sortWithinPartitions("batch", *longest_first)
+    tasks = min(batches, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = dealt.repartition(tasks, "batch").sortWithinPartitions("batch", *longest_first)
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     return ordered.mapInArrow(partial(_pack, window=window), schema)
 
