@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.models.inventory import forecast_inventory
-from bidloom.operators import campaigns
+from bidloom.operators import campaigns, market
 from bidloom.sources.dictionaries import read_tag_dictionaries
 from bidloom.sources.events import read_events
 
@@ -34,3 +34,18 @@ def advertiser_audience_insights(
     """Describe the people who click each advertiser's ads by their most over-represented tags."""
     dictionaries = read_tag_dictionaries(spark, app_dictionary, stop_words)
     return campaigns.audience_insights(read_events(spark, events), dictionaries, tags)
+
+
+def ad_fatigue(spark: SparkSession, events: str, exposures: int = 5) -> DataFrame:
+    """Report each ad's click-through rate at a person's first, second and later exposures."""
+    return campaigns.ad_fatigue(read_events(spark, events), exposures)
+
+
+def bid_landscape(spark: SparkSession, events: str, price_step: int = 500) -> DataFrame:
+    """Estimate the chance of winning at each price in each channel, from won and lost bids."""
+    return market.bid_landscape(read_events(spark, events), price_step)
+
+
+def channel_traffic_alerts(spark: SparkSession, events: str) -> DataFrame:
+    """Mark the hours in which a channel sent far less or far more than its share of the traffic."""
+    return market.channel_traffic_alerts(read_events(spark, events))

@@ -81,6 +81,33 @@ def frequency_cap_excess(events: DataFrame, caps: Sequence[int] = (1, 2, 3)) ->
     )
 
 
+def ad_fatigue(events: DataFrame, exposures: int = 5) -> DataFrame:
+    """(adorderid, exposure, sessions, clicked, ctr): how clicks fade as a person sees an ad again.
+
+    An exposure is a session with a timed impression, and it is clicked if the session has a click by
+    the same person. Those after the first `exposures` are counted together under the next number.
+    """
+    relevant = events.where(f"adorderid != 0 AND sessionid != '' AND ({IMPRESSION} OR {CLICK})")
+    labelled, _ = with_person(relevant, events)
+    grouped = labelled.groupBy("adorderid", "component", "sessionid").agg(
+        F.min(F.when(F.expr(IMPRESSION), request_time())).alias("time"),
+        F.expr(f"max(int({CLICK})) AS clicked"),
+    )
+    sessions = materialize(grouped.where("time IS NOT NULL"), "exposures")
+    place = F.row_number().over(Window.partitionBy("adorderid", "component").orderBy("time", "sessionid"))
+    firsts = sessions.withColumn("place", place).where(f"place <= {exposures}")
+    # Every session starts in the last group, and the ranked few move out of it. The rest is never sorted.
+    later = sessions.selectExpr("adorderid", f"{exposures + 1} AS exposure", "1 AS sessions", "clicked")
+    moved = firsts.selectExpr("adorderid", f"stack(2, place, 1, clicked, {exposures + 1}, -1, -clicked)")
+    return (
+        later.union(moved)
+        .groupBy("adorderid", "exposure")
+        .agg(F.sum("sessions").alias("sessions"), F.sum("clicked").alias("clicked"))
+        .where("sessions > 0")
+        .withColumn("ctr", F.col("clicked") / F.col("sessions"))
+    )
+
+
 def media_plan(events: DataFrame, steps: int = 10) -> DataFrame:
     """For each province, the apps to buy in turn so that each adds the most people not yet reached.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.jobs import campaigns as jobs
 from bidloom.plans.dataset import Dataset
-from bidloom.plans.sql_views import statement
+from bidloom.plans.sql_views import as_time, statement
 
 _PEOPLE_EVENTS = "SELECT * FROM identified_events JOIN identity_map ON vertex = user_id"
 
@@ -94,3 +94,65 @@ MEDIA_PLAN_BY_REACH_SQL = statement(
                   WHERE requestmode = 1 AND processnode = 3 AND appid <> ''""",
     **_greedy_steps(10),
 )
+
+
+def ad_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad's click-through rate at a person's first five exposures, and at all later ones."""
+    return jobs.ad_fatigue(spark, Dataset(spark, data_dir).path("ad_events"))
+
+
+AD_FATIGUE_SQL = statement(
+    """SELECT adorderid, least(place, 6)::INT AS exposure, count(*) AS sessions,
+              count(*) FILTER (has_click) AS clicked, avg(has_click::INT) AS ctr
+       FROM (SELECT *, row_number() OVER (
+                 PARTITION BY adorderid, component ORDER BY shown, sessionid) AS place
+             FROM exposures WHERE shown IS NOT NULL)
+       GROUP BY 1, 2""",
+    people_events=_PEOPLE_EVENTS,
+    exposures=f"""
+        SELECT adorderid, component, sessionid, bool_or(requestmode = 3) AS has_click,
+               min({as_time("requestdate")}) FILTER (requestmode = 2) AS shown
+        FROM people_events WHERE iseffective = 1 AND adorderid <> 0 AND sessionid <> '' GROUP BY ALL""",
+)
+
+
+def bid_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of winning at each price step in each channel."""
+    return jobs.bid_landscape(spark, Dataset(spark, data_dir).path("ad_events"))
+
+
+BID_LANDSCAPE_SQL = statement(
+    """SELECT *, 1 - product(1 - wins / auctions) OVER (PARTITION BY adplatformproviderid ORDER BY price)
+                  AS win_chance
+       FROM (SELECT adplatformproviderid, a.price, count(*) AS auctions,
+                    count(paid) FILTER (b.price = a.price) AS wins
+             FROM (SELECT DISTINCT adplatformproviderid, price FROM outcomes) a
+             JOIN outcomes b USING (adplatformproviderid) WHERE b.price >= a.price GROUP BY ALL)""",
+    outcomes="""
+        SELECT *, 500 * coalesce(ceil(paid / 500), floor(bid / 500)) AS price
+        FROM (SELECT adplatformproviderid, max(bidprice) FILTER (isbid = 1 AND adorderid <> 0) AS bid,
+                     max(winprice) FILTER (iswin = 1) AS paid
+              FROM stored_events WHERE sessionid <> '' AND iseffective = 1 AND isbilling = 1
+              GROUP BY adplatformproviderid, sessionid)
+        WHERE bid IS NOT NULL AND coalesce(paid, bid) >= 0 AND isfinite(coalesce(paid, bid))""",
+)
+
+
+def channel_traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's hourly traffic against its usual share, with drops and surges marked."""
+    return jobs.channel_traffic_alerts(spark, Dataset(spark, data_dir).path("ad_events"))
+
+
+CHANNEL_TRAFFIC_ALERTS_SQL = statement(
+    """SELECT *, 2 * (sqrt(events + 0.375) - sqrt(expected + 0.375)) AS deviation,
+              CASE WHEN deviation <= -4 THEN 'drop' WHEN deviation >= 4 THEN 'surge' END AS alert
+       FROM (SELECT channel AS adplatformproviderid, hour_start, events,
+                    everyone * sum(events) OVER own / sum(everyone) OVER own AS expected
+             FROM hours WINDOW own AS (PARTITION BY channel))""",
+    hours="""
+        SELECT channel, date_trunc('hour', event_time) AS hour_start, count(*) AS everyone,
+               count(*) FILTER (adplatformproviderid = channel) AS events
+        FROM (SELECT adplatformproviderid AS channel, date_trunc('hour', min(event_time)) AS since
+              FROM timed_events GROUP BY 1)
+        JOIN timed_events ON event_time >= since GROUP BY 1, 2""",
+)

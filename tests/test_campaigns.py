@@ -1,4 +1,4 @@
-"""Audience insights, frequency caps, media plans and the inventory forecast."""
+"""Planning and reviewing campaigns, and the markets that they buy in."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ import math
 from datetime import date, datetime, timedelta
 
 from bidloom.models.inventory import SERIES, forecast_inventory
-from bidloom.operators import campaigns
+from bidloom.operators import campaigns, market
 from bidloom.plans import estimates
 from bidloom.plans.dataset import Dataset
-from tests.builders import CLICK, IMPRESSION, WIN, dictionaries, events
+from tests.builders import BID, CLICK, IMPRESSION, WIN, dictionaries, events
 from tests.compare import assert_rows, exact
 
 AD_REQUEST = {"requestmode": 1, "processnode": 3}
@@ -57,6 +57,42 @@ def test_spend_is_shared_in_a_session_and_the_dearer_of_two_ties_is_excess(spark
     )
 
 
+def test_exposures_are_numbered_per_person_and_the_late_ones_pooled(spark):
+    def session(kind, name, hour=0, user="a"):
+        return {
+            **kind, "adorderid": 7, "imei": user, "sessionid": name, "requestdate": f"20260302{hour:02}0000"
+        }
+
+    shown = [session(IMPRESSION, name, hour) for hour, name in enumerate("dcbaa")]
+    clicks = [session(CLICK, name) for name in ("d", "d", "a", "unshown")]
+    log = events(spark, *shown, *clicks, session(IMPRESSION, "e", user="b"))
+    expected = [(7, 1, 2, 1, 0.5), (7, 2, 1, 0, 0.0), (7, 3, 2, 1, 0.5)]
+    assert_rows(campaigns.ad_fatigue(log, exposures=2), expected)
+
+
+def test_lost_bids_count_only_up_to_their_own_price(spark):
+    def auction(name, bid, paid=None):
+        won = [] if paid is None else [{**WIN, "sessionid": name, "winprice": paid}] * 2
+        return [{**BID, "sessionid": name, "bidprice": bid}, *won]
+
+    cases = [("a", 90.0, 8.0), ("b", 15.0), ("c", 90.0, 20.0), ("d", 29.0), ("e", math.nan)]
+    log = events(spark, *[row for case in cases for row in auction(*case)], {**WIN, "sessionid": "no bid"})
+    assert_rows(market.bid_landscape(log, price_step=10), [(0, 10.0, 4, 1, 0.25), (0, 20.0, 2, 1, 0.625)])
+
+
+def test_a_silent_channel_is_alerted_but_not_a_quiet_night_or_a_late_start(spark):
+    volumes = {1: [200, 20, 200, 200, 200, 200], 2: [20, 2, 20, 20, 20, 0], 3: [0, 0, 20, 20, 20, 20]}
+    rows = [
+        {"adplatformproviderid": channel, "requestdate": f"20260302{hour:02}3000"}
+        for channel, counts in volumes.items()
+        for hour, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    alerts = market.channel_traffic_alerts(events(spark, *rows, {})).where("alert IS NOT NULL")
+    assert_rows(alerts.drop("expected", "deviation"), [(2, datetime(2026, 3, 2, 5), 0, "drop")])
+    assert market.channel_traffic_alerts(events(spark)).isEmpty()
+
+
 def test_a_plan_prefers_new_people_to_a_large_audience_and_stops_early(spark):
     audiences = {"big": "abcd", "overlap": "abc", "niche": "ef", "twin": "ef"}
     rows = [{**AD_REQUEST, "appid": app, "imei": user} for app, users in audiences.items() for user in users]
