@@ -40,9 +40,10 @@ def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOC
         if blocks == 0:
             roots = parents_by_level.pop()
             break
-        roots = _block_roots(_gather_neighbours(links, blocks, depth), links_per_block, depth)
         if blocks == 1:
+            roots = _block_roots(links.repartition(1), links_per_block, depth)
             break
+        roots = _block_roots(_gather_neighbours(links, blocks, depth), links_per_block, depth)
     for parents in reversed(parents_by_level):
         roots = materialize(_inherit_labels(parents, roots), "labels")
     return roots.withColumnRenamed("root", "component")
