@@ -7,8 +7,10 @@
    share a band, verifies the plausible ones that aren't connected yet, and emits only a spanning
    forest. No list of pairs ever exists.
 4. A large group is first dealt into random, overlapping tiles, which connects a crowd of near
-   copies in linear work. Of what stays apart, texts with too many shingles of their own can have no
-   link. Only the rest is then compared with every part of its group, so that no link is lost.
+   copies in linear work.
+5. What that leaves apart is settled exactly. Linked texts must share one of their rarest shingles
+   (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008), which regroups the
+   stragglers with the few texts that they could still match. These groups are covered in full.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.llm import hyperminhash
@@ -26,7 +28,7 @@ from bidloom.llm.batches import Batches, small_batches
 from bidloom.llm.columns import content_key, keyed_rows, row_key, whole_text
 from bidloom.operators.components import connected_components
 from bidloom.operators.joins import lookup, pick
-from bidloom.storage.scratch import materialize
+from bidloom.storage.scratch import materialize, materialize_alone
 
 TEXTS_PER_BLOCK = 128
 
@@ -77,9 +79,13 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     It has the class's smallest id. Among rows that tie, such as repeated ones, the content decides.
     """
-    kept = _classes(docs, likeness, TEXTS_PER_BLOCK).where("kept")
-    alone = F.when(F.col("component").isNull(), F.col("key")).alias("alone")
-    winners = materialize(kept.groupBy("component", alone).agg(F.min("key").alias("key")).select("key"), "kept")
+
+    def winning_keys() -> DataFrame:
+        kept = _classes(docs, likeness, TEXTS_PER_BLOCK).where("kept")
+        alone = F.when(F.col("component").isNull(), F.col("key"))
+        return kept.groupBy("component", alone).agg(F.min("key").alias("key")).select("key")
+
+    winners = materialize_alone(docs.sparkSession, winning_keys, "kept")
     content = F.xxhash64(F.col("row").cast("string"))
     rows = keyed_rows(docs).join(winners, "key", "left_semi")
     return rows.groupBy("key").agg(F.min_by("row", content).alias("row")).select("row.*")
@@ -135,16 +141,18 @@ def _sketches(rows: DataFrame, likeness: Likeness) -> DataFrame:
 def _group_members(nodes: DataFrame) -> DataFrame:
     """(group, node, n_shingles) for the nodes that share a band with another."""
     bands = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    shared = materialize(buckets.where("size > 1").drop("size"), "buckets")
-    return materialize(lookup(bands, shared, "band", "inner").drop("band").distinct(), "members")
+    buckets = bands.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("count"))
+    shared = materialize(buckets.where("count > 1"), "buckets")
+    members = lookup(bands, shared, "band", "inner", key_counts=shared).drop("band", "count")
+    return materialize(members.distinct(), "members")
 
 
 def _link_groups(members: DataFrame, texts: DataFrame, likeness: Likeness, block: int) -> DataFrame:
     """(vertex, component) for the nodes that have a link."""
     sizes = materialize(members.groupBy("group").agg(_room().alias("room")), "sizes")
     tiles = F.when(F.col("room") <= block, 1).otherwise(F.ceil(2 * F.col("room") / block))
-    two_tiles = F.array_distinct(F.array(*[F.pmod(F.xxhash64(F.lit(n), "group", "node"), tiles) for n in (0, 1)]))
+    draws = [F.pmod(F.xxhash64(F.lit(draw), "group", "node"), tiles) for draw in (0, 1)]
+    two_tiles = F.array_distinct(F.array(*draws))
     dealt = lookup(members, sizes, "group", "inner").select(
         "group", "node", F.col("node").alias("component"), F.explode(two_tiles).alias("tile")
     )
@@ -154,8 +162,8 @@ def _link_groups(members: DataFrame, texts: DataFrame, likeness: Likeness, block
     if large.isEmpty():
         return components
     crowd = materialize(_labelled(lookup(members, large, "group", "left_semi"), components), "crowd")
-    unsettled = lookup(crowd, _main_parts(crowd), "group", "left_semi")
-    crowd = materialize(_linkable(unsettled, texts, likeness), "crowd")
+    unsettled = lookup(crowd, _main_parts(crowd), "group", "left_semi").drop("group").distinct()
+    crowd = _regrouped(unsettled.join(texts.select("node", "text"), "node"), likeness)
     parts = _main_parts(crowd)
     if parts.isEmpty():
         return components
@@ -182,31 +190,39 @@ def _main_parts(crowd: DataFrame) -> DataFrame:
     return materialize(groups.where("rest_room > 0"), "parts")
 
 
-def _linkable(crowd: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Leave out the nodes that would fall short even if one other held all their shared shingles.
+def _regrouped(crowd: DataFrame, likeness: Likeness) -> DataFrame:
+    """(group, node, n_shingles, component), such that any two linked texts of the crowd share a group.
 
-    These are the many texts that have only boilerplate in common, and copies with too many edits.
+    Take the rarest shingle that two texts share. All others that they share are commoner, so each
+    must have enough shingles `left` from there on to reach the threshold with the smallest partner.
     """
+    facts = ["node", "n_shingles", "component"]
 
-    def shingles(batches: Batches) -> Batches:
+    def list_shingles(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text", _SKETCH_BYTES):
             sets = hyperminhash.hashed_shingles(batch["text"], likeness.shingle_words)
-            node = np.repeat(batch["node"].to_numpy(), [len(one) for one in sets])
-            shingle, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-            yield pa.record_batch({"shingle": shingle.view(np.int64), "node": node[first], "holders": holders})
-
-    own = (
-        texts.select("node", "text")
-        .join(crowd, "node", "left_semi")
-        .mapInArrow(shingles, "shingle long, node long, holders long")
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
+            rows = batch.select(facts).take(np.repeat(np.arange(len(sets)), [len(one) for one in sets]))
+            yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+    schema = "node long, n_shingles long, component long, shingle long"
+    shingles = materialize(crowd.mapInArrow(list_shingles, schema), "shingles")
+    holders = materialize(shingles.groupBy("shingle").count().where("count > 1"), "holders")
+    size, left = F.col("n_shingles"), F.col("left")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    ranked = lookup(shingles, holders, "shingle", "inner", key_counts=holders).withColumn(
+        "left", F.row_number().over(commonest_first).cast("long")
+    )
+    rarest = materialize(ranked.where(likeness.reached_by(left, size)).drop("count"), "rarest")
+    buckets = rarest.groupBy("shingle").agg(
+        F.min("node").alias("group"),
+        F.min(size).alias("smallest"),
+        F.count("*").alias("count"),
+        (F.min("component") < F.max("component")).alias("is_open"),
     )
-    size = F.col("n_shingles")
-    return crowd.join(own, "node", "left").where(likeness.reached_by(size - F.zeroifnull("own"), size))
+    buckets = materialize(buckets.where("is_open"), "buckets")
+    members = lookup(rarest, buckets, "shingle", "inner", key_counts=buckets)
+    hopeful = members.where(likeness.reached_by(left, size + F.col("smallest") - left))
+    return materialize(hopeful.select("group", *facts).distinct(), "crowd")
 
 
 def _covering_tiles(crowd: DataFrame, parts: DataFrame, block: int) -> DataFrame:
@@ -224,7 +240,8 @@ def _covering_tiles(crowd: DataFrame, parts: DataFrame, block: int) -> DataFrame
 
 def _verify(dealt: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     tiles = dealt.join(texts, "node").groupBy("group", "tile")
-    return materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, likeness), "src long, dst long"), "links")
+    links = tiles.applyInArrow(lambda tile: _link_tile(tile, likeness), "src long, dst long")
+    return materialize(links, "links")
 
 
 def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
@@ -239,7 +256,8 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
         others = np.flatnonzero((component[:one] != component[one]) & (bands[:one] == bands[one]).any(axis=1))
         estimates = hyperminhash.estimate_jaccard(sketches[one], sizes[one], sketches[others], sizes[others])
         held[sets[one]] = True
-        for other in others[estimates >= hyperminhash.least_plausible(float(likeness.similarity), sketches[one])]:
+        least = hyperminhash.least_plausible(float(likeness.similarity), sketches[one])
+        for other in others[estimates >= least]:
             if component[other] != component[one]:
                 shared = np.count_nonzero(held[sets[other]])
                 if likeness.reached_by(shared, sizes[one] + sizes[other] - shared):
