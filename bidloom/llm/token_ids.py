@@ -2,95 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from bidloom.llm.batches import Words, byte_slices, split_words
+from bidloom.llm.batches import split_words
 
 _ID_LISTS = pa.list_(pa.uint32())
-_BYTES_PER_CALL = 2**12
-_REMEMBERED_BYTES = 32 * 2**20
-_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-# Two spellings that a tokenizer must give the same ids if it is to be used word by word.
-_PROBE = (" Élan,\n\t\r\v\f ONE. a; b: c? d! 1 ", "élan , one . a ; b : c ? d ! 1")
+_REMEMBERED_BYTES = 16 * 2**20
+# An ordinary word is some of these letters, and maybe some of these marks after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = '!"#$%&)*,.:;?'
+_PROBE = [" Élan,\n\t\r\v\f ONE. a; straße: c?! don't 12 ", f"word{_MARKS}"]
 
 
 class Encoder:
     """Gives the same ids as the tokenizer itself, without special tokens added.
 
-    If the tokenizer marks word ends and ignores case and spacing, a word's ids don't depend on its
-    neighbours. Each distinct word is then encoded once and remembered, which is several times faster.
+    If the tokenizer ignores case and spacing, a word's ids don't depend on its neighbours. Each
+    distinct word is then encoded once and remembered, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        written, plain = self._encode_texts(pa.array(_PROBE))
-        self._by_word = bool(suffix) and written == plain
-        if self._by_word:
-            vocabulary = self._tokenizer.get_vocab()
-            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-            self._forget()
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._forget()
+        self._encode = self._encode_whole
+        if tokenizer.normalizer and tokenizer.pre_tokenizer:
+            prepare, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+            self._model_letters = {ord(letter): split(prepare(letter))[0][0] for letter in _LETTERS}
+            if self._encode_by_word(pa.array(_PROBE)) == self._encode_whole(pa.array(_PROBE)):
+                self._encode = self._encode_by_word
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
-        if self._by_word:
-            words = split_words(texts.cast(pa.string()))
-            parts = split_words(_in_plain_spelling(words.distinct))
-            lists = _concatenated(_concatenated(self._recall(parts.distinct), parts), words)
-        else:
-            lists = self._encode_texts(texts)
+        lists = self._encode(texts.cast(pa.string()))
         return lists.values.to_numpy(), lists.offsets.to_numpy()
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = split_words(texts)
+        parts = pa.concat_arrays(_stems_and_endings(words.distinct)).dictionary_encode()
+        pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        of_words = _concatenated(self._recall(parts.dictionary), pairs, np.arange(0, len(pairs) + 1, 2))
+        return _concatenated(of_words, words.codes, words.bounds)
+
+    def _recall(self, parts: pa.Array) -> pa.ListArray:
+        if self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
-        is_letters = pc.match_substring_regex(words, f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
-        simple, mixed = (np.flatnonzero((places < 0) & kind) for kind in (is_letters, ~is_letters))
-        new = np.append(simple, mixed)
-        places[new] = len(self._words) + np.arange(len(new))
-        encoded = [*self._encode_letters(words.take(simple)), self._encode_texts(words.take(mixed))]
-        self._words = pa.concat_arrays([self._words, words.take(new)])
+        places = pc.index_in(parts, value_set=self._known).fill_null(-1).to_numpy().copy()
+        is_letters = pc.equal(pc.utf8_ltrim(parts, _LETTERS), "").to_numpy(zero_copy_only=False)
+        plain, mixed = (np.flatnonzero((places < 0) & kind) for kind in (is_letters, ~is_letters))
+        new = np.append(plain, mixed)
+        places[new] = len(self._known) + np.arange(len(new))
+        encoded = [self._encode_letters(parts.take(plain)), self._encode_whole(parts.take(mixed))]
+        self._known = pa.concat_arrays([self._known, parts.take(new)])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
+    def _encode_letters(self, stems: pa.Array) -> pa.ListArray:
+        """Plain letters go straight to the model, since normalising and splitting is most of the work."""
+        tokenize = self._tokenizer.model.tokenize
+        ids, bounds = [], [0]
+        for stem in stems.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(stem.translate(self._model_letters))]
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32()))
+
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-
-    def _encode_letters(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        """A word of letters has one end mark, so a line of them can be encoded at once and cut there."""
-        for rows in byte_slices(words, _BYTES_PER_CALL):
-            ids = self._encode_texts(pa.array([" ".join(words[rows].to_pylist())])).values
-            ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
-            is_aligned = len(ends) == len(words[rows])
-            yield pa.ListArray.from_arrays(np.append(0, ends), ids) if is_aligned else self._encode_texts(words[rows])
-
-    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        parts = []
-        for rows in byte_slices(texts, _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.chunked_array(parts, _ID_LISTS).combine_chunks()
-
-
-def _in_plain_spelling(words: pa.Array) -> pa.Array:
-    """Turn "Word," into "word ,", so that fewer distinct words need encoding."""
-    is_ordinary = pc.match_substring_regex(words, f"^{_LETTERS}[.,;:?!]?$")
-    plain = pc.utf8_lower(words)
-    for mark in ".,;:?!":
-        plain = pc.replace_substring(plain, mark, f" {mark}")
-    return pc.if_else(is_ordinary, plain, words)
-
-
-def _concatenated(lists: pa.ListArray, words: Words) -> pa.ListArray:
-    """For each text, the lists of its words in a row."""
-    taken = lists.take(words.codes)
-    return pa.ListArray.from_arrays(taken.offsets.take(words.bounds), taken.values)
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+
+def _stems_and_endings(words: pa.Array) -> list[pa.Array]:
+    """Cut "Word," into "word" and ",", which leaves fewer distinct parts. Odd words stay whole."""
+    stems, endings = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+    is_ordinary = pc.equal(pc.ascii_rtrim(endings, _MARKS), "")
+    return [pc.if_else(is_ordinary, pc.utf8_lower(stems), words), pc.if_else(is_ordinary, endings, "")]
+
+
+def _concatenated(lists: pa.ListArray, codes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """For each stretch of `codes` between two bounds, the lists with those numbers in a row."""
+    taken = lists.take(codes)
+    return pa.ListArray.from_arrays(taken.offsets.take(bounds), taken.values)

@@ -28,7 +28,8 @@ def expected_pieces(rows, window):
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        yield from ((doc_id, start, len(ids), ids[start : start + window]) for start in range(0, len(ids), window))
+        for start in range(0, len(ids), window):
+            yield doc_id, start, len(ids), ids[start : start + window]
 
 
 @settings(deadline=None, database=None)
@@ -46,9 +47,10 @@ def test_the_tree_finds_the_tightest_window(window, lengths):
 def test_remembered_words_give_the_tokenizers_own_ids(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(tokenizer.to_str())
-    parts = st.sampled_from([*"aBÉÿß×,Σİ'1. \n\v\x1c\x85\xa0́😀", "'s", "<|endoftext|>"]) | st.characters(codec="utf-8")
+    tricky = [*"aBÉÿß×,#)Σİ'1. \n\v\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}😀", "'s", "<|endoftext|>"]
+    parts = st.sampled_from(tricky) | st.characters(codec="utf-8")
 
-    @settings(deadline=None, database=None)
+    @settings(deadline=None, database=None, max_examples=400)
     @given(st.lists(st.lists(parts).map("".join), min_size=1))
     def check(texts):
         ids, bounds = encoder.encode(pa.array(texts))
