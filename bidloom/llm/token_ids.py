@@ -33,7 +33,9 @@ class Encoder:
         if tokenizer.normalizer and tokenizer.pre_tokenizer:
             prepare, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
             self._model_letters = {ord(letter): split(prepare(letter))[0][0] for letter in _LETTERS}
-            if self._encode_by_word(pa.array(_PROBE)) == self._encode_whole(pa.array(_PROBE)):
+            added = [f"a{token} {token}." for token in tokenizer.get_added_tokens_decoder().values()]
+            probe = pa.array(_PROBE + added)
+            if self._encode_by_word(probe) == self._encode_whole(probe):
                 self._encode = self._encode_by_word
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -60,6 +60,13 @@ def test_remembered_words_give_the_tokenizers_own_ids(name):
     check()
 
 
+def test_an_added_token_of_plain_letters_is_honoured():
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    tokenizer.add_tokens(["kalomi"])
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array(["Rukalomi kalomi."]))
+    assert ids.tolist() == tokenizer.encode("Rukalomi kalomi.", add_special_tokens=False).ids
+
+
 def test_sequences_hold_every_id_of_odd_rows_once(spark):
     pieces = cut_pieces(documents(spark, odd_rows()), tokenizer_file(TOKENIZER), 1, window=100)
     found = []
