@@ -18,7 +18,7 @@ from bidloom.schema import EVENT_SCHEMA
 from bidloom.sources.dictionaries import GEO_REPLY_SCHEMA, read_stored
 from bidloom.sources.events import read_events
 from bidloom.storage.filesystem import FileSystem
-from bidloom.storage.scratch import materialize, scratch_path, scratch_scope
+from bidloom.storage.scratch import materialize, materialize_alone, scratch_path, scratch_scope
 from bidloom.storage.store import Store, Table, on_days_of
 from tests.builders import WIN, frame, log_line, write_events, write_lines
 from tests.compare import assert_rows, connect
@@ -49,6 +49,18 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert outside.count() == 3
 
 
+def test_a_table_can_outlive_the_tables_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        step = materialize(spark.range(3), "step")
+        steps.extend(step.inputFiles())
+        return step.selectExpr("sum(id) AS total")
+
+    assert_rows(materialize_alone(spark, build, "result"), [(3,)])
+    assert steps and not any(Path(file.removeprefix("file:")).exists() for file in steps)
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     session.sparkContext.getCheckpointDir.return_value = None
