@@ -60,6 +60,8 @@ _LEAST_EVIDENCE = 7.0
 _PRIOR_CLEAN = 3
 # About the most contexts that a bitmap of 64 bits can tell apart.
 _MANY_CONTEXTS = 48
+# A text without a match stays clean, even if most labels are toxic.
+_HIGHEST_INTERCEPT = -1.0
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score) for each row of `docs`. A score lies in [0, 1], and from 0.5 a text is toxic.
 
-    A null or empty text scores like any text without a match, and a text of any length is scored in
+    A null or empty text is clean, like any without a match, and a text of any length is scored in
     full. Every row is scored on its text alone, also if it is repeated or its id is null. Other
     columns are ignored, and no rows give no rows.
     """
@@ -210,4 +212,4 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> tu
         gradient = features.T @ (predicted - toxic) + pull * (fitted - prior)
         curvature = (features.T * predicted * (1 - predicted)) @ features + np.diag(pull)
         fitted -= np.linalg.solve(curvature, gradient)
-    return tuple(fitted.tolist())
+    return min(float(fitted[0]), _HIGHEST_INTERCEPT), *fitted[1:].tolist()

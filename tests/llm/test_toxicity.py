@@ -78,6 +78,12 @@ def test_without_both_kinds_of_label_the_start_stands(spark):
     assert score_toxicity(docs, ToxicityModel({}, ())).first().score < 0.5
 
 
+def test_mostly_toxic_labels_do_not_condemn_texts_without_a_match(spark):
+    docs = documents(spark, [(n, prose(n, 9)) for n in range(20)])
+    model = learn_toxicity(docs, labels(spark, [(n, int(n > 1)) for n in range(20)]))
+    assert drop_toxic(docs, model).count() == 20
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
