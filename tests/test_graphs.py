@@ -63,14 +63,18 @@ def test_identifiers_link_through_ones_that_are_never_first(spark):
     assert_rows(identity.identity_map(log), [*linked, ("IM:M1", "IM:M1")])
 
 
-def test_changes_are_exactly_the_new_and_the_relabelled_identifiers(spark):
-    current = [("IM:A", "IM:A"), ("MC:A", "IM:A"), ("IM:B", "IM:B"), ("IM:C", "IM:B"), ("MC:C", "IM:B")]
-    superseded = [("IM:C", "IM:C"), ("MC:C", "IM:C")]
-    saved = frame(spark, "identifier string, component string", current + superseded)
+def test_changes_are_exactly_the_new_identifiers_and_the_merged_labels(spark):
+    labelled = [("IM:A", "IM:A"), ("MC:A", "IM:A"), ("IM:B", "IM:B"), ("IM:C", "IM:C"), ("MC:C", "IM:C")]
+    members = frame(spark, "identifier string, label string", labelled)
+    merges = frame(spark, "label string, component string", [("IM:C", "IM:B")])
     log = events(spark, {"imei": "c", "mac": "a", "openudid": "new"})
-    moved = [(member, "IM:A") for member in ("IM:B", "IM:C", "MC:C", "OU:NEW")]
-    assert_rows(identity.identity_changes(saved, log), moved)
-    assert_rows(identity.identity_changes(saved, events(spark, {"imei": "c", "mac": "c"})), [])
+    added, merged = identity.identity_changes(members, merges, log)
+    assert_rows(added, [("OU:NEW", "IM:A")])
+    assert_rows(merged, [("IM:B", "IM:A"), ("IM:C", "IM:A")])
+    current = identity.relabel(members.union(added), identity.latest_merges(merges.union(merged)))
+    assert_rows(current, [(member, "IM:A") for member in [*dict(labelled), "OU:NEW"]])
+    for unchanged in identity.identity_changes(members, merges, events(spark, {"imei": "c", "mac": "c"})):
+        assert_rows(unchanged, [])
 
 
 def test_an_over_shared_identifier_is_reported_and_links_nothing(spark):
