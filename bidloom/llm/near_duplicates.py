@@ -20,11 +20,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.llm import hyperminhash
-from bidloom.llm.batches import Batches, small_batches
+from bidloom.llm.batches import Batches, positions_within, small_batches
 from bidloom.llm.columns import content_key, keyed_rows, row_key, whole_text
 from bidloom.operators.components import connected_components
 from bidloom.operators.joins import lookup, pick
@@ -162,8 +163,9 @@ def _link_groups(members: DataFrame, texts: DataFrame, likeness: Likeness, block
     if large.isEmpty():
         return components
     crowd = materialize(_labelled(lookup(members, large, "group", "left_semi"), components), "crowd")
-    unsettled = lookup(crowd, _main_parts(crowd), "group", "left_semi").drop("group").distinct()
-    crowd = _regrouped(unsettled.join(texts.select("node", "text"), "node"), likeness)
+    unsettled = lookup(crowd, _main_parts(crowd), "group", "inner")
+    rarest = _rarest_shingles(_alike_blocks(unsettled, block).join(texts, "node"), likeness)
+    crowd = _regrouped(rarest, likeness)
     parts = _main_parts(crowd)
     if parts.isEmpty():
         return components
@@ -190,29 +192,55 @@ def _main_parts(crowd: DataFrame) -> DataFrame:
     return materialize(groups.where("rest_room > 0"), "parts")
 
 
-def _regrouped(crowd: DataFrame, likeness: Likeness) -> DataFrame:
-    """(group, node, n_shingles, component), such that any two linked texts of the crowd share a group.
+def _alike_blocks(crowd: DataFrame, block: int) -> DataFrame:
+    """(node, component, block), once for each node. A block is a part of the node's largest group."""
+    home = F.max(F.struct((F.col("main_room") + F.col("rest_room")).alias("room"), "group")).alias("home")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.room") / block))
+    homes = crowd.groupBy("node", "component").agg(home)
+    return homes.select("node", "component", F.xxhash64("home.group", part).alias("block"))
 
-    Take the rarest shingle that two texts share. All others that they share are commoner, so each
-    must have enough shingles `left` from there on to reach the threshold with the smallest partner.
-    """
-    facts = ["node", "n_shingles", "component"]
 
-    def list_shingles(batches: Batches) -> Batches:
-        for batch in small_batches(batches, "text", _SKETCH_BYTES):
-            sets = hyperminhash.hashed_shingles(batch["text"], likeness.shingle_words)
-            rows = batch.select(facts).take(np.repeat(np.arange(len(sets)), [len(one) for one in sets]))
-            yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+def _rarest_shingles(crowd: DataFrame, likeness: Likeness) -> DataFrame:
+    """(node, component, n_shingles, shingle, left) for shingles that can be the rarest that a link shares.
 
-    schema = "node long, n_shingles long, component long, shingle long"
-    shingles = materialize(crowd.mapInArrow(list_shingles, schema), "shingles")
-    holders = materialize(shingles.groupBy("shingle").count().where("count > 1"), "holders")
+    `left` counts this shingle and the text's commoner ones, which must be enough for a link. Texts of
+    a block are alike, so shingles are counted and looked up once per block, not once per text.
+    """
+
+    def sets_of(texts: pa.Table) -> list[np.ndarray]:
+        sets = hyperminhash.hashed_shingles(texts["text"].combine_chunks(), likeness.shingle_words)
+        return [one.view(np.int64) for one in sets]
+
+    def count(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+        shingle, holders = np.unique(np.concatenate(sets_of(texts)), return_counts=True)
+        return pa.table({"block": pa.repeat(key[0], len(shingle)), "shingle": shingle, "holders": holders})
+
+    def choose(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        order = shared.sort_by([("holders", "descending"), ("shingle", "ascending")])["shingle"]
+        sets = sets_of(texts)
+        sizes = np.array([len(one) for one in sets])
+        rank = pc.index_in(np.concatenate(sets), value_set=order).fill_null(-1).to_numpy()
+        row, rank = np.repeat(np.arange(len(sets)), sizes)[rank >= 0], rank[rank >= 0]
+        rank, left = rank[np.lexsort((rank, row))], positions_within(np.bincount(row)) + 1
+        found = {"n_shingles": sizes[row], "shingle": order.take(rank), "left": left}
+        named = {name: texts[name].take(row) for name in ("node", "component")}
+        return pa.table(named | found).filter(likeness.reached_by(left, sizes[row]))
+
+    blocks = materialize(crowd.select("block", "node", "component", "text"), "blocks").groupBy("block")
+    in_blocks = materialize(blocks.applyInArrow(count, "block long, shingle long, holders long"), "shingles")
+    totals = in_blocks.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.count("*").alias("count"))
+    totals = materialize(totals.where("holders > 1"), "holders")
+    shared = lookup(in_blocks.drop("holders"), totals, "shingle", "inner", key_counts=totals)
+    schema = "node long, component long, n_shingles long, shingle long, left long"
+    return materialize(blocks.cogroup(shared.groupBy("block")).applyInArrow(choose, schema), "rarest")
+
+
+def _regrouped(rarest: DataFrame, likeness: Likeness) -> DataFrame:
+    """(group, node, n_shingles, component), such that any two linked texts share a group.
+
+    A text joins the bucket of a rare shingle only if it could match the smallest text in there.
+    """
     size, left = F.col("n_shingles"), F.col("left")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    ranked = lookup(shingles, holders, "shingle", "inner", key_counts=holders).withColumn(
-        "left", F.row_number().over(commonest_first).cast("long")
-    )
-    rarest = materialize(ranked.where(likeness.reached_by(left, size)).drop("count"), "rarest")
     buckets = rarest.groupBy("shingle").agg(
         F.min("node").alias("group"),
         F.min(size).alias("smallest"),
@@ -222,7 +250,7 @@ def _regrouped(crowd: DataFrame, likeness: Likeness) -> DataFrame:
     buckets = materialize(buckets.where("is_open"), "buckets")
     members = lookup(rarest, buckets, "shingle", "inner", key_counts=buckets)
     hopeful = members.where(likeness.reached_by(left, size + F.col("smallest") - left))
-    return materialize(hopeful.select("group", *facts).distinct(), "crowd")
+    return materialize(hopeful.select("group", "node", "n_shingles", "component").distinct(), "crowd")
 
 
 def _covering_tiles(crowd: DataFrame, parts: DataFrame, block: int) -> DataFrame:
