@@ -1,63 +1,27 @@
 """Near-duplicate classes from HyperMinHash bands, confirmed on the full shingle sets.
 
-1. Every text is sketched, and exact copies become one node.
-2. Nodes that agree on a band of registers form a bucket. The buckets with the same smallest node
-   form a *group*, so texts that agree on many bands still meet only once.
-3. A task takes a *tile* of bounded size from a group. It estimates the similarity of nodes that
-   share a band, verifies the plausible ones that aren't connected yet, and emits only a spanning
-   forest. No list of pairs ever exists.
-4. A large group is first dealt into random, overlapping tiles, which connects a crowd of near
-   copies in linear work.
-5. What that leaves apart is settled exactly. Linked texts must share one of their rarest shingles
-   (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008), which regroups the
-   stragglers with the few texts that they could still match. These groups are covered in full.
+Every text is sketched in one pass, and exact copies become one node. Only the texts of nodes that
+share a band are read again, for `near_links` to connect them. A class is a connected component.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.llm import hyperminhash
-from bidloom.llm.batches import Batches, positions_within, small_batches
+from bidloom.llm.batches import Batches, small_batches
 from bidloom.llm.columns import content_key, keyed_rows, row_key, whole_text
-from bidloom.operators.components import connected_components
+from bidloom.llm.near_links import Likeness, group_members, link_groups, with_component
 from bidloom.operators.joins import lookup, pick
 from bidloom.storage.scratch import materialize, materialize_alone
 
 TEXTS_PER_BLOCK = 128
 
-# A longer text takes up the room of several in a block.
-_SHINGLES_PER_TEXT = 4096
 _SKETCH_BYTES = 2**20
 
 
-@dataclass(frozen=True)
-class Likeness:
-    """Texts are linked if their sets of word shingles have at least this Jaccard similarity.
-
-    Words lie between ASCII white space, with A-Z in lower case. A text of fewer words than a
-    shingle has them all as its one shingle.
-    """
-
-    shingle_words: int = 5
-    similarity: Fraction = Fraction(4, 5)
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.similarity <= 1:
-            raise ValueError("a shingle needs a word, and the similarity must lie in (0, 1]")
-
-    def reached_by(self, shared, union):
-        """Whether `shared / union` is enough, in whole numbers or Columns of them."""
-        return shared * self.similarity.denominator >= union * self.similarity.numerator
-
-
 def near_duplicate_classes(
     docs: DataFrame, likeness: Likeness = Likeness(), texts_per_block: int = TEXTS_PER_BLOCK
 ) -> DataFrame:
@@ -99,14 +63,14 @@ def _classes(docs: DataFrame, likeness: Likeness, block: int) -> DataFrame:
     facts = [F.min(name).alias(name) for name in ("node", "doc_id", "n_shingles")]
     nodes = materialize(copies.agg(*facts, F.first("bands").alias("bands")), "nodes")
 
-    members = _group_members(nodes)
+    members = group_members(nodes)
     chosen = pick(sketches.select("key", "node", "registers", "bands"), members.select("node"), "node")
     chosen = materialize(chosen, "chosen")
     texts = pick(rows.select("key", "text"), chosen.select("key"), "key").dropDuplicates(["key"])
     texts = materialize(texts.join(chosen, "key").drop("key"), "texts")
-    components = _link_groups(members, texts, likeness, block)
+    components = link_groups(members, texts, likeness, block)
 
-    labels = _labelled(nodes.select("text_key", "node", "doc_id"), components)
+    labels = with_component(nodes.select("text_key", "node", "doc_id"), components)
     labels = materialize(labels, "labels")
     first_ids = materialize(labels.groupBy("component").agg(F.min("doc_id").alias("first_id")), "firsts")
     classes = lookup(labels.select("text_key", "component"), first_ids, "component")
@@ -137,160 +101,3 @@ def _sketches(rows: DataFrame, likeness: Likeness) -> DataFrame:
     schema = keyed.drop("text").schema.toDDL() + ", n_shingles long, registers binary, bands array<long>"
     sketches = keyed.mapInArrow(sketch, schema).withColumn("node", F.monotonically_increasing_id())
     return materialize(sketches, "sketches")
-
-
-def _group_members(nodes: DataFrame) -> DataFrame:
-    """(group, node, n_shingles) for the nodes that share a band with another."""
-    bands = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("count"))
-    shared = materialize(buckets.where("count > 1"), "buckets")
-    members = lookup(bands, shared, "band", "inner", key_counts=shared).drop("band", "count")
-    return materialize(members.distinct(), "members")
-
-
-def _link_groups(members: DataFrame, texts: DataFrame, likeness: Likeness, block: int) -> DataFrame:
-    """(vertex, component) for the nodes that have a link."""
-    sizes = materialize(members.groupBy("group").agg(_room().alias("room")), "sizes")
-    tiles = F.when(F.col("room") <= block, 1).otherwise(F.ceil(2 * F.col("room") / block))
-    draws = [F.pmod(F.xxhash64(F.lit(draw), "group", "node"), tiles) for draw in (0, 1)]
-    two_tiles = F.array_distinct(F.array(*draws))
-    dealt = lookup(members, sizes, "group", "inner").select(
-        "group", "node", F.col("node").alias("component"), F.explode(two_tiles).alias("tile")
-    )
-    links = _verify(dealt, texts, likeness)
-    components = connected_components(links)
-    large = sizes.where(F.col("room") > block)
-    if large.isEmpty():
-        return components
-    crowd = materialize(_labelled(lookup(members, large, "group", "left_semi"), components), "crowd")
-    unsettled = lookup(crowd, _main_parts(crowd), "group", "inner")
-    rarest = _rarest_shingles(_alike_blocks(unsettled, block).join(texts, "node"), likeness)
-    crowd = _regrouped(rarest, likeness)
-    parts = _main_parts(crowd)
-    if parts.isEmpty():
-        return components
-    return connected_components(links.union(_verify(_covering_tiles(crowd, parts, block), texts, likeness)))
-
-
-def _room() -> Column:
-    return F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_TEXT))
-
-
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.withColumnRenamed("vertex", "node"), "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
-
-
-def _main_parts(crowd: DataFrame) -> DataFrame:
-    """(group, main, main_room, rest_room) for the groups of several components; `main` is the largest."""
-    parts = crowd.groupBy("group", "component").agg(_room().alias("room"))
-    groups = parts.groupBy("group").agg(
-        F.max_by("component", F.struct("room", "component")).alias("main"),
-        F.max("room").alias("main_room"),
-        (F.sum("room") - F.max("room")).alias("rest_room"),
-    )
-    return materialize(groups.where("rest_room > 0"), "parts")
-
-
-def _alike_blocks(crowd: DataFrame, block: int) -> DataFrame:
-    """(node, component, block), once for each node. A block is a part of the node's largest group."""
-    home = F.max(F.struct((F.col("main_room") + F.col("rest_room")).alias("room"), "group")).alias("home")
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.room") / block))
-    homes = crowd.groupBy("node", "component").agg(home)
-    return homes.select("node", "component", F.xxhash64("home.group", part).alias("block"))
-
-
-def _rarest_shingles(crowd: DataFrame, likeness: Likeness) -> DataFrame:
-    """(node, component, n_shingles, shingle, left) for shingles that can be the rarest that a link shares.
-
-    `left` counts this shingle and the text's commoner ones, which must be enough for a link. Texts of
-    a block are alike, so shingles are counted and looked up once per block, not once per text.
-    """
-
-    def sets_of(texts: pa.Table) -> list[np.ndarray]:
-        sets = hyperminhash.hashed_shingles(texts["text"].combine_chunks(), likeness.shingle_words)
-        return [one.view(np.int64) for one in sets]
-
-    def count(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
-        shingle, holders = np.unique(np.concatenate(sets_of(texts)), return_counts=True)
-        return pa.table({"block": pa.repeat(key[0], len(shingle)), "shingle": shingle, "holders": holders})
-
-    def choose(texts: pa.Table, shared: pa.Table) -> pa.Table:
-        order = shared.sort_by([("holders", "descending"), ("shingle", "ascending")])["shingle"]
-        sets = sets_of(texts)
-        sizes = np.array([len(one) for one in sets])
-        rank = pc.index_in(np.concatenate(sets), value_set=order).fill_null(-1).to_numpy()
-        row, rank = np.repeat(np.arange(len(sets)), sizes)[rank >= 0], rank[rank >= 0]
-        rank, left = rank[np.lexsort((rank, row))], positions_within(np.bincount(row)) + 1
-        found = {"n_shingles": sizes[row], "shingle": order.take(rank), "left": left}
-        named = {name: texts[name].take(row) for name in ("node", "component")}
-        return pa.table(named | found).filter(likeness.reached_by(left, sizes[row]))
-
-    blocks = materialize(crowd.select("block", "node", "component", "text"), "blocks").groupBy("block")
-    in_blocks = materialize(blocks.applyInArrow(count, "block long, shingle long, holders long"), "shingles")
-    totals = in_blocks.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.count("*").alias("count"))
-    totals = materialize(totals.where("holders > 1"), "holders")
-    shared = lookup(in_blocks.drop("holders"), totals, "shingle", "inner", key_counts=totals)
-    schema = "node long, component long, n_shingles long, shingle long, left long"
-    return materialize(blocks.cogroup(shared.groupBy("block")).applyInArrow(choose, schema), "rarest")
-
-
-def _regrouped(rarest: DataFrame, likeness: Likeness) -> DataFrame:
-    """(group, node, n_shingles, component), such that any two linked texts share a group.
-
-    A text joins the bucket of a rare shingle only if it could match the smallest text in there.
-    """
-    size, left = F.col("n_shingles"), F.col("left")
-    buckets = rarest.groupBy("shingle").agg(
-        F.min("node").alias("group"),
-        F.min(size).alias("smallest"),
-        F.count("*").alias("count"),
-        (F.min("component") < F.max("component")).alias("is_open"),
-    )
-    buckets = materialize(buckets.where("is_open"), "buckets")
-    members = lookup(rarest, buckets, "shingle", "inner", key_counts=buckets)
-    hopeful = members.where(likeness.reached_by(left, size + F.col("smallest") - left))
-    return materialize(hopeful.select("group", "node", "n_shingles", "component").distinct(), "crowd")
-
-
-def _covering_tiles(crowd: DataFrame, parts: DataFrame, block: int) -> DataFrame:
-    """Tiles of two blocks each, in which any two nodes meet unless both are in the main component."""
-    rest, main = (F.ceil(F.col(room) / block) for room in ("rest_room", "main_room"))
-    in_main, lot = F.col("component") == F.col("main"), F.xxhash64("node")
-    own = F.when(in_main, rest + F.pmod(lot, main)).otherwise(F.pmod(lot, rest))
-    partners = F.sequence(F.lit(0), F.when(in_main, rest).otherwise(rest + main) - 1)
-    return (
-        lookup(crowd, parts, "group", "inner")
-        .select("group", "node", "component", own.alias("own"), F.explode(partners).alias("partner"))
-        .select("group", "node", "component", F.sort_array(F.array("own", "partner")).alias("tile"))
-    )
-
-
-def _verify(dealt: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    tiles = dealt.join(texts, "node").groupBy("group", "tile")
-    links = tiles.applyInArrow(lambda tile: _link_tile(tile, likeness), "src long, dst long")
-    return materialize(links, "links")
-
-
-def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
-    """Enough links to connect whatever a tile's nodes can connect."""
-    node, component = tile["node"].to_numpy(), tile["component"].to_numpy().copy()
-    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    sketches = np.frombuffer(b"".join(tile["registers"].to_pylist()), "<u2").reshape(len(tile), -1)
-    sets = hyperminhash.numbered_shingles(tile["text"].combine_chunks(), likeness.shingle_words)
-    sizes = np.array([len(one) for one in sets])
-    held, links = np.zeros(sizes.sum(), bool), []
-    for one in range(1, len(tile)):
-        others = np.flatnonzero((component[:one] != component[one]) & (bands[:one] == bands[one]).any(axis=1))
-        estimates = hyperminhash.estimate_jaccard(sketches[one], sizes[one], sketches[others], sizes[others])
-        held[sets[one]] = True
-        least = hyperminhash.least_plausible(float(likeness.similarity), sketches[one])
-        for other in others[estimates >= least]:
-            if component[other] != component[one]:
-                shared = np.count_nonzero(held[sets[other]])
-                if likeness.reached_by(shared, sizes[one] + sizes[other] - shared):
-                    links.append((one, other))
-                    component[component == component[one]] = component[other]
-        held[sets[one]] = False
-    src, dst = node[np.array(links, np.int64).reshape(-1, 2).T]
-    return pa.table({"src": src, "dst": dst})

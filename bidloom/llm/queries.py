@@ -18,7 +18,8 @@ from bidloom.llm.columns import is_held_out
 from bidloom.llm.decontamination import find_contamination
 from bidloom.llm.lattice import Vocabulary
 from bidloom.llm.likelihood import score_likelihood
-from bidloom.llm.near_duplicates import Likeness, near_duplicate_classes
+from bidloom.llm.near_duplicates import near_duplicate_classes
+from bidloom.llm.near_links import Likeness
 from bidloom.llm.packing import batch_count, cut_pieces, pack_pieces
 from bidloom.llm.pii import KINDS, find_personal_data
 from bidloom.llm.quality import judge_quality, order_rules

@@ -6,11 +6,14 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bidloom.llm import hyperminhash, queries
-from bidloom.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from bidloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from bidloom.llm.near_links import Likeness, link_groups
 from tests.brute_force import component_labels
+from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
@@ -100,6 +103,19 @@ def test_crowded_buckets_lose_no_link(spark, no_broadcast):
     assert_rows(near_duplicate_classes(documents(spark, rows), STRICT, 4), brute_force(rows, STRICT))
 
 
+def test_a_link_between_two_stragglers_of_a_large_group_is_found(spark):
+    # All share one band, so they form a single group whose random tiles miss most pairs.
+    originals = [f"{prose(1, 60)} {prose(100 + number, 40)}" for number in range(40)]
+    texts = [*originals, *[edited(text, 1, number) for number, text in enumerate(originals)]]
+    sets = hyperminhash.hashed_shingles(pa.array(texts), 3)
+    rows = zip(range(80), map(len, sets), texts, map(bytes, hyperminhash.registers(sets)), [[0]] * 80)
+    nodes = frame(spark, "node long, n_shingles long, text string, registers binary, bands array<long>", rows)
+    found = link_groups(
+        nodes.selectExpr("0L AS group", "node", "n_shingles"), nodes.drop("n_shingles"), STRICT, 4
+    )
+    assert_rows(found, [(node, node % 40) for node in range(80)])
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     base = prose(1, 300)
     docs = documents(spark, [*odd_rows(), (3, base), (2, edited(base, 1, 0)), (2, edited(base, 1, 1))])
