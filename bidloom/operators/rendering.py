@@ -21,23 +21,19 @@ _LONGEST_TEXT_BYTES = 2**31 - 2**20
 
 def profile_lines(profiles: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     r"""A line per user: the id, a tab, and the pairs. Line breaks are written as `\n` and `\r`."""
-    entries = profiles.select("user_id", F.col("tag").alias("item"), _pair("tag").alias("tags"))
-    return _as_lines(_rendered(entries, ["user_id"], entries_per_task))
+    return _as_lines(_rendered(profiles, ["user_id"], "tag", {"tags": _pair("tag")}, entries_per_task))
 
 
 def unified_profile_lines(profiles: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     """A line per linked group, like `profile_lines`: the component, its members and the pairs."""
     is_tag = F.col("kind") == "tag"
-    members, tags = F.when(~is_tag, F.col("item")), F.when(is_tag, _pair("item"))
-    entries = profiles.select("component", "item", members.alias("members"), tags.alias("tags"))
-    return _as_lines(_rendered(entries, ["component"], entries_per_task))
+    texts = {"members": F.when(~is_tag, F.col("item")), "tags": F.when(is_tag, _pair("item"))}
+    return _as_lines(_rendered(profiles, ["component"], "item", texts, entries_per_task))
 
 
 def daily_cells(profiles: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     """(user_id, profile_day, tags) rows for the profile store, with nothing escaped."""
-    keys = ["user_id", "profile_day"]
-    entries = profiles.select(*keys, F.col("tag").alias("item"), _pair("tag").alias("tags"))
-    return _rendered(entries, keys, entries_per_task)
+    return _rendered(profiles, ["user_id", "profile_day"], "tag", {"tags": _pair("tag")}, entries_per_task)
 
 
 def _pair(tag: str) -> Column:
@@ -51,33 +47,35 @@ def _as_lines(rendered: DataFrame) -> DataFrame:
     return rendered.select(line.alias("line"))
 
 
-def _rendered(entries: DataFrame, keys: list[str], entries_per_task: int) -> DataFrame:
-    """One row per key. `entries` has the keys, the `item` to sort by, and then columns of text."""
-    texts = entries.columns[len(keys) + 1 :]
-    if entries.count() <= entries_per_task:
-        return _joined(entries, keys, "item", texts)
-    size = F.sum(F.octet_length(F.concat_ws("", *texts)) + 1).alias("bytes")
-    sizes = entries.groupBy(keys).agg(F.count("*").alias("entries"), size)
+def _rendered(
+    rows: DataFrame, keys: list[str], order: str, texts: dict[str, Column], entries_per_task: int
+) -> DataFrame:
+    """What `_joined` gives, with huge profiles rendered in chunks first."""
+    if rows.count() <= entries_per_task:
+        return _joined(rows, keys, order, texts)
+    size = F.sum(F.octet_length(F.coalesce(*texts.values())) + 1).alias("bytes")
+    sizes = rows.groupBy(keys).agg(F.count("*").alias("entries"), size)
     huge = materialize(sizes.where(F.col("entries") > entries_per_task), "huge")
     largest = huge.orderBy(F.desc("bytes")).first()
     if largest is None:
-        return _joined(entries, keys, "item", texts)
+        return _joined(rows, keys, order, texts)
     if largest.bytes > _LONGEST_TEXT_BYTES:
         raise ValueError(f"a profile is too large for one Spark string; keep it as rows: {largest.asDict()}")
-    ranges = lookup(entries, huge, keys, "left_semi").repartitionByRange(*keys, "item")
-    chunks = _joined(ranges.withColumn("chunk", F.spark_partition_id()), [*keys, "chunk"], "item", texts)
-    usual = _joined(lookup(entries, huge, keys, "left_anti"), keys, "item", texts)
-    return usual.unionByName(_joined(chunks, keys, "chunk", texts))
+    ranges = lookup(rows, huge, keys, "left_semi").repartitionByRange(*keys, order)
+    chunks = _joined(ranges.withColumn("chunk", F.spark_partition_id()), [*keys, "chunk"], order, texts)
+    whole = _joined(chunks, keys, "chunk", {name: F.col(name) for name in texts})
+    return _joined(lookup(rows, huge, keys, "left_anti"), keys, order, texts).unionByName(whole)
 
 
-def _joined(rows: DataFrame, keys: list[str], order: str, texts: list[str]) -> DataFrame:
-    """For each key, the non-null values of each text column in order, with commas; null if none."""
+def _joined(rows: DataFrame, keys: list[str], order: str, texts: dict[str, Column]) -> DataFrame:
+    """For each key, the non-null values of each of the texts in order, with commas; null if none."""
 
-    def listed(text: str) -> Column:
-        entries = F.collect_list(F.when(F.col(text).isNotNull(), F.struct(order, text)))
-        return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries)[text], ",")).alias(text)
+    def listed(text: Column) -> Column:
+        entries = F.collect_list(F.when(text.isNotNull(), F.struct(order, text.alias("text"))))
+        return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries)["text"], ","))
 
     # The rows are already summed, so gathering them before the shuffle would save nothing. Spark
     # gathers by sorting, which is much faster with a number in front of the text keys.
     numbered = rows.withColumn("number", F.xxhash64(*keys)).repartition("number", *keys)
-    return numbered.groupBy("number", *keys).agg(*map(listed, texts)).drop("number")
+    lists = [listed(text).alias(name) for name, text in texts.items()]
+    return numbered.groupBy("number", *keys).agg(*lists).drop("number")
