@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "bidloom tests",
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -26,7 +26,6 @@ def measure(spark: SparkSession, query: Callable[[], DataFrame]) -> Work:
     core.listenerBus().waitUntilEmpty()
     jobs = core.statusTracker().getJobIdsForTag(tag)
     numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    stages = [
-        core.statusStore().lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)
-    ]
+    executed = [info for info in map(tracker.getStageInfo, numbers) if info and info.numCompletedTasks]
+    stages = [core.statusStore().lastStageAttempt(info.stageId) for info in executed]
     return Work(sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
