@@ -65,11 +65,12 @@ def pack_pieces(pieces: DataFrame, batches: int, window: int = WINDOW) -> DataFr
     the rows. Columns named like the added ones are replaced, and no pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    piece = F.struct("*")
-    dealt = pieces.select(F.pmod(F.xxhash64(piece), F.lit(batches)).alias("batch"), piece.alias("piece"))
-    longest_first = [F.desc("piece.length"), "piece"]
+    piece = F.struct("*").alias("piece")
+    batch = F.pmod(F.xxhash64(piece), F.lit(batches)).cast("int").alias("batch")
     tasks = min(batches, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = dealt.repartition(tasks, "batch").sortWithinPartitions("batch", *longest_first)
+    # By id, since hashing would give some tasks several batches and others none.
+    dealt = pieces.select(batch, piece).repartitionById(tasks, "batch")
+    ordered = dealt.sortWithinPartitions("batch", F.desc("piece.length"), "piece")
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     return ordered.mapInArrow(partial(_pack, window=window), schema)
 
