@@ -31,13 +31,15 @@ from bidloom.llm.batches import Batches, per_text, positions_within, run_starts,
 from bidloom.llm.bucket_refinement import SuffixBuckets
 from bidloom.llm.columns import content_key, row_key, text_bytes
 from bidloom.operators.joins import lookup
-from bidloom.storage.scratch import materialize
+from bidloom.storage.scratch import materialize, materialize_alone
 
 # Longer anchors are shared by chance less often, but make more and shorter segments.
 _FIRST_ANCHOR_SHARE = 0.3
 _SEGMENT_SHRINK = 12
 _WINDOWS_PER_STEP = 2**15
 _BLOCK_BYTES = 2**17
+# Segments overlap, so the tables that hold them are the largest on disk.
+_TEXT_CODEC = "zstd"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,13 +61,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, segments_per_anchor: i
     texts = docs.select("doc_id", row_key().alias("key"), text_bytes().alias("bytes"))
     strings = texts.select("key", "bytes", F.lit(1).cast("long").alias("copies"))
     choices = math.ceil(min_bytes * (1 - _FIRST_ANCHOR_SHARE))
-    ranges = _repeated_ranges(strings, min_bytes, choices, segments_per_anchor)
-    per_key = ranges.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("ranges"))
+
+    def ranges_per_text() -> DataFrame:
+        ranges = _repeated_ranges(strings, min_bytes, choices, segments_per_anchor)
+        return ranges.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("ranges"))
+
     cut = per_text(_cut_out, "removed array<struct<start: long, end: long>>, kept binary")
     return (
-        texts.join(materialize(per_key, "ranges"), "key", "left")
-        .select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), cut("bytes", "ranges").alias("cut"))
-        .select("doc_id", "n_bytes", "cut.*")
+        texts.join(materialize_alone(docs.sparkSession, ranges_per_text, "ranges"), "key", "left")
+        .withColumn("cut", cut("bytes", "ranges"))
+        .select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), "cut.*")
     )
 
 
@@ -74,15 +79,15 @@ def _repeated_ranges(strings: DataFrame, window: int, choices: int, crowd: int)
 
     `strings` has (key, bytes, copies). A window picks its anchor among `choices` positions.
     """
-    places = materialize(_shared_segments(strings, window, choices), "places")
+    places = materialize(_shared_segments(strings, window, choices), "places", _TEXT_CODEC)
     counted = places.groupBy("anchor", F.col("segment").alias("key"), "bytes")
-    segments = materialize(counted.agg(F.sum("copies").alias("copies")), "segments")
+    segments = materialize(counted.agg(F.sum("copies").alias("copies")), "segments", _TEXT_CODEC)
     sizes = segments.groupBy("anchor").count()
     crowded = materialize(sizes.where(F.lit(choices > 1) & (F.col("count") > crowd)), "crowded")
     if crowded.isEmpty():
         found = _sort_suffixes(segments, window)
     else:
-        marked = materialize(lookup(segments, crowded, "anchor"), "segments")
+        marked = materialize(lookup(segments, crowded, "anchor"), "segments", _TEXT_CODEC)
         finer = math.ceil(choices / _SEGMENT_SHRINK)
         again = marked.where("count IS NOT NULL").select("key", "bytes", "copies")
         found = _sort_suffixes(marked.where("count IS NULL"), window)
