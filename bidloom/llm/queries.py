@@ -1,7 +1,7 @@
 """Ready-made corpus queries: functions of (spark, data_dir) with production parameters.
 
 The folder holds `documents.parquet`, and for some queries `labels.parquet` or `benchmark.parquet`.
-Each query reports on every document, with digests in place of long texts and token lists. Tokenizer
+Each query covers every document, with digests in place of long texts and token lists. Tokenizer
 files are read from `tokenizer_dir`, by default the folder that `TOKENIZER_DIR` names.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.llm import quality_rules
+from bidloom.llm.collocations import count_phrases, rank_collocations
 from bidloom.llm.columns import is_held_out
 from bidloom.llm.decontamination import find_contamination
 from bidloom.llm.lattice import Vocabulary
@@ -22,15 +23,20 @@ from bidloom.llm.near_duplicates import near_duplicate_classes
 from bidloom.llm.near_links import Likeness
 from bidloom.llm.packing import batch_count, cut_pieces, pack_pieces
 from bidloom.llm.pii import KINDS, find_personal_data
+from bidloom.llm.prefix_trie import build_trie, with_end_digests
 from bidloom.llm.quality import judge_quality, order_rules
 from bidloom.llm.repeats import remove_repeats
 from bidloom.llm.sharding import assign_shards
+from bidloom.llm.token_files import read_token_files, with_starts, write_token_files
 from bidloom.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from bidloom.operators.execution import spread
+from bidloom.storage.scratch import scratch_path
 
 LATTICE_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+TOKEN_FILE_TOKENIZER = "byte_bpe_50k.json"
+TOKEN_FILE_END_ID = 2
 LIKELIHOOD_FOLDS = 10
 TOXICITY_FOLDS = 5
 SHARDS = 24
@@ -148,6 +154,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return rank_collocations(count_phrases(_documents(spark, data_dir)))
+
+
+def describe_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each named by its smallest member and its depth."""
+    counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    nodes = with_end_digests(build_trie(turns, conversations))
+    return nodes.select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's place and ids as they read back from token files in a new scratch folder."""
+    folder, tokenizer = scratch_path(spark, "tokens"), _tokenizer_file(TOKEN_FILE_TOKENIZER, tokenizer_dir)
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, TOKEN_FILE_END_ID)
+    digests = read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return with_starts(digests, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
