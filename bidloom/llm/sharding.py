@@ -1,44 +1,41 @@
 """Shards of near-equal bytes that keep similar documents together, from a k-d tree.
 
-Documents are points whose coordinates are their metadata. A node of the tree is cut along its
-widest dimension, at the median weighted by bytes, until every leaf holds one shard's worth. For an
+All copies of a text are one point, whose coordinates are its metadata. A node of the tree is cut along
+its widest dimension, at the median weighted by bytes, until every leaf holds one shard's worth. For an
 odd number of shards, the cut moves in proportion to the shards on each side.
 
-Medians are exact, yet nothing is sorted: all nodes of a level are searched together, by narrowing
-histograms over a table without the texts. Only one row per node leaves the cluster, and only
-built-in functions are used.
+A heavy point at the median would unbalance a cut. So points fall into tiers by weight, and a node cuts
+each tier at a median of its own, the heaviest first. Lighter tiers make up for what heavier ones miss.
+
+Medians are exact. All nodes of a level are cut together, by running totals over a table without the
+texts, which is stored after each level. Only built-in functions are used.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from bidloom.llm.columns import content_key, keyed_rows, row_key, text_bytes
 from bidloom.operators.joins import lookup
-from bidloom.storage.scratch import materialize
+from bidloom.operators.running import running_totals
+from bidloom.storage.scratch import materialize, materialize_alone
 
 ROW_OVERHEAD_BYTES = 8
+# The shares of a shard that separate the tiers.
+TIER_BOUNDS = (1 / 2, 1 / 32)
 
-# A position along a dimension is the coordinate, followed by random bits that break ties.
 _COORDINATE_BITS = 20
-_TIE_BITS = 42
-_LAST_POSITION = 2 ** (_COORDINATE_BITS + _TIE_BITS) - 1
-_BINS = 4096
-_ROWS_PER_STRIPE = 2000
+_POINT = ["text_key", "part"]
 
 
 def assign_shards(
-    docs: DataFrame,
-    dimensions: Sequence[str],
-    shards: int | None = None,
-    target_bytes: int | None = None,
-    slack: float = 0.05,
+    docs: DataFrame, dimensions: Sequence[str], shards: int | None = None, target_bytes: int | None = None
 ) -> DataFrame:
     """(key, doc_id, size, text_crc32, shard, slot) for each row of `docs`.
 
@@ -47,8 +44,8 @@ def assign_shards(
     `dimensions` keep their order; other values are placed by their hash. A width is relative to the
     dimension's whole range, and the earlier dimension wins a tie.
 
-    Equal texts lie at the point of their first copy and share a shard, as long as that moves no cut
-    by more than `slack` of a shard or one document. A heavier group is split, for balance.
+    Equal texts lie at the point of their first copy, and get adjacent slots of one shard. Only a group
+    that is larger than a shard is divided, into as few equal parts as fit one each.
 
     A null text has no bytes, and a text of any length is one point. Null and non-finite metadata sort
     first. Ids may be null. Repeated rows share a shard and get a slot each. Other columns are
@@ -66,24 +63,30 @@ def assign_shards(
         *[_measure(docs, name).alias(axis) for name, axis in zip(dimensions, axes)],
     )
     rows = materialize(described, "sizes")
-    ends = [F.array(F.min(axis), F.max(axis)) for axis in axes]
-    count, total, largest, *ranges = rows.agg(F.count("*"), F.sum("size"), F.max("size"), *ends).first()
-    total, largest = total or 0, largest or 0
+    extents = [F.array(F.min(axis), F.max(axis)) for axis in axes]
+    total, *ranges = rows.agg(F.zeroifnull(F.sum("size")), *extents).first()
     shards = shards or max(1, math.ceil(total / target_bytes))
     scaled = rows.withColumns({axis: _coordinate(axis, *ends) for axis, ends in zip(axes, ranges)})
-    points = _points(scaled, axes, heaviest=2 * max(largest, slack * total / shards))
-    leaves = _split_to_leaves(points, axes, shards, total)
-    numbered = _with_slots(leaves, stripes=math.ceil((count + 1) / shards / _ROWS_PER_STRIPE))
-    return numbered.select("key", "doc_id", "size", "text_crc32", "shard", "slot")
+    members = _with_parts(scaled, total / shards)
+
+    points = _root(members, axes, shards, total / shards)
+    tiers = sorted(tier for (tier,) in points.select("tier").distinct().collect())
+    for _ in range((shards - 1).bit_length()):
+        points = materialize_alone(docs.sparkSession, partial(_split, points, axes, tiers), "points")
+    placed = lookup(members.drop(*axes), points.select(*_POINT, "shard"), _POINT)
+    numbered = running_totals(placed, ["shard"], ["text_key", "key"], place=F.lit(1))
+    return numbered.selectExpr("key", "doc_id", "size", "text_crc32", "shard", "place - 1 AS slot")
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
-    """Write the documents into a new folder, as one Parquet file per shard in the order of slots.
+    """Write the documents into a new folder, with a Parquet partition for each shard of `assign_shards`.
 
-    A `shard` column of their own is replaced.
+    Several tasks may share a shard; its files, taken by name, hold the rows in the order of their slots.
+    Nulls and long texts are written as they are, and so is each of repeated rows. A `shard` column of
+    their own is replaced, and no rows give a folder without shards.
     """
     places = assignment.groupBy("key").agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))
-    ordered = keyed_rows(docs.drop("shard")).join(places, "key").repartition("shard")
+    ordered = keyed_rows(docs.drop("shard")).join(places, "key").repartitionByRange("shard", "slot")
     ordered.sortWithinPartitions("shard", "slot").select("row.*", "shard").write.parquet(
         path, partitionBy="shard"
     )
@@ -107,88 +110,49 @@ def _coordinate(axis: str, low: float | None, high: float | None) -> Column:
     return F.when(F.col(axis).isNull(), 0).otherwise(steps)
 
 
-def _points(rows: DataFrame, axes: list[str], heaviest: float) -> DataFrame:
-    """The rows with a position on each axis. Copies share theirs unless they weigh too much."""
-    groups = rows.groupBy("text_key").agg(
-        F.count("*").alias("copies"),
-        F.sum("size").alias("weight"),
-        F.min(F.struct("doc_id", *axes)).alias("first"),
+def _with_parts(rows: DataFrame, shard_bytes: float) -> DataFrame:
+    """Add `part`, which is 0 unless the copies of the row's text are too many for one shard."""
+    groups = rows.groupBy("text_key").agg(F.sum("size").alias("weight"))
+    large = materialize(groups.where(F.col("weight") > shard_bytes), "large")
+    if large.isEmpty():
+        return rows.withColumn("part", F.lit(0))
+    copies = lookup(rows, large, "text_key", "inner").groupBy("text_key", "weight", "key")
+    sized = copies.agg(F.sum("size").alias("size"))
+    ranked = running_totals(sized, ["text_key"], ["key"], reached=F.col("size"))
+    part = F.floor(F.expr("(reached - size / 2) / weight") * F.ceil(F.col("weight") / shard_bytes))
+    parts = materialize(ranked.select("key", part.alias("part")), "parts")
+    return lookup(rows, parts, "key").fillna(0, "part")
+
+
+def _root(members: DataFrame, axes: list[str], shards: int, shard_bytes: float) -> DataFrame:
+    """All points in one node. A node is named by its first `shard`, and has `span` shards to fill."""
+    points = members.groupBy(_POINT).agg(
+        F.sum("size").alias("weight"), F.min(F.struct("doc_id", *axes)).alias("first")
     )
-    whole = groups.where((F.col("copies") > 1) & (F.col("weight") <= heaviest)).select("text_key", "first")
-    identity = F.when(F.col("first").isNull(), F.col("key")).otherwise(F.col("text_key"))
-    tie = F.shiftrightunsigned(F.xxhash64(identity), 64 - _TIE_BITS)
-    positions = {axis: F.shiftleft(F.coalesce(f"first.{axis}", axis), _TIE_BITS) + tie for axis in axes}
-    points = lookup(rows, materialize(whole, "copies"), "text_key").withColumns(positions)
-    return materialize(points.drop("first", "text_key"), "points")
-
-
-def _split_to_leaves(points: DataFrame, axes: list[str], shards: int, total: int) -> DataFrame:
-    """Add `shard`. A level's node `n` has the children `2n` and `2n + 1`, and a range of shards."""
-    points = points.withColumn("node", F.lit(0))
-    level = [range(shards)]
-    while any(len(span) > 1 for span in level):
-        middles = [span.start + math.ceil(len(span) / 2) for span in level]
-        extents = [F.array(F.min(axis), F.max(axis)) for axis in axes]
-        widest, searches, before = [0] * len(level), {}, 0
-        for node, weight, *ends in sorted(points.groupBy("node").agg(F.sum("size"), *extents).collect()):
-            if len(level[node]) > 1:
-                widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in ends]
-                widest[node] = widths.index(max(widths))
-                # Aiming at a share of all bytes keeps the errors of higher cuts from adding up.
-                goal = min(weight, max(0, total * middles[node] // shards - before))
-                searches[node] = (*ends[widest[node]], goal)
-            before += weight
-        points = points.withColumn("position", F.array(*axes)[_per_node(widest, "int")])
-        found = _weighted_cuts(points, searches, len(level))
-        cuts = _per_node([found.get(node, _LAST_POSITION) for node in range(len(level))], "long")
-        points = points.withColumn("node", 2 * F.col("node") + (F.col("position") > cuts).cast("int"))
-        level = [
-            half
-            for span, middle in zip(level, middles)
-            for half in (range(span.start, middle), range(middle, span.stop))
-        ]
-    return points.withColumn("shard", _per_node([span.start for span in level], "int"))
-
-
-def _weighted_cuts(points: DataFrame, searches: dict[int, tuple], nodes: int) -> dict[int, int]:
-    """For each node, the position up to which its points weigh as nearly `goal` bytes as they can.
-
-    A search is (low, high, goal). Each pass keeps the one bin of that range where the goal is met.
-    """
-    cuts = {}
-    while searches:
-        search = _per_node([searches.get(node) for node in range(nodes)], "array<long>")
-        searched = points.withColumn("search", search)
-        bins = (
-            searched.selectExpr("*", "search[0] AS low", "search[1] AS high", "search[2] AS goal")
-            .where("position BETWEEN low AND high")
-            .groupBy("node", "goal", F.expr(f"(position - low) DIV ((high - low) DIV {_BINS} + 1)"))
-            .agg(
-                F.min("position").alias("low"),
-                F.max("position").alias("high"),
-                F.sum("size").alias("weight"),
-            )
-            .withColumn("reached", F.sum("weight").over(Window.partitionBy("node").orderBy("low")))
-        )
-        hits = bins.where("greatest(goal, 1) BETWEEN reached - weight + 1 AND reached")
-        searches = {}
-        for hit in hits.withColumn("goal", F.expr("goal - reached + weight")).collect():
-            if hit.low < hit.high:
-                searches[hit.node] = (hit.low, hit.high, hit.goal)
-            else:
-                cuts[hit.node] = hit.low if 2 * hit.goal >= hit.weight else hit.low - 1
-    return cuts
-
-
-def _per_node(values: list, kind: str) -> Column:
-    """The value for a row's node. Parsed from JSON, the list is one constant however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")[F.col("node")]
-
-
-def _with_slots(rows: DataFrame, stripes: int) -> DataFrame:
-    """Number each shard's rows in a fixed random order, stripe by stripe, so no task sorts a shard."""
-    striped = rows.withColumn("stripe", F.pmod(F.xxhash64("key"), F.lit(stripes)))
-    reached = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe"))
-    firsts = striped.groupBy("shard", "stripe").count().withColumn("first_slot", reached - F.col("count"))
-    place = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("key"))
-    return striped.join(firsts, ["shard", "stripe"]).withColumn("slot", F.col("first_slot") + place - 1)
+    tier = sum((F.col("weight") <= bound * shard_bytes).cast("int") for bound in TIER_BOUNDS)
+    located = points.select(*_POINT, "weight", tier.alias("tier"), *[f"first.{axis}" for axis in axes])
+    return materialize(located.withColumns({"shard": F.lit(0), "span": F.lit(shards)}), "points")
+
+
+def _split(points: DataFrame, axes: list[str], tiers: list[int]) -> DataFrame:
+    """Move every point one level down. It goes left if its middle lies within the left side's `goal`."""
+    widths = F.array(*[F.max(axis) - F.min(axis) for axis in axes])
+    down_to = [F.expr(f"sum(weight) FILTER (WHERE tier <= {tier})") for tier in range(len(TIER_BOUNDS) + 1)]
+    widest = F.array_position(widths, F.array_max(widths)) - 1
+    nodes = points.groupBy("shard").agg(widest.alias("widest"), F.array(*down_to).alias("weights"))
+    left_span = F.ceil(F.col("span") / 2).cast("int")
+    aimed = lookup(points, materialize(nodes, "nodes"), "shard").select(
+        *points.columns,
+        F.array(*axes)[F.col("widest")].alias("position"),
+        (F.col("weights")[F.col("tier")] * (left_span / F.col("span"))).alias("goal"),
+    )
+    ranked = running_totals(aimed, ["shard", "tier"], ["position", *_POINT], reached=F.col("weight"))
+    goes_left = F.expr("reached - weight / 2 <= goal")
+    for tier in tiers[:-1]:
+        taken = ranked.where(goes_left & (F.col("tier") == tier)).groupBy("shard").sum("weight")
+        taken = materialize(taken.toDF("shard", "taken"), "taken")
+        still_missing = F.expr(f"goal - IF(tier > {tier}, zeroifnull(taken), 0)")
+        ranked = lookup(ranked, taken, "shard").withColumn("goal", still_missing).drop("taken")
+    shard = F.when(goes_left, F.col("shard")).otherwise(F.col("shard") + left_span)
+    span = F.when(goes_left, left_span).otherwise(F.col("span") - left_span)
+    return ranked.withColumns({"shard": shard, "span": span}).select(points.columns)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import zlib
 from collections import defaultdict
 from datetime import date, timedelta
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from bidloom.llm import queries
+from bidloom.llm import queries, sharding
 from bidloom.llm.sharding import assign_shards, write_shards
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -27,6 +29,65 @@ def shard_bytes(rows, shards):
     return [sum(row.size for row in members[shard]) for shard in range(shards)]
 
 
+def recursive_tree(rows, shards):
+    """The shard of each text of (doc_id, text, *coordinates) rows, whose dimensions are equally wide."""
+    weights, places = defaultdict(int), {}
+    for _, text, *coordinates in sorted(rows):
+        weights[text] += len(text.encode()) + 8
+        places.setdefault(text, coordinates)
+    shard_size = sum(weights.values()) / shards
+    tiers = {text: (size <= shard_size / 2) + (size <= shard_size / 32) for text, size in weights.items()}
+
+    def leaves(texts, first, span):
+        if span == 1 or not texts:
+            return dict.fromkeys(texts, first)
+        widths = [max(values) - min(values) for values in zip(*map(places.get, texts))]
+        axis, half, left, taken = widths.index(max(widths)), math.ceil(span / 2), set(), 0
+        ordered = sorted(texts, key=lambda text: (places[text][axis], hashlib.sha256(text.encode()).digest()))
+        for tier in range(3):
+            goal = sum(weights[text] for text in texts if tiers[text] <= tier) * (half / span)
+            for text in (text for text in ordered if tiers[text] == tier):
+                if taken + weights[text] / 2 > goal:
+                    break
+                left.add(text)
+                taken += weights[text]
+        return leaves(left, first, half) | leaves(texts - left, first + half, span - half)
+
+    return leaves(set(weights), 0, shards)
+
+
+def scattered(texts):
+    random = Random(0)
+    corners = [(0, "low corner", 0, 0), (1, "high corner", 2**19 - 1, 2**19 - 1)]
+    return corners + [(n, text, random.randrange(2**19), 1000 * (n % 7)) for n, text in enumerate(texts, 2)]
+
+
+def test_heavy_groups_stay_whole_in_equal_shards_as_in_a_recursive_tree(spark):
+    # 30 groups of 40 copies, each 40% of a shard, and as many single texts.
+    texts = [f"group {n % 30}" if n < 1200 else f"single {n}" for n in range(2400)]
+    rows = scattered(text.ljust(92) for text in texts)
+    docs = frame(spark, "doc_id long, text string, x int, y int", rows)
+    found = assign_shards(docs, ["x", "y"], 24).collect()
+    expected = recursive_tree(rows, 24)
+    assert_rows([(row.doc_id, row.shard) for row in found], [(row[0], expected[row[1]]) for row in rows])
+    assert all(abs(size - 10_000) <= 150 for size in shard_bytes(found, 24))
+    slots = defaultdict(list)
+    for row in found:
+        slots[row.text_crc32].append(row.slot)
+    assert all(max(own) - min(own) + 1 == len(own) for own in slots.values())
+
+
+def test_a_deep_tree_has_the_same_plan_on_every_level(spark):
+    rows = scattered("x" * (n % 9) + str(n) for n in range(40_000))
+    docs = frame(spark, "doc_id long, text string, x int, y int", rows)
+    with mock.patch.object(sharding, "running_totals", wraps=sharding.running_totals) as ranking:
+        found = assign_shards(docs, ["x", "y"], 600)
+    plans = [call.args[0]._jdf.queryExecution().optimizedPlan().toString() for call in ranking.call_args_list]
+    assert len(plans) == 11 and len({plan.count("axis0") for plan in plans[:10]}) == 1
+    expected = recursive_tree(rows, 600)
+    assert_rows(found.select("doc_id", "shard"), [(row[0], expected[row[1]]) for row in rows])
+
+
 def test_cuts_fall_on_the_weighted_median_of_the_widest_dimension(spark):
     # The column x = 0 weighs as much as the three others together.
     grid = [(x, date(2020, 1, 1) + timedelta(y)) for x in range(4) for y in range(4)]
@@ -51,6 +112,7 @@ def test_a_hot_source_and_a_hot_text_are_split_while_small_groups_stay_whole(spa
     for row in found:
         homes[rows[row.doc_id][1]].add(row.shard)
     assert [text for text, shards in homes.items() if len(shards) > 1] == ["hot text"]
+    assert len(homes["hot text"]) == 2
 
 
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
@@ -70,8 +132,10 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     assert_rows(written.select("doc_id", "shard"), [(row.doc_id, row.shard) for row in found])
 
 
-def test_no_rows_and_bad_arguments(spark):
-    assert assign_shards(documents(spark, []), ["doc_id"], 4).isEmpty()
+def test_no_rows_and_bad_arguments(spark, tmp_path):
+    assignment = assign_shards(documents(spark, []), ["doc_id"], 4)
+    write_shards(documents(spark, []), assignment, str(tmp_path / "shards"))
+    assert assignment.isEmpty() and not list(tmp_path.glob("shards/shard=*"))
     with pytest.raises(ValueError):
         assign_shards(documents(spark, []), ["doc_id"], 4, target_bytes=10)
 
