@@ -14,14 +14,13 @@ from typing import NamedTuple
 
 from bidloom.llm.archive_stream import open_archive, read_declared
 
-# Addresses and media types of real crawls contain spaces, so fields are told apart by their form.
-_SHARED_FIELDS = rb"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{12,14}) (?P<media_type>.*?) "
-_HEADER_LINES = {
-    b"1": re.compile(_SHARED_FIELDS + rb"(?P<length>\d{1,18})\r?\n"),
-    # Result code, checksum, location, offset and file name come before the length.
-    b"2": re.compile(_SHARED_FIELDS + rb"\S+ \S+ \S+ \d+ \S+ (?P<length>\d{1,18})\r?\n"),
-}
-_LONGEST_HEADER_LINE = 2**20
+# The fields after the media type in each version, by their form. In version 2, the result code,
+# checksum, location, offset and file name come before the length.
+_WORD, _NUMBER = re.compile(rb"\S+"), re.compile(rb"\d+")
+_LENGTH = re.compile(rb"\d{1,18}\r?\n")
+_LAST_FIELDS = {b"1": (_LENGTH,), b"2": (_WORD, _WORD, _WORD, _NUMBER, _WORD, _LENGTH)}
+# Addresses and media types of real crawls contain spaces, so the fields between them are searched for.
+_IP_AND_DATE = re.compile(rb" (\S+) (\d{12,14}) ")
 
 
 class ArcRecord(NamedTuple):
@@ -39,20 +38,20 @@ class ArcRecord(NamedTuple):
 def arc_records(content: bytes) -> Iterator[ArcRecord]:
     """The records of a plain or gzipped file of version 1 or 2, or of several such files in a row.
 
-    Lines where a header is due but none stands are kept as a damaged record, up to the next header.
-    A record that the file's end cuts short is `truncated`.
+    A header line may have any length. Lines where one is due but none stands are kept as a damaged
+    record, up to the next header. A record that the file's end cuts short is `truncated`.
     """
-    stream, header_line = open_archive(content), _HEADER_LINES[b"1"]
+    stream, last_fields = open_archive(content), _LAST_FIELDS[b"1"]
     position, skipped = 0, bytearray()
-    while line := stream.readline(_LONGEST_HEADER_LINE):
+    while line := stream.readline():
         block = b""
         if line.startswith(b"filedesc:"):
             block = stream.read(1)
-            header_line = _HEADER_LINES.get(block, header_line)
-        if header := header_line.fullmatch(line):
+            last_fields = _LAST_FIELDS.get(block, last_fields)
+        if header := _header_fields(line, last_fields):
             yield from _damage(skipped, position)
             skipped.clear()
-            url, ip, date, media_type, length = (field.decode(errors="replace") for field in header.groups())
+            url, ip, date, media_type, length = (field.decode(errors="replace") for field in header)
             block += read_declared(stream, int(length) - len(block))
             yield ArcRecord(position, block, url, ip, _time(date), media_type, len(block) < int(length))
         else:
@@ -61,6 +60,16 @@ def arc_records(content: bytes) -> Iterator[ArcRecord]:
     yield from _damage(skipped, position)
 
 
+def _header_fields(line: bytes, last_fields: tuple[re.Pattern, ...]) -> tuple[bytes, ...] | None:
+    """(url, ip, date, media type, length) if the line is a header. This takes linear time."""
+    front, *last = line.rsplit(b" ", len(last_fields))
+    if len(last) < len(last_fields) or not all(form.fullmatch(one) for form, one in zip(last_fields, last)):
+        return None
+    if front[:1].isspace() or not (middle := _IP_AND_DATE.search(front)):
+        return None
+    return front[: middle.start()], *middle.groups(), front[middle.end() :], last[-1]
+
+
 def _damage(skipped: bytearray, end: int) -> Iterator[ArcRecord]:
     if skipped.strip():
         yield ArcRecord(end - len(skipped), bytes(skipped))

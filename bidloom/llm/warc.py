@@ -11,7 +11,8 @@ import gzip
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, takewhile
+from functools import partial
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,16 +22,17 @@ from pyspark.sql.types import DataType
 
 from bidloom.llm.arc import arc_records
 from bidloom.llm.archive_stream import open_archive, read_declared
-from bidloom.llm.batches import Batches, per_text
+from bidloom.llm.batches import SLICE_BYTES, Batches
+from bidloom.llm.binary_files import read_binary_files, write_binary_files
 from bidloom.operators.joins import lookup
-from bidloom.storage.filesystem import FileSystem
 from bidloom.storage.scratch import materialize
 
+FILE_BYTES = 64 * 2**20
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _HTTP_HEAD = re.compile(rb"HTTP/.*?\r?\n\r?\n", re.DOTALL)
-_RECORDS_PER_BATCH = 512
-_RECORDS_PER_FILE = 10_000
+_HEADER_BYTES = 1024
 
 
 def read_arc(files: DataFrame) -> DataFrame:
@@ -53,31 +55,31 @@ def read_arc(files: DataFrame) -> DataFrame:
 
 
 def convert_arc(
-    files: DataFrame, output: str, precedence: Column | None = None, least_revisit_bytes: int = 100
+    files: DataFrame,
+    output: str,
+    precedence: Column | None = None,
+    least_revisit_bytes: int = 100,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write every record of the ARC `files` to `*.warc.gz` files in the new folder `output`.
 
     A file's description becomes `warcinfo`, a capture with an HTTP head `response`, any other capture
     `resource`, and damaged bytes `metadata`. A record's id is the version 5 UUID of its file's path and
     its offset, so a rerun gives the same ids. Digests are SHA-256. An unknown date is written as 1970.
+    Each record is a gzip member, and a file has at most `file_bytes` unless a single record is larger.
 
     Among whole responses with equal payloads of at least `least_revisit_bytes`, one stays and the
     others become `revisit` records that refer to it. It is the least by `precedence`, an expression
     over the columns of `read_arc` that defaults to the date. Nulls come last, and ids break ties.
 
-    A null or empty file adds nothing, payloads of any length are kept whole, and a repeated file is
-    written again under the same ids. Other columns are ignored, and no files give no records.
+    A null or empty file adds nothing, addresses and payloads of any length are kept whole, and a repeated
+    file is written again under the same ids. Other columns are ignored, and no files give no records.
     """
     records = _as_warc(read_arc(files), F.col("date") if precedence is None else precedence)
     revisits = _revisits(records, least_revisit_bytes)
     serialised = records.join(revisits, "record_id", "left").select(_serialise().alias("record"))
-    # The text writer ends each value with a separator, which here is the member's own last byte.
-    members = serialised.select(per_text(_gzip_member_but_last_byte, "binary")("record").cast("string"))
-    members.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(output, lineSep="\0")
-    folder = FileSystem(files.sparkSession, output)
-    for name in folder.names(output):
-        if name.endswith(".txt"):
-            folder.rename(f"{output}/{name}", f"{output}/{name.removesuffix('.txt')}.warc.gz")
+    contents = serialised.mapInArrow(partial(_compress, file_bytes=file_bytes), "content binary")
+    write_binary_files(contents, output, ".warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +99,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 raise ValueError(f"malformed WARC record {headers.get('warc-record-id')}")
             yield headers, *_split_http(block)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    files = read_binary_files(spark, path, ".warc", ".warc.gz")
     return _parse_files(files, rows, "headers map<string, string>")
 
 
@@ -137,16 +139,32 @@ def _parse_files(files: DataFrame, rows: Callable[[bytes], Iterable[tuple]], fie
     schema = DataType.fromDDL(f"path string, {fields}, http_head binary, payload binary")
     record_type = to_arrow_type(schema)
 
+    def size(row: tuple) -> int:
+        return _HEADER_BYTES + len(row[-2]) + len(row[-1])
+
     def parse(batches: Batches) -> Batches:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for part in batched(rows(content.as_py() or b""), _RECORDS_PER_BATCH):
+                for part in _portions(rows(content.as_py() or b""), size, SLICE_BYTES):
                     records = pa.array([(path, *row) for row in part], record_type)
                     yield pa.RecordBatch.from_struct_array(records)
 
     return files.select("path", "content").mapInArrow(parse, schema)
 
 
+def _portions(items: Iterable, size: Callable[..., int], limit: int) -> Iterator[list]:
+    """The items in order, in lists whose sizes add up to at most `limit`. A larger one is alone."""
+    portion, total = [], 0
+    for item in items:
+        if portion and total + size(item) > limit:
+            yield portion
+            portion, total = [], 0
+        portion.append(item)
+        total += size(item)
+    if portion:
+        yield portion
+
+
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
     head = _HTTP_HEAD.match(block)
     return (head[0], block[head.end() :]) if head else (b"", block)
@@ -228,7 +246,14 @@ def _uuid5(name: Column) -> Column:
     return F.format_string("<urn:uuid:%s-%s-5%s-%s%s-%s>", *parts, digest.substr(21, 12))
 
 
-def _gzip_member_but_last_byte(record: bytes) -> bytes:
-    """A member ends with its size's top byte. That is 0 below 16 MiB; an empty member ends a larger one."""
-    member = gzip.compress(record, compresslevel=1, mtime=0)
-    return (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1]
+def _compress(batches: Batches, file_bytes: int) -> Batches:
+    """Whole files, less the zero byte that the writer adds.
+
+    A member ends with its size's top byte. That is 0 below 16 MiB; an empty member follows a larger one.
+    """
+    records = (record.as_buffer() for batch in batches for record in batch["record"])
+    compress = partial(gzip.compress, compresslevel=1, mtime=0)
+    for members in _portions(map(compress, records), len, file_bytes - len(compress(b""))):
+        if not members[-1].endswith(b"\0"):
+            members.append(compress(b""))
+        yield pa.record_batch({"content": [b"".join([*members[:-1], members[-1][:-1]])]})

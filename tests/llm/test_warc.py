@@ -5,12 +5,16 @@ from __future__ import annotations
 import gzip
 import hashlib
 import uuid
+from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from bidloom.llm import binary_files
 from bidloom.llm.arc import arc_records
-from bidloom.llm.warc import convert_arc, list_captures, read_warc
+from bidloom.llm.warc import convert_arc, http_header, list_captures, read_warc
 from tests.builders import frame
 from tests.compare import assert_rows
 
@@ -34,9 +38,9 @@ def sha256(data):
     return hashlib.sha256(data).hexdigest()
 
 
-def converted(spark, tmp_path, files):
+def converted(spark, tmp_path, files, **options):
     rows = frame(spark, "path string, content binary", files).withColumn("record_id", F.lit("extra"))
-    convert_arc(rows, str(tmp_path / "warc"))
+    convert_arc(rows, str(tmp_path / "warc"), **options)
     return read_warc(spark, str(tmp_path / "warc"))
 
 
@@ -112,5 +116,45 @@ def test_the_earliest_capture_of_a_large_payload_is_revisited(spark, tmp_path, n
     )
 
 
+def test_a_long_line_of_many_fields_that_is_no_header_is_damage():
+    almost = b"x 192.0.2.1 19961104142103 " * 100_000 + b"no-length\n"
+    found = arc_records(description(2) + almost + record("a:1", b"one", 2))
+    assert [(one.url, one.block.strip()) for one in found][1:] == [(None, almost.strip()), ("a:1", b"one")]
+
+
+def test_addresses_of_megabytes_come_back_whole(spark, tmp_path):
+    urls = ["http://a.example/" + "x" * size for size in (2**20 - 100, 2**20, 3 * 2**20)]
+    files = [
+        (f"{n}.arc", description(1 + n % 2) + record(url, HEAD + TRICKY, 1 + n % 2, f"{2002 - n}0101000000"))
+        for n, url in enumerate(urls)
+    ]
+    found = list_captures(converted(spark, tmp_path, files), F.col("headers")["warc-target-uri"])
+    assert dict(found.select("label", "refers_to").collect()) == dict(zip(urls, [urls[2], urls[2], None]))
+
+
+def test_the_sample_pages_match_plain_digests_in_files_of_bounded_size(spark, tmp_path, data_dir):
+    table = pq.read_table(f"{data_dir}/pages.parquet").sort_by("page_id")
+    contents, firsts, expected = [description(1), description(2)], {}, []
+    for page_id, url, html in zip(*table.select(["page_id", "url", "html"]).to_pydict().values()):
+        payload = (html or "").encode()
+        head = f"HTTP/1.0 200 OK\r\nPage: {page_id}\r\n\r\n".encode()
+        contents[page_id % 2] += record(url, head + payload, 1 + page_id % 2)
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), sha256(payload), *kind))
+    page = http_header("Page").cast("long")
+    records = converted(spark, tmp_path, zip("ab", contents), precedence=page, file_bytes=50_000)
+    columns = ["label", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert_rows(list_captures(records, page).select(columns), expected)
+    sizes = [file.stat().st_size for file in tmp_path.glob("warc/*.warc.gz")]
+    assert len(sizes) > 4 and 40_000 < max(sizes) <= 50_000
+
+
+def test_files_that_cannot_be_renamed_are_read_all_the_same(spark, tmp_path):
+    with mock.patch.object(binary_files, "_locate", side_effect=pa.ArrowInvalid("unknown file system")):
+        records = converted(spark, tmp_path, [("a.arc", description(1))])
+    assert records.count() == 1 and not list(tmp_path.glob("warc/*.warc.gz"))
+
+
 def test_no_files(spark, tmp_path):
     assert converted(spark, tmp_path, []).isEmpty()
