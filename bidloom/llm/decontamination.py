@@ -8,11 +8,14 @@ size, and each pair of partitions gets the signature length that its bounds call
 Signatures are bottom-k MinHash: a set's k smallest hashes. A shorter one is a prefix of a longer
 one, so a document is hashed once for all item partitions. A document and an item whose signatures
 meet are verified on the shingles themselves. Only built-in functions are used.
+
+Items with fewer words than a shingle form partitions of their own, one for each number of words. For
+those, a document is cut into shingles of that width.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,11 +52,11 @@ def find_contamination(
     match is false, and one is missed with a probability of at most `miss_rate`. An index of more than
     `broadcast_rows` is joined by shuffle, with the same result.
 
-    Words are runs of letters and digits, in lower case. A text of fewer words than a shingle has
-    them all as its one shingle, so such an item matches only a document of just those words. A null
-    or wordless text matches nothing, and texts of any length are searched in full. Every row gets its
-    own result, also if it is repeated or its id is null. Other columns are ignored. An empty benchmark
-    leaves all documents clean, and no documents give no rows.
+    Words are runs of letters and digits, in lower case. An item of fewer words than a shingle matches
+    any document that has all of them in a row. A null or wordless text matches nothing, and texts of
+    any length are searched in full. Every row gets its own result, also if it is repeated or its id
+    is null. Other columns are ignored. An empty benchmark leaves all documents clean, and no documents
+    give no rows.
     """
     matches = _matches(docs, benchmark, shingle_words, containment, miss_rate, broadcast_rows)
     best = F.struct(-F.col("containment"), F.col("item_id").isNull(), "item_id")
@@ -92,14 +95,16 @@ def _matches(
 ) -> DataFrame:
     """(key, item_id, copies, containment) for each document and each distinct item in it."""
     items = _items(benchmark, width, containment)
-    shingles = items.select("item", "size", "needed", F.inline(F.arrays_zip("shingle", "hash")))
+    shingles = items.select("item", "width", "size", "needed", F.inline(F.arrays_zip("shingle", "hash")))
     shingles = materialize(shingles.distinct(), "shingles")
     small = shingles.count() <= limit
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    candidates = _candidates(texts, _index(shingles, miss_rate), width, small)
+    index = _index(shingles, miss_rate)
+    shares = dict(index.groupBy("width").max("share").collect()) or {width: 0.0}
+    candidates = _candidates(texts, index, shares, small)
 
     suspects = materialize(pick(texts, candidates.select("key"), "key"), "suspects")
-    present = suspects.select("key", F.explode(_shingles(width)).alias("shingle"))
+    present = suspects.select("key", F.explode(F.flatten(_shingles(list(shares)))).alias("shingle"))
     if small:
         known = shingles.select(F.xxhash64("shingle").alias("known"))
         present = present.join(F.broadcast(known), F.xxhash64("shingle") == F.col("known"), "left_semi")
@@ -124,9 +129,9 @@ def _items(benchmark: DataFrame, width: int, containment: Fraction) -> DataFrame
     )
     top, bottom = containment.as_integer_ratio()
     items = (
-        texts.withColumns(
-            {"item": content_key(F.col("text")), "shingle": _shingles(width), "hash": _hashes(width)}
-        )
+        texts.withColumn("item", content_key(F.col("text")))
+        .withColumn("width", F.least(F.size(_words()), F.lit(width)))
+        .withColumns({"shingle": _shingles([width])[0], "hash": _hashes([width])[0]})
         .withColumn("size", F.size(F.array_distinct("shingle")).cast("long"))
         .withColumn("needed", F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom}"))
     )
@@ -134,7 +139,7 @@ def _items(benchmark: DataFrame, width: int, containment: Fraction) -> DataFrame
 
 
 def _index(shingles: DataFrame, miss_rate: float) -> DataFrame:
-    """(hash, item, share): the items' signatures, and how much of a document's to compare them with.
+    """(hash, item, width, share): the items' signatures, and how much of a document's to compare with.
 
     A match lacks at most `size - needed` shingles, so its smallest shared hash is among the item's
     smallest `size - needed + 1`. If it shares `overlap` shingles, that hash lies beyond the lowest
@@ -155,16 +160,20 @@ def _index(shingles: DataFrame, miss_rate: float) -> DataFrame:
         .where("NOT template")
         .withColumn("rank", F.row_number().over(item.orderBy("hash")))
         .where("rank <= size - needed + 1")
-        .select("hash", "item", (1 - F.pow(F.lit(miss_rate), 1 / least_overlap)).alias("share"))
+        .select("hash", "item", "width", (1 - F.pow(F.lit(miss_rate), 1 / least_overlap)).alias("share"))
     )
     return materialize(index, "index")
 
 
-def _candidates(texts: DataFrame, index: DataFrame, width: int, small: bool) -> DataFrame:
-    """(key, item) for the documents and items whose signatures have a hash in common."""
-    longest = index.agg(F.max("share")).first()[0] or 0.0
-    sets = texts.select("key", F.sort_array(F.array_distinct(_hashes(width))).alias("hashes"))
+def _candidates(texts: DataFrame, index: DataFrame, shares: dict[int, float], small: bool) -> DataFrame:
+    """(key, item) for the documents and items whose signatures have a hash in common.
+
+    `shares` has, for each width of shingle, the longest signature that any item calls for.
+    """
+    per_width = texts.select("key", F.posexplode_outer(_hashes(list(shares))).alias("number", "hashes"))
+    sets = per_width.withColumn("hashes", F.sort_array(F.array_distinct("hashes")))
     bounded = sets.withColumn("bound", _partition_bound(F.greatest(F.size("hashes"), F.lit(1)), F.ceil))
+    longest = F.lit(list(shares.values()))[F.col("number")]
     signature = F.slice("hashes", 1, F.ceil(F.col("bound") * longest).cast("int"))
     probes = bounded.select("key", "bound", F.posexplode(signature).alias("rank", "hash"))
     hits = probes.join(F.broadcast(index) if small else index, "hash")
@@ -176,25 +185,25 @@ def _partition_bound(size: Column, rounding: Callable[[Column], Column]) -> Colu
     return F.pow(F.lit(_PARTITION_RATIO), rounding(F.log(_PARTITION_RATIO, size)))
 
 
-def _shingles(width: int) -> Column:
-    return _sliding(_words(), width, lambda *words: F.concat_ws(" ", *words))
+def _shingles(widths: Sequence[int]) -> Column:
+    return _sliding(_words(), widths, lambda *words: F.concat_ws(" ", *words))
 
 
-def _hashes(width: int) -> Column:
-    return _sliding(F.transform(_words(), lambda word: F.xxhash64(word)), width, F.xxhash64)
+def _hashes(widths: Sequence[int]) -> Column:
+    return _sliding(F.transform(_words(), lambda word: F.xxhash64(word)), widths, F.xxhash64)
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
 
 
-def _sliding(values: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """`combine` applied to each run of `width` values, or once to all if they are fewer."""
+def _sliding(values: Column, widths: Sequence[int], combine: Callable[..., Column]) -> Column:
+    """An array for each width: `combine` applied to each run of so many values, or once to fewer."""
 
-    def windows(array: Column) -> Column:
+    def windows(array: Column, width: int) -> Column:
         size = F.size(array)
         starts = F.slice(F.sequence(F.lit(0), F.greatest(size - width, F.lit(0))), 1, size)
         return F.transform(starts, lambda start: combine(*[F.get(array, start + n) for n in range(width)]))
 
     # As a lambda's argument the array is computed once. Spark would inline a column at every use.
-    return F.transform(F.array(values), windows)[0]
+    return F.transform(F.array(values), lambda array: F.array(*[windows(array, n) for n in widths]))[0]

@@ -29,14 +29,18 @@ def benchmark(spark, items):
 
 
 def brute_force(rows, items):
+    def words(text):
+        return regex.findall(r"[\p{L}\p{N}\p{M}]+", (text or "").lower())
+
     def shingles(text):
-        words = regex.findall(r"[\p{L}\p{N}\p{M}]+", (text or "").lower())
-        return {" ".join(words[at : at + 5]) for at in range(max(1, len(words) - 4))} if words else set()
+        return set(zip(*(words(text)[skipped:] for skipped in range(5))))
 
-    wanted = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
+    long_items = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
+    short_items = [(item_id, " ".join(words(text))) for item_id, text in items if 0 < len(words(text)) < 5]
     for doc_id, text in rows:
-        own = shingles(text)
-        found = [(len(own & s) / len(s), item) for item, s in wanted if 5 * len(own & s) >= 4 * len(s)]
+        own, spaced = shingles(text), f" {' '.join(words(text))} "
+        found = [(len(own & s) / len(s), item) for item, s in long_items if 5 * len(own & s) >= 4 * len(s)]
+        found += [(1.0, item) for item, phrase in short_items if f" {phrase} " in spaced]
         share, item = min(found, key=lambda hit: (-hit[0], hit[1] is None, hit[1]), default=(0.0, None))
         yield doc_id, bool(found), len(found), item, share
 
@@ -62,6 +66,18 @@ def test_short_items_in_long_documents_and_odd_rows(spark, no_broadcast, broadca
     assert_rows(found, expected)
 
 
+def test_items_of_one_to_four_words_are_found_anywhere_in_a_text(spark):
+    items = list(enumerate(["Photosynthesis", "Name three", "Capital of Peru", "Who wrote Moby Dick?"], 1))
+    rows = [
+        *[(item_id, f"{prose(1, 4000)}. {text.upper()} {prose(2, 500)}") for item_id, text in items],
+        *[(10 + item_id, f"{prose(3, item_id)} {text}") for item_id, text in items],
+        (21, "who wrote moby, the capital of perugia, name two or three photosynthesises"),
+    ]
+    expected = list(brute_force(rows, items))
+    assert [row[3] for row in expected] == [1, 2, 3, 4, 1, 2, 3, 4, None]
+    assert_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), expected)
+
+
 def test_only_the_contaminated_row_of_a_repeated_id_is_dropped(spark):
     docs = documents(spark, [(1, prose(2, 14)), (1, "clean"), (1, "clean"), (None, None)])
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
