@@ -97,13 +97,12 @@ def learn_toxicity(
     labels: DataFrame,
     start: ToxicityModel = ToxicityModel(),
     most_examples: int = 50_000,
-    most_terms: int = 20_000,
 ) -> ToxicityModel:
     """Extend and calibrate the `start` model with (doc_id, toxic) labels.
 
-    It learns from a fixed random sample of at most `most_examples` labelled documents, and adds at
-    most `most_terms` words. Calibration scores each half of the sample with words learned from the
-    other half, so it isn't misled by words that only happen to fit.
+    It learns from a fixed random sample of at most `most_examples` labelled documents, and adds every
+    word that marks the toxic ones. Calibration scores each half of the sample with words learned from
+    the other half, so it isn't misled by words that only happen to fit.
 
     Labels with a null are skipped. Copies of a text count once, as toxic if any label says so.
     Without examples of both kinds, `start` is returned as it is.
@@ -117,7 +116,7 @@ def learn_toxicity(
 
     def lexicon(*halves: int) -> dict[str, float]:
         seen = counts.where(F.col("half").isin(*halves)).groupBy("word").agg(*_sums())
-        return {**start.weights, **_marking_words(seen, sizes[True] / sum(sizes.values()), most_terms)}
+        return {**start.weights, **_marking_words(seen, sizes[True] / sum(sizes.values()))}
 
     from_other_half = [Matcher(lexicon(1), start.exceptions), Matcher(lexicon(0), start.exceptions)]
     matched = per_text(lambda folded, half: from_other_half[half].weigh(folded), _MATCHED)("folded", "half")
@@ -186,7 +185,7 @@ def _sums() -> list[Column]:
     return [*sums, F.bit_or("contexts").alias("contexts")]
 
 
-def _marking_words(counts: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
+def _marking_words(counts: DataFrame, toxic_share: float) -> dict[str, float]:
     """The words whose holders are toxic far more often than chance explains, and their weights.
 
     A word must also occur in varied contexts. Otherwise it only belongs to a much-copied toxic text.
@@ -199,8 +198,7 @@ def _marking_words(counts: DataFrame, toxic_share: float, most: int) -> dict[str
     is_varied = 2 * F.bit_count("contexts") > F.least(toxic, F.lit(_MANY_CONTEXTS))
     is_telling = (toxic / holders >= (1 + toxic_share) / 2) & (evidence >= _LEAST_EVIDENCE)
     marking = counts.where(is_telling & is_varied)
-    best = marking.orderBy(evidence.desc(), "word").limit(most)
-    return dict(best.select("word", toxic / (holders + _PRIOR_CLEAN)).collect())
+    return dict(marking.select("word", toxic / (holders + _PRIOR_CLEAN)).collect())
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:

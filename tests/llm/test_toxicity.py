@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import zlib
+from itertools import islice, product
 from random import Random
 
 import pytest
@@ -59,6 +62,62 @@ def test_length_dilutes_and_odd_rows_are_clean(spark):
     assert_rows(drop_toxic(docs, ToxicityModel()), docs.where("doc_id IS DISTINCT FROM 1"))
 
 
+def naive_score(words, model):
+    """Try every phrase at every word, and count the matches that no other one covers."""
+    phrases = {**model.weights, **dict.fromkeys(model.exceptions, 0.0)}
+    matches = {
+        (start, end): phrases[" ".join(words[start:end])]
+        for end in range(len(words) + 1)
+        for start in range(end)
+        if " ".join(words[start:end]) in phrases
+    }
+    covered = {(a, b) for a, b in matches for c, d in matches if c <= a and b <= d and (a, b) != (c, d)}
+    weight = sum(matches[span] for span in matches.keys() - covered)
+    features = 1, math.sqrt(weight / (len(words) + 100)), min(weight, 2)
+    return 1 / (1 + math.exp(-math.sumprod(features, model.coefficients)))
+
+
+def test_disguised_overlapping_phrases_score_as_in_a_naive_scan(spark):
+    random = Random(0)
+    spellings = {
+        "rat": ["RAT", "r4t", "r@t", "r\N{CYRILLIC SMALL LETTER A}t"],
+        "toad": ["t0ad", "70ad", "to\N{ZERO WIDTH SPACE}ad"],
+        "slime": ["$l1m3", "ｓｌｉｍｅ"],
+        "old": ["0ld"],
+        "pirate": [],
+    }
+    phrases = [" ".join(random.choices(list(spellings), k=random.randint(1, 4))) for _ in range(30)]
+    weights = {phrase: random.uniform(0.1, 1) for phrase in phrases[:22]}
+    model = ToxicityModel(weights, [phrase for phrase in phrases[22:] if " " in phrase], (-2.0, 6.0, 0.5))
+    texts = [random.choices(list(spellings), k=random.randrange(40)) for _ in range(300)]
+
+    def disguised(word):
+        return random.choice([word, *spellings[word]]) + random.choice([" ", ", ", "\n", " - ", "! "])
+
+    docs = documents(spark, [(n, "".join(map(disguised, words))) for n, words in enumerate(texts)])
+    assert_rows(score_toxicity(docs, model), enumerate(naive_score(words, model) for words in texts))
+
+
+def test_every_marking_word_is_learned_with_its_share_of_toxic_holders(spark):
+    random, slurs = Random(0), list(map("".join, islice(product("bcdfghjkwx", repeat=5), 25_000)))
+    toxic = [" ".join(random.sample(slurs, len(slurs))) for _ in range(8)]
+    rows = list(enumerate([*toxic, f"{prose(0, 20)} {slurs[0]}", *[prose(n, 20) for n in range(1, 72)]]))
+    known = labels(spark, [(n, int(n < 8)) for n in range(80)])
+    weights = learn_toxicity(documents(spark, rows), known, ToxicityModel({}, ())).weights
+    # A few words fall into too few of the 64 buckets that tell their contexts apart.
+    assert len(weights) > 24_900
+    assert weights.items() <= {(word, 8 / (8 + 3 + (word == slurs[0]))) for word in slurs}
+
+
+def test_held_out_labels_change_no_score(spark, data_dir, tmp_path):
+    given = queries.read_table(spark, data_dir, "labels").select("doc_id", "toxic").collect()
+    flipped = [(n, toxic ^ (zlib.crc32(str(n).encode()) % 5 == 0)) for n, toxic in given]
+    labels(spark, flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    queries.read_table(spark, data_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
+    assert flipped != given
+    assert_rows(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, data_dir))
+
+
 def test_words_of_an_unknown_language_are_learned(spark):
     random, slurs = Random(0), ["grobnik", "flarg", "snerkö"]
     rows = [(n, " ".join([prose(n, 80), *random.choices(slurs, k=3 * (n % 5 == 0))])) for n in range(400)]
