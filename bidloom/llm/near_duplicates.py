@@ -45,15 +45,22 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     It has the class's smallest id. Among rows that tie, such as repeated ones, the content decides.
     """
 
-    def winning_keys() -> DataFrame:
-        kept = _classes(docs, likeness, TEXTS_PER_BLOCK).where("kept")
+    def contested_keys() -> DataFrame:
+        """The keys whose rows all go, and those of which one `stays` among several."""
+        classes = _classes(docs, likeness, TEXTS_PER_BLOCK)
+        keys = materialize(classes.groupBy("key", "component", "kept").count(), "keys")
         alone = F.when(F.col("component").isNull(), F.col("key"))
-        return kept.groupBy("component", alone).agg(F.min("key").alias("key")).select("key")
-
-    winners = materialize_alone(docs.sparkSession, winning_keys, "kept")
-    content = F.xxhash64(F.col("row").cast("string"))
-    rows = keyed_rows(docs).join(winners, "key", "left_semi")
-    return rows.groupBy("key").agg(F.min_by("row", content).alias("row")).select("row.*")
+        winners = keys.where("kept").groupBy("component", alone).agg(F.min("key").alias("key"))
+        judged = keys.join(winners.selectExpr("key", "true AS stays"), "key", "left")
+        return judged.where("stays IS NULL OR count > 1").select("key", "stays")
+
+    contested = materialize_alone(docs.sparkSession, contested_keys, "contested")
+    rows, repeated = keyed_rows(docs), contested.where("stays").select("key")
+    kept = rows.join(contested, "key", "left_anti")
+    if not repeated.isEmpty():
+        first = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+        kept = kept.union(pick(rows, repeated, "key").groupBy("key").agg(first))
+    return kept.select("row.*")
 
 
 def _classes(docs: DataFrame, likeness: Likeness, block: int) -> DataFrame:

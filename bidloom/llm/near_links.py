@@ -1,15 +1,17 @@
 """Connecting sketched texts, the *nodes*, by all links that their bands reveal.
 
-1. Nodes that agree on a band of registers form a bucket. The buckets with the same smallest node
-   form a *group*, so texts that agree on many bands still meet only once.
-2. A task takes a *tile* of bounded size from a group. It estimates the similarity of nodes that
-   share a band, verifies the plausible ones that aren't connected yet, and emits only a spanning
-   forest. No list of pairs ever exists.
-3. A large group is first dealt into random, overlapping tiles, which connects a crowd of near
-   copies in linear work.
+1. Nodes that agree on a band of registers form a bucket, and the buckets with the same smallest node
+   a *group*. Groups that overlap form a *cluster*. All this is found without any text.
+2. A task takes a *tile* of bounded size. It estimates the similarity of nodes that share a band,
+   verifies the plausible ones that aren't connected yet, and emits only a spanning forest. No list of
+   pairs ever exists.
+3. A small cluster is one tile, which settles it. In a large one, each node goes to two random tiles of
+   its largest group, and meets that group's most typical text in both. So a crowd of near copies is
+   connected with two copies of each text, however many groups it forms.
 4. What that leaves apart is settled exactly. Linked texts must share one of their rarest shingles
    (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008), which regroups the
-   stragglers with the few texts that they could still match. These groups are covered in full.
+   stragglers with the few texts that they could still match. These groups are covered in full, one by
+   one or as a cluster, whichever takes fewer copies.
 """
 
 from __future__ import annotations
@@ -54,12 +56,15 @@ class Likeness:
 
 
 def group_members(nodes: DataFrame) -> DataFrame:
-    """(group, node, n_shingles) for the nodes that share a band with another."""
+    """(group, node, n_shingles, agreement) for the nodes that share a band with another.
+
+    `agreement` adds up the sizes of the node's buckets in the group.
+    """
     bands = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("count"))
     shared = materialize(buckets.where("count > 1"), "buckets")
-    members = lookup(bands, shared, "band", "inner", key_counts=shared).drop("band", "count")
-    return materialize(members.distinct(), "members")
+    members = lookup(bands, shared, "band", "inner", key_counts=shared).groupBy("group", "node", "n_shingles")
+    return materialize(members.agg(F.sum("count").alias("agreement")), "members")
 
 
 def link_groups(members: DataFrame, texts: DataFrame, likeness: Likeness, block: int) -> DataFrame:
@@ -67,26 +72,22 @@ def link_groups(members: DataFrame, texts: DataFrame, likeness: Likeness, block:
 
     `texts` has each member's (node, text, registers, bands).
     """
-    sizes = materialize(members.groupBy("group").agg(_room().alias("room")), "sizes")
-    tiles = F.when(F.col("room") <= block, 1).otherwise(F.ceil(2 * F.col("room") / block))
-    draws = [F.pmod(F.xxhash64(F.lit(draw), "group", "node"), tiles) for draw in (0, 1)]
-    two_tiles = F.array_distinct(F.array(*draws))
-    dealt = lookup(members, sizes, "group", "inner").select(
-        "group", "node", F.col("node").alias("component"), F.explode(two_tiles).alias("tile")
-    )
-    links = _verify(dealt, texts, likeness)
+    homes = _homes(members, block)
+    links = _verify(_first_tiles(members, homes, block), texts, likeness)
     components = connected_components(links)
-    large = sizes.where(F.col("room") > block)
-    if large.isEmpty():
+    crowded = homes.where("is_crowded").select("node")
+    if crowded.isEmpty():
         return components
-    crowd = materialize(with_component(lookup(members, large, "group", "left_semi"), components), "crowd")
-    unsettled = lookup(crowd, _main_parts(crowd), "group", "inner")
-    rarest = _rarest_shingles(_alike_blocks(unsettled, block).join(texts, "node"), likeness)
-    crowd = _regrouped(rarest, likeness)
-    parts = _main_parts(crowd)
-    if parts.isEmpty():
+    crowd = materialize(with_component(members.join(crowded, "node", "left_semi"), components), "crowd")
+    if (parts := _main_parts(crowd)).isEmpty():
         return components
-    return connected_components(links.union(_verify(_covering_tiles(crowd, parts, block), texts, likeness)))
+    unsettled = _alike_blocks(lookup(crowd, parts, "group", "inner"), block)
+    crowd = _regrouped(_rarest_shingles(unsettled.join(texts, "node"), likeness), likeness)
+    if (parts := _main_parts(crowd)).isEmpty():
+        return components
+    crowd = _merged_where_cheaper(crowd, parts, block)
+    last_links = _verify(_covering_tiles(crowd, _main_parts(crowd), block), texts, likeness)
+    return connected_components(links.union(last_links))
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -99,6 +100,41 @@ def _room() -> Column:
     return F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_TEXT))
 
 
+def _clusters(members: DataFrame) -> DataFrame:
+    """(node, cluster). A group is named after a node, so this gives the clusters of groups too."""
+    return connected_components(members.selectExpr("group AS src", "node AS dst")).toDF("node", "cluster")
+
+
+def _homes(members: DataFrame, block: int) -> DataFrame:
+    """Each node with the one `group` where it is compared first: its cluster, unless that `is_crowded`."""
+    sizes = materialize(members.groupBy("group").count(), "sizes")
+    nodes = lookup(members, sizes, "group", key_counts=sizes).groupBy("node", "n_shingles").agg(
+        F.max(F.struct("count", "group")).group.alias("largest"), F.sum("agreement").alias("agreement")
+    )
+    nodes = materialize(nodes.join(_clusters(members), "node"), "clustered")
+    rooms = nodes.groupBy("cluster").agg(_room().alias("room"))
+    marked = lookup(nodes, materialize(rooms.where(F.col("room") > block), "crowds"), "cluster")
+    home = {"is_crowded": F.expr("room IS NOT NULL"), "group": F.expr("IF(room IS NULL, cluster, largest)")}
+    return materialize(marked.withColumns(home).drop("room", "cluster", "largest"), "homes")
+
+
+def _first_tiles(members: DataFrame, homes: DataFrame, block: int) -> DataFrame:
+    """(group, tile, node, component). Every tile also gets the member whose bands most others share."""
+    ranked = members.select("group", "node").join(homes.select("node", "agreement"), "node")
+    centres = ranked.groupBy("group").agg(F.max(F.struct("agreement", "node")).node.alias("centre"))
+    rooms = homes.groupBy("group").agg(_room().alias("room"), F.count("*").alias("count"))
+    groups = materialize(rooms.join(centres, "group"), "groups")
+    tiles = F.when(F.col("room") <= block, 1).otherwise(F.ceil(2 * F.col("room") / block))
+    draws = F.array(*[F.pmod(F.xxhash64(F.lit(draw), "group", "node"), tiles) for draw in (0, 1)])
+    return (
+        lookup(homes, groups, "group", "inner", key_counts=groups)
+        .withColumn("tile", F.explode(draws))
+        .select("group", "tile", F.explode(F.array("node", "centre")).alias("node"))
+        .distinct()
+        .withColumn("component", F.col("node"))
+    )
+
+
 def _main_parts(crowd: DataFrame) -> DataFrame:
     """(group, main, main_room, rest_room) for the groups of several components; `main` is the largest."""
     parts = crowd.groupBy("group", "component").agg(_room().alias("room"))
@@ -171,6 +207,22 @@ def _regrouped(rarest: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(hopeful.select("group", "node", "n_shingles", "component").distinct(), "crowd")
 
 
+def _merged_where_cheaper(crowd: DataFrame, parts: DataFrame, block: int) -> DataFrame:
+    """The groups of several `parts`, with a whole cluster as one group if that takes fewer copies."""
+    rest, main = (F.ceil(F.col(room) / block).cast("double") for room in ("rest_room", "main_room"))
+    copies = F.col("rest_room") * (rest + main) + F.col("main_room") * rest
+    members = materialize(lookup(crowd, parts, "group", "left_semi"), "open")
+    clusters = _clusters(members)
+    of_groups = clusters.withColumnRenamed("node", "group")
+    apart = parts.join(of_groups, "group").groupBy("cluster").agg(F.sum(copies).alias("copies_apart"))
+    whole = _main_parts(members.drop("group").distinct().join(clusters.toDF("node", "group"), "node"))
+    cheaper = whole.withColumnRenamed("group", "cluster").join(apart, "cluster")
+    cheaper = materialize(cheaper.where(copies < F.col("copies_apart")).select("cluster"), "cheaper")
+    merges = materialize(lookup(of_groups, cheaper, "cluster", "left_semi"), "merges")
+    merged = lookup(members, merges, "group").withColumn("group", F.coalesce("cluster", "group"))
+    return materialize(merged.drop("cluster").distinct(), "crowd")
+
+
 def _covering_tiles(crowd: DataFrame, parts: DataFrame, block: int) -> DataFrame:
     """Tiles of two blocks each, in which any two nodes meet unless both are in the main component."""
     rest, main = (F.ceil(F.col(room) / block) for room in ("rest_room", "main_room"))
@@ -185,7 +237,7 @@ def _covering_tiles(crowd: DataFrame, parts: DataFrame, block: int) -> DataFrame
 
 
 def _verify(dealt: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    tiles = dealt.join(texts, "node").groupBy("group", "tile")
+    tiles = lookup(dealt, texts, "node", costly_facts=True).groupBy("group", "tile")
     links = tiles.applyInArrow(lambda tile: _link_tile(tile, likeness), "src long, dst long")
     return materialize(links, "links")
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 from itertools import combinations
+from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from bidloom.llm import hyperminhash, queries
+from bidloom.llm import hyperminhash, near_links, queries
 from bidloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from bidloom.llm.near_links import Likeness, link_groups
 from tests.brute_force import component_labels
@@ -110,12 +112,36 @@ def test_a_link_between_two_stragglers_of_a_large_group_is_found(spark):
     sets = hyperminhash.hashed_shingles(pa.array(texts), 3)
     rows = zip(range(80), map(len, sets), texts, map(bytes, hyperminhash.registers(sets)), [[0]] * 80)
     nodes = frame(spark, "node long, n_shingles long, text string, registers binary, bands array<long>", rows)
-    found = link_groups(
-        nodes.selectExpr("0L AS group", "node", "n_shingles"), nodes.drop("n_shingles"), STRICT, 4
-    )
+    members = nodes.selectExpr("0L AS group", "node", "n_shingles", "80 AS agreement")
+    found = link_groups(members, nodes.drop("n_shingles"), STRICT, 4)
     assert_rows(found, [(node, node % 40) for node in range(80)])
 
 
+def classes_and_copies(spark, texts, block):
+    """The classes of the texts, and how many copies of texts were dealt to tiles on the way."""
+    with mock.patch.object(near_links, "_verify", wraps=near_links._verify) as verify:
+        classes = near_duplicate_classes(documents(spark, enumerate(texts)), STRICT, block)
+    return classes, sum(call.args[0].count() for call in verify.call_args_list)
+
+
+@pytest.mark.parametrize("edits", [2, 5])
+def test_a_crowd_is_connected_with_two_copies_of_each_text(spark, edits):
+    # With five edits, a copy is linked with the original but hardly with any other copy.
+    texts = [*[edited(prose(1, 200), edits, number) for number in range(3999)], prose(1, 200)]
+    classes, copies = classes_and_copies(spark, texts, 128)
+    assert classes.where("component_id = 0").count() == 4000 and copies <= 2.1 * 4000
+
+
+def test_filled_in_forms_are_covered_once_however_many_groups_they_form(spark):
+    random, labels = Random(0), [prose(field, 11) for field in range(40)]
+    forms = [" ".join(f"{label} {random.choice('abcd')}" for label in labels) for _ in range(240)]
+    texts = [*forms, *[edited(form, 12, 0) for form in forms[:16]]]
+    classes, copies = classes_and_copies(spark, texts, 32)
+    assert_rows(classes, brute_force(list(enumerate(texts)), STRICT))
+    # Two random tiles, then one for each block of the rest and for the block of the main component.
+    assert copies <= 256 * (2.1 + 256 / 32 + 1)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     base = prose(1, 300)
     docs = documents(spark, [*odd_rows(), (3, base), (2, edited(base, 1, 0)), (2, edited(base, 1, 1))])
