@@ -79,7 +79,8 @@ def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     """(sequence_id, input_ids, doc_ids, lengths) from packed pieces that still have their `ids`.
 
     `doc_ids` and `lengths` describe the pieces in order, for masking attention between documents.
-    A sequence is padded to `window`, unless its length is a power of two.
+    A sequence is padded to `window`, unless its length is a power of two. A null id stays null in
+    `doc_ids`, each of repeated pieces keeps its own place, and no pieces give no rows.
     """
 
     def padded(data: bytes) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,11 @@ def segmentations(data: bytes):
             yield from ([data[:size], *rest] for rest in segmentations(data[size:]))
 
 
-def forward(data: bytes) -> float:
+def forward(data: bytes, scores=SCORES, longest=3) -> float:
     alpha = [0.0]
     for end in range(1, len(data) + 1):
-        starts = [start for start in range(max(0, end - 3), end) if data[start:end] in SCORES]
-        alpha.append(np.logaddexp.reduce([alpha[start] + SCORES[data[start:end]] for start in starts]))
+        starts = [start for start in range(max(0, end - longest), end) if data[start:end] in scores]
+        alpha.append(np.logaddexp.reduce([alpha[start] + scores[data[start:end]] for start in starts]))
     return alpha[-1]
 
 
@@ -94,8 +95,19 @@ def test_no_training_rows_and_no_rows(spark):
     assert score_likelihood(documents(spark, []), TOY, F.lit(False)).isEmpty()
 
 
-def test_the_query_matches_plain_counting(spark, data_dir, sample_rows):
+def test_the_query_matches_plain_counting_and_a_plain_forward_recursion(spark, data_dir, sample_rows):
     held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _ in sample_rows]
     scored = queries.subword_likelihood(spark, data_dir).collect()
     assert_rows([row[:6] for row in scored], baseline(sample_rows, held_out))
     assert all(-math.inf < row.score < 0 for row in scored)
+
+    start = Vocabulary.from_sentencepiece(tokenizer_file(queries.LATTICE_VOCABULARY))
+    training = documents(spark, [row for row, held in zip(sample_rows, held_out) if not held])
+    adapted = adapt_scores(start, count_tokens(training.select("text")), passes=2)
+    scores, longest = dict(zip(adapted.pieces, adapted.scores)), max(map(len, adapted.pieces))
+    of_word = cache(lambda word: forward(b" " + word, scores, longest))
+    expected = [
+        (doc_id, (sum(map(of_word, words_of(text))) + adapted.scores[-1]) / math.log(10))
+        for doc_id, text in sample_rows
+    ]
+    assert_rows([(row.doc_id, row.score) for row in scored], expected)

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bidloom.llm import queries
@@ -85,7 +86,16 @@ def test_longer_pieces_are_placed_first(spark):
 
 
 def test_no_rows(spark):
-    assert queries.pack_documents(documents(spark, []), with_ids=True).isEmpty()
+    packed = queries.pack_documents(documents(spark, []), with_ids=True)
+    assert packed.isEmpty() and assemble_sequences(packed).isEmpty()
+
+
+def test_padding_stays_small_over_more_batches_than_tasks(spark):
+    lengths = np.minimum(np.random.default_rng(0).geometric(1 / 500, 40_000), 2048).tolist()
+    packed = pack_pieces(frame(spark, "doc_id long, length long", enumerate(lengths)), batches=11)
+    ends = packed.groupBy("sequence_id").agg(F.sum("length"), F.expr("max(offset + length)")).collect()
+    assert all(used == end <= 2048 for _, used, end in ends) and sum(row[1] for row in ends) == sum(lengths)
+    assert len(ends) <= 1.001 * sum(lengths) / 2048 + 11
 
 
 def test_the_query_packs_the_sample_tightly(spark, data_dir, sample_rows):

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from random import Random
+
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from bidloom.llm.queries import PACKING_TOKENIZER
 from bidloom.storage.scratch import materialize
 from tests.builders import frame
 from tests.compare import assert_rows
-from tests.llm.corpora import documents, edited, odd_rows, prose
+from tests.llm.corpora import documents, edited, odd_rows, prose, tokenizer_file
 
 
-def data_folder(spark, folder, rows):
+def data_folder(spark, folder, rows, labels=()):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "doc_id long, toxic int", []).write.parquet(f"{folder}/labels.parquet")
+    frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
     items = frame(spark, "item_id long, text string", [(1, prose(77, 30))])
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -50,5 +55,20 @@ def test_each_stage_makes_its_own_decision_and_leaves_the_rest(spark, tmp_path):
     assert_rows(firsts, [(doc_id,) for doc_id, _ in expected])
 
 
+def test_a_run_with_labels_packs_just_what_every_stage_keeps(spark, tmp_path):
+    random, slurs = Random(0), ["grobnik", "flarg", "snerkö"]
+    texts = [" ".join([prose(100 + n, 80), *random.choices(slurs, k=3 * (n % 5 == 0))]) for n in range(400)]
+    rows = list(enumerate(texts))
+    planted = [(401, texts[1]), (402, f"{prose(4, 90)} {prose(77, 30)}"), (403, "Ask jo@example.org today.")]
+    folder = data_folder(spark, tmp_path, rows + planted, [(n, int(n % 5 == 0)) for n in range(300)])
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    kept = [*[row for row in rows if row[0] % 5], (403, "Ask <EMAIL> today.")]
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    assert_rows(
+        [(piece.doc_id, np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces],
+        [(doc_id, [*tokenizer.encode(text, add_special_tokens=False).ids, 1]) for doc_id, text in kept],
+    )
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).isEmpty()
