@@ -25,7 +25,10 @@ from bidloom.storage.scratch import materialize_alone, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the lexicon learned from the folder's labels rejects. Null and empty texts stay."""
+    """Drop what the lexicon learned from the folder's labels rejects. Null and empty texts stay.
+
+    Each row is judged by its text alone, so repeated rows all stay or all go.
+    """
     return drop_toxic(spread(docs), toxicity_model(spark, sf_dir))
 
 
@@ -38,12 +41,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold 80% of a benchmark item's shingles. Null and empty texts stay."""
+    """Drop documents that hold 80% of a benchmark item's shingles. Null and empty texts stay.
+
+    Each row is judged by its text alone, so repeated rows all stay or all go.
+    """
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags in every row, and recount `n_chars` wherever there is a text."""
+    """Replace personal data by tags in every row, and recount `n_chars` wherever there is a text.
+
+    A null text stays null, and each of repeated rows is redacted and kept.
+    """
     redacted = redact_personal_data(spread(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -51,7 +60,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token `ids` and its place in a sequence. A null text is empty."""
+    """One row per piece, with its token `ids` and its place in a sequence. A null text is empty.
+
+    Each of repeated rows is packed as a document of its own.
+    """
     return pack_documents(spread(docs), with_ids=True)
 
 
