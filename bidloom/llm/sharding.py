@@ -70,9 +70,8 @@ def assign_shards(
     members = _with_parts(scaled, total / shards)
 
     points = _root(members, axes, shards, total / shards)
-    tiers = sorted(tier for (tier,) in points.select("tier").distinct().collect())
     for _ in range((shards - 1).bit_length()):
-        points = materialize_alone(docs.sparkSession, partial(_split, points, axes, tiers), "points")
+        points = materialize_alone(docs.sparkSession, partial(_split, points, axes), "points")
     placed = lookup(members.drop(*axes), points.select(*_POINT, "shard"), _POINT)
     numbered = running_totals(placed, ["shard"], ["text_key", "key"], place=F.lit(1))
     return numbered.selectExpr("key", "doc_id", "size", "text_crc32", "shard", "place - 1 AS slot")
@@ -134,25 +133,60 @@ def _root(members: DataFrame, axes: list[str], shards: int, shard_bytes: float)
     return materialize(located.withColumns({"shard": F.lit(0), "span": F.lit(shards)}), "points")
 
 
-def _split(points: DataFrame, axes: list[str], tiers: list[int]) -> DataFrame:
-    """Move every point one level down. It goes left if its middle lies within the left side's `goal`."""
-    widths = F.array(*[F.max(axis) - F.min(axis) for axis in axes])
-    down_to = [F.expr(f"sum(weight) FILTER (WHERE tier <= {tier})") for tier in range(len(TIER_BOUNDS) + 1)]
-    widest = F.array_position(widths, F.array_max(widths)) - 1
-    nodes = points.groupBy("shard").agg(widest.alias("widest"), F.array(*down_to).alias("weights"))
-    left_span = F.ceil(F.col("span") / 2).cast("int")
-    aimed = lookup(points, materialize(nodes, "nodes"), "shard").select(
+def _split(points: DataFrame, axes: list[str]) -> DataFrame:
+    """Move every point one level down."""
+    aimed = lookup(points, _plan_cuts(points, axes), "shard").select(
         *points.columns,
         F.array(*axes)[F.col("widest")].alias("position"),
-        (F.col("weights")[F.col("tier")] * (left_span / F.col("span"))).alias("goal"),
+        F.col("goals")[F.col("tier")].alias("goal"),
     )
     ranked = running_totals(aimed, ["shard", "tier"], ["position", *_POINT], reached=F.col("weight"))
-    goes_left = F.expr("reached - weight / 2 <= goal")
-    for tier in tiers[:-1]:
-        taken = ranked.where(goes_left & (F.col("tier") == tier)).groupBy("shard").sum("weight")
-        taken = materialize(taken.toDF("shard", "taken"), "taken")
-        still_missing = F.expr(f"goal - IF(tier > {tier}, zeroifnull(taken), 0)")
-        ranked = lookup(ranked, taken, "shard").withColumn("goal", still_missing).drop("taken")
-    shard = F.when(goes_left, F.col("shard")).otherwise(F.col("shard") + left_span)
-    span = F.when(goes_left, left_span).otherwise(F.col("span") - left_span)
+    goes_left = _goes_left(F.col("reached"), F.col("weight"), F.col("goal"))
+    shard = F.when(goes_left, F.col("shard")).otherwise(F.col("shard") + _left_span())
+    span = F.when(goes_left, _left_span()).otherwise(F.col("span") - _left_span())
     return ranked.withColumns({"shard": shard, "span": span}).select(points.columns)
+
+
+def _plan_cuts(points: DataFrame, axes: list[str]) -> DataFrame:
+    """(shard, widest, goals): each node's dimension, and the bytes that each tier should send left.
+
+    The heavy tiers are cut here in advance. By their weight, they have only a few points per shard.
+    """
+    lightest = len(TIER_BOUNDS)
+    widths = F.array(*[F.max(axis) - F.min(axis) for axis in axes])
+    described = F.struct("tier", F.array(*axes).alias("place"), *_POINT, "weight")
+    weights = [F.expr(f"sum(IF(tier <= {tier}, weight, 0))") for tier in range(lightest + 1)]
+    nodes = points.groupBy("shard", "span").agg(
+        (F.array_position(widths, F.array_max(widths)) - 1).alias("widest"),
+        F.collect_list(F.when(F.col("tier") < lightest, described)).alias("heavy"),
+        *[(weight * (_left_span() / F.col("span"))).alias(f"goal{n}") for n, weight in enumerate(weights)],
+    )
+    goals = [f"goal{tier}" for tier in range(lightest + 1)]
+    for tier in range(lightest):
+        nodes = nodes.withColumn("taken", _taken(tier, F.col(goals[tier])))
+        nodes = nodes.withColumns({goal: F.col(goal) - F.col("taken") for goal in goals[tier + 1 :]})
+    return materialize(nodes.select("shard", "widest", F.array(*goals).alias("goals")), "cuts")
+
+
+def _taken(tier: int, goal: Column) -> Column:
+    """The bytes that a node's `heavy` points of one tier send left."""
+
+    def placed(point: Column) -> Column:
+        fields = [point[name].alias(name) for name in [*_POINT, "weight"]]
+        return F.struct(point.place[F.col("widest")].alias("position"), *fields)
+
+    def advance(sums: Column, point: Column) -> Column:
+        reached = sums[0] + point.weight
+        return F.array(reached, F.when(_goes_left(reached, point.weight, goal), reached).otherwise(sums[1]))
+
+    ordered = F.sort_array(F.transform(F.filter("heavy", lambda point: point.tier == tier), placed))
+    return F.aggregate(ordered, F.lit([0, 0]).cast("array<long>"), advance)[1]
+
+
+def _goes_left(reached: Column, weight: Column, goal: Column) -> Column:
+    """Whether the middle of a point that ends at `reached` bytes lies within the goal."""
+    return reached - weight / 2 <= goal
+
+
+def _left_span() -> Column:
+    return F.ceil(F.col("span") / 2).cast("int")
