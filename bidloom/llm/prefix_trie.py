@@ -64,10 +64,9 @@ def build_trie(
         # Every member's steps from here on add up to the members of all nodes in the subtree.
         F.sum(F.col("turns") - F.col("depth") + 1).alias("weight"),
     )
-    nodes = materialize(grouped, "nodes")
+    nodes = materialize(grouped.withColumn("top", _root()), "nodes")
     forest = nodes.withColumns(
         {
-            "top": _root(),
             "path": F.col("conv_id"),
             "n_leaves": (F.col("weight") == F.col("n_convs")).cast("long"),
             "saved_tokens": (F.col("n_convs") - 1) * F.col("bytes"),
