@@ -6,7 +6,7 @@ is joined through `lookup` rather than assumed to be small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.documents import STRICT_JSON, is_json_object, json_string
@@ -66,25 +66,23 @@ def reply_areas(replies: DataFrame) -> DataFrame:
     The answer is the reply's list of business areas or, failing that, the tag of its first point
     of interest.
     """
-    payload = F.when(F.col("status") == _HTTP_OK, F.regexp_extract("body", _WRAPPED_JSON, 1))
-    document = F.when(is_json_object(F.col("payload")), F.col("payload"))
-    listed = F.from_json("document", "result struct<business: variant>", STRICT_JSON).result.business
+    wrapped = F.when(F.col("status") == _HTTP_OK, F.regexp_extract("body", _WRAPPED_JSON, 1))
+    payload = F.col("payload")
+    listed = F.from_json(payload, "result struct<business: variant>", STRICT_JSON).result.business
     # Only the first point is parsed, so that nothing in a later one can spoil the answer.
-    has_tag = F.get_json_object("document", "$.result.pois[0].tag").isNotNull()
-    first_point = F.when(has_tag, F.get_json_object("document", "$.result.pois[0]"))
-    tag = F.from_json(first_point, "tag variant", STRICT_JSON).tag
-    documents = compute_once(compute_once(spread(replies), payload=payload), document=document)
-    business = F.coalesce(non_empty(json_string(F.col("listed"))), non_empty(json_string(F.col("tag"))))
-    answers = compute_once(documents, listed=listed)
-    answers = compute_once(answers, tag=F.when(non_empty(json_string(F.col("listed"))).isNull(), tag))
-    return compute_once(answers, business=business).select(*COORDINATE, "business")
+    tag = F.from_json(F.get_json_object(payload, "$.result.pois[0]"), "tag variant", STRICT_JSON).tag
+    is_object = F.get_json_object(payload, "$.result.pois[0].tag").isNotNull()
+    answer = F.coalesce(_filled_text(listed), _filled_text(F.when(is_object, tag)))
+    payloads = compute_once(spread(replies), payload=wrapped)
+    answers = compute_once(payloads, business=F.when(is_json_object(payload), answer))
+    return answers.select(*COORDINATE, "business")
 
 
 def cell_answers(events: DataFrame, replies: DataFrame) -> DataFrame:
     """(geohash, business) for the logged cells with an answer; the north-easternmost one wins."""
-    answered = _answers(replies).join(events.select(COORDINATE).distinct(), COORDINATE, "left_semi")
+    asked = replies.join(events.select(COORDINATE).distinct(), COORDINATE, "left_semi")
     winner = F.max(F.struct("latitude", "longitude", "business")).business
-    return _with_degrees(located(answered)).groupBy("geohash").agg(winner.alias("business"))
+    return _with_degrees(located(_answers(asked))).groupBy("geohash").agg(winner.alias("business"))
 
 
 def geocode_backlog(events: DataFrame, replies: DataFrame, areas: DataFrame) -> DataFrame:
@@ -135,4 +133,9 @@ def _with_degrees(rows: DataFrame) -> DataFrame:
 
 
 def _answers(replies: DataFrame) -> DataFrame:
-    return reply_areas(replies).where("business IS NOT NULL").distinct()
+    return reply_areas(replies.where(F.col("status") == _HTTP_OK)).where("business IS NOT NULL")
+
+
+def _filled_text(value: Column) -> Column:
+    """A variant's text, unless it is empty or no text. As a lambda's argument, it is parsed only once."""
+    return F.transform(F.array(value), lambda parsed: non_empty(json_string(parsed)))[0]
