@@ -3,19 +3,24 @@
 Most series are too sparse to show a pattern of their own, so the forecast is a product of three
 factors: the market's volume on that weekday, the series' share of the market, and the series' spread
 over the hours of a day, which is drawn towards the market's.
+
+Every earlier day counts, by its age and by how far it can be trusted. A flood, an outage or a few events
+with a wrong clock resemble neither the typical day nor the same weekday of a neighbouring week, and so
+count for little.
 """
 
 from __future__ import annotations
 
-import statistics
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.kpis import condition_sql
 from bidloom.functions.times import hour_start, request_time
 from bidloom.operators.execution import compute_once
+from bidloom.operators.ranking import with_weighted_median
 from bidloom.schema import filled
 from bidloom.storage.scratch import materialize
 
@@ -24,8 +29,10 @@ SERIES = ["adplatformproviderid", "adspacetype"]
 HALF_LIFE_DAYS = 14
 # A series needs about this many requests before its own hourly pattern outweighs the market's.
 MARKET_PATTERN_REQUESTS = 500
-# The market's volume is judged by so many of the latest days with traffic.
-VOLUME_DAYS = 28
+# A day within this factor of one that it is compared with has full trust. Beyond it, trust falls fast.
+ORDINARY_FACTOR = 2
+# Requests added to both days of such a comparison, so that chance among small numbers doesn't matter.
+CHANCE_REQUESTS = 10
 
 
 def forecast_inventory(events: DataFrame, first_day: date, hours: int) -> DataFrame:
@@ -41,31 +48,51 @@ def forecast_inventory(events: DataFrame, first_day: date, hours: int) -> DataFr
     counted = requests.where("time IS NOT NULL").groupBy(*map(filled, SERIES), hour).count()
     hourly = materialize(counted, "hourly-requests")
     history = hourly.withColumn("day", F.to_date("hour_start")).where(F.col("day") < first_day)
-    volumes = dict(history.groupBy("day").sum("count").orderBy(F.desc("day")).take(VOLUME_DAYS))
-    age = F.datediff(F.lit(max(volumes, default=first_day)), "day")
-    weight, of_day = F.col("count") * F.pow(0.5, age / HALF_LIFE_DAYS), F.hour("hour_start")
+    days = materialize(_series_days(history), "series-days")
+    history = history.join(days, [*SERIES, "day"])
+    weight, of_day = F.expr("count * recency * trust"), F.hour("hour_start")
     pattern = F.array(*[F.zeroifnull(F.sum(F.when(of_day == number, weight))) for number in range(24)])
-    market = history.agg(pattern).first()[0]
-    total = sum(market) or 1.0
-    series = history.groupBy(SERIES).agg(F.sum(weight).alias("weight"), pattern.alias("pattern"))
+    size = F.expr("sum(count / volume * repaired * recency) AS size")
+    market, market_size = history.agg(pattern, size).first()
+    series = history.groupBy(SERIES).agg(F.sum(weight).alias("weight"), pattern.alias("pattern"), size)
 
     start = F.lit(first_day).cast("timestamp_ntz")
     grid = series.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
     grid = grid.withColumn("hour_start", start + F.make_dt_interval(hours=F.col("step")))
-    volume = F.lit(_weekday_volumes(volumes))[F.weekday("hour_start")]
-    in_hour = F.col("pattern")[of_day] + MARKET_PATTERN_REQUESTS * F.lit(market)[of_day] / total
-    forecast = volume * F.col("weight") / total * in_hour / (F.col("weight") + MARKET_PATTERN_REQUESTS)
+    volume = F.lit(_weekday_volumes(days))[F.weekday("hour_start")] * F.col("size") / (market_size or 1.0)
+    in_hour = F.col("pattern")[of_day] + MARKET_PATTERN_REQUESTS * F.lit(market)[of_day] / (sum(market) or 1)
+    forecast = volume * in_hour / (F.col("weight") + MARKET_PATTERN_REQUESTS)
     return grid.join(hourly, [*SERIES, "hour_start"], "left").select(
         *SERIES, "hour_start", F.zeroifnull("count").alias("actual"), forecast.alias("forecast")
     )
 
 
-def _weekday_volumes(volumes: dict[date, int]) -> list[float]:
-    """Each weekday's mean volume, with the typical day as one more sample.
+def _series_days(history: DataFrame) -> DataFrame:
+    """Each series' days with their `trust`, and a `repaired` volume that is typical where trust is low."""
+    age = F.datediff(history.select(F.max("day")).scalar(), "day")
+    days = history.groupBy(*SERIES, "day").agg(F.sum("count").alias("volume"))
+    trusted = _with_trust(days.withColumn("recency", F.pow(0.5, age / HALF_LIFE_DAYS)), SERIES)
+    return trusted.withColumn("repaired", F.expr("typical + trust * (volume - typical)"))
 
-    Days with only a few stray events, as wrong clocks give, are left out.
-    """
-    regular = {day: volume for day, volume in volumes.items() if 10 * volume >= max(volumes.values())}
-    typical = statistics.median(regular.values()) if regular else 0
-    same_weekday = ([volume for day, volume in regular.items() if day.weekday() == n] for n in range(7))
-    return [statistics.fmean([typical, *samples]) for samples in same_weekday]
+
+def _with_trust(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the `typical` volume, a median weighted by recency, and each day's `trust` from 0 to 1."""
+
+    def factor(other: Column) -> Column:
+        return F.exp(F.abs(F.log((F.col("volume") + CHANCE_REQUESTS) / (other + CHANCE_REQUESTS))))
+
+    weeks = Window.partitionBy(*keys, F.weekday("day")).orderBy("day")
+    peers = F.col("typical"), F.lag("volume").over(weeks), F.lead("volume").over(weeks)
+    trust = F.least(F.lit(1.0), F.pow(ORDINARY_FACTOR / F.least(*map(factor, peers)), 3))
+    compared = with_weighted_median(days, keys, F.col("volume"), F.col("recency"), "typical")
+    return compared.withColumn("trust", trust)
+
+
+def _weekday_volumes(series_days: DataFrame) -> list[float]:
+    """The market's weighted mean volume on each weekday, with its typical day as one more sample."""
+    days = series_days.groupBy("day", "recency").agg(F.sum("repaired").alias("volume"))
+    weekdays = _with_trust(days, []).groupBy(F.weekday("day"), "typical")
+    mean = F.expr("(typical + sum(volume * recency * trust)) / (1 + sum(recency * trust))")
+    rows = weekdays.agg(mean).collect()
+    means = {weekday: volume for weekday, _, volume in rows}
+    return [means.get(weekday, rows[0].typical if rows else 0.0) for weekday in range(7)]

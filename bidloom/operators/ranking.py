@@ -1,4 +1,4 @@
-"""Top-k selections that never sort a whole group, or a whole table, in one task."""
+"""Selections by rank that never sort an unbounded group, or a whole table, in one task."""
 
 from __future__ import annotations
 
@@ -32,6 +32,15 @@ def top_shares(rows: DataFrame, group: str, item: str, measure: str, k: int) ->
     )
 
 
+def with_weighted_median(
+    rows: DataFrame, group: Sequence[str], value: Column, weight: Column, name: str
+) -> DataFrame:
+    """Add the least `value` up to which a group has half of its `weight`. For groups of bounded size."""
+    whole = Window.partitionBy(*group)
+    halves = rows.withColumn(name, 2 * F.sum(weight).over(whole.orderBy(value)) >= F.sum(weight).over(whole))
+    return halves.withColumn(name, F.min(F.when(F.col(name), value)).over(whole))
+
+
 def row_at_fraction(rows: DataFrame, order: Sequence[Column], fraction: Fraction) -> Row | None:
     """The last row of the leading `fraction` (rounded up) of the rows; None if that is no row.
 
