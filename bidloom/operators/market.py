@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 from bidloom.functions.kpis import BID, WIN
 from bidloom.functions.times import hour_start, request_time
 from bidloom.operators.execution import compute_once
+from bidloom.operators.ranking import with_weighted_median
 from bidloom.schema import filled
 from bidloom.storage.scratch import materialize
 
 CHANNEL = "adplatformproviderid"
 
+# Even the largest feed varies by a tenth, like a random count of this size.
+_STEADIEST_COUNT = 100
+# An hour adds at most this many of a channel's median hours to its usual count.
+_BUSIEST_HOUR = 3
+# A normal distribution's standard deviation per median absolute deviation.
+_DEVIATIONS_PER_MEDIAN = 1.4826
+
 
 def bid_landscape(events: DataFrame, price_step: int = 500) -> DataFrame:
     """(channel, price, auctions, wins, win_chance): how likely a bid of each price is to win.
@@ -46,27 +54,51 @@ def bid_landscape(events: DataFrame, price_step: int = 500) -> DataFrame:
 
 
 def channel_traffic_alerts(events: DataFrame, least_deviation: float = 4.0) -> DataFrame:
-    """(channel, hour_start, events, expected, deviation, alert) for each channel and hour with any traffic.
-
-    A channel is expected to have its usual share of the hour's events, from its first hour on, so
-    nights and holidays raise no alert but a silent feed does. `deviation` is in standard deviations
-    of a Poisson count. From `least_deviation` on, `alert` is "drop" or "surge"; otherwise it is null.
-    """
+    """`hourly_alerts` for the events that have a valid time."""
     timed = compute_once(events, time=request_time()).where("time IS NOT NULL")
     counted = timed.groupBy(filled(CHANNEL), hour_start(F.col("time")).alias("hour_start")).count()
-    hourly = materialize(counted, "channel-hours")
-    market = hourly.groupBy("hour_start").agg(F.sum("count").alias("market"))
+    return hourly_alerts(materialize(counted, "channel-hours"), least_deviation)
+
+
+def hourly_alerts(hourly: DataFrame, least_deviation: float = 4.0) -> DataFrame:
+    """(channel, hour_start, events, expected, deviation, alert) from (channel, hour_start, count) rows.
+
+    From its first hour on, a channel is expected to send its usual count times the hour's level. That
+    level is the median of all channels' ratios to their usual counts. So nights and holidays raise no
+    alert, and a broken feed doesn't cast blame on healthy ones, as long as those are the majority.
+
+    `deviation` is in units of the channel's own spread, which is at least chance and a tenth of the
+    count. From `least_deviation` on, `alert` is "drop" or "surge"; otherwise it is null.
+    """
     last_day = hourly.agg(F.to_date(F.max("hour_start"))).first()[0]
     days = F.explode(F.sequence(F.to_date("first_hour"), F.lit(last_day).cast("date")))
-    channels = hourly.groupBy(CHANNEL).agg(F.min("hour_start").alias("first_hour")).withColumn("day", days)
-    grid = channels.join(market.withColumn("day", F.to_date("hour_start")), "day")
-    seen = grid.where("hour_start >= first_hour").join(hourly, [CHANNEL, "hour_start"], "left")
-    whole = Window.partitionBy(CHANNEL)
-    expected = F.col("market") * (F.sum("count").over(whole) / F.sum("market").over(whole))
+    hours = hourly.select("hour_start", F.to_date("hour_start").alias("day")).distinct()
+    grid = _usual_counts(hourly).withColumn("day", days).join(hours, "day").where("hour_start >= first_hour")
+    seen = grid.join(hourly, [CHANNEL, "hour_start"], "left").withColumn("events", F.zeroifnull("count"))
+
     # Anscombe's transform gives a Poisson count a variance of 1, even a small one.
-    deviation = 2 * (F.sqrt(F.col("events") + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8))
+    excess = 2 * (F.sqrt(F.col("events") + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8))
+    gap = excess / F.sqrt(1 + F.col("expected") / _STEADIEST_COUNT)
+    spread = _DEVIATIONS_PER_MEDIAN * F.median(F.abs(gap)).over(Window.partitionBy(CHANNEL))
+    compared = _with_expected(seen).withColumn("deviation", gap / F.greatest(spread, F.lit(1)))
+    deviation = F.col("deviation")
     alert = F.when(deviation <= -least_deviation, "drop").when(deviation >= least_deviation, "surge")
-    compared = seen.select(
-        CHANNEL, "hour_start", F.zeroifnull("count").alias("events"), expected.alias("expected")
-    )
-    return compared.withColumns({"deviation": deviation, "alert": alert})
+    return compared.select(CHANNEL, "hour_start", "events", "expected", "deviation", alert.alias("alert"))
+
+
+def _usual_counts(hourly: DataFrame) -> DataFrame:
+    """(channel, first_hour, usual), from the hours with events alone, so that an outage doesn't count.
+
+    Taking single events as none makes up for the empty hours of a sparse channel (Plackett, 1953).
+    """
+    most = _BUSIEST_HOUR * F.median("count").over(Window.partitionBy(CHANNEL))
+    usual = F.expr("avg(IF(count > 1, least(count, most), 0)) AS usual")
+    channels = hourly.withColumn("most", most).groupBy(CHANNEL)
+    return channels.agg(F.min("hour_start").alias("first_hour"), usual)
+
+
+def _with_expected(seen: DataFrame) -> DataFrame:
+    """A channel's votes in the hour's median grow with the precision of its ratio, so they level off."""
+    votes = F.ceil(_STEADIEST_COUNT * F.col("usual") / (_STEADIEST_COUNT + F.col("usual")))
+    levels = with_weighted_median(seen, ["hour_start"], F.try_divide("events", "usual"), votes, "level")
+    return levels.withColumn("expected", F.col("usual") * F.zeroifnull("level"))

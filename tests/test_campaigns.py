@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime, timedelta
+from random import Random
+
+import pytest
+from pyspark.sql import functions as F
 
 from bidloom.models.inventory import SERIES, forecast_inventory
 from bidloom.operators import campaigns, market
 from bidloom.plans import estimates
 from bidloom.plans.dataset import Dataset
-from tests.builders import BID, CLICK, IMPRESSION, WIN, dictionaries, events
+from tests.builders import BID, CLICK, IMPRESSION, WIN, dictionaries, events, frame
 from tests.compare import assert_rows, exact
 
 AD_REQUEST = {"requestmode": 1, "processnode": 3}
@@ -93,6 +97,32 @@ def test_a_silent_channel_is_alerted_but_not_a_quiet_night_or_a_late_start(spark
     assert market.channel_traffic_alerts(events(spark)).isEmpty()
 
 
+def alerts_of(spark, counts):
+    """(channel, hour, alert) for counts by channel and hour."""
+    start = datetime(2026, 3, 2)
+    rows = [(channel, str(start + timedelta(hours=hour)), n) for (channel, hour), n in counts.items() if n]
+    hourly = frame(spark, "adplatformproviderid int, hour_start string, count long", rows)
+    hourly = hourly.withColumn("hour_start", F.col("hour_start").cast("timestamp_ntz"))
+    alerts = market.hourly_alerts(hourly).where("alert IS NOT NULL").collect()
+    return sorted((row[0], (row.hour_start - start) // timedelta(hours=1), row.alert) for row in alerts)
+
+
+def test_only_the_broken_one_of_three_equal_channels_is_blamed(spark):
+    outage = {(2, hour): 0 for hour in range(30, 45)}
+    counts = {(channel, hour): 200 for channel in range(3) for hour in range(48)} | {(0, 7): 200_000} | outage
+    assert alerts_of(spark, counts) == [(0, 7, "surge"), *[(*cell, "drop") for cell in outage]]
+
+
+def test_large_channels_are_judged_by_their_own_spread(spark):
+    random, spreads = Random(0), [0.05, 0.05, 0.05, 0.25]
+    counts = {
+        (channel, hour): round(10**6 * (1.5 + math.sin(hour / 4)) * random.lognormvariate(0, spread))
+        for channel, spread in enumerate(spreads)
+        for hour in range(336)
+    }
+    assert alerts_of(spark, counts | {(1, 99): counts[1, 99] // 3}) == [(1, 99, "drop")]
+
+
 def test_a_plan_prefers_new_people_to_a_large_audience_and_stops_early(spark):
     audiences = {"big": "abcd", "overlap": "abc", "niche": "ef", "twin": "ef"}
     rows = [{**AD_REQUEST, "appid": app, "imei": user} for app, users in audiences.items() for user in users]
@@ -116,6 +146,32 @@ def test_a_forecast_repeats_a_steady_pattern_and_ignores_the_future(spark):
     assert forecast_inventory(events(spark), date(2026, 3, 9), 4).isEmpty()
 
 
+def daily_forecasts(spark, hourly_requests: str):
+    """Each channel's mean forecast for the days from 22 March, after three weeks of such requests."""
+    hours = "explode(sequence(timestamp_ntz'2026-03-01', timestamp_ntz'2026-03-21 23:00', interval 1 hour))"
+    log = (
+        events(spark, {**AD_REQUEST, "adplatformproviderid": 1}, {**AD_REQUEST, "adplatformproviderid": 2})
+        .withColumn("time", F.expr(hours))
+        .withColumns({"requestdate": F.expr("string(time)"), "channel": F.col("adplatformproviderid")})
+        .withColumn("copy", F.expr(f"explode(sequence(1, {hourly_requests}))"))
+    )
+    forecast = forecast_inventory(log.drop("time"), date(2026, 3, 22), 168)
+    means = forecast.groupBy("adplatformproviderid", F.day("hour_start")).avg("forecast").collect()
+    return {(channel, day): mean for channel, day, mean in means}
+
+
+@pytest.mark.parametrize(
+    "requests", ["IF(day(time) = 21, 110, 10)", "IF(day(time) = 18 AND channel = 1, 1000, 10)"]
+)
+def test_one_flooded_day_hardly_moves_any_forecast(spark, requests):
+    assert all(mean == pytest.approx(10, rel=0.05) for mean in daily_forecasts(spark, requests).values())
+
+
+def test_a_peak_that_returns_every_week_is_forecast(spark):
+    means = daily_forecasts(spark, "IF(day(time) % 7 = 0, 120, 10)")
+    assert means[1, 28] > 80 and means[1, 27] == pytest.approx(10)
+
+
 def test_the_forecast_beats_repeating_last_week(spark, data_root):
     data = Dataset(spark, str(data_root / "sf0.1"))
     counts = exact(
