@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.operators.erasure import identifiers_to_erase, profiles_without
+from bidloom.operators.erasure import holds_any, identifiers_to_erase, profiles_without
 from bidloom.operators.identity import guarded_identity_map
 from bidloom.sources.dictionaries import read_stored
 from bidloom.sources.events import read_events
 from bidloom.storage.scratch import scratch_scope
 from bidloom.storage.store import Store
-from bidloom.tables import GUARDED_IDENTITIES, PENDING_ERASURES, PROFILE_DAYS
+from bidloom.tables import GUARDED_IDENTITIES, PENDING_ERASURES, PROFILE_DAYS, UNPURGED_FOLDERS
 
-logger = logging.getLogger(__name__)
+
+class ErasureIncomplete(RuntimeError):
+    """The stores' current versions are clean, but these older `folders` may still hold erased data."""
+
+    def __init__(self, folders: Sequence[str]) -> None:
+        super().__init__("\n".join(["erasure incomplete: purge these folders and run again", *folders]))
+        self.folders = folders
 
 
 def identity_opt_out(
@@ -32,7 +38,8 @@ def identity_opt_out(
     by the next one.
 
     Superseded versions that this run wrote are removed. The library never removes what an earlier run
-    wrote: those folders are logged as a warning, and the erasure is complete once they are purged.
+    wrote. While any such version is left, the job saves their list as the identity store's table
+    `unpurged_folders` and fails with `ErasureIncomplete`. Once they are purged, a rerun succeeds.
     """
     if identity_store.rstrip("/") == profile_store.rstrip("/"):
         raise ValueError("the two stores need separate folders")
@@ -47,12 +54,11 @@ def identity_opt_out(
         asked = spark.read.schema("identifier string").parquet(requests)
         saved = identities.read(GUARDED_IDENTITIES)
         erased = identifiers_to_erase(asked, saved, profiles.read(PROFILE_DAYS))
-        remaining = saved.join(erased, "identifier", "left_anti")
-        identities.commit(replace={GUARDED_IDENTITIES: remaining, PENDING_ERASURES: erased})
-        _erase_pending(identities, profiles)
-    left = identities.discard_own(GUARDED_IDENTITIES, PENDING_ERASURES) + profiles.discard_own(PROFILE_DAYS)
-    if left:
-        logger.warning("purge these older folders, which still hold erased data:\n%s", "\n".join(left))
+        if holds_any(erased, saved, profiles.read(PROFILE_DAYS)):
+            remaining = saved.join(erased, "identifier", "left_anti")
+            identities.commit(replace={GUARDED_IDENTITIES: remaining, PENDING_ERASURES: erased})
+            _erase_pending(identities, profiles)
+    _require_purged(identities, profiles)
     mapped = identities.read(GUARDED_IDENTITIES).selectExpr(
         "'identity_map'", "identifier", "date(NULL)", "component"
     )
@@ -65,3 +71,12 @@ def _erase_pending(identities: Store, profiles: Store) -> None:
     if not pending.isEmpty():
         profiles.rewrite(PROFILE_DAYS, profiles_without(profiles.read(PROFILE_DAYS), pending))
         identities.commit(replace={PENDING_ERASURES: pending.limit(0)})
+
+
+def _require_purged(identities: Store, profiles: Store) -> None:
+    left = identities.discard_own(GUARDED_IDENTITIES, PENDING_ERASURES) + profiles.discard_own(PROFILE_DAYS)
+    if left or not identities.read(UNPURGED_FOLDERS).isEmpty():
+        listed = identities.spark.createDataFrame(list(zip(left)), UNPURGED_FOLDERS.schema)
+        identities.commit(replace={UNPURGED_FOLDERS: listed})
+    if left:
+        raise ErasureIncomplete(left)

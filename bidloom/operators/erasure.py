@@ -30,6 +30,13 @@ def identifiers_to_erase(requests: DataFrame, identities: DataFrame, days: DataF
     return materialize(linked.union(asked).distinct(), "erased")
 
 
+def holds_any(identifiers: DataFrame, identities: DataFrame, days: DataFrame) -> bool:
+    """Whether the map or the stored profiles name one of the identifiers."""
+    aliases = stored_tags(days).where("weight = 0").select("tag")
+    named = identities.select("identifier").union(days.select("user_id")).union(aliases)
+    return not lookup(named, identifiers, "identifier", "left_semi").isEmpty()
+
+
 def profiles_without(days: DataFrame, erased: DataFrame) -> DataFrame:
     """Stored profiles without the rows of the `erased` identifiers, and without aliases that name them."""
     key = ["user_id", "profile_day"]

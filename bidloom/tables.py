@@ -69,3 +69,14 @@ IDENTITY_MERGES = Table("identity_merges", "label string, component string", mer
 GUARDED_IDENTITIES = Table("guarded_identities", "identifier string, blocked boolean, component string")
 # Identifiers that are gone from the guarded map, but maybe not yet from the profiles.
 PENDING_ERASURES = Table("pending_erasures", "identifier string")
+# Older versions of the stores that kept the last erasure from being complete.
+UNPURGED_FOLDERS = Table("unpurged_folders", "folder string")
+
+# The feed of audience changes, the audiences that it adds up to, and its last day
+AUDIENCE_CHANGES = Table(
+    "audience_changes",
+    "change_day date, tag string, user_id string, action string, window_weight long",
+    day_column="change_day",
+)
+AUDIENCE_MEMBERS = Table("audience_members", "tag string, user_id string")
+AUDIENCE_PROGRESS = Table("audience_progress", "published_day date")

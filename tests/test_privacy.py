@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from functools import partial
 from unittest import mock
@@ -9,9 +10,9 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
-from bidloom.jobs.privacy import identity_opt_out
+from bidloom.jobs.privacy import ErasureIncomplete, identity_opt_out
 from bidloom.storage.store import Store
-from bidloom.tables import PROFILE_DAYS
+from bidloom.tables import PROFILE_DAYS, UNPURGED_FOLDERS
 from tests.builders import frame, write_events
 from tests.compare import assert_rows
 from tests.failures import Stopped
@@ -55,9 +56,30 @@ def test_links_chain_across_both_stores_but_not_through_a_placeholder(opt_out, t
     assert not files_with_erased_data(tmp_path)
 
 
-def test_a_stop_between_the_stores_is_finished_and_older_files_are_reported(opt_out, tmp_path, caplog):
-    with mock.patch.object(Store, "rewrite", side_effect=Stopped), pytest.raises(Stopped):
+def assert_fails_until_purged(spark, opt_out, tmp_path):
+    with pytest.raises(ErasureIncomplete) as failure:
+        opt_out()
+    folders, stale = failure.value.folders, files_with_erased_data(tmp_path)
+    assert stale and all(str(file.parent) in folders for file in stale)
+    assert_rows(Store(spark, str(tmp_path / "stores/map")).read(UNPURGED_FOLDERS), zip(folders))
+    for folder in folders[1:]:
+        shutil.rmtree(folder)
+    with pytest.raises(ErasureIncomplete) as failure:
         opt_out()
+    assert failure.value.folders == folders[:1]
+    shutil.rmtree(folders[0])
     assert_rows(opt_out(), REMAINING)
-    stale = files_with_erased_data(tmp_path)
-    assert stale and all(str(file.parent) in caplog.text for file in stale)
+    assert not files_with_erased_data(tmp_path)
+    assert Store(spark, str(tmp_path / "stores/map")).read(UNPURGED_FOLDERS).isEmpty()
+
+
+def test_a_stop_between_the_stores_is_finished_once_older_files_are_purged(spark, opt_out, tmp_path):
+    with mock.patch.object(Store, "rewrite", side_effect=Stopped), pytest.raises(Stopped):
+        opt_out()
+    assert_fails_until_purged(spark, opt_out, tmp_path)
+
+
+def test_erasing_from_existing_stores_fails_until_their_older_files_are_purged(spark, opt_out, tmp_path):
+    frame(spark, "identifier string", [("unknown",)]).write.parquet(str(tmp_path / "nobody"))
+    identity_opt_out(spark, str(tmp_path / "nobody"), *opt_out.args[2:])
+    assert_fails_until_purged(spark, opt_out, tmp_path)
