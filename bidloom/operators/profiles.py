@@ -88,6 +88,11 @@ def with_person(events: DataFrame, all_events: DataFrame) -> tuple[DataFrame, Da
     return lookup(with_user(events), labels, "user_id", key_counts=counts), labels
 
 
+def person_keywords(labelled: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The distinct (component, tag) rows of keyword tags, for events that have their `component`."""
+    return keyword_tags(labelled, stop_words, keys=["component"]).select("component", "tag").distinct()
+
+
 def person_tags(labelled: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
     """(component, tag, weight) for events that have their `component`."""
     return _tag_weights(labelled, dictionaries, ["component"])
