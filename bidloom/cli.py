@@ -7,6 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from fractions import Fraction
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ from bidloom.streaming import jobs as streams
 _OPTION_TYPES = {
     "str": {},
     "int": {"type": int},
+    "float": {"type": float},
+    "Fraction": {"type": Fraction},
     "bool": {"action": "store_true"},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence[str]": {"nargs": "+"},

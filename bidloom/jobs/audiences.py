@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidloom.functions.tags import ad_slot_tagger, device_tagger
 from bidloom.models import interests
-from bidloom.operators import sketches
+from bidloom.models.recommendations import recommend_apps
+from bidloom.operators import anonymity, feeds, hotspots, influence, itemsets, sketches
 from bidloom.operators.audiences import SegmentRule, segment_members
 from bidloom.operators.identity import identity_map
 from bidloom.operators.profiles import sum_weights, user_keywords, with_user
 from bidloom.operators.tagging import tag_rows
 from bidloom.sinks.files import require_absent, write_parquet, write_text
-from bidloom.sources.dictionaries import read_stop_words
+from bidloom.sources.dictionaries import read_stop_words, read_stored
 from bidloom.sources.events import read_events
-from bidloom.storage.scratch import materialize
+from bidloom.sources.friends import read_friendships, read_people
+from bidloom.storage.scratch import materialize, scratch_scope
 from bidloom.storage.store import Store
-from bidloom.tables import APP_SUMMARIES
+from bidloom.tables import APP_SUMMARIES, AUDIENCE_CHANGES, AUDIENCE_MEMBERS, AUDIENCE_PROGRESS, PROFILE_DAYS
 
 
 def audience_segment_export(
@@ -78,6 +83,73 @@ def rolling_app_reach(spark: SparkSession, store: str, days: int = 7) -> DataFra
     return sketches.rolling_app_reach(Store(spark, store).read(APP_SUMMARIES), days)
 
 
+def audience_change_feed(
+    spark: SparkSession, profiles: str, store: str, window_days: int = 3, least_weight: int = 2
+) -> DataFrame:
+    """Publish who joined or left each tag's audience on the days not yet published; returns the feed.
+
+    A user belongs while the tag's weights over `window_days` add up to `least_weight`. Published days
+    never change, and the new ones are committed at once, so a rerun after a stop is safe.
+    """
+    rule = feeds.Membership(window_days, least_weight)
+    days, feed = read_stored(spark, profiles, PROFILE_DAYS), Store(spark, store)
+    progress = feed.read(AUDIENCE_PROGRESS).first()
+    new = days.where(F.col("profile_day") > progress.published_day) if progress else days
+    earliest, last_day = new.agg(F.min("profile_day"), F.max("profile_day")).first()
+    if last_day:
+        first_day = progress.published_day + timedelta(days=1) if progress else earliest
+        members, published = feed.read(AUDIENCE_MEMBERS), F.lit(last_day).alias("published_day")
+        with scratch_scope(spark):
+            changes = materialize(feeds.audience_changes(days, members, first_day, last_day, rule), "changes")
+            state = {
+                AUDIENCE_MEMBERS: feeds.replay_changes(members, changes),
+                AUDIENCE_PROGRESS: spark.range(1).select(published),
+            }
+            feed.commit(replace=state, append={AUDIENCE_CHANGES: changes})
+    return feed.read(AUDIENCE_CHANGES)
+
+
+def anonymous_audience_map(
+    spark: SparkSession, events: str, stop_words: str, output: str, least_persons: int = 5
+) -> DataFrame:
+    """Publish where each interest's audience is found, in groups of at least `least_persons`."""
+    require_absent(spark, output)
+    stored, words = read_events(spark, events), read_stop_words(spark, stop_words)
+    with scratch_scope(spark):
+        zones = anonymity.audience_map(stored, words, least_persons)
+        anonymity.require_anonymous(zones, least_persons)
+        return write_parquet(zones, output)
+
+
+def frequent_interest_segments(
+    spark: SparkSession,
+    events: str,
+    stop_words: str,
+    least_persons: int = 5,
+    least_share: Fraction = Fraction(1, 500),
+) -> DataFrame:
+    """Find the combinations of interest keywords that enough people share to be sold as segments."""
+    stored, words = read_events(spark, events), read_stop_words(spark, stop_words)
+    return itemsets.interest_segments(stored, words, least_persons, least_share)
+
+
+def location_hotspots(
+    spark: SparkSession, events: str, within_m: float = 500, least_persons: int = 5
+) -> DataFrame:
+    """Discover the connected places where many people gather, as candidates for new business areas."""
+    return hotspots.location_hotspots(read_events(spark, events), within_m, least_persons)
+
+
+def app_recommendations(spark: SparkSession, events: str, before: date, apps: int = 10) -> DataFrame:
+    """Recommend new apps to each person for install campaigns, from the days `before` the given one."""
+    return recommend_apps(read_events(spark, events), before, apps)
+
+
+def friend_influence(spark: SparkSession, people: str, friendships: str) -> DataFrame:
+    """Score everyone's influence in the friend graph, to choose where word of mouth should start."""
+    return influence.friend_influence(read_people(spark, people), read_friendships(spark, friendships))
+
+
 def _keyword_profiles(spark: SparkSession, events: str, stop_words: str) -> DataFrame:
     keywords = user_keywords(read_events(spark, events), read_stop_words(spark, stop_words))
     return materialize(keywords, "keywords")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.models.inventory import forecast_inventory
-from bidloom.operators import campaigns, market
+from bidloom.operators import campaigns, market, touches
 from bidloom.sources.dictionaries import read_tag_dictionaries
 from bidloom.sources.events import read_events
 
@@ -41,11 +41,16 @@ def ad_fatigue(spark: SparkSession, events: str, exposures: int = 5) -> DataFram
     return campaigns.ad_fatigue(read_events(spark, events), exposures)
 
 
+def multi_touch_attribution(spark: SparkSession, events: str, look_back_hours: int = 168) -> DataFrame:
+    """Share each click's credit among the channels and apps that showed that person the advertiser."""
+    return touches.touch_credits(read_events(spark, events), timedelta(hours=look_back_hours))
+
+
 def bid_landscape(spark: SparkSession, events: str, price_step: int = 500) -> DataFrame:
     """Estimate the chance of winning at each price in each channel, from won and lost bids."""
     return market.bid_landscape(read_events(spark, events), price_step)
 
 
 def channel_traffic_alerts(spark: SparkSession, events: str) -> DataFrame:
-    """Mark the hours in which a channel sent far less or far more than its share of the traffic."""
+    """Mark the hours in which a channel sent far less or far more than the other channels suggest."""
     return market.channel_traffic_alerts(read_events(spark, events))

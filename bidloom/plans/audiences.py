@@ -152,3 +152,54 @@ USER_RETENTION_SQL = statement(
         SELECT *, count(*) OVER (PARTITION BY first_day) AS size
         FROM (SELECT user_id, min(event_time)::DATE AS first_day FROM user_times GROUP BY 1)""",
 )
+
+
+def anonymous_audience_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each interest's audience is found, in zones just coarse enough to hold five people."""
+    data = Dataset(spark, data_dir)
+    return jobs.anonymous_audience_map(spark, *data.paths("ad_events", "stop_words"), data.output())
+
+
+ANONYMOUS_AUDIENCE_MAP_SQL = statement(
+    " UNION ".join(f"SELECT tag, zone, persons FROM length{n} WHERE persons >= 5" for n in range(9)),
+    homes="""
+        SELECT component, first(geohash ORDER BY n DESC, geohash) AS cell
+        FROM (SELECT component, geohash, count(*) AS n
+              FROM located_events JOIN people_events USING (event_number) GROUP BY ALL)
+        GROUP BY 1""",
+    length9="SELECT tag, cell, 0 AS persons FROM person_keywords JOIN homes USING (component)",
+    **{
+        f"length{n}": f"""
+            SELECT *, count(*) OVER (PARTITION BY tag, zone) AS persons
+            FROM (SELECT tag, cell, left(cell, {n}) AS zone FROM length{n + 1} WHERE persons < 5)"""
+        for n in reversed(range(9))
+    },
+)
+
+
+def frequent_interest_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every closed combination of keywords that five people, and one in five hundred, share."""
+    return jobs.frequent_interest_segments(spark, *Dataset(spark, data_dir).paths("ad_events", "stop_words"))
+
+
+FREQUENT_INTEREST_SEGMENTS_SQL = statement(
+    """SELECT array_to_string(tags, '|') AS segment, len(tags)::INT AS tag_count, len(audience) AS persons,
+              len(audience) / everyone / chance AS lift
+       FROM combinations
+       WHERE len(tags) > 1
+         AND len(tags) = (SELECT count(*) FROM tag_holders WHERE list_has_all(holders, audience))""",
+    tag_holders="""
+        SELECT tag, list(component) AS holders,
+               (SELECT count(DISTINCT component) FROM person_keywords) AS everyone
+        FROM person_keywords GROUP BY tag HAVING count(*) >= 5""",
+    combinations="""
+        WITH RECURSIVE grown(tags, audience, everyone, chance) AS (
+            SELECT [tag], holders, everyone, len(holders) / everyone FROM tag_holders
+            UNION ALL
+            SELECT list_append(tags, tag), list_intersect(audience, holders), grown.everyone,
+                   chance * len(holders) / grown.everyone
+            FROM grown JOIN tag_holders ON tag > tags[-1]
+            WHERE len(list_intersect(audience, holders)) >= greatest(5, grown.everyone / 500)
+        )
+        FROM grown""",
+)

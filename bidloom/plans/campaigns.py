@@ -8,8 +8,6 @@ from bidloom.jobs import campaigns as jobs
 from bidloom.plans.dataset import Dataset
 from bidloom.plans.sql_views import as_time, statement
 
-_PEOPLE_EVENTS = "SELECT * FROM identified_events JOIN identity_map ON vertex = user_id"
-
 
 def advertiser_audience_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty tags that are most over-represented among the people who click each advertiser's ads."""
@@ -26,7 +24,6 @@ ADVERTISER_AUDIENCE_INSIGHTS_SQL = statement(
                   AS affinity_index
        FROM clickers JOIN holders USING (component)
        GROUP BY advertisersid, tag, audience, tag_persons HAVING count(*) >= 2 QUALIFY place <= 20""",
-    people_events=_PEOPLE_EVENTS,
     clickers="""
         SELECT advertisersid, component, count(*) OVER (PARTITION BY advertisersid) AS audience
         FROM people_events WHERE requestmode = 3 AND iseffective = 1 AND advertisersid <> 0 GROUP BY 1, 2""",
@@ -47,7 +44,6 @@ FREQUENCY_CAP_EXCESS_SQL = statement(
               coalesce(sum(price) FILTER (place > cap), 0) AS excess_spend,
               count(DISTINCT component) FILTER (place > cap) AS persons_over
        FROM (SELECT *, unnest([1, 2, 3]) AS cap FROM placed) GROUP BY ALL""",
-    people_events=_PEOPLE_EVENTS,
     priced="""
         SELECT event_number, event_time, shown,
                IF(sessionid = '', own, sum(own) OVER session / count_if(shown) OVER session) AS price
@@ -89,7 +85,6 @@ MEDIA_PLAN_BY_REACH_SQL = statement(
        NATURAL JOIN (SELECT provincename, appid, count(*) AS audience FROM unreached0 GROUP BY ALL)
        NATURAL JOIN (SELECT provincename, count(DISTINCT component) AS everyone
                      FROM unreached0 GROUP BY ALL)""",
-    people_events=_PEOPLE_EVENTS,
     unreached0="""SELECT DISTINCT provincename, appid, component FROM people_events
                   WHERE requestmode = 1 AND processnode = 3 AND appid <> ''""",
     **_greedy_steps(10),
@@ -108,7 +103,6 @@ AD_FATIGUE_SQL = statement(
                  PARTITION BY adorderid, component ORDER BY shown, sessionid) AS place
              FROM exposures WHERE shown IS NOT NULL)
        GROUP BY 1, 2""",
-    people_events=_PEOPLE_EVENTS,
     exposures=f"""
         SELECT adorderid, component, sessionid, bool_or(requestmode = 3) AS has_click,
                min({as_time("requestdate")}) FILTER (requestmode = 2) AS shown
@@ -116,6 +110,32 @@ AD_FATIGUE_SQL = statement(
 )
 
 
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's and app's first, last and linear credit for the clicks of the following week."""
+    return jobs.multi_touch_attribution(spark, Dataset(spark, data_dir).path("ad_events"))
+
+
+MULTI_TOUCH_ATTRIBUTION_SQL = statement(
+    """SELECT advertisersid, adplatformproviderid, appid, sum(first_share) AS first_credit,
+              sum(last_share) AS last_credit, sum(linear_share) AS linear_credit
+       FROM (SELECT *, is_first::INT / count_if(is_first) OVER own AS first_share,
+                    is_last::INT / count_if(is_last) OVER own AS last_share,
+                    1 / count(*) OVER own AS linear_share
+             FROM touches WINDOW own AS (PARTITION BY click))
+       GROUP BY ALL""",
+    used=f"""FROM (SELECT *, {as_time("requestdate")} AS moment FROM people_events)
+             WHERE iseffective = 1 AND advertisersid <> 0 AND moment IS NOT NULL""",
+    touches="""
+        SELECT c.event_number AS click, c.advertisersid, i.adplatformproviderid, i.appid,
+               i.moment IS NOT DISTINCT FROM min(i.moment) OVER own AS is_first,
+               i.moment IS NOT DISTINCT FROM max(i.moment) OVER own AS is_last
+        FROM (FROM used WHERE requestmode = 3) c LEFT JOIN (FROM used WHERE requestmode = 2) i
+            ON c.component = i.component AND c.advertisersid = i.advertisersid
+            AND i.moment BETWEEN c.moment - INTERVAL 168 HOUR AND c.moment
+        WINDOW own AS (PARTITION BY c.event_number)""",
+)
+
+
 def bid_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of winning at each price step in each channel."""
     return jobs.bid_landscape(spark, Dataset(spark, data_dir).path("ad_events"))
@@ -139,20 +159,29 @@ BID_LANDSCAPE_SQL = statement(
 
 
 def channel_traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's hourly traffic against its usual share, with drops and surges marked."""
+    """Each channel's hourly traffic against what the others suggest, with drops and surges marked."""
     return jobs.channel_traffic_alerts(spark, Dataset(spark, data_dir).path("ad_events"))
 
 
 CHANNEL_TRAFFIC_ALERTS_SQL = statement(
-    """SELECT *, 2 * (sqrt(events + 0.375) - sqrt(expected + 0.375)) AS deviation,
+    """SELECT channel AS adplatformproviderid, hour_start, events, expected,
+              gap / greatest(1, 1.4826 * median(abs(gap)) OVER (PARTITION BY channel)) AS deviation,
               CASE WHEN deviation <= -4 THEN 'drop' WHEN deviation >= 4 THEN 'surge' END AS alert
-       FROM (SELECT channel AS adplatformproviderid, hour_start, events,
-                    everyone * sum(events) OVER own / sum(everyone) OVER own AS expected
-             FROM hours WINDOW own AS (PARTITION BY channel))""",
+       FROM (SELECT *, usual * coalesce(level, 0) AS expected,
+                    2 * (sqrt(events + 0.375) - sqrt(expected + 0.375)) / sqrt(1 + expected / 100) AS gap
+             FROM ratios LEFT JOIN levels USING (hour_start))""",
     hours="""
         SELECT channel, date_trunc('hour', event_time) AS hour_start, count(*) AS everyone,
                count(*) FILTER (adplatformproviderid = channel) AS events
         FROM (SELECT adplatformproviderid AS channel, date_trunc('hour', min(event_time)) AS since
               FROM timed_events GROUP BY 1)
         JOIN timed_events ON event_time >= since GROUP BY 1, 2""",
+    habits="""
+        SELECT channel, avg(IF(events > 1, least(events, most), 0)) AS usual
+        FROM (SELECT *, 3 * median(events) OVER (PARTITION BY channel) AS most FROM hours WHERE events > 0)
+        GROUP BY 1""",
+    ratios="""SELECT *, events / nullif(usual, 0) AS ratio, ceil(100 * usual / (100 + usual)) AS votes
+              FROM hours JOIN habits USING (channel)""",
+    levels="""SELECT hour_start, quantile_disc(ratio, 0.5) AS level
+              FROM (SELECT *, unnest(range(votes::INT)) FROM ratios) GROUP BY 1""",
 )

@@ -75,3 +75,13 @@ def invalid_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_inventory_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four held-out days of hourly ad requests per channel and slot type, forecast and actual."""
     return campaigns.ad_inventory_forecast(spark, Dataset(spark, data_dir).path("ad_events"), HOLDOUT_FROM)
+
+
+def app_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten apps that each person is most likely to start using, learned from the earlier days."""
+    return audiences.app_recommendations(spark, Dataset(spark, data_dir).path("ad_events"), HOLDOUT_FROM)
+
+
+def friend_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's PageRank in the friend graph, within a thousandth of the exact value."""
+    return audiences.friend_influence(spark, *Dataset(spark, data_dir).paths("people", "friendships"))

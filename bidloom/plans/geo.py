@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.jobs import dictionaries
+from bidloom.jobs import audiences, dictionaries
 from bidloom.operators import geo, nearest
 from bidloom.plans.dataset import Dataset
-from bidloom.plans.sql_views import kpis, statement
+from bidloom.plans.sql_views import components, kpis, statement
 from bidloom.sources.dictionaries import read_geo_replies
 
 
@@ -127,3 +127,29 @@ NEAREST_BUSINESS_AREAS_SQL = statement(
                   ON b.north BETWEEN a.north - 0.001 AND a.north + 0.001)
         WHERE metres <= 1000 QUALIFY metres <= min(metres) OVER (PARTITION BY geohash) + 0.001""",
 )
+
+
+def location_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged cell with its part in the places where five people are seen within 500 metres."""
+    return audiences.location_hotspots(spark, Dataset(spark, data_dir).path("ad_events"))
+
+
+LOCATION_HOTSPOTS_SQL = statement(
+    """SELECT geohash, persons,
+              CASE WHEN geohash IN (FROM cores) THEN 'core'
+                   WHEN hotspot IS NOT NULL THEN 'edge' ELSE 'none' END AS role, hotspot
+       FROM crowds
+       LEFT JOIN (SELECT src AS geohash, min(component) AS hotspot
+                  FROM neighbours JOIN linked ON vertex = dst GROUP BY 1) USING (geohash)""",
+    crowds="""SELECT geohash, count(DISTINCT component) AS persons
+              FROM located_events JOIN people_events USING (event_number) GROUP BY 1""",
+    centres=_with_centre("crowds"),
+    neighbours="""
+        SELECT a.geohash AS src, b.geohash AS dst, b.persons
+        FROM centres a JOIN centres b ON b.north BETWEEN a.north - 0.001 AND a.north + 0.001
+        WHERE 2 * 6371000 * asin(sqrt(sin((a.north - b.north) / 2) ^ 2
+                  + cos(a.north) * cos(b.north) * sin((a.east - b.east) / 2) ^ 2)) <= 500""",
+    cores="SELECT src FROM neighbours GROUP BY 1 HAVING sum(persons) >= 5",
+    core_links="SELECT src, dst FROM neighbours WHERE src IN (FROM cores) AND dst IN (FROM cores)",
+    linked=components("core_links"),
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.jobs import nightly
+from bidloom.jobs import audiences, nightly
 from bidloom.jobs import profiles as jobs
 from bidloom.operators import history
 from bidloom.plans.dataset import Dataset
@@ -133,6 +133,26 @@ PROFILE_HISTORY_ROLLUP_SQL = statement(
 )
 
 
+def audience_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who joined or left each tag's audience on each day, by a weight of two within three days."""
+    data = Dataset(spark, data_dir)
+    return audiences.audience_change_feed(spark, data.path("profile_days"), data.output())
+
+
+AUDIENCE_CHANGE_FEED_SQL = statement(
+    """SELECT change_day, tag, user_id, IF(window_weight >= 2, 'add', 'remove') AS action, window_weight
+       FROM (SELECT change_day, tag, user_id,
+                    sum(IF(change_day - profile_day <= 2, weight, 0))::BIGINT AS window_weight,
+                    sum(IF(change_day - profile_day >= 1, weight, 0)) AS day_before
+             FROM calendar JOIN pieces ON change_day - profile_day BETWEEN 0 AND 3 GROUP BY ALL)
+       WHERE (window_weight >= 2) <> (day_before >= 2)""",
+    pieces=_STORED_PIECES,
+    calendar="""
+        SELECT unnest(generate_series(min(profile_day), max(profile_day), INTERVAL 1 DAY))::DATE AS change_day
+        FROM profile_days""",
+)
+
+
 def unified_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily profiles, merged across days and linked identifiers."""
     return history.unified_history(Dataset(spark, data_dir).profile_days())

@@ -162,6 +162,7 @@ VIEWS = {
                        FROM logged_events)
         WHERE dst IS NOT NULL""",
     "identity_map": components("stored_links"),
+    "people_events": "SELECT * FROM identified_events JOIN identity_map ON vertex = user_id",
     "slot_tag_rows": """
         SELECT event_number, unnest([
             CASE WHEN adspacetype > 0 THEN printf('LC%02d', adspacetype) END,
@@ -205,6 +206,8 @@ VIEWS = {
     "user_keyword_weights": """
         SELECT user_id, tag, count(*) AS weight
         FROM keyword_tag_rows JOIN identified_events USING (event_number) GROUP BY ALL""",
+    "person_keywords": """
+        SELECT DISTINCT component, tag FROM keyword_tag_rows JOIN people_events USING (event_number)""",
 }
 
 
