@@ -10,6 +10,7 @@ from array import array
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from bidloom.llm.buffers import from_buffer, to_buffer
 
@@ -18,17 +19,14 @@ _ENTRY_OVERHEAD_BYTES = 128
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x180)])))
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
-
-def _pairs(firsts: str, seconds: str) -> np.ndarray:
-    """Whether two bytes, read as one little-endian number, are one of `firsts` and one of `seconds`."""
-    table = np.zeros((256, 256), bool)
-    table[np.ix_(list(seconds.encode()), list(firsts.encode()))] = True
-    return table.ravel()
-
-
-# The byte-level split pattern never joins such neighbours, and looks across neither pair.
-_VISIBLE = string.ascii_letters + string.digits + string.punctuation
-_IS_CUT = _pairs(_VISIBLE, " \n") | _pairs(string.ascii_letters, ".,;:!?")
+# Kinds of bytes. From `_VISIBLE` on, they are certainly not white space.
+_UNKNOWN, _SPACE, _LINE_FEED, _VISIBLE, _MARK, _LETTER = range(6)
+_KINDS = np.full(256, _UNKNOWN, np.uint8)
+_KINDS[list(b" \n")] = _SPACE, _LINE_FEED
+_KINDS[0x21:0x7F] = _VISIBLE
+_KINDS[list(b".,;:!?")] = _MARK
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_TWO_BYTE_LETTERS = [int.from_bytes(letter.encode()) for letter in _LETTERS if not letter.isascii()]
 
 
 class ByteLevelEncoder:
@@ -48,6 +46,9 @@ class ByteLevelEncoder:
             split = tokenizer.pre_tokenizer.pre_tokenize_str
             self._model_letters = {ord(letter): split(letter)[0][0] for letter in f" {_LETTERS}"}
             self._tokenize = tokenizer.model.tokenize
+            if isinstance(tokenizer.model, BPE):
+                # Only new chunks reach the model, so its own cache would just take memory.
+                tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
@@ -61,7 +62,7 @@ class ByteLevelEncoder:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self._known.get(chunk) or self._learn(chunk) for chunk in distinct]
+        encoded = [ids or self._learn(chunk) for chunk, ids in zip(distinct, map(self._known.get, distinct))]
         ids, reached = to_buffer(pa.array(encoded, pa.large_binary()).take(chunks.indices), np.uint32)
         return ids, reached[np.searchsorted(cuts, bounds)]
 
@@ -77,8 +78,15 @@ class ByteLevelEncoder:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """For each two neighbouring bytes, whether a text can be cut between them."""
-    return _IS_CUT[data[1:].astype(np.uint16) << 8 | data[:-1]]
+    """For each two neighbouring bytes, whether the byte-level pattern splits there in any context."""
+    kinds, leads = _KINDS[data], np.flatnonzero(data[:-1] >= 0xC0)
+    letters = leads[np.isin(data[leads].astype(np.int32) << 8 | data[leads + 1], _TWO_BYTE_LETTERS)]
+    kinds[letters] = kinds[letters + 1] = _LETTER
+    left, right = kinds[:-1], kinds[1:]
+    cuts = (left >= _VISIBLE) & ((right == _SPACE) | (right == _LINE_FEED))
+    cuts |= (left == _LETTER) & (right == _MARK)
+    cuts[1:] |= cuts[:-1] & (left[1:] == _LINE_FEED) & (right[1:] == _LETTER)
+    return cuts
 
 
 def _splits_plainly(tokenizer: Tokenizer) -> bool:
@@ -91,7 +99,8 @@ def _splits_plainly(tokenizer: Tokenizer) -> bool:
         token.lstrip
         or token.rstrip
         or token.single_word
-        or not token.content.strip(f" {_LETTERS}")
+        or token.content.isalpha()
+        or re.search(r"\s", token.content)
         or _cuts(np.frombuffer(token.content.encode(), np.uint8)).any()
         for token in tokenizer.get_added_tokens_decoder().values()
     )

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bidloom.llm import elias_fano
-from bidloom.llm.batches import Batches, per_text, runs, small_batches
+from bidloom.llm.batches import Batches, runs, small_batches
 from bidloom.llm.binary_files import read_binary_files, write_binary_files
 from bidloom.llm.buffers import from_buffer
 from bidloom.llm.byte_level_ids import ByteLevelEncoder
@@ -46,6 +46,7 @@ _HEADER_BYTES = struct.calcsize(_HEADER_FORMAT)
 # The most that a document can add to the two lists.
 _INDEX_BYTES = 16
 _DOCUMENTS_PER_BATCH = 2048
+_TEXT_BYTES_PER_BATCH = 2**21
 
 
 class Header(NamedTuple):
@@ -151,9 +152,14 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _list_files(spark: SparkSession, folder: str) -> DataFrame:
-    facts = per_text(lambda head: Header.read(head)._asdict(), "part long, documents long, tokens long")
+    def describe(batches: Batches) -> Batches:
+        for batch in batches:
+            _, part, tokens, _, documents, *_ = zip(*map(Header.read, batch["head"].to_pylist()))
+            yield pa.record_batch(dict(file=batch["file"], part=part, documents=documents, tokens=tokens))
+
     heads = _files(spark, folder).select("file", F.substring("content", 1, _HEADER_BYTES).alias("head"))
-    files = materialize(heads.select("file", facts("head").alias("facts")).select("file", "facts.*"), "files")
+    described = heads.mapInArrow(describe, "file string, part long, documents long, tokens long")
+    files = materialize(described, "files")
     ordered = running_totals(files, [], ["part"], reached=F.col("tokens"))
     return ordered.selectExpr("file", "documents", "tokens", "reached - tokens AS start")
 
@@ -162,7 +168,7 @@ def _encode(batches: Batches, definition: str, end_id: int, id_type: np.dtype, f
     def stretches() -> Iterator[tuple]:
         """(file number, doc_ids, lengths, ids) for each run of documents that share a batch and a file."""
         encoder, written = None, 0
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", _TEXT_BYTES_PER_BATCH):
             encoder = encoder or ByteLevelEncoder(definition)
             ids, bounds = encoder.encode(batch["text"])
             ids, bounds = np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds))

@@ -56,6 +56,7 @@ def test_falling_numbers_and_foreign_files_are_refused():
         (TOKENIZER, []),
         (TOKENIZER, ["aB"]),
         (TOKENIZER, ["a,"]),
+        (TOKENIZER, ["\na"]),
         (TOKENIZER, [AddedToken("#", rstrip=True)]),
         (queries.PACKING_TOKENIZER, []),
     ],
