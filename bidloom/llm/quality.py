@@ -10,7 +10,10 @@ and which rule is named for a document that several would reject. Filtering shuf
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,42 +25,40 @@ from bidloom.llm.quality_rules import STANDARD_RULES, Document
 Rule = Callable[[Document], bool]
 Measure = Callable[[Document], int]
 
+_TRIAL_SCHEMA = "rejects array<boolean>, steps array<struct<users: array<int>, cost: long>>"
+
 
 def order_rules(
-    docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, sample_rows: int = 5000
+    docs: DataFrame,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    sample_rows: int = 5000,
+    measures: Sequence[Measure] = (),
 ) -> list[Rule]:
     """The rules by falling rejections per unit of cost, as seen on about `sample_rows` random rows.
 
-    Each rule is timed on its own. Each next one is judged on the sampled documents that the earlier
-    ones let through, so a rule that only repeats their verdicts moves back. Rules that reject nothing
-    come last, cheapest first. Without rows, the given order stands.
+    A rule costs what it adds to the cascade: a measure is free once an earlier rule has taken it, and
+    so are the `measures` that `judge_quality` will report anyway. Each next rule is judged on the sampled
+    documents that the earlier ones let through, so one that only repeats their verdicts moves back.
+    Rules that reject nothing come last, cheapest first. Without rows, the given order stands.
     """
-
-    def trial(text: str) -> tuple[list[bool], list[int]]:
-        verdicts, costs = [], []
-        for rule in rules:
-            began = time.thread_time_ns()
-            verdicts.append(bool(rule(Document(text))))
-            costs.append(time.thread_time_ns() - began)
-        return verdicts, costs
-
     sample = docs.sample(min(1.0, sample_rows / max(1, docs.count())), seed=0)
-    tried = per_text(trial, "rejects array<boolean>, cost array<long>")(whole_text())
-    trials = sample.select(tried.alias("trial"))
-    costs = F.array(*[F.sum(F.col("trial.cost")[number]) for number in range(len(rules))])
-    outcomes = trials.groupBy("trial.rejects").agg(F.count("*").alias("rows"), costs.alias("cost")).collect()
+    tried = per_text(partial(_trial, rules=rules, measures=measures), _TRIAL_SCHEMA)(whole_text())
+    steps = sample.select(tried.alias("trial")).select("trial.rejects", F.posexplode("trial.steps"))
+    totals = F.count_if(F.col("pos") == 0).alias("rows"), F.sum("col.cost").alias("cost")
+    outcomes = steps.groupBy("rejects", "col.users").agg(*totals).collect()
+    waiting, ordered = list(range(len(rules))), []
 
     def merit(number: int) -> tuple[float, int]:
-        cost = 1 + sum(outcome.cost[number] for outcome in outcomes)
+        unpaid = (outcome for outcome in outcomes if set(outcome.users).isdisjoint(ordered))
+        cost = 1 + sum(outcome.cost for outcome in unpaid if number in outcome.users)
         return sum(outcome.rows for outcome in outcomes if outcome.rejects[number]) / cost, -cost
 
-    waiting, ordered = list(range(len(rules))), []
     while waiting:
         best = max(waiting, key=merit)
         waiting.remove(best)
-        ordered.append(rules[best])
+        ordered.append(best)
         outcomes = [outcome for outcome in outcomes if not outcome.rejects[best]]
-    return ordered
+    return [rules[number] for number in ordered]
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule], measures: Sequence[Measure] = ()) -> DataFrame:
@@ -87,3 +88,34 @@ def _cascade(rules: Sequence[Rule], measures: Sequence[Measure]) -> Column:
 
     fields = ["rejected_by string", *(f"{measure.__name__} long" for measure in measures)]
     return per_text(verdict, ", ".join(fields))(whole_text())
+
+
+class _TimedDocument(Document):
+    """Notes what each step, a rule or a measure, `costs` by itself, and all the steps that it `needs`."""
+
+    def __init__(self, text: str) -> None:
+        super().__init__(text)
+        self.costs, self.needs, self._running = Counter(), {}, None
+
+    def __getitem__(self, step: Callable[[Document], Any]) -> Any:
+        needed = self.needs.setdefault(step, {step})
+        caller, self._running = self._running, step
+        began = time.thread_time_ns()
+        value = super().__getitem__(step)
+        spent, self._running = time.thread_time_ns() - began, caller
+        self.costs[step] += spent
+        if caller is not None:
+            self.costs[caller] -= spent
+            self.needs[caller] |= needed
+        return value
+
+
+def _trial(text: str, rules: Sequence[Rule], measures: Sequence[Measure]) -> tuple[list[bool], list[tuple]]:
+    """Every rule's verdict on a text, and for each step the numbers of the rules that use it and its cost."""
+    document = _TimedDocument(text)
+    verdicts = [bool(document[step]) for step in (*rules, *measures)][: len(rules)]
+    free = set().union(*(document.needs[measure] for measure in measures))
+    return verdicts, [
+        ([n for n, rule in enumerate(rules) if step in document.needs[rule]], 0 if step in free else cost)
+        for step, cost in document.costs.items()
+    ]

@@ -146,7 +146,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         quality_rules.n_dup_lines,
         quality_rules.n_repeat_words,
     )
-    return judge_quality(documents, order_rules(documents), measures).select(
+    return judge_quality(documents, order_rules(documents, measures=measures), measures).select(
         "doc_id",
         *[measure.__name__ for measure in measures],
         F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words").alias("base_failed"),

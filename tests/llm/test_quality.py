@@ -73,6 +73,30 @@ def test_rules_are_ordered_by_new_rejections_per_cost(spark):
     assert [one.__name__ for one in ordered] == ["cheap", "costly", "useless", "redundant"]
 
 
+def test_a_shared_measure_is_paid_for_once(spark):
+    def number(document):
+        sum(range(200_000))
+        return int(document.text)
+
+    def tens(document):
+        return document[number] // 10
+
+    def broad(document):
+        return document[number] < 60
+
+    def narrow(document):
+        return document[tens] == 6
+
+    def apart(document):
+        sum(range(300_000))
+        return int(document.text) >= 70
+
+    docs = documents(spark, [(n, str(n)) for n in range(100)])
+    assert order_rules(docs, [narrow, apart]) == [apart, narrow]
+    assert order_rules(docs, [apart, narrow, broad]) == [broad, narrow, apart]
+    assert order_rules(docs, [apart, narrow], measures=[tens]) == [narrow, apart]
+
+
 def test_later_rules_are_skipped(spark):
     def never_reached(document):
         raise AssertionError
