@@ -60,6 +60,16 @@ def pick(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     return _possible_matches(rows, wanted, [on]).join(wanted, on, "left_semi")
 
 
+def omit(rows: DataFrame, unwanted: DataFrame, on: str) -> DataFrame:
+    """The rows that `pick` leaves. Those that a bitmap of the keys rules out bypass the shuffle."""
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), on, "left_anti")
+    checked = _possible_matches(rows, unwanted, [on]).join(unwanted, on, "left_anti")
+    if not _bitmap_pays(rows, unwanted):
+        return checked
+    return checked.unionByName(_join_bitmap(rows, unwanted, [on], "left_anti"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's broadcast limit, going by their files' sizes."""
     return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
@@ -77,15 +87,21 @@ def _possible_matches(facts: DataFrame, dimension: DataFrame, keys: list[str]) -
     When a day's delivery meets years of stored rows, this keeps nearly all of those out of the
     shuffle. The bitmap has as many 16-byte rows as fit in the broadcast limit.
     """
+    return _join_bitmap(facts, dimension, keys, "left_semi") if _bitmap_pays(facts, dimension) else facts
+
+
+def _bitmap_pays(facts: DataFrame, dimension: DataFrame) -> bool:
     limit, size = _broadcast_limit(facts.sparkSession), estimated_bytes(dimension)
-    if size > _BITMAP_REACH * limit or estimated_bytes(facts) < _BITMAP_FACT_RATIO * size:
-        return facts
-    key_hash = F.xxhash64(*keys)
+    return size <= _BITMAP_REACH * limit and estimated_bytes(facts) >= _BITMAP_FACT_RATIO * size
+
+
+def _join_bitmap(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
+    limit, key_hash = _broadcast_limit(facts.sparkSession), F.xxhash64(*keys)
     word = F.pmod(F.shiftright(key_hash, 6), F.lit(max(1, limit // 16)))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
     bitmap = dimension.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return facts.join(F.broadcast(bitmap), is_set, "left_semi")
+    return facts.join(F.broadcast(bitmap), is_set, how)
 
 
 def _salted_join(
