@@ -14,7 +14,7 @@ from bidloom.llm import hyperminhash
 from bidloom.llm.batches import Batches, small_batches
 from bidloom.llm.columns import content_key, keyed_rows, row_key, whole_text
 from bidloom.llm.near_links import Likeness, group_members, link_groups, with_component
-from bidloom.operators.joins import lookup, pick
+from bidloom.operators.joins import lookup, omit, pick
 from bidloom.storage.scratch import materialize, materialize_alone
 
 TEXTS_PER_BLOCK = 128
@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     contested = materialize_alone(docs.sparkSession, contested_keys, "contested")
     rows, repeated = keyed_rows(docs), contested.where("stays").select("key")
-    kept = rows.join(contested, "key", "left_anti")
+    kept = omit(rows, contested, "key")
     if not repeated.isEmpty():
         first = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
         kept = kept.union(pick(rows, repeated, "key").groupBy("key").agg(first))
