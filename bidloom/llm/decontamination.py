@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.llm.columns import content_key, keyed_rows, row_key, whole_text
-from bidloom.operators.joins import lookup, pick
+from bidloom.operators.joins import lookup, omit, pick
 from bidloom.storage.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -87,7 +87,7 @@ def drop_contaminated(
     """The rows that `find_contamination` leaves clean, with all their columns."""
     matches = _matches(docs, benchmark, shingle_words, containment, MISS_RATE, BROADCAST_ROWS)
     leaks = materialize(matches.select("key").distinct(), "leaks")
-    return keyed_rows(docs).join(leaks, "key", "left_anti").select("row.*")
+    return omit(keyed_rows(docs), leaks, "key").select("row.*")
 
 
 def _matches(

@@ -8,9 +8,11 @@ import regex
 
 from bidloom.llm import queries
 from bidloom.llm.decontamination import drop_contaminated, find_contamination
+from bidloom.storage.scratch import materialize
 from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose
+from tests.task_metrics import measure
 
 TEMPLATE = "which of the following statements is true of"
 ITEMS = [
@@ -95,3 +97,13 @@ def test_no_items_and_no_documents(spark):
 def test_the_query_matches_brute_force(spark, data_dir, sample_rows):
     items = [tuple(row.values()) for row in pq.read_table(f"{data_dir}/benchmark.parquet").to_pylist()]
     assert_rows(queries.benchmark_contamination(spark, data_dir), brute_force(sample_rows, items))
+
+
+def test_clean_rows_are_not_shuffled_when_the_leaks_are_too_many_to_broadcast(spark, configure):
+    item = prose(0, 14)
+    rows = [(n, prose(n, 20) if n % 40 else f"{prose(n, 20)} {item}") for n in range(1, 8001)]
+    docs = materialize(frame(spark, "doc_id long, text string", rows), "docs")
+    configure("spark.sql.autoBroadcastJoinThreshold", "2000")
+    kept = drop_contaminated(docs, frame(spark, "item_id long, text string", [(1, item)]))
+    assert_rows(kept, [row for row in rows if row[0] % 40])
+    assert measure(spark, lambda: kept).rows_shuffled < len(rows) / 8
