@@ -65,6 +65,14 @@ class EliasFano:
             numbers |= _BITS[self._low_bytes[byte], within].astype(np.uint64) << bit
         return numbers
 
+    def rank(self, bounds: np.ndarray) -> np.ndarray:
+        """How many of the numbers are at most each of these unsigned bounds, by a binary search."""
+        bounds, counts = bounds.astype(np.uint64), np.zeros(len(bounds), np.int64)
+        for bit in reversed(range(self._count.bit_length())):
+            more = np.minimum(counts + (1 << bit), self._count)
+            counts = np.where(self.select(more - 1) <= bounds, more, counts)
+        return counts
+
     def _position_of_one(self, ranks: np.ndarray) -> np.ndarray:
         block = np.searchsorted(self._directory, ranks.astype(np.uint32), "right") - 1
         content, left = self._vector[block], ranks - self._directory[block]

@@ -94,6 +94,22 @@ class TokenFile:
         known = self._doc_ids.select(named[named >= 0]).view(np.int64) + self.header.first_doc_id
         return pa.concat_arrays([pa.nulls(len(named) - len(known), pa.int64()), pa.array(known)])
 
+    def find(self, doc_id: int) -> range:
+        """The indexes of the documents with this doc_id: none, one, or several if it is repeated."""
+
+        def up_to(bound: int) -> int:
+            above = bound - self.header.first_doc_id
+            named = self._doc_ids.rank(np.array([above], np.uint64))[0] if above >= 0 else 0
+            return self.header.nameless + named
+
+        return range(up_to(doc_id - 1), up_to(doc_id))
+
+    def documents_at(self, positions: np.ndarray) -> np.ndarray:
+        """The index of the document at each position of `ids`, to mask or trace a training window."""
+        if ((positions < 0) | (positions >= len(self.ids))).any():
+            raise IndexError(f"the file has {len(self.ids)} ids")
+        return self._boundaries.rank(positions) - 1
+
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_bytes: int = FILE_BYTES
@@ -137,6 +153,17 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/_manifest/files")
 
 
+def audit_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, problem) for each file that is "missing" from the folder or "unlisted" in its manifest.
+
+    `read_token_files` reads whichever files it finds, so run this after copying a folder. It reads
+    only their names. A whole folder gives no rows, also if it has no files.
+    """
+    listed = read_manifest(spark, folder).select("file", F.lit("missing").alias("problem"))
+    present = _files(spark, folder).select("file", F.lit("unlisted").alias("problem"))
+    return listed.join(present, "file", "left_anti").union(present.join(listed, "file", "left_anti"))
+
+
 def with_starts(documents: DataFrame, folder: str) -> DataFrame:
     """Add `start`, the number of ids before a document in the whole corpus, from its file and offset.
 

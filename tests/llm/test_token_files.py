@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,14 @@ from tokenizers import AddedToken, Tokenizer
 
 from bidloom.llm import elias_fano, queries
 from bidloom.llm.byte_level_ids import ByteLevelEncoder
-from bidloom.llm.token_files import TokenFile, read_manifest, read_token_files, with_starts, write_token_files
+from bidloom.llm.token_files import (
+    TokenFile,
+    audit_token_files,
+    read_manifest,
+    read_token_files,
+    with_starts,
+    write_token_files,
+)
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, tokenizer_file
 
@@ -34,6 +42,14 @@ def test_select_gives_back_any_sorted_numbers(numbers):
         sequence.select(np.array([len(numbers)]))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 20) | st.integers(0, 2**64 - 1)).map(sorted))
+def test_rank_counts_the_numbers_up_to_any_bound(numbers):
+    sequence = elias_fano.EliasFano(elias_fano.encode(np.array(numbers, np.uint64)))
+    bounds = [0, 2**64 - 1, *numbers, *[number - 1 for number in numbers if number]]
+    assert sequence.rank(np.array(bounds, np.uint64)).tolist() == [bisect_right(numbers, n) for n in bounds]
+
+
 @pytest.mark.parametrize("mean", [1, 3, 1000])
 def test_boundaries_take_two_bits_more_than_their_gaps_even_around_a_huge_one(mean):
     gaps = np.random.default_rng(0).geometric(1 / mean, 50_000)
@@ -99,10 +115,36 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, configure,
     assert {file.ids.itemsize for file in files} == {2 if end_id < 2**16 else 4}
 
 
+def test_documents_are_found_by_their_id_and_by_a_position(spark, tmp_path):
+    folder, rows = tmp_path / "tokens", [*odd_rows(), (-(2**63), "least"), (2**63 - 1, "most")]
+    write_token_files(documents(spark, rows), str(folder), tokenizer_file(TOKENIZER), 2)
+    files = [TokenFile(path.read_bytes()) for path in folder.glob("*.tokens")]
+    assert sum(map(len, files)) == len(rows)
+    for file in files:
+        doc_ids = file.doc_ids(0, len(file)).to_pylist()
+        for wanted in {0, 9000, 9008, *dict(rows)} - {None}:
+            assert list(file.find(wanted)) == [n for n, doc_id in enumerate(doc_ids) if doc_id == wanted]
+        owners = np.repeat(np.arange(len(file)), [len(file[n]) for n in range(len(file))])
+        edges = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(owners, append=-1))
+        assert np.array_equal(file.documents_at(edges), owners[edges])
+        with pytest.raises(IndexError):
+            file.documents_at(np.array([len(owners)]))
+
+
+def test_an_audit_names_lost_and_stray_files(spark, tmp_path):
+    folder, rows = tmp_path / "tokens", [(n, prose(n, 200)) for n in range(10)]
+    write_token_files(documents(spark, rows), str(folder), tokenizer_file(TOKENIZER), 2, file_bytes=4000)
+    assert audit_token_files(spark, str(folder)).isEmpty()
+    lost = min(folder.glob("*.tokens"))
+    lost.rename(folder / "stray.tokens")
+    assert_rows(audit_token_files(spark, str(folder)), [(lost.name, "missing"), ("stray.tokens", "unlisted")])
+
+
 def test_no_rows(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     write_token_files(documents(spark, []), folder, tokenizer_file(TOKENIZER), 2)
     assert with_starts(read_token_files(spark, folder), folder).isEmpty()
+    assert audit_token_files(spark, folder).isEmpty()
 
 
 def test_the_query_matches_the_tokenizer(spark, data_dir, sample_rows):
