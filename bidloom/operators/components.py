@@ -13,52 +13,66 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from bidloom.operators import kernels
 from bidloom.operators.joins import lookup
 from bidloom.storage.scratch import materialize
 
 LINKS_PER_BLOCK = 500_000
+BYTES_PER_BLOCK = 16 * 2**20
 
 
-def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK, bytes_per_block: int = BYTES_PER_BLOCK
+) -> DataFrame:
     """(vertex, component) for each end of the non-null (src, dst) edges, as a scratch table.
 
     `component` is the smallest vertex that can be reached. Direction and repeats don't matter, and
-    a self-link adds a vertex on its own. Vertices are numbers or texts.
+    a self-link adds a vertex on its own. Vertices are numbers or texts. The two limits bound what
+    a task holds at once, and don't change the result.
     """
     parents_by_level = []
-    roots = _block_roots(edges.select("src", "dst"), links_per_block, seed=0)
+    by_block = kernels.block_labeller(links_per_block, bytes_per_block)
+    roots = _block_roots(edges.select("src", "dst"), by_block, seed=0)
     for depth in itertools.count(1):
         level = materialize(_with_parent(roots), "level")
         parents_by_level.append(level.where("root = parent").select("vertex", "root"))
         links = level.where("root != parent").selectExpr("root AS src", "parent AS dst").distinct()
-        blocks = math.ceil(links.count() / links_per_block)
+        blocks = _blocks_needed(links, links_per_block, bytes_per_block)
         if blocks == 0:
             roots = parents_by_level.pop()
             break
         if blocks == 1:
-            roots = _block_roots(links.repartition(1), links_per_block, depth)
+            # No level follows that could connect two blocks, so this one must not be cut.
+            roots = _block_roots(links.repartition(1), kernels.block_labeller(), depth)
             break
-        roots = _block_roots(_gather_neighbours(links, blocks, depth), links_per_block, depth)
+        roots = _block_roots(_gather_neighbours(links, blocks, depth), by_block, depth)
     for parents in reversed(parents_by_level):
         roots = materialize(_inherit_labels(parents, roots), "labels")
     return roots.withColumnRenamed("root", "component")
 
 
-def _block_roots(links: DataFrame, links_per_block: int, seed: int) -> DataFrame:
+def _blocks_needed(links: DataFrame, links_per_block: int, bytes_per_block: int) -> int:
+    """How many blocks the links fill, by their number or by the bytes of their texts."""
+    is_text = isinstance(links.schema["src"].dataType, StringType)
+    text_bytes = F.octet_length("src") + F.octet_length("dst") if is_text else F.lit(0)
+    count, size = links.agg(F.count("*"), F.sum(text_bytes)).first()
+    return math.ceil(max(count / links_per_block, (size or 0) / bytes_per_block))
+
+
+def _block_roots(links: DataFrame, labeller: Callable, seed: int) -> DataFrame:
     """(vertex, root) for each vertex of each block."""
     kind = links.schema["src"].dataType.simpleString()
     # Sorting fixes where a partition is cut into blocks, so a retried task gives the same rows.
     ordered = links.withColumn("position", _position(seed)).sortWithinPartitions(
         "position", "src", "dst"
     )
-    return ordered.drop("position").mapInArrow(
-        kernels.block_labeller(links_per_block), f"vertex {kind}, root {kind}"
-    )
+    return ordered.drop("position").mapInArrow(labeller, f"vertex {kind}, root {kind}")
 
 
 def _with_parent(roots: DataFrame) -> DataFrame:

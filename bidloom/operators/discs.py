@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from bidloom.functions.geo import CELLS_PER_AXIS
-from bidloom.operators.kernels import block_labeller
+from bidloom.operators.kernels import smallest_reachable
 
 # This module travels with the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -63,9 +63,9 @@ class Discs:
             np.subtract.at(depth, end[filled] - 1, 1)
         # The cells of a range hang together through its centre, so each may link to the next one instead.
         chained = np.flatnonzero(depth.cumsum())
-        ends = {"src": np.concatenate([*sources, chained]), "dst": np.concatenate([*targets, chained + 1])}
-        forest = next(block_labeller(0)([pa.record_batch(ends)]))
-        return pa.table({"src": self._names(forest["vertex"]), "dst": self._names(forest["root"])})
+        src, dst = np.concatenate([*sources, chained]), np.concatenate([*targets, chained + 1])
+        linked, roots = np.union1d(src, dst), smallest_reachable(src, dst, len(self._cells))
+        return pa.table({"src": self._names(linked), "dst": self._names(roots[linked])})
 
     def _names(self, numbers: np.ndarray | pa.Array) -> pa.ChunkedArray:
         return self._cells["geohash"].take(numbers)

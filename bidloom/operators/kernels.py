@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 
@@ -12,34 +13,34 @@ from pyspark import cloudpickle
 
 Batches = Iterator[pa.RecordBatch]
 
+_BYTES_PER_BATCH = 2**20
+
 # This module travels with the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def block_labeller(links_per_block: int) -> Callable[[Batches], Batches]:
-    """A `mapInArrow` function from (src, dst) links to (vertex, root) rows, block by block."""
+def block_labeller(
+    links_per_block: float = math.inf, bytes_per_block: float = math.inf
+) -> Callable[[Batches], Batches]:
+    """A `mapInArrow` function from (src, dst) links to (vertex, root) rows, block by block.
+
+    A block ends with the batch that brings it to either limit. It holds each batch's vertices once,
+    which is what the bytes count, and its links as positions among them.
+    """
 
     def label(batches: Batches) -> Batches:
-        block, links = [], 0
-        for batch in batches:
-            block.append(batch)
-            links += batch.num_rows
-            if links >= links_per_block:
-                yield _label_block(block)
-                block, links = [], 0
-        if links:
-            yield _label_block(block)
+        batches = iter(batches)
+        while block := _read_block(batches, links_per_block, bytes_per_block):
+            yield from _label_block(*block)
+            del block
+            pa.default_memory_pool().release_unused()
 
     return label
 
 
-def _label_block(block: list[pa.RecordBatch]) -> pa.RecordBatch:
-    ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in block])
-    coded = ends.dictionary_encode()
-    ascending = pc.sort_indices(coded.dictionary).to_numpy()
-    vertices = coded.dictionary.take(ascending)
-    src, dst = np.split(np.argsort(ascending)[coded.indices.to_numpy()], 2)
-    root = np.arange(len(vertices))
+def smallest_reachable(src: np.ndarray, dst: np.ndarray, vertices: int) -> np.ndarray:
+    """For each of the vertices, numbered from 0, the smallest one that the links connect it with."""
+    root = np.arange(vertices, dtype=src.dtype)
     while len(src):
         # Hang each root below the smallest root that it touches, then flatten the trees.
         np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
@@ -47,4 +48,36 @@ def _label_block(block: list[pa.RecordBatch]) -> pa.RecordBatch:
             root = higher
         apart = root[src] != root[dst]
         src, dst = root[src[apart]], root[dst[apart]]
-    return pa.record_batch({"vertex": vertices, "root": vertices.take(root)})
+    return root
+
+
+def _read_block(batches: Batches, most_links: float, most_bytes: float) -> tuple[pa.Array, np.ndarray] | None:
+    """The next block's vertex names, and two rows with the positions of its links' ends among them."""
+    names, ends, held, links, size = [], [], 0, 0, 0
+    for batch in batches:
+        coded = pa.concat_arrays([batch["src"], batch["dst"]]).dictionary_encode()
+        names.append(coded.dictionary)
+        ends.append(coded.indices.to_numpy().reshape(2, -1) + held)
+        held, links, size = held + len(names[-1]), links + batch.num_rows, size + names[-1].nbytes
+        if links and (links >= most_links or size >= most_bytes):
+            break
+    return (pa.concat_arrays(names), np.hstack(ends)) if links else None
+
+
+def _label_block(names: pa.Array, ends: np.ndarray) -> Batches:
+    number = pc.rank(names, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    vertices = np.empty(number.max() + 1, np.int32)
+    vertices[number] = np.arange(len(names), dtype=np.int32)
+    roots = vertices[smallest_reachable(*number[ends], len(vertices))]
+    # One long name may be the root of every vertex, so the rows are cut by their own sizes.
+    lengths = _lengths(names)
+    batch = np.cumsum(lengths[vertices] + lengths[roots], dtype=np.int64) // _BYTES_PER_BATCH
+    cuts = np.flatnonzero(np.diff(batch)) + 1
+    for vertex, root in zip(np.split(vertices, cuts), np.split(roots, cuts)):
+        yield pa.record_batch({"vertex": names.take(vertex), "root": names.take(root)})
+
+
+def _lengths(names: pa.Array) -> np.ndarray:
+    if names.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
+        return pc.binary_length(names).to_numpy()
+    return np.broadcast_to(names.type.byte_width, len(names))
