@@ -1,17 +1,20 @@
 """Connected components by repeated contraction.
 
-Each level cuts the links into blocks of bounded size, and a task labels the vertices of a block
-with the smallest vertex that they reach inside it, their root. A vertex that got different roots
-in different blocks shows that those roots are connected: these are the links of the next level.
-The graph shrinks by a constant factor per level, even along paths, and a hub is never gathered in
-one task. Once no link is left between blocks, the labels are handed back down the levels.
+Each level cuts the links into pieces, and gives the vertices of a piece the smallest vertex that
+they reach inside it, their root. A vertex that got different roots in different pieces shows that
+those roots are connected: these are the links of the next level. Once they fit in one block of
+bounded size, a task finishes them, and the labels are handed back down the levels.
+
+At first each link is a piece of its own, which takes only a grouping and a join, and no Python
+worker. That dissolves stars and small clusters, the bulk of an identity graph. When it no longer
+halves the links, the pieces become blocks that tasks label, which shrink even long paths by a
+constant factor per level. Neither way gathers a hub in one task.
 
 The smallest vertex of a component is a root wherever it occurs, so it ends up as the label.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Callable
 
@@ -36,33 +39,54 @@ def connected_components(
     a self-link adds a vertex on its own. Vertices are numbers or texts. The two limits bound what
     a task holds at once, and don't change the result.
     """
-    parents_by_level = []
     by_block = kernels.block_labeller(links_per_block, bytes_per_block)
-    roots = _block_roots(edges.select("src", "dst"), by_block, seed=0)
-    for depth in itertools.count(1):
-        level = materialize(_with_parent(roots), "level")
-        parents_by_level.append(level.where("root = parent").select("vertex", "root"))
-        links = level.where("root != parent").selectExpr("root AS src", "parent AS dst").distinct()
-        blocks = _blocks_needed(links, links_per_block, bytes_per_block)
-        if blocks == 0:
-            roots = parents_by_level.pop()
-            break
-        if blocks == 1:
-            # No level follows that could connect two blocks, so this one must not be cut.
-            roots = _block_roots(links.repartition(1), kernels.block_labeller(), depth)
-            break
-        roots = _block_roots(_gather_neighbours(links, blocks, depth), by_block, depth)
+    links = materialize(edges.select("src", "dst"), "links")
+    parents_by_level, earlier, is_halving = [], math.inf, True
+    while (blocks := _blocks_needed(links, links_per_block, bytes_per_block)) > 1:
+        is_halving, earlier = is_halving and blocks <= earlier / 2, blocks
+        if is_halving:
+            parents, links = _contract_links(links)
+        else:
+            parents, links = _contract_blocks(links, math.ceil(blocks), by_block, len(parents_by_level))
+        parents_by_level.append(parents)
+    # No level follows that could connect two blocks, so this one must not be cut.
+    roots = materialize(_block_roots(links.repartition(1), kernels.block_labeller(), seed=0), "labels")
     for parents in reversed(parents_by_level):
         roots = materialize(_inherit_labels(parents, roots), "labels")
     return roots.withColumnRenamed("root", "component")
 
 
-def _blocks_needed(links: DataFrame, links_per_block: int, bytes_per_block: int) -> int:
+def _blocks_needed(links: DataFrame, links_per_block: int, bytes_per_block: int) -> float:
     """How many blocks the links fill, by their number or by the bytes of their texts."""
     is_text = isinstance(links.schema["src"].dataType, StringType)
     text_bytes = F.octet_length("src") + F.octet_length("dst") if is_text else F.lit(0)
     count, size = links.agg(F.count("*"), F.sum(text_bytes)).first()
-    return math.ceil(max(count / links_per_block, (size or 0) / bytes_per_block))
+    return max(count / links_per_block, (size or 0) / bytes_per_block)
+
+
+def _contract_links(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each (vertex, smallest root), and the links between roots, where a link's root is its smaller end."""
+    roots = links.selectExpr("explode(array(src, dst)) AS vertex", "least(src, dst) AS root")
+    extremes = roots.groupBy("vertex").agg(F.min("root").alias("parent"), F.max("root").alias("root"))
+    level = materialize(extremes, "level")
+    shared = level.where("root != parent")
+    # A vertex that is its own root has no greater one, so `shared` holds that row already.
+    others = lookup(roots.where("vertex != root"), shared.drop("root"), "vertex", "inner")
+    above = materialize(_links_between_roots(others.unionByName(shared)), "links")
+    return level.selectExpr("vertex", "parent AS root"), above
+
+
+def _contract_blocks(
+    links: DataFrame, blocks: int, labeller: Callable, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each (vertex, smallest root), and the links between roots, where tasks find the roots of blocks."""
+    roots = _block_roots(_gather_neighbours(links, blocks, seed), labeller, seed)
+    level = materialize(_with_parent(roots), "level")
+    return level.where("root = parent").select("vertex", "root"), _links_between_roots(level)
+
+
+def _links_between_roots(level: DataFrame) -> DataFrame:
+    return level.where("root != parent").selectExpr("root AS src", "parent AS dst").distinct()
 
 
 def _block_roots(links: DataFrame, labeller: Callable, seed: int) -> DataFrame:

@@ -57,7 +57,7 @@ def identifier_lists(events: DataFrame) -> DataFrame:
 
 def identity_edges(events: DataFrame) -> DataFrame:
     """The distinct links from each event's first identifier to all of its identifiers."""
-    return _event_links(events).distinct()
+    return _list_links(identifier_lists(events), hub="identifiers[0]").distinct()
 
 
 def identity_map(events: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def map_of_lists(lists: DataFrame) -> DataFrame:
 def identity_map_with_digests(events: DataFrame) -> DataFrame:
     """An identity map in which a raw identifier is also linked to its logged digests."""
     unseen = hashed_links(events).where("NOT seen_together").select("raw_id", "hashed_id")
-    return connected_components(_event_links(events).union(unseen)).toDF("identifier", "component")
+    links = _list_links(identifier_lists(events)).union(unseen)
+    return connected_components(links).toDF("identifier", "component")
 
 
 def identity_changes(members: DataFrame, merges: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -180,13 +181,10 @@ def hashed_links(events: DataFrame) -> DataFrame:
     return expected.join(present, "hashed_id", "left_semi").select(expected.columns)
 
 
-def _event_links(events: DataFrame) -> DataFrame:
-    return _list_links(identifier_lists(events))
-
-
-def _list_links(lists: DataFrame) -> DataFrame:
+def _list_links(lists: DataFrame, hub: str = "array_min(identifiers)") -> DataFrame:
+    """Links from each list's `hub` to all its entries. Around the smallest, a list contracts in one level."""
     # No list is empty, but for a plain `explode` Spark would check that on every single event.
-    return lists.selectExpr("identifiers[0] AS src", "explode_outer(identifiers) AS dst")
+    return lists.selectExpr(f"{hub} AS src", "explode_outer(identifiers) AS dst")
 
 
 def _guarded_links(
