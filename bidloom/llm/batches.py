@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -55,6 +57,17 @@ def small_batches(batches: Batches, column: str, size: int = SLICE_BYTES) -> Bat
     for batch in batches:
         for rows in byte_slices(batch[column], size):
             yield batch[rows]
+        release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Give the system back what Arrow and the C library hold for reuse.
+
+    Spark keeps a worker for later tasks, so what one step leaves would add to the peak of the next.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -84,6 +97,7 @@ def per_text(function: Callable, result: str) -> Callable[..., Column]:
             pa.array(map(function, *(column[rows].to_pylist() for column in columns)), arrow_type)
             for rows in byte_slices(columns[0])
         ]
+        release_freed_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, spark_type)

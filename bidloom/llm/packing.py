@@ -15,14 +15,14 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bidloom.llm.batches import Batches, per_text, positions_within, small_batches
 from bidloom.llm.columns import whole_text
@@ -71,8 +71,9 @@ def pack_pieces(pieces: DataFrame, batches: int, window: int = WINDOW) -> DataFr
     # By id, since hashing would give some tasks several batches and others none.
     dealt = pieces.select(batch, piece).repartitionById(tasks, "batch")
     ordered = dealt.sortWithinPartitions("batch", F.desc("piece.length"), "piece")
-    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    return ordered.mapInArrow(partial(_pack, window=window), schema)
+    # Python gets only the lengths. The token ids stay in memory that Spark manages and can spill.
+    place = _place(F.col("batch"), F.col("piece.length"), window)
+    return ordered.withColumn("place", place).select("piece.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -176,16 +177,19 @@ def _cut(batches: Batches, definition: str, end_id: int, window: int) -> Batches
         )
 
 
-def _pack(batches: Batches, window: int) -> Batches:
-    current, windows = None, None
-    for rows in batches:
-        pieces = pa.RecordBatch.from_struct_array(rows["piece"])
-        places = np.empty((2, len(rows)), np.int64)
-        for row, (batch, length) in enumerate(zip(rows["batch"].to_pylist(), pieces["length"].to_pylist())):
-            if batch != current:
-                current, windows = batch, OpenWindows(window)
-            sequence, offset = windows.place(length)
-            places[:, row] = batch << _SEQUENCE_BITS | sequence, offset
-        yield pieces.append_column("sequence_id", pa.array(places[0])).append_column(
-            "offset", pa.array(places[1])
-        )
+def _place(batch: Column, length: Column, window: int) -> Column:
+    """(sequence_id, offset) for pieces that come batch by batch, the longest first."""
+
+    def place(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current, windows = None, None
+        for numbers, lengths in columns:
+            places = np.empty((2, len(lengths)), np.int64)
+            for row, (number, tokens) in enumerate(zip(numbers.to_pylist(), lengths.to_pylist())):
+                if number != current:
+                    current, windows = number, OpenWindows(window)
+                sequence, offset = windows.place(tokens)
+                places[:, row] = number << _SEQUENCE_BITS | sequence, offset
+            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
+
+    # A place depends on the rows before it, so Spark must neither filter them first nor drop their order.
+    return F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()(batch, length)
