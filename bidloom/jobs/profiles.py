@@ -68,12 +68,11 @@ def daily_profile_store(
     if initial and not target.holds(PROFILE_DAYS):
         target.commit(replace={PROFILE_DAYS: read_stored(spark, initial, PROFILE_DAYS)})
     dictionaries = read_tag_dictionaries(spark, app_dictionary, stop_words, area_store)
-    built = profiles.daily_profiles(read_events(spark, events, day), dictionaries)
-    rows = materialize(built, "daily-profiles")
-    same_days = target.read(PROFILE_DAYS).where(on_days_of(rows, "profile_day"))
-    rebuilt = rows.select("user_id", "profile_day").distinct()
-    kept = same_days.join(rebuilt, rebuilt.columns, "left_anti")
-    target.commit(replace={PROFILE_DAYS: kept.unionByName(rendering.daily_cells(rows))})
+    rows = profiles.daily_profiles(read_events(spark, events, day), dictionaries, stored=True)
+    cells = materialize(rendering.daily_cells(rows), "daily-cells")
+    same_days = target.read(PROFILE_DAYS).where(on_days_of(cells, "profile_day"))
+    kept = same_days.join(cells, ["user_id", "profile_day"], "left_anti")
+    target.commit(replace={PROFILE_DAYS: kept.unionByName(cells)})
     return target.read(PROFILE_DAYS)
 
 

@@ -51,20 +51,22 @@ def user_profiles(
     dictionaries: TagDictionaries,
     extra_taggers: Sequence[Column] = (),
     within: Sequence[str] = (),
+    stored: bool = False,
 ) -> DataFrame:
     """`user_tags`, and the user's other identifiers as tags of weight 0.
 
     `within` names columns, such as a day, for each value of which a user gets a separate profile.
+    With `stored`, the result is read from scratch tables.
     """
     aliases = [F.expr(f"nullif({identifier_sql(name)}, user_id)") for name in IDENTIFIER_FIELDS[1:]]
     keys = ["user_id", *within]
-    return _tag_weights(with_user(spread(events)), dictionaries, keys, extra_taggers, aliases)
+    return _tag_weights(with_user(spread(events)), dictionaries, keys, extra_taggers, aliases, stored)
 
 
-def daily_profiles(events: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
+def daily_profiles(events: DataFrame, dictionaries: TagDictionaries, stored: bool = False) -> DataFrame:
     """`user_profiles` within each `profile_day`; events without a valid day are skipped."""
     dated = compute_once(events, profile_day=event_day()).where("profile_day IS NOT NULL")
-    return user_profiles(dated, dictionaries, within=["profile_day"])
+    return user_profiles(dated, dictionaries, within=["profile_day"], stored=stored)
 
 
 def unified_profiles(events: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
@@ -136,9 +138,12 @@ def _tag_weights(
     keys: Sequence[str],
     extra_taggers: Sequence[Column] = (),
     marks: Sequence[Column] = (),
+    stored: bool = False,
 ) -> DataFrame:
     weight = F.sum("weight").alias("weight")
-    return aggregate_tags(events, dictionaries, keys, [weight], extra_taggers=extra_taggers, marks=marks)
+    return aggregate_tags(
+        events, dictionaries, keys, [weight], extra_taggers=extra_taggers, marks=marks, stored=stored
+    )
 
 
 def _unified(labels: DataFrame, member_kind: str, weights: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from bidloom.storage.scratch import materialize
 
 ENTRIES_PER_TASK = 1_000_000
 
+_BUCKETS_PER_TASK = 16
+
 # What fits in a Java array, less some room for the rest of the row.
 _LONGEST_TEXT_BYTES = 2**31 - 2**20
 
@@ -54,10 +56,15 @@ def _as_lines(rendered: DataFrame) -> DataFrame:
 def _rendered(entries: DataFrame, keys: list[str], entries_per_task: int) -> DataFrame:
     """One row per key. `entries` has the keys, the `item` to sort by, and then columns of text."""
     texts = entries.columns[len(keys) + 1 :]
-    if entries.count() <= entries_per_task:
+    # Only a crowded hash bucket can hold a huge profile, and counting buckets shuffles no keys.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+    crowded = entries.groupBy(bucket).count().where(F.col("count") > entries_per_task).collect()
+    if not crowded:
         return _joined(entries, keys, "item", texts)
+    suspects = entries.where(bucket.isin([number for number, _ in crowded]))
     size = F.sum(F.octet_length(F.concat_ws("", *texts)) + 1).alias("bytes")
-    sizes = entries.groupBy(keys).agg(F.count("*").alias("entries"), size)
+    sizes = suspects.groupBy(keys).agg(F.count("*").alias("entries"), size)
     huge = materialize(sizes.where(F.col("entries") > entries_per_task), "huge")
     largest = huge.orderBy(F.desc("bytes")).first()
     if largest is None:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from bidloom.functions.tags import ad_slot_tagger
 from bidloom.jobs import profiles as jobs
 from bidloom.operators import history, profiles, rendering, tagging
-from bidloom.tables import PROFILE_DAYS
+from bidloom.storage.scratch import materialize
+from bidloom.tables import BUSINESS_AREAS, PROFILE_DAYS
 from tests.builders import (
     BID,
     CLICK,
@@ -24,6 +25,7 @@ from tests.builders import (
     written_lines,
 )
 from tests.compare import assert_rows
+from tests.task_metrics import measure
 
 RICH_EVENT = {
     **{"adspacetype": 3, "adspacetypename": "banner", "adplatformproviderid": 100001},
@@ -145,6 +147,21 @@ def test_chunks_of_a_large_profile_are_joined_in_order(spark, configure):
     assert_rows(rendering.unified_profile_lines(stored, entries_per_task=10), zip(lines))
 
 
+@pytest.mark.parametrize("entries_per_task", [3, 1000])
+def test_small_profiles_stay_whole_whether_or_not_their_buckets_are_crowded(spark, entries_per_task):
+    users = [None, "", *map(str, range(500))]
+    rows = [(user, None, tag, 1) for user in users for tag in "baa"]
+    stored = frame(spark, "user_id string, profile_day date, tag string, weight long", rows)
+    cells = [(user, None, "a:1,a:1,b:1") for user in users]
+    assert_rows(rendering.daily_cells(stored, entries_per_task), cells)
+
+
+def test_ruling_out_huge_profiles_shuffles_no_keys(spark):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("string(id) AS user_id", "'t' AS tag", "1L AS weight")
+    work = measure(spark, lambda: rendering.profile_lines(rows, entries_per_task=1000))
+    assert work.rows_shuffled < 21_000
+
+
 def test_a_profile_beyond_the_longest_string_is_refused(spark, monkeypatch):
     monkeypatch.setattr(rendering, "_LONGEST_TEXT_BYTES", 5)
     rows = frame(spark, "user_id string, tag string, weight long", [("u", "a", 1), ("u", "b", 1)])
@@ -177,6 +194,41 @@ def test_the_daily_store_replaces_cells_and_keeps_the_rest(spark, tmp_path, dict
     assert_rows(run("new", day=third), rebuilt[1:])
 
 
+@pytest.fixture(params=["10MB", "-1"], ids=["small areas", "large areas"])
+def area_store(request, spark, tmp_path, configure) -> str:
+    configure("spark.sql.autoBroadcastJoinThreshold", request.param)
+    frame(spark, BUSINESS_AREAS.schema, [("wx4g0bm6", "North")]).write.parquet(str(tmp_path / "areas"))
+    return str(tmp_path / "areas")
+
+
+def test_the_daily_store_reads_its_tag_rows_twice(spark, tmp_path, dictionary_files, area_store):
+    size, words = 400, "|".join(f"word{number}" for number in range(200))
+    fields = ["string(id) AS imei", f"'{words}' AS keywords", "'2026-3-2 10:00:00' AS requestdate"]
+    located = spark.range(size).selectExpr(*fields, "'39.9042' AS lat", "'116.4074' AS long")
+    log = materialize(located.unionByName(events(spark), allowMissingColumns=True).coalesce(1), "events")
+    inputs = [*log.inputFiles(), *dictionary_files, str(tmp_path / "store"), area_store]
+    work = measure(spark, lambda: jobs.daily_profile_store(spark, *inputs))
+    assert work.rows_read // (size * 200) == 2
+
+
+def test_the_daily_store_keeps_odd_and_repeated_rows(spark, tmp_path, dictionary_files, area_store):
+    day, export = date(2026, 3, 2), str(tmp_path / "export")
+    kept = [(None, day, "old:1"), ("IM:A", None, "old:1"), ("IM:C", day, None), *[("IM:B", day, "")] * 2]
+    stored = [*kept, *[("IM:A", day, "stale:9")] * 2]
+    frame(spark, PROFILE_DAYS.schema, stored).write.parquet(export)
+
+    def run(name, *rows):
+        log = write_events(tmp_path / f"{name}.parquet", *rows)
+        inputs = [log, *dictionary_files, str(tmp_path / name), area_store]
+        return jobs.daily_profile_store(spark, *inputs, initial=export)
+
+    nameless = {"requestdate": "2026-3-2 10:00:00", "lat": "39.9042", "long": "116.4074"}
+    visit = {**nameless, "imei": "a"}
+    rebuilt = ("IM:A", day, f"BSNorth:2,{bare_pairs(2)}")
+    assert_rows(run("odd", visit, visit, nameless, {"imei": "b"}, {}), [*kept, rebuilt])
+    assert_rows(run("empty"), stored)
+
+
 def test_name_records_merge_through_shared_names(spark, tmp_path):
     records = write_lines(
         tmp_path / "records.txt",
