daily_profile_store: read the stored tag sums once

Symptom: The job read 9.7 million rows to build profiles from 500,000 events.
Evidence: The 3,795,673 stored tag rows were scanned twice, the first time only to look for huge profiles.
Fix: Count a fixed 512 hash buckets while the sums are written, and use those counts to find the huge profiles, which are still rendered in ranges.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 973 -> 781 s, shuffle 6.82 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.76 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 4932 -> 3834 s, shuffle 41.66 -> 29.53 GB, spill 5.42 -> 5.42 GB, read 47.72 -> 15.89 GB, longest task 50 -> 57 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 936 -> 821 s, shuffle 6.82 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.76 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.operators import profiles, rendering
+from bidloom.operators.tally import Tally
 from bidloom.sinks.files import require_absent, write_text
 from bidloom.sources.dictionaries import read_stored, read_tag_dictionaries
 from bidloom.sources.events import read_events
@@ -68,8 +69,9 @@ def daily_profile_store(
     if initial and not target.holds(PROFILE_DAYS):
         target.commit(replace={PROFILE_DAYS: read_stored(spark, initial, PROFILE_DAYS)})
     dictionaries = read_tag_dictionaries(spark, app_dictionary, stop_words, area_store)
-    rows = profiles.daily_profiles(read_events(spark, events, day), dictionaries, stored=True)
-    cells = materialize(rendering.daily_cells(rows), "daily-cells")
+    tally = Tally(rendering.CELL_KEYS)
+    rows = profiles.daily_profiles(read_events(spark, events, day), dictionaries, stored=True, tally=tally)
+    cells = materialize(rendering.daily_cells(rows, tally=tally), "daily-cells")
     same_days = target.read(PROFILE_DAYS).where(on_days_of(cells, "profile_day"))
     kept = same_days.join(cells, ["user_id", "profile_day"], "left_anti")
     target.commit(replace={PROFILE_DAYS: kept.unionByName(cells)})

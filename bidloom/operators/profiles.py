@@ -20,6 +20,7 @@ from bidloom.operators.execution import compute_once, spread
 from bidloom.operators.identity import identifier_lists, map_of_lists
 from bidloom.operators.joins import lookup
 from bidloom.operators.tagging import TagDictionaries, aggregate_tags, keyword_tags
+from bidloom.operators.tally import Tally
 from bidloom.schema import INT
 from bidloom.storage.scratch import materialize
 
@@ -52,21 +53,24 @@ def user_profiles(
     extra_taggers: Sequence[Column] = (),
     within: Sequence[str] = (),
     stored: bool = False,
+    tally: Tally | None = None,
 ) -> DataFrame:
     """`user_tags`, and the user's other identifiers as tags of weight 0.
 
     `within` names columns, such as a day, for each value of which a user gets a separate profile.
-    With `stored`, the result is read from scratch tables.
+    With `stored`, the result is read from scratch tables, whose rows a `tally` can count.
     """
     aliases = [F.expr(f"nullif({identifier_sql(name)}, user_id)") for name in IDENTIFIER_FIELDS[1:]]
     keys = ["user_id", *within]
-    return _tag_weights(with_user(spread(events)), dictionaries, keys, extra_taggers, aliases, stored)
+    return _tag_weights(with_user(spread(events)), dictionaries, keys, extra_taggers, aliases, stored, tally)
 
 
-def daily_profiles(events: DataFrame, dictionaries: TagDictionaries, stored: bool = False) -> DataFrame:
+def daily_profiles(
+    events: DataFrame, dictionaries: TagDictionaries, stored: bool = False, tally: Tally | None = None
+) -> DataFrame:
     """`user_profiles` within each `profile_day`; events without a valid day are skipped."""
     dated = compute_once(events, profile_day=event_day()).where("profile_day IS NOT NULL")
-    return user_profiles(dated, dictionaries, within=["profile_day"], stored=stored)
+    return user_profiles(dated, dictionaries, within=["profile_day"], stored=stored, tally=tally)
 
 
 def unified_profiles(events: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
@@ -139,10 +143,18 @@ def _tag_weights(
     extra_taggers: Sequence[Column] = (),
     marks: Sequence[Column] = (),
     stored: bool = False,
+    tally: Tally | None = None,
 ) -> DataFrame:
     weight = F.sum("weight").alias("weight")
     return aggregate_tags(
-        events, dictionaries, keys, [weight], extra_taggers=extra_taggers, marks=marks, stored=stored
+        events,
+        dictionaries,
+        keys,
+        [weight],
+        extra_taggers=extra_taggers,
+        marks=marks,
+        stored=stored,
+        tally=tally,
     )
 
 

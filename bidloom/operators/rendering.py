@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.operators.joins import lookup
+from bidloom.operators.tally import BUCKETS, Tally
 from bidloom.storage.scratch import materialize
 
+CELL_KEYS = ["user_id", "profile_day"]
 ENTRIES_PER_TASK = 1_000_000
 
 _BUCKETS_PER_TASK = 16
+_MOST_CROWDED_SHARE = 0.1
 
 # What fits in a Java array, less some room for the rest of the row.
 _LONGEST_TEXT_BYTES = 2**31 - 2**20
@@ -35,11 +38,15 @@ def unified_profile_lines(profiles: DataFrame, entries_per_task: int = ENTRIES_P
     return _as_lines(_rendered(entries, ["component"], entries_per_task))
 
 
-def daily_cells(profiles: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
-    """(user_id, profile_day, tags) rows for the profile store, with nothing escaped."""
-    keys = ["user_id", "profile_day"]
-    entries = profiles.select(*keys, F.col("tag").alias("item"), _pair("tag").alias("tags"))
-    return _rendered(entries, keys, entries_per_task)
+def daily_cells(
+    profiles: DataFrame, entries_per_task: int = ENTRIES_PER_TASK, tally: Tally | None = None
+) -> DataFrame:
+    """(user_id, profile_day, tags) rows for the profile store, with nothing escaped.
+
+    A `tally` of the profiles' rows by `CELL_KEYS` spares the scan that looks for huge profiles.
+    """
+    entries = profiles.select(*CELL_KEYS, F.col("tag").alias("item"), _pair("tag").alias("tags"))
+    return _rendered(entries, CELL_KEYS, entries_per_task, tally)
 
 
 def _pair(tag: str) -> Column:
@@ -53,16 +60,15 @@ def _as_lines(rendered: DataFrame) -> DataFrame:
     return rendered.select(line.alias("line"))
 
 
-def _rendered(entries: DataFrame, keys: list[str], entries_per_task: int) -> DataFrame:
+def _rendered(
+    entries: DataFrame, keys: list[str], entries_per_task: int, tally: Tally | None = None
+) -> DataFrame:
     """One row per key. `entries` has the keys, the `item` to sort by, and then columns of text."""
     texts = entries.columns[len(keys) + 1 :]
-    # Only a crowded hash bucket can hold a huge profile, and counting buckets shuffles no keys.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-    crowded = entries.groupBy(bucket).count().where(F.col("count") > entries_per_task).collect()
+    bucket, crowded = _crowded_buckets(entries, keys, entries_per_task, tally)
     if not crowded:
         return _joined(entries, keys, "item", texts)
-    suspects = entries.where(bucket.isin([number for number, _ in crowded]))
+    suspects = entries.where(bucket.isin(crowded))
     size = F.sum(F.octet_length(F.concat_ws("", *texts)) + 1).alias("bytes")
     sizes = suspects.groupBy(keys).agg(F.count("*").alias("entries"), size)
     huge = materialize(sizes.where(F.col("entries") > entries_per_task), "huge")
@@ -77,6 +83,22 @@ def _rendered(entries: DataFrame, keys: list[str], entries_per_task: int) -> Dat
     return usual.unionByName(_joined(chunks, keys, "chunk", texts))
 
 
+def _crowded_buckets(
+    entries: DataFrame, keys: list[str], limit: int, tally: Tally | None
+) -> tuple[Column, list[int]]:
+    """A hash bucket of the keys, and those of its values where a key may have more than `limit` entries.
+
+    Only a crowded bucket can hold a huge profile, and counting buckets shuffles no keys.
+    """
+    # If many of the tally's few buckets are crowded, a scan with finer ones narrows the search.
+    if tally and len(crowded := tally.crowded(limit)) <= _MOST_CROWDED_SHARE * BUCKETS:
+        return tally.bucket, crowded
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+    sizes = entries.groupBy(bucket).count().where(F.col("count") > limit)
+    return bucket, [number for number, _ in sizes.collect()]
+
+
 def _joined(rows: DataFrame, keys: list[str], order: str, texts: list[str]) -> DataFrame:
     """For each key, the non-null values of each text column in order, with commas; null if none."""
 

@@ -18,6 +18,7 @@ from bidloom.operators.execution import spread
 from bidloom.operators.geo import located, with_business, with_cell
 from bidloom.operators.joins import fits_broadcast, lookup
 from bidloom.operators.reports import with_rates
+from bidloom.operators.tally import Tally
 from bidloom.schema import filled
 from bidloom.storage.scratch import materialize
 
@@ -89,21 +90,25 @@ def aggregate_tags(
     extra_taggers: Sequence[Column] = (),
     marks: Sequence[Column] = (),
     stored: bool = False,
+    tally: Tally | None = None,
 ) -> DataFrame:
     """Additive `sums` over `event_tags`, per key and tag, in one scan of the events.
 
     The sums may use `weight` and the named `fields`. Each non-null mark is one more tag, of weight 0.
     A large area dictionary meets no events: an event's cell is summed like a tag, and these sums are
     then passed on to the cell's areas. With `stored`, the result is read from scratch tables, which
-    spares a caller that reads it several times a copy of its own.
+    spares a caller that reads it several times a copy of its own. A `tally` counts those tables' rows.
     """
+    if tally and not stored:
+        raise ValueError("only stored sums can be tallied")
+    counted = tally.counting if tally else lambda rows: rows
     entries = _entries(events, dictionaries, extra_taggers, [*keys, *fields], marks)
     if not _has_large_areas(dictionaries):
         summed = entries.groupBy(*keys, "tag").agg(*sums)
-        return materialize(summed, "tag-sums") if stored else summed
+        return materialize(counted(summed), "tag-sums") if stored else summed
     is_area = F.col("is_cell") | F.col("tag").startswith(tags.AREA_PREFIX)
     summed = entries.groupBy(*keys, "tag", "is_cell").agg(*sums).withColumn("is_area", is_area)
-    summed = materialize(summed, "tag-sums", split_by="is_area")
+    summed = materialize(counted(summed), "tag-sums", split_by="is_area")
     cells, given, others = (
         summed.where(kind).drop("is_cell", "is_area")
         for kind in ("is_area AND is_cell", "is_area AND NOT is_cell", "NOT is_area")
@@ -111,7 +116,7 @@ def aggregate_tags(
     parts = _as_area_tags(cells, dictionaries.areas).unionByName(given)
     totals = [F.sum(name).alias(name) for name in others.columns[len(keys) + 1 :]]
     area_sums = parts.groupBy(*keys, "tag").agg(*totals)
-    return others.unionByName(materialize(area_sums, "area-sums") if stored else area_sums)
+    return others.unionByName(materialize(counted(area_sums), "area-sums") if stored else area_sums)
 
 
 def tag_kpis(events: DataFrame, dictionaries: TagDictionaries) -> DataFrame:

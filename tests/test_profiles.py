@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bidloom.functions.tags import ad_slot_tagger
 from bidloom.jobs import profiles as jobs
 from bidloom.operators import history, profiles, rendering, tagging
+from bidloom.operators.tally import BUCKETS, Tally
 from bidloom.storage.scratch import materialize
 from bidloom.tables import BUSINESS_AREAS, PROFILE_DAYS
 from tests.builders import (
@@ -201,14 +202,42 @@ def area_store(request, spark, tmp_path, configure) -> str:
     return str(tmp_path / "areas")
 
 
-def test_the_daily_store_reads_its_tag_rows_twice(spark, tmp_path, dictionary_files, area_store):
+def test_the_daily_store_reads_its_tag_rows_once(spark, tmp_path, dictionary_files, area_store):
     size, words = 400, "|".join(f"word{number}" for number in range(200))
     fields = ["string(id) AS imei", f"'{words}' AS keywords", "'2026-3-2 10:00:00' AS requestdate"]
     located = spark.range(size).selectExpr(*fields, "'39.9042' AS lat", "'116.4074' AS long")
     log = materialize(located.unionByName(events(spark), allowMissingColumns=True).coalesce(1), "events")
     inputs = [*log.inputFiles(), *dictionary_files, str(tmp_path / "store"), area_store]
     work = measure(spark, lambda: jobs.daily_profile_store(spark, *inputs))
-    assert work.rows_read // (size * 200) == 2
+    assert work.rows_read // (size * 200) == 1
+
+
+def test_a_tally_finds_a_large_group_among_buckets_that_are_all_larger(spark):
+    tally = Tally(["key"])
+    materialize(tally.counting(spark.range(BUCKETS * 1000).toDF("key")), "small")
+    materialize(tally.counting(spark.range(0).toDF("key")), "empty")
+    assert tally.crowded(500) == []
+    part = spark.range(200).selectExpr("bigint(NULL) AS key")
+    for _ in range(3):
+        materialize(tally.counting(part), "large")
+    assert tally.crowded(500) == [part.select(tally.bucket).first()[0]]
+
+
+@pytest.mark.parametrize("entries_per_task", [2, 5], ids=["all huge", "one huge"])
+def test_tallied_profiles_are_found_to_be_huge(spark, area_store, monkeypatch, entries_per_task):
+    day, dated = date(2026, 3, 2), {"requestdate": "2026-3-2 10:00:00"}
+    visit = {**dated, "imei": "a", "keywords": "wine|golf", "lat": "39.9042", "long": "116.4074"}
+    log = events(spark, visit, visit, dated, {}, *[{**dated, "imei": str(n)} for n in range(100)])
+    lookups = dictionaries(spark, areas=spark.read.parquet(area_store).collect())
+    tally = Tally(rendering.CELL_KEYS)
+    rows = profiles.daily_profiles(log, lookups, stored=True, tally=tally)
+
+    huge = ("IM:A", day, f"BSNorth:2,{bare_pairs(2)},Kgolf:2,Kwine:2")
+    others = [(f"IM:{n}", day, bare_pairs(1)) for n in range(100)]
+    assert_rows(rendering.daily_cells(rows, entries_per_task, tally), [huge, *others])
+    monkeypatch.setattr(rendering, "_LONGEST_TEXT_BYTES", 5)
+    with pytest.raises(ValueError, match="too large.*IM:A"):
+        rendering.daily_cells(rows, entries_per_task, tally)
 
 
 def test_the_daily_store_keeps_odd_and_repeated_rows(spark, tmp_path, dictionary_files, area_store):
