incremental_log_ingest: file events by day without a shuffle

Symptom: Loading 0.07 GB of events and logs wrote and read 306 MB of shuffle data.
Evidence: Three rebalances by day moved all 85 fields of every event (230, 38 and 39 MB), although a split of time-ordered input holds few days.
Fix: Scan the dates first. If no task meets more than 16 days, tasks write their own day files with small buffers and no sort; other input is rebalanced as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 726 -> 563 s, shuffle 3.08 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.32 GB, longest task 12 -> 26 s, peak JVM execution memory of a task 210 -> 68 MB; at 6 GB of input CPU 2576 -> 2154 s, shuffle 18.20 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 7.71 GB, longest task 32 -> 45 s, peak JVM execution memory of a task 487 -> 68 MB; with hot keys, at 1 GB of input CPU 687 -> 587 s, shuffle 3.09 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.32 GB, longest task 9 -> 24 s, peak JVM execution memory of a task 210 -> 68 MB.

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidloom.storage.filesystem import FileSystem
+from bidloom.storage.writers import append_in_place, fits_in_place
 
 COMMITS_BEFORE_COMPACTION = 24
 
@@ -37,12 +38,16 @@ class Table:
     `day_column` names a date column that partitions it. `merge` folds rows of one key into one
     row, which lets an update be appended instead of rewriting the table. Within one commit, keys
     must already be unique.
+
+    `in_time_order` is for wide rows that usually arrive day after day. If a commit's rows do, they
+    aren't shuffled: each task writes a file for each of its days.
     """
 
     name: str
     schema: str
     day_column: str | None = None
     merge: Callable[[DataFrame], DataFrame] | None = None
+    in_time_order: bool = False
 
 
 class Store:
@@ -167,7 +172,9 @@ class Store:
         if set(self.path) & set("*?[]{}"):
             raise ValueError(f"the path of a store can't be a pattern: {self.path}")
         root, commit = f"{self.path}/{table.name}", f"c{uuid.uuid4().hex}"
-        if table.day_column:
+        if table.day_column and table.in_time_order and fits_in_place(rows, [table.day_column]):
+            append_in_place(rows.withColumn("commit", F.lit(commit)), root, [table.day_column, "commit"])
+        elif table.day_column:
             # Rebalancing gives a small day one file, and spreads a large one over many tasks.
             marked = rows.hint("rebalance", table.day_column).withColumn("commit", F.lit(commit))
             marked.write.mode("append").partitionBy(table.day_column, "commit").parquet(root)

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# An open file of wide rows takes several megabytes. More files would outweigh the sort that they replace.
+FOLDERS_PER_TASK = 16
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
+# Every open file buffers a row group, and a page and a dictionary for each column.
+_SMALL_BUFFERS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size": 64 * 2**10,
+    "parquet.dictionary.page.size": 64 * 2**10,
+}
+
 
 @contextmanager
 def open_folders(spark: SparkSession, count: int) -> Iterator[None]:
@@ -23,3 +34,15 @@ def open_folders(spark: SparkSession, count: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_OPEN_FILES, earlier)
+
+
+def fits_in_place(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether no task holds rows for more than `FOLDERS_PER_TASK` folders. This scans those columns."""
+    folders = F.size(F.collect_set(F.struct(*partition_by))).alias("folders")
+    return rows.groupBy(F.spark_partition_id()).agg(folders).where(f"folders > {FOLDERS_PER_TASK}").isEmpty()
+
+
+def append_in_place(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add rows to a partitioned Parquet table from the tasks that hold them, without a shuffle."""
+    with open_folders(rows.sparkSession, FOLDERS_PER_TASK):
+        rows.write.mode("append").options(**_SMALL_BUFFERS).partitionBy(*partition_by).parquet(path)

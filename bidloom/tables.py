@@ -17,7 +17,9 @@ APP_NAMES = Table("app_names", "appid string, appname string")
 BUSINESS_AREAS = Table("business_areas", "geohash string, business string")
 
 # Events by day, and the log files that they came from
-EVENTS = Table("events", f"{EVENT_COLUMNS}, log_file string, event_day date", day_column="event_day")
+EVENTS = Table(
+    "events", f"{EVENT_COLUMNS}, log_file string, event_day date", day_column="event_day", in_time_order=True
+)
 EVENT_FILES = Table("event_files", "log_file string")
 
 # Reports, and what keeps them from counting anything twice

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextvars import Context
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -16,13 +16,15 @@ from bidloom.plans import apps, geo, ingest, profiles, reports
 from bidloom.plans.dataset import Dataset
 from bidloom.schema import EVENT_SCHEMA
 from bidloom.sources.dictionaries import GEO_REPLY_SCHEMA, read_stored
-from bidloom.sources.events import read_events
+from bidloom.sources.events import read_events, read_log
 from bidloom.storage.filesystem import FileSystem
 from bidloom.storage.scratch import materialize, materialize_alone, scratch_path, scratch_scope
 from bidloom.storage.store import Store, Table, on_days_of
+from bidloom.storage.writers import FOLDERS_PER_TASK
 from tests.builders import WIN, frame, log_line, write_events, write_lines
 from tests.compare import assert_rows, connect
 from tests.failures import Stopped, stop_before_rename
+from tests.task_metrics import measure
 
 WEIGHTS = Table(
     "weights",
@@ -169,6 +171,39 @@ def test_each_log_file_is_ingested_once_despite_a_stop(spark, tmp_path):
     assert read_events(spark, store, TUESDAY).count() == 3
 
 
+def test_events_in_time_order_are_stored_without_a_shuffle(spark, tmp_path):
+    days = [MONDAY + timedelta(number) for number in range(FOLDERS_PER_TASK)]
+    visits = [{"requestdate": f"{day} 10:00:00"} for day in days for _ in range(100)]
+    old = write_events(tmp_path / "old.parquet", *visits)
+    logs = write_lines(tmp_path / "a.log", *[log_line(**visit) for visit in visits])
+    store = str(tmp_path / "store")
+    work = measure(spark, lambda: incremental.incremental_log_ingest(spark, logs, store, old))
+    assert work.rows_shuffled < len(visits) / 10
+    assert_rows(incremental.incremental_log_ingest(spark, logs, store), [(day, 100, 100, 1) for day in days])
+
+
+def test_events_that_mix_many_days_still_get_one_file_a_day(spark, tmp_path):
+    days = [MONDAY + timedelta(number) for number in range(FOLDERS_PER_TASK)]
+    visits = [{}, *[{"requestdate": f"{day} 10:00:00"} for day in days]]
+    for name in "abcd":
+        write_events(tmp_path / "old" / f"{name}.parquet", *visits)
+    logs, store = write_lines(tmp_path / "a.log", "short"), tmp_path / "store"
+    counts = incremental.incremental_log_ingest(spark, logs, str(store), str(tmp_path / "old"))
+    assert_rows(counts, [(day, 4, 0, 0) for day in [None, *days]])
+    assert len(list((store / "events").rglob("*.parquet"))) == len(visits)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_odd_and_repeated_events_are_stored_with_all_their_fields(spark, tmp_path, copies):
+    visits = [{**ON_MONDAY, **WIN, "sessionid": "s"}, {"requestdate": "never", "imei": " "}, {}]
+    old = write_events(tmp_path / "old.parquet", *visits * copies)
+    logs = write_lines(tmp_path / "a.log", "", "short", *[log_line(**visit) for visit in visits * 2])
+    store = str(tmp_path / "store")
+    counts = incremental.incremental_log_ingest(spark, logs, store, old)
+    assert_rows(counts, [(MONDAY, copies, 2, 1), (None, 2 * copies, 4, 1)])
+    assert_rows(read_events(spark, store), read_events(spark, old).union(read_log(spark, logs)))
+
+
 def test_late_events_are_merged_into_their_own_day_once(spark, tmp_path):
     old = write_events(tmp_path / "old.parquet", {**ON_MONDAY, **WIN}, {**ON_TUESDAY, **WIN}, WIN)
     logs, store = str(tmp_path / "logs"), str(tmp_path / "store")
