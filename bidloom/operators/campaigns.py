@@ -17,17 +17,26 @@ from bidloom.operators.tagging import TagDictionaries
 from bidloom.schema import filled
 from bidloom.storage.scratch import materialize
 
+# Stands in front of a clicked advertiser's id among a person's tags. No tag starts with it.
+_CLICKED = "@"
+
 
 def audience_insights(events: DataFrame, dictionaries: TagDictionaries, k: int = 20) -> DataFrame:
     """For each advertiser, the `k` tags whose holders most often click its ads, if at least two do.
 
     `affinity_index` is 100 for a tag that is as common in the advertiser's audience as among all people.
     """
-    labelled, labels = with_person(spread(events), events)
+    clicked = F.expr(f"CASE WHEN {CLICK} AND advertisersid != 0 THEN concat('{_CLICKED}', advertisersid) END")
+    labelled, labels = with_person(spread(events).withColumn("clicked", clicked), events)
     population = labels.where("user_id = component").count()
-    holdings = materialize(person_tags(labelled, dictionaries).drop("weight"), "person-tags")
-    clicks = labelled.where(f"{CLICK} AND advertisersid != 0").select("advertisersid", "component")
-    clickers = materialize(clicks.distinct(), "clickers")
+    # One pass over the labelled events gathers both the tags and the clicked advertisers.
+    marked = person_tags(labelled, dictionaries, marks=[F.col("clicked")])
+    entries = marked.select("component", "tag", F.col("tag").startswith(_CLICKED).alias("is_click"))
+    stored = materialize(entries, "person-tags", split_by="is_click")
+    holdings = stored.where("NOT is_click").drop("is_click")
+    clicks = stored.where("is_click").selectExpr("int(substr(tag, 2)) AS advertisersid", "component")
+    # The join goes by file sizes, so the clickers get a compact table of their own.
+    clickers = materialize(clicks.hint("rebalance", "component"), "clickers")
     matched = (
         lookup(holdings, clickers, "component", "inner")
         .groupBy("advertisersid", "tag")

@@ -31,16 +31,22 @@ BYTES_PER_BLOCK = 16 * 2**20
 
 
 def connected_components(
-    edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK, bytes_per_block: int = BYTES_PER_BLOCK
+    edges: DataFrame,
+    links_per_block: int = LINKS_PER_BLOCK,
+    bytes_per_block: int = BYTES_PER_BLOCK,
+    stored: bool = False,
 ) -> DataFrame:
     """(vertex, component) for each end of the non-null (src, dst) edges, as a scratch table.
 
     `component` is the smallest vertex that can be reached. Direction and repeats don't matter, and
     a self-link adds a vertex on its own. Vertices are numbers or texts. The two limits bound what
-    a task holds at once, and don't change the result.
+    a task holds at once, and don't change the result. The edges are read several times, so they
+    are copied first, unless the caller says that they come straight from a `stored` table.
     """
     by_block = kernels.block_labeller(links_per_block, bytes_per_block)
-    links = materialize(edges.select("src", "dst"), "links")
+    links = edges.select("src", "dst")
+    if not stored:
+        links = materialize(links, "links")
     parents_by_level, earlier, is_halving = [], math.inf, True
     while (blocks := _blocks_needed(links, links_per_block, bytes_per_block)) > 1:
         is_halving, earlier = is_halving and blocks <= earlier / 2, blocks

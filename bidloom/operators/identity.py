@@ -65,9 +65,12 @@ def identity_map(events: DataFrame) -> DataFrame:
     return map_of_lists(identifier_lists(events))
 
 
-def map_of_lists(lists: DataFrame) -> DataFrame:
-    """The identity map of `identifier_lists`, as a scratch table."""
-    return connected_components(_list_links(lists)).toDF("identifier", "component")
+def map_of_lists(lists: DataFrame, stored: bool = False) -> DataFrame:
+    """The identity map of `identifier_lists`, as a scratch table.
+
+    If the lists are `stored`, links are read from them, not from a copy with a row for each identifier.
+    """
+    return connected_components(_list_links(lists), stored=stored).toDF("identifier", "component")
 
 
 def identity_map_with_digests(events: DataFrame) -> DataFrame:
@@ -184,7 +187,7 @@ def hashed_links(events: DataFrame) -> DataFrame:
 def _list_links(lists: DataFrame, hub: str = "array_min(identifiers)") -> DataFrame:
     """Links from each list's `hub` to all its entries. Around the smallest, a list contracts in one level."""
     # No list is empty, but for a plain `explode` Spark would check that on every single event.
-    return lists.selectExpr(f"{hub} AS src", "explode_outer(identifiers) AS dst")
+    return lists.withColumn("src", F.expr(hub)).selectExpr("src", "explode_outer(identifiers) AS dst")
 
 
 def _guarded_links(

@@ -89,7 +89,7 @@ def with_person(events: DataFrame, all_events: DataFrame) -> tuple[DataFrame, Da
     Building the map counts each user's events, so finding the hot users takes no scan of its own.
     """
     lists = materialize(identifier_lists(all_events), "identifier-lists")
-    labels = map_of_lists(lists).toDF("user_id", "component")
+    labels = map_of_lists(lists, stored=True).toDF("user_id", "component")
     counts = lists.selectExpr("identifiers[0] AS user_id", "events AS count")
     return lookup(with_user(events), labels, "user_id", key_counts=counts), labels
 
@@ -99,9 +99,11 @@ def person_keywords(labelled: DataFrame, stop_words: DataFrame) -> DataFrame:
     return keyword_tags(labelled, stop_words, keys=["component"]).select("component", "tag").distinct()
 
 
-def person_tags(labelled: DataFrame, dictionaries: TagDictionaries) -> DataFrame:
-    """(component, tag, weight) for events that have their `component`."""
-    return _tag_weights(labelled, dictionaries, ["component"])
+def person_tags(
+    labelled: DataFrame, dictionaries: TagDictionaries, marks: Sequence[Column] = ()
+) -> DataFrame:
+    """(component, tag, weight) for events that have their `component`. Marks are tags of weight 0."""
+    return _tag_weights(labelled, dictionaries, ["component"], marks=marks)
 
 
 def unify_profiles(profiles: DataFrame) -> DataFrame:

@@ -13,8 +13,10 @@ from bidloom.models.inventory import SERIES, forecast_inventory
 from bidloom.operators import campaigns, market
 from bidloom.plans import estimates
 from bidloom.plans.dataset import Dataset
+from bidloom.storage.scratch import materialize
 from tests.builders import BID, CLICK, IMPRESSION, WIN, dictionaries, events, frame
 from tests.compare import assert_rows, exact
+from tests.task_metrics import measure
 
 AD_REQUEST = {"requestmode": 1, "processnode": 3}
 
@@ -34,6 +36,35 @@ def test_insights_count_people_and_rank_by_the_share_who_click(spark):
     assert_rows(campaigns.audience_insights(log, dictionaries(spark), k=2), top)
 
 
+@pytest.mark.parametrize("limit", ["10MB", "2KB"], ids=["small map", "large map"])
+def test_insights_read_the_events_for_identities_and_once_more(spark, configure, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    size = 100_000
+    fields = ["md5(string(id % 500)) AS imei", "3 AS requestmode", "1 AS iseffective", "4 AS advertisersid"]
+    log = spark.range(size).selectExpr(*fields).unionByName(events(spark), allowMissingColumns=True)
+    stored = materialize(log, "events")
+    work = measure(spark, lambda: campaigns.audience_insights(stored, dictionaries(spark)))
+    assert work.rows_read // size == 2
+
+
+@pytest.mark.parametrize("limit", ["10MB", "-1"], ids=["broadcast", "shuffled"])
+def test_insights_keep_clicks_apart_from_tags_in_odd_and_repeated_rows(spark, configure, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    lowest = -(2**31)
+    people = [{"imei": imei, "keywords": "@404"} for imei in ("a", "a", "b", "", None)]
+    clicks = [{**person, **CLICK, "advertisersid": n} for person in people for n in (lowest, 0, None)]
+    others = [{**IMPRESSION, "imei": "c", "advertisersid": lowest}, {"imei": "d"}, {}]
+
+    def insights(*rows):
+        return campaigns.audience_insights(events(spark, *rows), dictionaries(spark))
+
+    common = enumerate(["D000100004", "D000300005", "D000400004"], start=2)
+    top = [(lowest, "K@404", 1, 2, 2, 2, 200.0), *[(lowest, tag, n, 2, 2, 4, 100.0) for n, tag in common]]
+    assert_rows(insights(*clicks, *others), top)
+    assert_rows(insights(*others), [])
+    assert_rows(insights(), [])
+
+
 def test_spend_is_shared_in_a_session_and_the_dearer_of_two_ties_is_excess(spark):
     def shown(time, ad=7, **fields):
         return {**IMPRESSION, "adorderid": ad, "imei": "a", "requestdate": f"202603{time}0000", **fields}
